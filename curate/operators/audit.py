@@ -70,7 +70,8 @@ def rejected_records(rejects: DataFrame, curated: DataFrame) -> DataFrame:
     listed = rejects.select(KEY, "source_updated_at", "reject_reason", "ingested_at", BATCH)
     parties = curated.select(KEY).distinct().withColumn("exists_in_curated", F.lit("YES"))
     looked_up = salted_join(listed, parties, KEY, "left").fillna({"exists_in_curated": "NO"})
-    return looked_up.orderBy(BATCH, "reject_reason", KEY)
+    # The last two sort keys let the sort cut through the rows of a hot key, instead of giving them to one task.
+    return looked_up.orderBy(BATCH, "reject_reason", KEY, "source_updated_at", F.spark_partition_id())
 
 
 def reject_reasons(rejects: DataFrame) -> DataFrame:

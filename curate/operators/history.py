@@ -8,31 +8,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curate.functions.clock import EPOCH, instant
-from curate.operators.joins import hot_key_shares
-from curate.operators.latest import latest_of_distinct_rows, latest_per_key
+from curate.operators.joins import salted_join
+from curate.operators.latest import latest_by_rank
+from curate.operators.skew import measure_skew
 from curate.schema import KEY
 
 _VALID_FROM = "source_updated_at"
 _TIE_BREAK = "ingested_at"
 
 
-def version_history(records: DataFrame, hot_share: float = 0.002) -> DataFrame:
+def version_history(records: DataFrame) -> DataFrame:
     """The versions of each party with ``version_no``, ``valid_to`` and ``is_current``.
 
     Of the records that share a party and an update time, the distinct ones that arrived last form the
     version. Records without a key or an update time have no place in time and are left out.
 
-    An ordinary party is handled in one shuffle. A party that holds ``hot_share`` of the rows is numbered
-    minute by minute in parallel, so that no task gets all of its versions.
+    An ordinary party is handled in one shuffle. A hot one is numbered minute by minute in parallel, so that
+    no task gets all of its versions.
     """
     placed = records.dropna(subset=[KEY, _VALID_FROM])
-    is_hot = F.xxhash64(KEY).isin(list(hot_key_shares(placed, [KEY], hot_share)))
-
-    ordinary = placed.filter(~is_hot).repartition(KEY)
-    ordinary = latest_of_distinct_rows(ordinary, [KEY, _VALID_FROM], [_TIE_BREAK]).distinct()
-    hot = latest_per_key(placed.filter(is_hot), [KEY, _VALID_FROM], [_TIE_BREAK])
-
-    versions = _chain(ordinary, KEY).unionByName(_chain_by_minute(hot))
+    skew = measure_skew(placed, [KEY])
+    versions = _ordinary_versions(placed.filter(~skew.is_hot([KEY])))
+    if skew.hot_slots:
+        versions = versions.unionByName(_hot_versions(placed.filter(skew.is_hot([KEY]))))
     return versions.withColumn("is_current", F.isnull("valid_to"))
 
 
@@ -42,10 +40,10 @@ def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
     return history.filter((F.col(_VALID_FROM) <= time) & (F.isnull("valid_to") | (F.col("valid_to") > time)))
 
 
-def _chain(versions: DataFrame, *group: str) -> DataFrame:
-    """Number the distinct update times of each group, and give every row the next one."""
-    oldest_first = Window.partitionBy(*group).orderBy(_VALID_FROM)
-    stepped = versions.withColumns(
+def _ordinary_versions(records: DataFrame) -> DataFrame:
+    kept = latest_by_rank(records.repartition(KEY).distinct(), [KEY, _VALID_FROM], [_TIE_BREAK])
+    oldest_first = Window.partitionBy(KEY).orderBy(_VALID_FROM)
+    stepped = kept.withColumns(
         {
             "version_no": F.dense_rank().over(oldest_first).cast("long"),
             "valid_to": F.lead(_VALID_FROM).over(oldest_first),
@@ -56,24 +54,33 @@ def _chain(versions: DataFrame, *group: str) -> DataFrame:
     return stepped.withColumn("valid_to", furthest).withColumn("valid_to", F.nullif("valid_to", _VALID_FROM))
 
 
-def _chain_by_minute(versions: DataFrame) -> DataFrame:
-    """Like :func:`_chain` by party: chain each minute on its own, then link the minutes."""
+def _hot_versions(records: DataFrame) -> DataFrame:
+    """Number the update times on their own, a row for each, and then attach the records that they keep."""
+    version = F.struct(KEY, _VALID_FROM, _TIE_BREAK).alias("_version")
+    times = records.groupBy(KEY, _VALID_FROM).agg(F.max(_TIE_BREAK).alias(_TIE_BREAK))
+    numbered = _number_by_minute(times).select(version, "version_no", "valid_to")
+    return salted_join(records.select("*", version), numbered, "_version").distinct().drop("_version")
+
+
+def _number_by_minute(times: DataFrame) -> DataFrame:
+    """Chain the times within each minute, then link the minutes, of which a party has one row each."""
     minute = (F.col(_VALID_FROM).cast("timestamp_ntz") - instant(EPOCH)).cast("interval minute")
-    chained = _chain(versions.withColumn("_minute", minute), KEY, "_minute")
+    by_minute = times.withColumn("minute", minute)
 
-    in_order = Window.partitionBy(KEY).orderBy("_minute")
+    minutes_in_order = Window.partitionBy(KEY).orderBy("minute")
     minutes = (
-        chained.groupBy(KEY, "_minute")
-        .agg(F.max("version_no").alias("versions"), F.min(_VALID_FROM).alias("first_time"))
+        by_minute.groupBy(KEY, "minute")
+        .agg(F.count("*").alias("versions"), F.min(_VALID_FROM).alias("first_time"))
         .select(
             KEY,
-            "_minute",
-            (F.sum("versions").over(in_order) - F.col("versions")).alias("_earlier_versions"),
-            F.lead("first_time").over(in_order).alias("_next_time"),
+            "minute",
+            (F.sum("versions").over(minutes_in_order) - F.col("versions")).alias("earlier_versions"),
+            F.lead("first_time").over(minutes_in_order).alias("next_time"),
         )
     )
-    return chained.join(minutes, [KEY, "_minute"]).select(
-        *versions.columns,
-        (F.col("_earlier_versions") + F.col("version_no")).alias("version_no"),
-        F.coalesce("valid_to", "_next_time").alias("valid_to"),
+    times_in_order = Window.partitionBy(KEY, "minute").orderBy(_VALID_FROM)
+    return by_minute.join(minutes, [KEY, "minute"]).select(
+        *times.columns,
+        (F.col("earlier_versions") + F.row_number().over(times_in_order)).alias("version_no"),
+        F.coalesce(F.lead(_VALID_FROM).over(times_in_order), "next_time").alias("valid_to"),
     )

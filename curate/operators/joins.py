@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from curate.defaults import MAX_BROADCAST_BYTES, MIN_SALTS
-from curate.operators.sketches import frequent_values
+from curate.operators.skew import Skew, measure_skew
 
 # Join types in which a right row has no effect unless it is matched, so that it can be copied freely.
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -26,16 +25,10 @@ def lookup_join(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join without shuffling ``large`` if ``small`` is measured to fit a broadcast; else use a salted join."""
-    _check_join_type(how)
+    keys = _checked_keys(large, small, on, how)
     if measured_bytes(small) <= max_broadcast_bytes:
-        return large.join(F.broadcast(small), _key_list(on), how).select(*_result_columns(large, small, on, how))
-    return salted_join(large, small, on, how)
-
-
-def measured_bytes(df: DataFrame) -> int:
-    """The size of the rows in memory. File sizes would not do: compression can hide a factor of hundreds."""
-    row_bytes = sum(map(_value_bytes, df.schema), F.lit(8).cast("long"))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+        return _join(large, F.broadcast(small), keys, how)
+    return salted_join(large, small, keys, how)
 
 
 def salted_join(
@@ -44,42 +37,31 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     min_salts: int = MIN_SALTS,
-    hot_share: float = 0.002,
+    skew: Skew | None = None,
 ) -> DataFrame:
-    """The rows of a plain join, with each hot key of ``large`` divided among at least ``min_salts`` tasks.
+    """The rows of a plain join, with each hot key of ``large`` divided into at least ``min_salts`` parts.
 
-    A sketch of the key columns finds the keys, null included, that hold ``hot_share`` of the rows. Only their
-    partners in ``small`` are copied, once per salt; all other rows are shuffled once, as in a plain join. The
-    sketch is an extra pass over ``large``, which should therefore be stored data or cheap to compute.
+    Only the partners of hot keys are copied, once per part; all other rows are shuffled once, as in a plain
+    join. Finding the hot keys takes a pass over the key columns of ``large``, unless their ``skew`` is given.
     """
-    _check_join_type(how)
-    keys = _key_list(on)
-    if [large.schema[key].dataType for key in keys] != [small.schema[key].dataType for key in keys]:
-        raise TypeError(f"the join columns {keys} must have the same types on both sides")
+    keys = _checked_keys(large, small, on, how)
+    skew = skew or measure_skew(large, keys)
+    if not skew.hot_slots:
+        return _join(large, small, keys, how)
 
-    salts = _salts_per_key(large, keys, min_salts, hot_share)
+    salts = skew.salts(keys, min_salts)
     # A random salt could send a row elsewhere when its task is retried, and so lose or double it. The hash of
     # the row is repeatable, and adding the partition number spreads identical rows as well.
     flat_columns = [field.name for field in large.schema if not isinstance(field.dataType, _NESTED_TYPES)]
     salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *flat_columns), salts)).otherwise(0)
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = large.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how)
-    return joined.select(*_result_columns(large, small, on, how))
-
+    return _join(large.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
 
-def hot_key_shares(df: DataFrame, keys: Sequence[str], min_share: float) -> dict[int, float]:
-    """Share of the rows by ``xxhash64`` of the key, for the hot keys: at most ``2 / min_share`` entries."""
-    frequent = frequent_values(df, F.xxhash64(*keys), min_share).collect()
-    return {row.value: row.estimated_rows / row.total_rows for row in frequent}
 
-
-def _salts_per_key(df: DataFrame, keys: Sequence[str], min_salts: int, hot_share: float) -> Column:
-    shares = hot_key_shares(df, keys, hot_share)
-    if not shares:
-        return F.lit(1)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = (f"{key}L, {max(min_salts, math.ceil(share * partitions))}" for key, share in shares.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(salts)})"), F.xxhash64(*keys)), F.lit(1))
+def measured_bytes(df: DataFrame) -> int:
+    """The size of the rows in memory. File sizes would not do: compression can hide a factor of hundreds."""
+    row_bytes = sum(map(_value_bytes, df.schema), F.lit(8).cast("long"))
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _value_bytes(field: StructField) -> Column:
@@ -90,15 +72,18 @@ def _value_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
-def _result_columns(large: DataFrame, small: DataFrame, on: str | Sequence[str], how: str) -> list[str]:
-    added = [name for name in small.columns if name not in _key_list(on)]
-    return large.columns + (added if how in ("inner", "left") else [])
-
-
-def _key_list(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join by column names that leaves the columns of ``left`` in their order."""
+    added = [name for name in right.columns if name not in keys] if how in ("inner", "left") else []
+    return left.join(right, keys, how).select(*left.columns, *added)
 
 
-def _check_join_type(how: str) -> None:
+def _checked_keys(large: DataFrame, small: DataFrame, on: str | Sequence[str], how: str) -> list[str]:
     if how not in _LEFT_DRIVEN_JOINS:
         raise ValueError(f"how must be one of {_LEFT_DRIVEN_JOINS}, not {how!r}")
+    keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        # Equal values of different types hash differently, so the two sides would disagree on what is hot.
+        if large.schema[key].dataType.simpleString() != small.schema[key].dataType.simpleString():
+            raise TypeError(f"the join column {key} must have the same type on both sides")
+    return keys

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curate.functions.compare import all_of, version
+from curate.operators.joins import salted_join
+from curate.operators.skew import Skew, measure_skew
 from curate.schema import KEY, VERSION_ORDER
 
 Ties = Literal["keep", "distinct", "one"]
@@ -19,6 +20,7 @@ def latest_per_key(
     keys: Sequence[str] = (KEY,),
     order_by: Sequence[str] = VERSION_ORDER,
     ties: Ties = "distinct",
+    skew: Skew | None = None,
 ) -> DataFrame:
     """For each key, the rows that are greatest in ``order_by``. Null is lowest; null keys form one group.
 
@@ -27,37 +29,37 @@ def latest_per_key(
     * ``"keep"``: all stay, identical ones as often as they occur;
     * ``"distinct"``: differing ones all stay, identical ones once;
     * ``"one"``: one stays, chosen by its other values, so that it is the same for every input order.
+
+    A hot key costs nothing extra unless a crowd of its rows tie. A pass over the key and order columns tells
+    whether they do; it is saved if the ``skew`` of those columns is given.
     """
-    if ties == "keep":
-        return _all_latest_rows(df, keys, order_by)
-    if ties == "distinct":
-        return latest_of_distinct_rows(df.distinct(), keys, order_by)
+    if ties not in get_args(Ties):
+        raise ValueError(f"ties must be one of {get_args(Ties)}, not {ties!r}")
     if ties == "one":
         return _one_latest_row(df, keys, order_by)
-    raise ValueError(f"ties must be 'keep', 'distinct' or 'one', not {ties!r}")
+    skew = skew or measure_skew(df, [*keys, *order_by])
+    latest = _latest_by_join(df, keys, order_by, skew) if skew.hot_slots else latest_by_rank(df, keys, order_by)
+    return latest.distinct() if ties == "distinct" else latest
 
 
-def latest_of_distinct_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The latest rows per key, in one shuffle, for input that holds no large groups of copies.
+def latest_by_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """All latest rows per key, in one shuffle, for input that is known to hold no crowd of tied rows.
 
-    Spark applies the rank filter before the shuffle as well, so of a hot key only each input partition's
-    winners travel. Copies of a winner would all travel, and to the same task.
+    Spark applies the rank filter before the shuffle as well (``WindowGroupLimit`` in the plan), so of a hot
+    key only each input partition's winners travel.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order_by))
     return df.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1").drop("_rank")
 
 
+def _latest_by_join(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], skew: Skew) -> DataFrame:
+    """All latest rows per key, without ever bringing the rows of a key together."""
+    identified = df.withColumn("_version", F.struct(*keys, *order_by))
+    newest = identified.groupBy(*keys).agg(F.max("_version").alias("_version")).select("_version")
+    return salted_join(identified, newest, "_version", "left_semi", skew=skew).drop("_version")
+
+
 def _one_latest_row(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     tie_breakers = [name for name in df.columns if name not in (*keys, *order_by)]
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, (*order_by, *tie_breakers)))
     return df.withColumn("_rank", F.row_number().over(newest_first)).filter("_rank = 1").drop("_rank")
-
-
-def _all_latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    # Any number of rows may tie here, so no window may gather them. Joining on key and version spreads a
-    # hot key by version, and adaptive execution splits what is left: a large group of copies.
-    newest = df.groupBy(*keys).agg(F.max(version(order_by)).alias("_version")).select(*keys, "_version.*")
-    identity = [*keys, *order_by]
-    newest = newest.toDF(*(f"_newest_{name}" for name in identity))
-    is_newest = all_of(F.col(name).eqNullSafe(F.col(f"_newest_{name}")) for name in identity)
-    return df.join(newest, is_newest, "left_semi")

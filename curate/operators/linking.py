@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curate.functions.csv_fields import is_blank
@@ -42,19 +42,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmic number of ever cheaper passes. Each pass is stored, so a lost executor repeats only that one.
     """
     edges = _both_ways(links.toDF("node", "neighbour"))
-    renamings = []
-    while not edges.isEmpty():
-        names = materialize(_smallest_neighbours(edges, seed=len(renamings)), "names")
-        renamings.append(names)
+    passes = []
+    while (hubs := measure_skew(edges, ["node"])).total_rows:
+        # A hash serves two passes, because the second then collapses what is left of a star of any size.
+        names = materialize(_smallest_neighbours(edges, seed=len(passes) // 2), "names")
+        passes.append((names, hubs))
         renamed = edges.filter(F.col("node") < F.col("neighbour"))
         for end in ("node", "neighbour"):
-            renamed = renamed.join(names.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
+            named = salted_join(renamed, names.toDF(end, "name"), end, skew=hubs)
+            renamed = named.drop(end).withColumnRenamed("name", end)
         edges = _both_ways(renamed)
 
     # Going back from the smallest graph, every node inherits the component of the name that it took.
     components = edges.toDF("node", "component")
-    for names in reversed(renamings):
-        inherited = names.join(components.toDF("name", "component"), "name", "left")
+    for names, hubs in reversed(passes):
+        inherited = salted_join(names, components.toDF("name", "component"), "name", "left", skew=hubs)
         components = inherited.select("node", F.coalesce("component", "name").alias("component"))
     return materialize(components, "components")
 
@@ -66,7 +68,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(column: str):
+    def ranked(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("name"))
 
     smallest = F.min(F.least(ranked("node"), ranked("neighbour")))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curate.functions.clock import AsOf, run_time
-from curate.operators.latest import latest_of_distinct_rows, latest_per_key
+from curate.operators.joins import salted_join
+from curate.operators.latest import latest_by_rank, latest_per_key
+from curate.operators.skew import Skew, measure_skew
 from curate.schema import KEY, LINEAGE_COLUMNS, VERSION_ORDER
 
 
@@ -32,18 +34,24 @@ def merge_latest(
     records: DataFrame,
     keys: Sequence[str] = (KEY,),
     order_by: Sequence[str] = VERSION_ORDER,
-    *,
-    history_is_distinct: bool = False,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """The latest records per key of both sides, each taken whole. Differing tied records all stay.
 
-    The merge is idempotent, commutative and associative, so retries and late batches are harmless. If the
-    history is itself the result of a merge, ``history_is_distinct`` spares it one of its two shuffles.
+    The merge is idempotent, commutative and associative, so retries and late batches are harmless.
     """
-    if not history_is_distinct:
-        return latest_per_key(combine(history, records), keys, order_by)
-    # A record can now occur twice, once from each side. The last distinct reuses the shuffle by key.
-    return latest_of_distinct_rows(combine(history, records.distinct()), keys, order_by).distinct()
+    return latest_per_key(combine(history, records), keys, order_by, skew=skew)
+
+
+def merge_into_buckets(history: DataFrame, records: DataFrame, buckets: int) -> DataFrame:
+    """:func:`merge_latest` for a history that is bucketed by party, which is then not shuffled at all.
+
+    Neither side may hold a crowd of tied rows.
+    """
+    incoming = latest_by_rank(records, [KEY], VERSION_ORDER).repartition(buckets, KEY)
+    # Spark only sees that the two sides line up if the repartitioned one comes first.
+    lined_up = combine(incoming, history).select(*combine(history, records).columns)
+    return latest_by_rank(lined_up, [KEY], VERSION_ORDER).distinct()
 
 
 def active(records: DataFrame) -> DataFrame:
@@ -84,13 +92,8 @@ def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str] = (
     sides = both.groupBy(*columns).agg(F.every("_before").alias("_gone"), F.some("_before").alias("_existed"))
     differing = sides.filter(F.col("_gone") == F.col("_existed"))
 
-    # Only added records need their key looked up. Replaced ones, of which a hot key may have any number,
-    # are scattered by a value that matches nothing.
-    scatter = F.when(F.col("_gone"), F.xxhash64(*columns))
-    probes = differing.withColumn("_probe", F.struct(*keys, scatter.alias("_scatter")))
-    known = before.select(*keys).distinct()
-    known = known.select(F.struct(*keys, F.lit(None).cast("long").alias("_scatter")).alias("_known"))
-
-    change_type = F.when(F.col("_gone"), "REPLACED").when(F.isnull("_known"), "INSERTED").otherwise("UPDATED")
-    looked_up = probes.join(known, F.col("_probe") == F.col("_known"), "left")
+    key = F.struct(*keys).alias("_key")
+    known = before.select(*keys).distinct().select(key, F.lit(True).alias("_known"))
+    looked_up = salted_join(differing.select("*", key), known, "_key", "left", skew=measure_skew(both, keys))
+    change_type = F.when(F.col("_gone"), "REPLACED").when(F.col("_known"), "UPDATED").otherwise("INSERTED")
     return looked_up.select(*columns, change_type.alias("change_type"))

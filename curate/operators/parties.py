@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curate.functions.compare import varies, version
 from curate.operators.joins import salted_join
-from curate.operators.latest import latest_of_distinct_rows, latest_per_key
+from curate.operators.latest import latest_per_key
 from curate.operators.merge import combine
 from curate.schema import BATCH, KEY, LINEAGE_COLUMNS, VERSION_ORDER
 
@@ -48,17 +48,14 @@ def tied_conflicts(records: DataFrame) -> DataFrame:
 
 def latest_lineage(deltas: DataFrame) -> DataFrame:
     """For each party's latest update time, the batch and file that first delivered it, and how often it came."""
-    deliveries = (
-        deltas.dropna(subset=[KEY, "source_updated_at"])
-        .groupBy(KEY, "source_updated_at", *LINEAGE_COLUMNS)
-        .agg(F.count("*").alias("rows"))
-    )
+    dated = deltas.select(KEY, "source_updated_at", *LINEAGE_COLUMNS).dropna(subset=[KEY, "source_updated_at"])
     first = F.min(F.struct(*LINEAGE_COLUMNS))
     return (
-        latest_of_distinct_rows(deliveries, [KEY], ["source_updated_at"])
-        .groupBy(KEY)
+        latest_per_key(dated, order_by=["source_updated_at"], ties="keep")
+        .groupBy(*dated.columns)
+        .agg(F.count("*").alias("rows"))
+        .groupBy(KEY, "source_updated_at")
         .agg(
-            F.max("source_updated_at").alias("source_updated_at"),
             first[BATCH].alias("first_batch_date"),
             first["source_file"].alias("first_source_file"),
             F.max(BATCH).alias("last_batch_date"),

@@ -7,7 +7,7 @@ table takes part as a batch with a null date, which sorts before all others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from curate.defaults import MAX_REJECT_RATIO
 from curate.functions.compare import sum_where, version
 from curate.operators.gate import findings, gate_metrics
 from curate.operators.joins import salted_join
-from curate.operators.latest import latest_of_distinct_rows
+from curate.operators.latest import latest_per_key
 from curate.operators.merge import combine, stamp_arrival
 from curate.operators.rules import Rule, breaks_any
+from curate.operators.skew import measure_skew
 from curate.schema import BATCH, KEY, RECORD_COLUMNS, VERSION_ORDER
 
 
@@ -71,14 +72,7 @@ def counts_after_each_merge(deltas: DataFrame, curated: DataFrame) -> DataFrame:
     """Per batch, the counts of the curated table once that batch and all earlier ones are merged."""
     deleted = F.col("is_deleted")
     statuses = {"active_records": ~deleted, "soft_deleted_records": deleted, "undecided_records": deleted.isNull()}
-
-    # What each batch offers a party: the latest of the records that it is the first to bring.
-    firsts = combine(curated, stamp_arrival(deltas)).groupBy(*RECORD_COLUMNS).agg(_first_batch().alias(BATCH))
-    offers = (
-        latest_of_distinct_rows(firsts, [KEY, BATCH], VERSION_ORDER)
-        .groupBy(KEY, BATCH, *VERSION_ORDER)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in statuses.items()))
-    )
+    offers = _offers(combine(curated, stamp_arrival(deltas)).select(*RECORD_COLUMNS, BATCH), statuses)
 
     # An offer replaces the party's records if it is newer, adds to them if it ties, and is void if older.
     best_so_far = F.max(version()).over(_batches_so_far(KEY))
@@ -147,8 +141,20 @@ def row_accounting(
     )
 
 
-def _first_batch() -> Column:
-    return F.when(F.every(F.isnotnull(BATCH)), F.min(BATCH))
+def _offers(rows: DataFrame, statuses: Mapping[str, Column]) -> DataFrame:
+    """Per party and batch, its latest version and the status counts of the records that are new in it."""
+    ties = measure_skew(rows, [KEY, BATCH, *VERSION_ORDER])
+    latest = latest_per_key(rows, [KEY, BATCH], ties="keep", skew=ties)
+    if not ties.hot_slots:
+        # Few rows per party are left, so one shuffle can serve all the groupings and windows that follow.
+        latest = latest.repartition(KEY)
+    first_batch = F.when(F.every(F.isnotnull(BATCH)), F.min(BATCH))
+    return (
+        latest.groupBy(*RECORD_COLUMNS)
+        .agg(first_batch.alias(BATCH))
+        .groupBy(KEY, BATCH, *VERSION_ORDER)
+        .agg(*(F.count_if(condition).alias(name) for name, condition in statuses.items()))
+    )
 
 
 def _earlier_batches() -> WindowSpec:

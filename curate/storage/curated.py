@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from curate.operators.merge import active, merge_latest, soft_deleted
-from curate.schema import RECORD_SCHEMA
+from curate.operators.merge import active, combine, merge_into_buckets, merge_latest, soft_deleted
+from curate.operators.skew import measure_skew
+from curate.schema import KEY, RECORD_SCHEMA, VERSION_ORDER
+from curate.storage.buckets import read_buckets
 from curate.storage.layout import BY_COUNTRY
 from curate.storage.location import Location
 from curate.storage.versioned import SnapshotTable, Version
 
+ROWS_PER_BUCKET = 5_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
+
+# Changing the number of buckets takes a shuffle of the table, so it waits until they are this many times full.
+_MAX_BUCKET_FILL = 4
+
 
 class CuratedTable(SnapshotTable):
-    """An absent folder is an empty table. History that exists but cannot be read is an error."""
+    """An absent folder is an empty table. History that exists but cannot be read is an error.
 
-    def __init__(self, root: Location) -> None:
+    Once a merge handles ``bucket_from_rows`` rows, the files are bucketed by party, and later merges shuffle
+    only the incoming records. Smaller tables would just get smaller files from it. With ``None`` the table
+    is never bucketed, which suits a session that may not register tables in its catalog.
+    """
+
+    def __init__(self, root: Location, bucket_from_rows: int | None = MIN_BUCKETS * ROWS_PER_BUCKET) -> None:
         super().__init__(root, BY_COUNTRY, RECORD_SCHEMA)
+        self.bucket_from_rows = bucket_from_rows
 
     def adopt(self, history: Location, schema: StructType = RECORD_SCHEMA) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor changed."""
@@ -24,17 +40,23 @@ class CuratedTable(SnapshotTable):
             raise FileNotFoundError(history.path)
         self.publish(Version(1, schema, (history.uri(),)))
 
-    def draft_merge(self, records: DataFrame, base: Version) -> Version:
-        """Write the merge of ``records`` into ``base`` without publishing it."""
-        merged = merge_latest(self.read(base), records, history_is_distinct=base.properties.get("merged", False))
-        return self.draft(merged, base, merged=True)
-
     def merge(self, records: DataFrame) -> Version:
         """Merge ``records`` into the table. Doing so again, or in another order, gives the same rows."""
         version = self.draft_merge(records, self.current())
         self.publish(version)
         return version
 
+    def draft_merge(self, records: DataFrame, base: Version) -> Version:
+        """Write the merge of ``records`` into ``base`` without publishing it."""
+        history = self.read(base)
+        ties = measure_skew(combine(history, records), [KEY, *VERSION_ORDER])
+        # A crowd of tied rows would all fall into one bucket.
+        buckets = 0 if ties.hot_slots else self._buckets_for(ties.total_rows, base.buckets)
+        if buckets and buckets == base.buckets:
+            with read_buckets(self.data_folder(base), self.layout, base.schema, buckets) as bucketed:
+                return self.draft(merge_into_buckets(bucketed, records, buckets), base, buckets)
+        return self.draft(merge_latest(history, records, skew=ties), base, buckets)
+
     def active(self) -> DataFrame:
         """The records of live parties."""
         return active(self.read())
@@ -42,3 +64,9 @@ class CuratedTable(SnapshotTable):
     def soft_deleted(self) -> DataFrame:
         """The records that mark their party as deleted."""
         return soft_deleted(self.read())
+
+    def _buckets_for(self, rows: int, present: int) -> int:
+        if self.bucket_from_rows is None or rows < self.bucket_from_rows:
+            return 0
+        needed = min(max(math.ceil(rows / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+        return present if needed <= _MAX_BUCKET_FILL * present else needed

@@ -12,11 +12,10 @@ Readers follow the newest pointer, so they see the old rows or the new ones and
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import date
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -24,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from curate.schema import BATCH
 from curate.sources.local import local_frame
+from curate.storage.buckets import write_buckets
 from curate.storage.layout import BY_BATCH, FLAT, Layout
 from curate.storage.location import Location
 
@@ -34,14 +34,14 @@ class ConcurrentWriteError(RuntimeError):
     """Another run published first. Run again to build on its result."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One state of a table. ``folders`` are relative to the table, or full URIs if they lie outside it."""
 
     number: int
     schema: StructType
     folders: tuple[str, ...] = ()
-    properties: Mapping[str, Any] = field(default_factory=dict)
+    buckets: int = 0
 
 
 class PublishedFolder:
@@ -69,23 +69,29 @@ class PublishedFolder:
         if number == 0:
             return self._unwritten
         pointer = json.loads((self._pointers / f"{number:08d}.json").read_text())
-        schema = StructType.fromJson(pointer["schema"])
-        return Version(number, schema, tuple(pointer["folders"]), pointer["properties"])
+        return Version(number, StructType.fromJson(pointer["schema"]), tuple(pointer["folders"]), pointer["buckets"])
 
     def publish(self, version: Version) -> None:
         """Make a written version the current one."""
-        pointer = {
-            "folders": version.folders,
-            "properties": dict(version.properties),
-            "schema": version.schema.jsonValue(),
-        }
+        pointer = {"folders": version.folders, "buckets": version.buckets, "schema": version.schema.jsonValue()}
         try:
             self._pointers.create_file(f"{version.number:08d}.json", json.dumps(pointer, indent=1))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} already has a version {version.number}") from error
 
+    def roll_back(self, number: int) -> Version:
+        """Publish the rows of an earlier version again, as the next one. No data is copied or lost."""
+        version = dataclasses.replace(self.version(number), number=self.current().number + 1)
+        for folder in map(self._locate, version.folders):
+            if not folder.exists():
+                raise FileNotFoundError(f"version {number} needs {folder}, which is gone")
+        self.publish(version)
+        return version
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the newest versions needs, for a retention policy to remove between runs."""
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
         newest = self.current().number
         kept = (self.version(number) for number in range(newest, max(newest - keep_versions, 0), -1))
         needed = {folder.split("/")[0] for version in kept for folder in version.folders}
@@ -95,8 +101,8 @@ class PublishedFolder:
     def _new_folder(self) -> str:
         return f"{_WRITE_PREFIX}w{uuid4().hex}"
 
-    def _path_of(self, folder: str) -> str:
-        return (self.root / folder).path if folder.startswith(_WRITE_PREFIX) else folder
+    def _locate(self, folder: str) -> Location:
+        return self.root / folder if folder.startswith(_WRITE_PREFIX) else Location(self.spark, folder)
 
 
 class SnapshotTable(PublishedFolder):
@@ -110,18 +116,21 @@ class SnapshotTable(PublishedFolder):
         version = version or self.current()
         if not version.folders:
             return local_frame(self.spark, [], version.schema)
-        return self.layout.read(self.spark, version.schema, self.data_path(version), only=only)
+        return self.layout.read(self.spark, version.schema, self.data_folder(version).path, only=only)
 
-    def data_path(self, version: Version | None = None) -> str:
+    def data_folder(self, version: Version | None = None) -> Location:
         """The plain Parquet folder behind a version, for tools that do not use this library."""
         (folder,) = (version or self.current()).folders
-        return self._path_of(folder)
+        return self._locate(folder)
 
-    def draft(self, df: DataFrame, base: Version, **properties: Any) -> Version:
+    def draft(self, df: DataFrame, base: Version, buckets: int = 0) -> Version:
         """Write ``df`` as the successor of ``base``. It can be read, but stays unseen until published."""
         folder = self._new_folder()
-        self.layout.write(df, self._path_of(folder))
-        return Version(base.number + 1, df.schema, (folder,), properties)
+        if buckets:
+            write_buckets(df, self._locate(folder), self.layout, buckets)
+        else:
+            self.layout.write(df, self._locate(folder).path)
+        return Version(base.number + 1, df.schema, (folder,), buckets)
 
     def replace(self, df: DataFrame) -> Version:
         """Write and publish ``df``, which may itself read this table."""
@@ -138,6 +147,10 @@ class BatchTable(PublishedFolder):
             raise ValueError(f"the layout must split by {BATCH} first")
         super().__init__(root, layout, schema)
 
+    def batch_dates(self) -> set[date]:
+        """The batches that have rows."""
+        return set(map(_batch_of, self.current().folders))
+
     def read(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         version = self.current()
@@ -147,7 +160,7 @@ class BatchTable(PublishedFolder):
             folders = [folder for folder in folders if _batch_of(folder) in wanted]
         if not folders:
             return local_frame(self.spark, [], version.schema)
-        paths = map(self._path_of, folders)
+        paths = (self._locate(folder).path for folder in folders)
         return self.layout.read(self.spark, version.schema, *paths, base_path=self.root.path)
 
     def replace(self, df: DataFrame, batch_dates: Iterable[date] = ()) -> Version:
@@ -156,8 +169,8 @@ class BatchTable(PublishedFolder):
         A batch that is named in ``batch_dates`` and has no rows in ``df`` becomes empty.
         """
         folder = self._new_folder()
-        self.layout.write(df, self._path_of(folder))
-        written = [f"{folder}/{name}" for name in (self.root / folder).names()]
+        self.layout.write(df, self._locate(folder).path)
+        written = [f"{folder}/{name}" for name in self._locate(folder).names()]
         replaced = {*batch_dates, *map(_batch_of, written)}
 
         base = self.current()
