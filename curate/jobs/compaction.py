@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from curate.defaults import COMPACTION_PARTITIONS, MAX_ROWS_PER_FILE
+from curate.session import using_settings
 from curate.storage.layout import Layout
 from curate.storage.location import Location
 from curate.storage.versioned import SnapshotTable
@@ -15,6 +16,9 @@ from curate.storage.versioned import SnapshotTable
 # Beyond this many files, each task writes several of them.
 _MAX_TASKS = 20_000
 
+# Spark counts every file as 4 MB more than it is, so among small files a task's share says little about its rows.
+_PACK_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def compact_folder(
     source: Location,
@@ -25,11 +29,17 @@ def compact_folder(
 ) -> SnapshotTable:
     """Replace the table at ``output`` with the rows of the Parquet folder ``source``, in Snappy files.
 
-    Without a ``schema``, that of all files together is used and the types of folder columns are guessed.
+    With a ``schema``, its columns alone are kept. Without one, those of all files together are, and the types of
+    folder columns are guessed.
     """
-    reader = source.spark.read.schema(schema) if schema else source.spark.read.option("mergeSchema", True)
+    spark = source.spark
+    if schema:
+        rows = spark.read.schema(schema).parquet(source.path).select(*schema.names)
+    else:
+        rows = spark.read.option("mergeSchema", True).parquet(source.path)
     table = SnapshotTable(output, Layout(max_rows_per_file=max_rows_per_file))
-    table.replace(into_few_files(reader.parquet(source.path), partitions, max_rows_per_file))
+    with using_settings(spark, _PACK_BY_SIZE):
+        table.replace(into_few_files(rows, partitions, max_rows_per_file))
     return table
 
 

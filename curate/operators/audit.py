@@ -16,27 +16,27 @@ from curate.schema import BATCH, CHANGE_COLUMNS, KEY
 
 def duplicate_keys(deltas: DataFrame, key: str = KEY) -> DataFrame:
     """The keys that occur more than once in a batch, most repeated first. Null keys form one group."""
-    return (
-        deltas.groupBy(BATCH, key)
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("source_updated_at").alias("earliest_update"),
-            F.max("source_updated_at").alias("latest_update"),
-            F.count_distinct("ingested_at").alias("distinct_ingested_at_values"),
-        )
-        .filter(F.col("record_count") > 1)
-        .orderBy(BATCH, F.desc("record_count"), key)
-    )
+    return _repeated_keys(deltas, key).orderBy(BATCH, F.desc("record_count"), key)
 
 
 def top_duplicates(deltas: DataFrame, limit: int = 20, key: str = KEY) -> DataFrame:
     """The ``limit`` most repeated keys of each batch, numbered by ``place``."""
     most_first = Window.partitionBy(BATCH).orderBy(F.desc("record_count"), key)
-    duplicates = duplicate_keys(deltas, key)
+    duplicates = _repeated_keys(deltas, key)
     placed = duplicates.select(BATCH, F.row_number().over(most_first).alias("place"), *duplicates.columns[1:])
     return placed.filter(F.col("place") <= limit)
 
 
+def _repeated_keys(deltas: DataFrame, key: str) -> DataFrame:
+    keys = deltas.groupBy(BATCH, key).agg(
+        F.count("*").alias("record_count"),
+        F.min("source_updated_at").alias("earliest_update"),
+        F.max("source_updated_at").alias("latest_update"),
+        F.count_distinct("ingested_at").alias("distinct_ingested_at_values"),
+    )
+    return keys.filter(F.col("record_count") > 1)
+
+
 def reconcile_counts(deltas: DataFrame, curated: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Per batch, its row, key and deletion counts next to those of the whole curated table.
 

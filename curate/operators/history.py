@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curate.functions.clock import EPOCH, instant
+from curate.functions.compare import version
 from curate.operators.joins import salted_join
-from curate.operators.latest import latest_by_rank
 from curate.operators.skew import measure_skew
-from curate.schema import KEY
+from curate.schema import KEY, VERSION_ORDER
+from curate.storage.scratch import materialize
 
-_VALID_FROM = "source_updated_at"
-_TIE_BREAK = "ingested_at"
+_VALID_FROM, _TIE_BREAK = VERSION_ORDER
 
 
 def version_history(records: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def version_history(records: DataFrame) -> DataFrame:
     skew = measure_skew(placed, [KEY])
     versions = _ordinary_versions(placed.filter(~skew.is_hot([KEY])))
     if skew.hot_slots:
-        versions = versions.unionByName(_hot_versions(placed.filter(skew.is_hot([KEY]))))
+        hot = materialize(placed.filter(skew.is_hot([KEY])).distinct(), "hot-versions")
+        versions = versions.unionByName(_hot_versions(hot))
     return versions.withColumn("is_current", F.isnull("valid_to"))
 
 
@@ -41,25 +42,33 @@ def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _ordinary_versions(records: DataFrame) -> DataFrame:
-    kept = latest_by_rank(records.repartition(KEY).distinct(), [KEY, _VALID_FROM], [_TIE_BREAK])
-    oldest_first = Window.partitionBy(KEY).orderBy(_VALID_FROM)
-    stepped = kept.withColumns(
+    """Number and de-duplicate with two windows that share one shuffle and one sort."""
+    by_time = Window.partitionBy(KEY).orderBy(_VALID_FROM)
+    by_record = Window.partitionBy(KEY).orderBy(_VALID_FROM, *records.drop(KEY, _VALID_FROM).columns)
+    stepped = records.withColumns(
         {
-            "version_no": F.dense_rank().over(oldest_first).cast("long"),
-            "valid_to": F.lead(_VALID_FROM).over(oldest_first),
+            "_is_first_copy": F.rank().over(by_record) == F.row_number().over(by_record),
+            "_next_time": F.lead(_VALID_FROM).over(by_record),
         }
     )
-    # Only the last of several tied rows sees the next time, but the frame of each reaches as far as that row.
-    furthest = F.max("valid_to").over(oldest_first)
-    return stepped.withColumn("valid_to", furthest).withColumn("valid_to", F.nullif("valid_to", _VALID_FROM))
+    # The frame of a row reaches as far as the last row with its update time, which alone sees the next time.
+    numbered = stepped.withColumns(
+        {
+            "version_no": F.dense_rank().over(by_time).cast("long"),
+            "_next_time": F.max("_next_time").over(by_time),
+            "_arrived_last": version() == F.max(version()).over(by_time),
+        }
+    )
+    kept = numbered.filter(F.col("_is_first_copy") & F.col("_arrived_last"))
+    return kept.select(*records.columns, "version_no", F.nullif("_next_time", _VALID_FROM).alias("valid_to"))
 
 
-def _hot_versions(records: DataFrame) -> DataFrame:
+def _hot_versions(distinct_records: DataFrame) -> DataFrame:
     """Number the update times on their own, a row for each, and then attach the records that they keep."""
-    version = F.struct(KEY, _VALID_FROM, _TIE_BREAK).alias("_version")
-    times = records.groupBy(KEY, _VALID_FROM).agg(F.max(_TIE_BREAK).alias(_TIE_BREAK))
-    numbered = _number_by_minute(times).select(version, "version_no", "valid_to")
-    return salted_join(records.select("*", version), numbered, "_version").distinct().drop("_version")
+    identity = F.struct(KEY, *VERSION_ORDER).alias("_version")
+    times = distinct_records.groupBy(KEY, _VALID_FROM).agg(F.max(_TIE_BREAK).alias(_TIE_BREAK))
+    numbered = _number_by_minute(times).select(identity, "version_no", "valid_to")
+    return salted_join(distinct_records.select("*", identity), numbered, "_version").drop("_version")
 
 
 def _number_by_minute(times: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ def file_stream_options(max_bytes_per_trigger: int | None) -> dict[str, str]:
     """Options of a file stream for which no file is too late.
 
     By default Spark ignores a file whose modification time is a week behind the newest one it has seen,
-    and a late upload that keeps its original time looks just like that.
+    and a late upload that keeps its original time looks just like that. The lookup is recursive, because
+    otherwise a file name with a glob character such as "[" has Spark read its neighbours twice.
     """
-    options = {"maxFileAge": "36500d"}
+    options = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
     if max_bytes_per_trigger:
         options["maxBytesPerTrigger"] = str(max_bytes_per_trigger)
     return options
@@ -24,6 +25,6 @@ def file_stream_options(max_bytes_per_trigger: int | None) -> dict[str, str]:
 def stream_deltas(
     inbox: Location, schema: StructType = DELTA_SCHEMA, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files in ``inbox``, as a stream with a fixed schema."""
+    """The rows of the Parquet files in and below ``inbox``, as a stream with a fixed schema."""
     reader = inbox.spark.readStream.schema(schema).options(**file_stream_options(max_bytes_per_trigger))
     return reader.parquet(inbox.path)

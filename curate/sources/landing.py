@@ -70,10 +70,8 @@ class LandingZone:
     def stream_deltas(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """The same rows as :meth:`deltas`, as a stream of the files that land in any batch folder."""
         reader = self.spark.readStream.schema("line_text string").options(**_WHOLE_LINES)
-        reader = reader.options(**file_stream_options(max_bytes_per_trigger))
-        # If a file's name has a glob character such as "[", Spark reads the other files of its micro-batch twice,
-        # unless the lookup is recursive. Files in subfolders get no batch date and are left out again.
-        files = reader.option("recursiveFileLookup", True).csv((self.root / BATCH_FOLDER_GLOB).path)
+        files = reader.options(**file_stream_options(max_bytes_per_trigger)).csv((self.root / BATCH_FOLDER_GLOB).path)
+        # Files in subfolders of a batch get no batch date, and are left out as they are by the daily run.
         lines = files.select(*_origin(), "line_text").filter(F.isnotnull(BATCH))
         return self.as_deltas(parse_lines(lines, self.schema))
 

@@ -6,8 +6,9 @@ Each returns its started queries; see :func:`curate.streaming.sinks.checkpointed
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,15 +46,6 @@ HOURLY_SCHEMA = schema_of(
     name_alert=BooleanType(),
 )
 
-# State that grows with the data belongs on disk, and each micro-batch should upload only what it changed.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def pick_up_files(
     landing: LandingZone, staged: StreamOutput, checkpoint: Location, interval: str | None = None
@@ -124,6 +116,33 @@ def drop_redeliveries(
     deltas: DataFrame, changes: StreamOutput, checkpoint: Location, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append each distinct change when it is first seen, however long after that it is sent again."""
-    first_seen = deltas.select(*changes.schema.names).dropDuplicates()
-    with using_settings(deltas.sparkSession, _LARGE_STATE):
+    first_seen = _drop_nearby_copies(deltas.select(*changes.schema.names)).dropDuplicates()
+    with using_settings(deltas.sparkSession, _large_state_settings(keeps_running=interval is not None)):
         return [changes.start(first_seen, checkpoint, interval)]
+
+
+def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch.
+
+    Spark de-duplicates a stream only after the shuffle, so a flood of one change would all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
+def _large_state_settings(keeps_running: bool) -> dict[str, str]:
+    """State that grows with the data belongs on disk.
+
+    A stream that keeps running uploads only what each micro-batch changed and takes snapshots in the
+    background. One that catches up and stops never gets to those, so it takes a snapshot with each commit.
+    """
+    store = "spark.sql.streaming.stateStore"
+    return {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+    }

@@ -18,9 +18,8 @@ from curate.schema import BATCH
 from curate.sources.archive import land, unpack
 from curate.sources.inbox import stream_deltas
 from curate.sources.landing import LandingZone
-from curate.sources.tables import batch_dates_of
-from curate.storage.layout import FLAT
 from curate.storage.location import Location
+from curate.streaming.sinks import wait_for
 
 Item = TypeVar("Item")
 
@@ -29,8 +28,11 @@ def replay_deltas(
     deltas: DataFrame, inbox: Location, job: Callable[[DataFrame], Sequence[StreamingQuery]], waves: int = 2
 ) -> None:
     """Deliver all batches of ``deltas`` to ``inbox``, oldest first, and run ``job`` on its stream after each wave."""
-    for batch_dates in _in_waves(batch_dates_of(deltas), waves):
-        FLAT.write(deltas.filter(F.col(BATCH).isin(batch_dates)), inbox.path, append=True)
+    waiting = inbox.create_temporary_folder("_waiting") / "batches"
+    deltas.withColumn("delivery", F.col(BATCH)).write.partitionBy("delivery").parquet(waiting.path)
+    for wave in _in_waves(waiting.names(), waves):
+        for name in wave:
+            (waiting / name).move_to(inbox / name.removeprefix("delivery="))
         wait_for(job(stream_deltas(inbox, deltas.schema)))
 
 
@@ -44,16 +46,6 @@ def replay_files(
         wait_for(job(landing))
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until the queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def _in_waves(items: list[Item], waves: int) -> list[list[Item]]:
     size = math.ceil(len(items) / waves)
     return [items[wave * size : (wave + 1) * size] for wave in range(waves)]

@@ -1,4 +1,4 @@
-"""Starting streams, and the folders that they append to exactly once."""
+"""Starting and awaiting streams, and the folders that they append to exactly once."""
 
 from __future__ import annotations
 
@@ -18,6 +18,16 @@ def checkpointed(stream: DataFrame, checkpoint: Location, interval: str | None)
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class StreamOutput:
     """A Parquet folder that one stream appends to.
