@@ -38,7 +38,7 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
-def field_text(fields: Column, position: int) -> Column:
+def field_text(fields: Column, position: int | Column) -> Column:
     """The field at a position counted from 0; null if it is empty or the line is too short."""
     text = F.get(fields, position)
     return F.when(text != "", text)

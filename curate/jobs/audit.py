@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType
 from curate.operators.audit import duplicate_keys, reconcile_counts, reject_reasons, rejected_records
 from curate.schema import BATCH, schema_of
 from curate.sources.local import local_frame
+from curate.storage.lake import Lake
 from curate.storage.location import Location
 from curate.storage.versioned import BatchTable
 
@@ -82,6 +83,13 @@ def run_audit(spark: SparkSession, batch_date: date | None, tables: AuditTables
     )
 
 
+def audit_lake(lake: Lake, batch_date: date) -> AuditReports:
+    """Audit a batch in the layers of the daily run, where the staging area stands for the raw table."""
+    layers = (lake.staging.read([batch_date]), lake.curated.read(), lake.quarantine.read([batch_date]))
+    with as_views(*layers) as tables:
+        return run_audit(lake.curated.spark, batch_date, tables)
+
+
 @contextmanager
 def as_views(raw: DataFrame, curated: DataFrame, quarantine: DataFrame) -> Iterator[AuditTables]:
     """Name three DataFrames as temporary views for the length of a ``with`` block."""

@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curate.defaults import BYTES_PER_SHUFFLE_PARTITION, FILE_WAIT, MAX_ROWS_PER_FILE, MIN_SHUFFLE_PARTITIONS
 from curate.functions.clock import run_time
 from curate.functions.csv_fields import is_blank, is_data_file
+from curate.operators.joins import lookup_join
 from curate.operators.parsing import parse_lines
 from curate.schema import BATCH, RECORD_COLUMNS
 
 
 def data_files(lines: DataFrame) -> DataFrame:
-    """One row per archived data file, with its ``arrived_at``, ``header_line`` and number of ``record_lines``."""
+    """One row per archived data file, with its ``arrived_at``, its header, and its number of ``record_lines``."""
     has_text = ~is_blank(F.col("line_text"))
     return (
         lines.filter(is_data_file(F.col("file_name")))
@@ -24,6 +25,7 @@ def data_files(lines: DataFrame) -> DataFrame:
         .agg(
             F.max("arrived_at").alias("arrived_at"),
             F.min_by("line_text", F.when(has_text, F.col("line_no"))).alias("header_line"),
+            F.min(F.when(has_text, F.col("line_no"))).alias("header_line_no"),
             F.greatest(F.count_if(has_text) - 1, F.lit(0)).alias("record_lines"),
         )
     )
@@ -34,15 +36,41 @@ def header_verdicts(files: DataFrame, expected: Sequence[str] = RECORD_COLUMNS)
 
     Fields are read by position, so under any other header values land in the wrong columns unnoticed.
     """
-    names = F.split(F.lower("header_line"), ",")
-    wanted = F.lit([name.lower() for name in expected])
-    verdict = (
+    return files.select(BATCH, "file_name", "header_line", _verdict(expected).alias("verdict"), "record_lines")
+
+
+def records_by_header(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The records in the archived ``lines`` of ``files``, with the columns of a reordered file put right.
+
+    ``read_by_name`` marks the rows of files whose header has the right names in a wrong order. All other
+    files are read by position, as always.
+    """
+    is_reordered = _verdict(RECORD_COLUMNS) == "WRONG_ORDER"
+    positions = [
+        F.when(is_reordered, F.array_position(_header_names(), name) - 1).otherwise(index).cast("int")
+        for index, name in enumerate(RECORD_COLUMNS)
+    ]
+    layouts = files.select(
+        BATCH, "file_name", "header_line_no", is_reordered.alias("read_by_name"), F.array(*positions).alias("positions")
+    )
+    is_record = (F.col("line_no") > F.col("header_line_no")) & ~is_blank(F.col("line_text"))
+    record_lines = lookup_join(lines, layouts, [BATCH, "file_name"]).filter(is_record)
+    parsed = parse_lines(record_lines, positions=F.col("positions"))
+    return parsed.select(*RECORD_COLUMNS, BATCH, "file_name", "read_by_name", "problem")
+
+
+def _header_names() -> Column:
+    return F.split(F.lower("header_line"), ",")
+
+
+def _verdict(expected: Sequence[str]) -> Column:
+    names, wanted = _header_names(), F.lit([name.lower() for name in expected])
+    return (
         F.when(F.isnull("header_line"), "EMPTY")
         .when(names == wanted, "OK")
         .when(F.sort_array(names) == F.sort_array(wanted), "WRONG_ORDER")
         .otherwise("MISMATCH")
     )
-    return files.select(BATCH, "file_name", "header_line", verdict.alias("verdict"), "record_lines")
 
 
 def calendar_of(df: DataFrame) -> DataFrame:

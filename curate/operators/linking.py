@@ -14,6 +14,25 @@ from curate.schema import KEY
 from curate.storage.scratch import materialize
 
 
+def misspelt_keys(records: DataFrame) -> DataFrame:
+    """The keys that are padded or in lower case, each with its ``proper_key`` and the rows under both.
+
+    Keys compare exactly, so a merge takes each for a party of its own. ``hides_update`` marks those that hold a
+    later update than the proper key, whose curated record is then out of date.
+    """
+    spellings = records.groupBy(KEY).agg(F.count("*").alias("row_count"), F.max("source_updated_at").alias("updated"))
+    proper_key = F.upper(F.trim(KEY))
+    misspelt = spellings.filter((proper_key != F.col(KEY)) & (proper_key != "")).withColumn("proper_key", proper_key)
+    proper = spellings.toDF("proper_key", "proper_key_rows", "proper_key_updated")
+    return misspelt.join(proper, "proper_key", "left").select(
+        KEY,
+        "proper_key",
+        "row_count",
+        F.zeroifnull("proper_key_rows").alias("proper_key_rows"),
+        (F.col("updated") > F.col("proper_key_updated")).eqNullSafe(True).alias("hides_update"),
+    )
+
+
 def linked_groups(records: DataFrame, identity: Sequence[str] = ("name", "dob"), key: str = KEY) -> DataFrame:
     """The keys that are joined by chains of shared ``identity`` values, with ``group_key`` and ``group_size``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -10,15 +10,19 @@ from curate.functions.csv_fields import field_text, read_value, split_fields
 from curate.schema import RECORD_SCHEMA
 
 
-def parse_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA, positions: Column | None = None) -> DataFrame:
     """Add to each row the values in its ``line_text``, filled into ``schema`` by position, and a ``problem``.
 
     A missing, empty or unreadable field is null, and surplus fields are ignored. ``problem`` is null for a
     well-formed line, else ``TOO_FEW_FIELDS``, ``TOO_MANY_FIELDS`` or the name of the first unreadable column.
+    If the fields stand in another order, the array ``positions`` gives the place of each column, counted from 0.
     """
     # Filters do not move below a generator, so a later test of parsed values cannot split the line again.
     split = lines.select("*", F.explode(F.array(split_fields(F.col("line_text")))).alias("_fields"))
-    texts = {column.name: field_text(F.col("_fields"), position) for position, column in enumerate(schema)}
+    texts = {
+        name: field_text(F.col("_fields"), index if positions is None else positions[index])
+        for index, name in enumerate(schema.names)
+    }
     parsed = split.withColumns({column.name: read_value(texts[column.name], column.dataType) for column in schema})
 
     field_count = F.size("_fields")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
+from curate.jobs.sizing import size_archived_batches
 from curate.jobs.staging import separate_malformed, stage, stage_deliveries
 from curate.operators.deliveries import (
     arrival_status,
@@ -13,13 +14,13 @@ from curate.operators.deliveries import (
     data_files,
     files_after_marker,
     header_verdicts,
-    volume_sizing,
+    records_by_header,
 )
 from curate.plans.workspace import scratch_lake
 from curate.schema import BATCH, KEY, RECORD_COLUMNS, schema_of
 from curate.sources.local import local_frame
 from curate.sources.tables import Tables
-from curate.storage.scratch import scratch_folder
+from curate.storage.scratch import materialize, scratch_folder
 from curate.storage.versioned import BatchTable
 
 
@@ -43,6 +44,12 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_verdicts(data_files(Tables(spark, data_dir).lines))
 
 
+def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record, with the files whose columns were reordered read by name instead of by position."""
+    lines = Tables(spark, data_dir).lines
+    return records_by_header(lines, materialize(data_files(lines), "files"))
+
+
 def detect_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether its files were there for the 06:00 run, came while it waited, or missed it."""
     lines = Tables(spark, data_dir).lines
@@ -57,11 +64,8 @@ def late_files_after_marker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_volume_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each delivery and the partitions and files that its load needs.
-
-    :func:`curate.session.load_settings` turns a row's ``csv_bytes`` into the session settings for that load.
-    """
-    return volume_sizing(Tables(spark, data_dir).lines)
+    """The size of each delivery and the partitions and files that its load needs. The settings go out as notices."""
+    return size_archived_batches(Tables(spark, data_dir).lines).figures
 
 
 def stage_large_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`curate.plans.deliveries` in DuckDB SQL."""
 
-from curate.plans.shared_sql import DATA_FILE_LINES, DELIVERED, RECORD, RUN_TIME, stamped
+from curate.plans.shared_sql import DATA_FILE_LINES, DELIVERED, RECORD, RUN_TIME, delivered, stamped
 
 _FILES = f"""(
     SELECT batch_date, file_name, max(arrived_at) AS arrived_at,
@@ -28,6 +28,14 @@ FROM (
 )
 """
 
+_WANTED = f"string_split('{RECORD}', ', ')"
+_IS_REORDERED = f"(header <> {_WANTED} AND list_sort(header) = list_sort({_WANTED}))"
+_BY_HEADER = delivered(lambda at: f"fields[if({_IS_REORDERED}, list_position(header, {_WANTED}[{at}]), {at})]")
+
+RECORDS_BY_HEADER = f"""
+SELECT {RECORD}, batch_date, file_name, {_IS_REORDERED} AS read_by_name, problem FROM {_BY_HEADER}
+"""
+
 ARRIVAL_STATUS = f"""
 WITH calendar AS (
     SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE AS batch_date

@@ -10,6 +10,7 @@ from curate.operators.merge import records_of, with_status
 from curate.plans.workspace import scratch_lake
 from curate.schema import BATCH
 from curate.sources.tables import Tables, batch_dates_of
+from curate.storage.curated import CuratedTable
 from curate.storage.scratch import scratch_folder
 from curate.storage.versioned import SnapshotTable
 
@@ -39,6 +40,15 @@ def merge_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.read()
 
 
+def merge_bucketed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after a merge in the way of a very large one: bucketed by party, and never shuffled again."""
+    tables = Tables(spark, data_dir)
+    curated = CuratedTable(scratch_folder(spark, "bucketed"), bucket_from_rows=0)
+    curated.merge(tables.curated)
+    curated.merge(records_of(tables.deltas))
+    return curated.read()
+
+
 def merge_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table, widened by a merge of deltas that gained, lost and reordered columns."""
     tables = Tables(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curate.operators.history import version_history
 from curate.operators.latest import latest_per_key
-from curate.operators.linking import linked_groups
+from curate.operators.linking import linked_groups, misspelt_keys
 from curate.operators.merge import active, combine, records_of
 from curate.operators.parties import (
     deleted_parties,
@@ -71,6 +71,11 @@ def linked_party_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked_groups(_all_versions(spark, data_dir))
 
 
+def misspelt_party_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded and lower-case keys that split a party in two, and whether they hide its latest update."""
+    return misspelt_keys(_all_versions(spark, data_dir))
+
+
 def _all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return combine(tables.curated, records_of(tables.deltas))

@@ -103,3 +103,16 @@ WITH RECURSIVE people AS (
 )
 SELECT party_key, min(other) AS group_key, count(*) AS group_size FROM reached GROUP BY ALL
 """
+
+MISSPELT_KEYS = f"""
+WITH versions AS {_VERSIONS}, misspelt AS (
+    SELECT party_key, upper(trim(party_key, ' ')) AS proper_key, count(*) AS row_count,
+           max(source_updated_at) AS updated
+    FROM versions GROUP BY party_key HAVING proper_key NOT IN (party_key, '')
+)
+SELECT party_key, proper_key, row_count,
+       (SELECT count(*) FROM versions v WHERE v.party_key = proper_key) AS proper_key_rows,
+       (updated > (SELECT max(source_updated_at) FROM versions v WHERE v.party_key = proper_key)) IS TRUE
+           AS hides_update
+FROM misspelt
+"""

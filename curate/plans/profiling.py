@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curate.operators.anomalies import file_anomalies
 from curate.operators.audit import curated_health
+from curate.operators.drift import layout_changes, value_changes
 from curate.operators.expectations import check, customer_features, learn
+from curate.operators.merge import records_of
 from curate.operators.profiles import column_profile, file_quality, skew_profile, unknown_countries
 from curate.operators.rules import hard_rules
 from curate.operators.sketches import arrival_lag_quantiles, hot_keys, unique_key_estimates
@@ -48,6 +50,17 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_profile(Tables(spark, data_dir).deltas)
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch of the drifted feed, the columns that were added, dropped or moved, and how well each is filled."""
+    return layout_changes(Tables(spark, data_dir).drifted_deltas)
+
+
+def values_erased_by_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many curated values a merge of the drifted feed would change, fill or erase."""
+    tables = Tables(spark, data_dir)
+    return value_changes(tables.curated, records_of(tables.drifted_deltas))
+
+
 def approx_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct parties per batch and in all history so far, for when exact counts cost too much."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of :mod:`curate.plans.profiling` in DuckDB SQL, where they are exact."""
 
-from curate.plans.shared_sql import BREAKS_A_RULE, RECORD, UNKNOWN_COUNTRY
+from curate.plans.shared_sql import BREAKS_A_RULE, NEWEST_FIRST, RECORD, UNKNOWN_COUNTRY, stamped
 
 
 def _cells(columns: str) -> str:
@@ -86,6 +86,56 @@ WINDOW one_column AS (PARTITION BY column_name)
 QUALIFY place <= 20
 """
 
+LAYOUT_CHANGES = """
+WITH expected AS (SELECT *, row_number() OVER () AS place FROM (DESCRIBE curated_customer)),
+found AS (SELECT *, row_number() OVER () AS place FROM (DESCRIBE SELECT * EXCLUDE (batch_date) FROM drifted_deltas)),
+filled AS (
+    UNPIVOT (SELECT batch_date, count(COLUMNS(* EXCLUDE (batch_date))) FROM drifted_deltas GROUP BY batch_date)
+    ON COLUMNS(* EXCLUDE (batch_date)) INTO NAME column_name VALUE filled_rows
+), changes AS (
+    SELECT column_name, CASE
+        WHEN expected.place IS NULL THEN 'ADDED'
+        WHEN found.place IS NULL THEN 'DROPPED'
+        WHEN found.column_type <> expected.column_type THEN 'RETYPED'
+        WHEN found.place <> expected.place THEN 'MOVED'
+        ELSE 'KEPT' END AS change
+    FROM expected FULL JOIN found USING (column_name)
+), batches AS (
+    SELECT *, unnest((SELECT list(column_name) FROM changes)) AS column_name
+    FROM (SELECT batch_date, count(*) AS total_rows FROM drifted_deltas GROUP BY ALL)
+)
+SELECT batch_date, column_name, change, total_rows, coalesce(filled_rows, 0) AS filled_rows
+FROM batches JOIN changes USING (column_name) LEFT JOIN filled USING (batch_date, column_name)
+"""
+
+_VALUES = ("name", "dob", "country", "is_deleted", "email", "segment")
+_CHANGES_PER_COLUMN = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS replaced_parties,
+           count(*) FILTER (earlier.{name} <> later.{name}) AS changed_values,
+           count(*) FILTER (earlier.{name} IS NULL AND later.{name} IS NOT NULL) AS filled_values,
+           count(*) FILTER (earlier.{name} IS NOT NULL AND later.{name} IS NULL) AS erased_values
+    FROM sides earlier JOIN sides later USING (party_key)
+    WHERE earlier.is_curated AND NOT later.is_curated AND later.place < earlier.place
+    """
+    for name in _VALUES
+)
+
+VALUE_CHANGES = f"""
+WITH sides AS (
+    SELECT *, rank() OVER (PARTITION BY party_key ORDER BY {NEWEST_FIRST}) AS place
+    FROM (
+        SELECT *, true AS is_curated FROM curated_customer
+        UNION ALL BY NAME SELECT *, false AS is_curated FROM {stamped("drifted_deltas")}
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY party_key, is_curated
+        ORDER BY {NEWEST_FIRST}, {", ".join(f"{name} DESC NULLS LAST" for name in _VALUES)}
+    ) = 1
+)
+{_CHANGES_PER_COLUMN}
+"""
+
 EXPECTATION_RESULTS = f"""
 (
     WITH common AS (

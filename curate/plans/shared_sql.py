@@ -1,5 +1,7 @@
 """Definitions that the DuckDB statements have in common."""
 
+from collections.abc import Callable
+
 RECORD = "party_key, source_updated_at, name, dob, country, is_deleted, ingested_at"
 CHANGE = "party_key, source_updated_at, name, dob, country, is_deleted"
 RUN_TIME = "(batch_date + INTERVAL 30 HOUR)"
@@ -23,40 +25,49 @@ def _strictly(field: str, shape: str, kind: str) -> str:
     return f"CASE WHEN {readable} THEN TRY_CAST({field} AS {kind}) END"
 
 
-# Every record line of the data files with its parsed values and its problem, if it has one.
-DELIVERED = rf"""(
-    WITH record_lines AS (
-        SELECT * FROM {DATA_FILE_LINES}
-        WHERE trim(line_text, ' ') <> ''
-        QUALIFY row_number() OVER (PARTITION BY batch_date, file_name ORDER BY line_no) > 1
-    ), split AS (
-        SELECT batch_date, file_name, line_text, [
-            nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"') ELSE field END, '')
-            FOR field IN regexp_extract_all(line_text || ',', '("(?:\\"|[^"])*"|[^,]*),', 1)
-        ] AS fields
-        FROM record_lines
-    ), parsed AS (
-        SELECT
-            fields[1] AS party_key,
-            {_strictly("fields[2]", _TIMESTAMP, "TIMESTAMP")} AS source_updated_at,
-            fields[3] AS name,
-            {_strictly("fields[4]", _DATE, "DATE")} AS dob,
-            fields[5] AS country,
-            CASE lower(fields[6]) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_deleted,
-            {_strictly("fields[7]", _TIMESTAMP, "TIMESTAMP")} AS ingested_at,
-            *
-        FROM split
-    )
-    SELECT * EXCLUDE (fields), CASE
-        WHEN len(fields) < 7 THEN 'TOO_FEW_FIELDS'
-        WHEN len(fields) > 7 THEN 'TOO_MANY_FIELDS'
-        WHEN source_updated_at IS NULL AND fields[2] IS NOT NULL THEN 'source_updated_at'
-        WHEN dob IS NULL AND fields[4] IS NOT NULL THEN 'dob'
-        WHEN is_deleted IS NULL AND fields[6] IS NOT NULL THEN 'is_deleted'
-        WHEN ingested_at IS NULL AND fields[7] IS NOT NULL THEN 'ingested_at'
-    END AS problem
-    FROM parsed
-)"""
+def delivered(field_at: Callable[[int], str]) -> str:
+    """Every record line of the data files with its parsed values and its problem, if it has one.
+
+    ``field_at`` gives the expression for the text of a record column from its position, counted from 1.
+    """
+    key, updated, name, dob, country, deleted, arrived = map(field_at, range(1, 8))
+    return rf"""(
+        WITH record_lines AS (
+            SELECT *, string_split(lower(first(line_text) OVER in_file), ',') AS header FROM {DATA_FILE_LINES}
+            WHERE trim(line_text, ' ') <> ''
+            WINDOW in_file AS (PARTITION BY batch_date, file_name ORDER BY line_no)
+            QUALIFY row_number() OVER in_file > 1
+        ), split AS (
+            SELECT batch_date, file_name, line_text, header, [
+                nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"') ELSE field END, '')
+                FOR field IN regexp_extract_all(line_text || ',', '("(?:\\"|[^"])*"|[^,]*),', 1)
+            ] AS fields
+            FROM record_lines
+        ), parsed AS (
+            SELECT
+                {key} AS party_key,
+                {_strictly(updated, _TIMESTAMP, "TIMESTAMP")} AS source_updated_at,
+                {name} AS name,
+                {_strictly(dob, _DATE, "DATE")} AS dob,
+                {country} AS country,
+                CASE lower({deleted}) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_deleted,
+                {_strictly(arrived, _TIMESTAMP, "TIMESTAMP")} AS ingested_at,
+                *
+            FROM split
+        )
+        SELECT * EXCLUDE (fields), CASE
+            WHEN len(fields) < 7 THEN 'TOO_FEW_FIELDS'
+            WHEN len(fields) > 7 THEN 'TOO_MANY_FIELDS'
+            WHEN source_updated_at IS NULL AND {updated} IS NOT NULL THEN 'source_updated_at'
+            WHEN dob IS NULL AND {dob} IS NOT NULL THEN 'dob'
+            WHEN is_deleted IS NULL AND {deleted} IS NOT NULL THEN 'is_deleted'
+            WHEN ingested_at IS NULL AND {arrived} IS NOT NULL THEN 'ingested_at'
+        END AS problem
+        FROM parsed
+    )"""
+
+
+DELIVERED = delivered(lambda position: f"fields[{position}]")
 
 
 def stamped(deltas: str) -> str:

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from curate.operators.skew import MIN_HOT_ROWS
 from curate.schema import ARCHIVE_SCHEMA, DELTA_SCHEMA, MARKER_SCHEMA, RECORD_SCHEMA, REJECT_SCHEMA, schema_of
 from curate.sources.tables import COUNTRY_SCHEMA, SEGMENT_SCHEMA
 from tests.support import HEADER, at
@@ -81,7 +82,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     curated += dice.choices(curated, k=10) + [row for row in dice.sample(deltas, 30) if row.get("ingested_at")]
 
     reasons = ["NULL_PARTY_KEY", "INVALID_SOURCE_UPDATED_AT", "NULL_IS_DELETED", "null_party_key", "", "007"]
-    rejects = [{**_delta(dice, day, 0.3), "reject_reason": dice.choice(reasons)} for day in [date(2024, 3, 1), *DAYS[:3]] * 40]
+    reject_days = [date(2024, 3, 1), *DAYS[:3]] * 40
+    rejects = [{**_delta(dice, day, 0.3), "reject_reason": dice.choice(reasons)} for day in reject_days]
     rejects += [{**row, "reject_reason": "NULL_PARTY_KEY"} for row in deltas if row.get("party_key") is None][:5] * 2
 
     extras = [{"email": email, "segment": segment} for email in (None, "a@example.com") for segment in (None, "gold")]
@@ -107,6 +109,25 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def lopsided_rows(seed: int) -> dict[str, list[dict]]:
+    """The awkward rows, outnumbered by one party's versions, one record's copies and one version's variants."""
+    tables = awkward_rows(seed)
+    crowd = range(MIN_HOT_ROWS + 200)
+    usual = {**_delta(random.Random(seed), DAYS[2], 0), "name": "Test Person", "ingested_at": ARRIVALS[1]}
+    times = (TIMES[1] + timedelta(seconds=7 * (number // 2)) for number in crowd)
+    versions = [{**usual, "party_key": KEYS[0], "source_updated_at": updated} for updated in times]
+    copies = [{**usual, "party_key": KEYS[1], "source_updated_at": _run_time(DAYS[2])}] * len(crowd)
+    variants = [{**copies[0], "party_key": KEYS[2], "name": f"Twin {number}"} for number in crowd]
+    keyless = [{**row, "party_key": None, "batch_date": DAYS[1]} for row in variants]
+
+    added = versions + copies + variants + keyless
+    tables["customer_deltas"] += added
+    tables["drifted_deltas"] += added
+    tables["curated_customer"] += added[::3]
+    tables["customer_rejects"] += [{**row, "reject_reason": "NULL_PARTY_KEY"} for row in added]
+    return tables
+
+
 def _run_time(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time(6))
 

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from curate.session import build_session
+from curate.notices import Notice
+from curate.session import build_session, using_settings
 from curate.storage.lake import Lake
 from curate.storage.location import Location
 from curate.storage.scratch import SHARED_FOLDER_SETTING
-from tests.awkward_tables import awkward_rows, write_tables
+from tests.awkward_tables import awkward_rows, lopsided_rows, write_tables
+from tests.support import TABLE_SETS
 
 
 @pytest.fixture(scope="session")
@@ -42,16 +44,34 @@ def awkward_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))
 
 
+@pytest.fixture(scope="session")
+def lopsided_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("lopsided"), lopsided_rows(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["generated_tables", "awkward_tables", "empty_tables"])
+@pytest.fixture(params=TABLE_SETS)
 def any_tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def notices() -> list[Notice]:
+    return []
+
+
+@pytest.fixture
+def large_table_plans(spark):
+    """Plan as for large tables: nothing is broadcast unasked, and small shuffle partitions stay apart."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with using_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, tmp_path)

@@ -9,14 +9,17 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curate.notices import Notice
 from curate.schema import DELTA_SCHEMA, RECORD_COLUMNS
 from curate.sources.landing import LandingZone
 from curate.sources.local import local_frame
 
 DAY_1, DAY_2, DAY_3 = date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 3)
 HEADER = ",".join(RECORD_COLUMNS)
+TABLE_SETS = ("generated_tables", "awkward_tables", "lopsided_tables", "empty_tables")
 
 
 def at(text: str) -> datetime:
@@ -51,6 +54,10 @@ def csv_line(party_key: str = "A", updated: str = "2024-03-01T10:00:00", name="T
     return f"{party_key},{updated},{name},1990-01-01,{country},false,"
 
 
+def valid_lines(count: int, **values) -> list[str]:
+    return [csv_line(f"K{number}", **values) for number in range(count)]
+
+
 def deliver(landing: LandingZone, batch_date: date, name: str, lines: Iterable[str]) -> Path:
     """Put a file with the usual header into a landing zone on the local disk."""
     path = Path(landing.folder(batch_date).path) / name
@@ -65,6 +72,21 @@ def bag(df: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(columns) == 1 else tuple(row) for row in rows)
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage hands out."""
+    rows_by_task = bag(df.withColumn("task", F.spark_partition_id()), "task")
+    return max(rows_by_task.values()) / rows_by_task.total()
+
+
+def codes(notices: Iterable[Notice]) -> list[tuple[str, date | None]]:
+    return [(notice.code, notice.batch_date) for notice in notices]
+
+
+def fail(*_arguments) -> None:
+    """Stands in for a step at which the run is to die."""
+    raise OSError("made-up outage")
+
+
 def parquet_files(folder) -> set[Path]:
     return set(Path(str(folder)).rglob("*.parquet"))
 

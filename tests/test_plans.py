@@ -1,4 +1,6 @@
-"""Every ready-made query returns what its DuckDB statement says, on generated, awkward and empty tables."""
+"""Every ready-made query returns what its DuckDB statement says, on each of the four sets of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,7 +24,7 @@ from curate.plans import (
     validation,
     validation_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import TABLE_SETS, assert_matches_sql
 
 STATEMENTS = {
     daily.daily_ingestion_run: daily_sql.CURATED_AFTER_DAILY_RUNS,
@@ -31,6 +33,7 @@ STATEMENTS = {
     deliveries.csv_permissive_scan: deliveries_sql.SCANNED_RECORDS,
     deliveries.csv_corrupt_quarantine: deliveries_sql.MALFORMED_LINES,
     deliveries.csv_header_check: deliveries_sql.HEADER_VERDICTS,
+    deliveries.csv_scan_by_header: deliveries_sql.RECORDS_BY_HEADER,
     deliveries.detect_batch_files: deliveries_sql.ARRIVAL_STATUS,
     deliveries.late_files_after_marker: deliveries_sql.FILES_AFTER_MARKER,
     deliveries.batch_volume_sizing: deliveries_sql.VOLUME_SIZING,
@@ -49,6 +52,7 @@ STATEMENTS = {
     merging.idempotent_csv_merge: merging_sql.CURATED_AFTER_DELIVERIES,
     merging.merge_first_run: merging_sql.CURATED_WITHOUT_HISTORY,
     merging.merge_late_batch: merging_sql.CURATED_AFTER_ALL_DELTAS,
+    merging.merge_bucketed_history: merging_sql.CURATED_AFTER_ALL_DELTAS,
     merging.merge_schema_drift: merging_sql.CURATED_AFTER_DRIFT,
     merging.merge_change_feed: merging_sql.CHANGES_OF_MERGE,
     merging.backfill_validated_history: merging_sql.CURATED_AFTER_BACKFILL,
@@ -62,6 +66,7 @@ STATEMENTS = {
     parties.country_moves: parties_sql.COUNTRY_MOVES,
     parties.deltas_against_curated: parties_sql.DELTA_STANDING,
     parties.linked_party_groups: parties_sql.LINKED_GROUPS,
+    parties.misspelt_party_keys: parties_sql.MISSPELT_KEYS,
     audits.batch_audit_reports: audits_sql.AUDIT_HEADLINE,
     audits.duplicate_party_keys: audits_sql.DUPLICATE_KEYS,
     audits.top_duplicate_keys: audits_sql.TOP_DUPLICATES,
@@ -82,6 +87,8 @@ STATEMENTS = {
     profiling.source_file_quality: profiling_sql.FILE_QUALITY,
     profiling.batch_column_profile: profiling_sql.COLUMN_PROFILE,
     profiling.key_skew_profile: profiling_sql.SKEW_PROFILE,
+    profiling.schema_drift_report: profiling_sql.LAYOUT_CHANGES,
+    profiling.values_erased_by_drift: profiling_sql.VALUE_CHANGES,
     profiling.learned_expectations: profiling_sql.EXPECTATION_RESULTS,
     streams.stream_file_pickup: streams_sql.PICKED_UP_ROWS,
     streams.stream_merge_curated: streams_sql.CURATED_AFTER_VALID_ROWS,
@@ -91,6 +98,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run side by side because each mostly waits for tiny jobs. Streams take turns."""
+
+    def compare(query, session, data_dir):
+        assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
+
+    batch_pool, stream_pool = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+    started = {}
+    for case in (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames):
+        query, tables = case["query"], case["tables"]
+        pool = stream_pool if query.__module__ == streams.__name__ else batch_pool
+        started[query, tables] = pool.submit(compare, query, spark.newSession(), request.getfixturevalue(tables))
+    yield started
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, any_tables, query):
-    assert_matches_sql(query(spark, any_tables), STATEMENTS[query], any_tables)
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()
