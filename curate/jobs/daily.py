@@ -27,7 +27,7 @@ def stage_and_merge(lake: Lake, *batch_dates: date) -> dict[date, StagingStatus]
     The merge does not ask who staged a batch, so a restart between the two steps still merges it.
     """
     statuses = stage_deliveries(lake.landing, lake.staging, lake.markers, batch_dates)
-    lake.curated.merge(records_of(lake.staging.read(batch_dates)))
+    _merge_staged(lake, batch_dates)
     return statuses
 
 
@@ -55,10 +55,9 @@ def run_daily(
         passed = journal.open_batches()
         validation.store_rejects(lake.quarantine)
         stage_once(validation.clean, lake.staging, lake.markers, passed)
-        staged = lake.staging.read(passed)
-        levels = raise_alerts(staged, soft_rules(allowed_countries), notify).collect()
+        levels = raise_alerts(lake.staging.read(passed), soft_rules(allowed_countries), notify).collect()
         if merge:
-            lake.curated.merge(records_of(staged))
+            _merge_staged(lake, passed)
         journal.record([_ingest_result(batch_date, levels) for batch_date in passed])
     except BaseException as error:
         journal.record_error(error)
@@ -69,6 +68,12 @@ def run_daily(
     return journal.results
 
 
+def _merge_staged(lake: Lake, batch_dates: Sequence[date]) -> None:
+    """Merge what is staged for the batches. If that is nothing, the curated table is not rewritten."""
+    if staged := lake.staging.batch_dates().intersection(batch_dates):
+        lake.curated.merge(records_of(lake.staging.read(staged)))
+
+
 def _detect(landing: LandingZone, batch_dates: Sequence[date]) -> list[StepResult]:
     results = []
     for batch_date in batch_dates:

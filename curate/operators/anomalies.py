@@ -49,6 +49,7 @@ def customer_signals() -> dict[str, Column]:
         "missing_arrival": arrived.isNull(),
         "update_at_midnight": updated == updated.cast("date"),
         "arrived_before_update": arrived < updated,
+        "arrived_before_batch": arrived < F.col(BATCH),
         "arrived_a_day_late": arrived > updated + F.lit(timedelta(days=1)),
         **{f"country_{code.lower()}": F.col("country") == code for code in ALLOWED_COUNTRIES},
     }
