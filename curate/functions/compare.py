@@ -17,11 +17,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def version(order_by: Sequence[str] = VERSION_ORDER) -> Column:
     """A record's version as one comparable value, in which null is lowest and equals null."""
     return F.struct(*order_by)

@@ -17,6 +17,7 @@ from curate.operators.rules import soft_rules
 from curate.sources.landing import LandingZone
 from curate.storage.lake import Lake
 from curate.storage.ledger import Attempt, RunLedger, StepResult, StepStatus
+from curate.storage.scratch import materialize
 
 STEPS = ("detect", "validate", "ingest")
 
@@ -49,7 +50,9 @@ def run_daily(
     journal = _Journal(lake.ledger, batch_dates)
     try:
         journal.record(_detect(lake.landing, journal.open_batches()))
-        validation = validate_hard(lake.landing.deltas(journal.open_batches()), threshold=threshold, notify=notify)
+        # The files are parsed once, so what gets staged is exactly what the gate has judged.
+        delivered = materialize(lake.landing.deltas(journal.open_batches()), "delivered")
+        validation = validate_hard(delivered, threshold=threshold, notify=notify)
         journal.record(_gate_results(validation, journal.open_batches()))
 
         passed = journal.open_batches()

@@ -65,10 +65,8 @@ def _ordinary_versions(records: DataFrame) -> DataFrame:
 
 def _hot_versions(distinct_records: DataFrame) -> DataFrame:
     """Number the update times on their own, a row for each, and then attach the records that they keep."""
-    identity = F.struct(KEY, *VERSION_ORDER).alias("_version")
     times = distinct_records.groupBy(KEY, _VALID_FROM).agg(F.max(_TIE_BREAK).alias(_TIE_BREAK))
-    numbered = _number_by_minute(times).select(identity, "version_no", "valid_to")
-    return salted_join(distinct_records.select("*", identity), numbered, "_version").drop("_version")
+    return salted_join(distinct_records, _number_by_minute(times), times.columns, nulls_match=True)
 
 
 def _number_by_minute(times: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,8 @@ def salted_join(
     small: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
+    *,
+    nulls_match: bool = False,
     min_salts: int = MIN_SALTS,
     skew: Skew | None = None,
 ) -> DataFrame:
@@ -43,11 +46,12 @@ def salted_join(
 
     Only the partners of hot keys are copied, once per part; all other rows are shuffled once, as in a plain
     join. Finding the hot keys takes a pass over the key columns of ``large``, unless their ``skew`` is given.
+    With ``nulls_match``, null is a key like any other.
     """
     keys = _checked_keys(large, small, on, how)
     skew = skew or measure_skew(large, keys)
     if not skew.hot_slots:
-        return _join(large, small, keys, how)
+        return _join(large, small, keys, how, nulls_match)
 
     salts = skew.salts(keys, min_salts)
     # A random salt could send a row elsewhere when its task is retried, and so lose or double it. The hash of
@@ -55,7 +59,7 @@ def salted_join(
     flat_columns = [field.name for field in large.schema if not isinstance(field.dataType, _NESTED_TYPES)]
     salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *flat_columns), salts)).otherwise(0)
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(large.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
+    return _join(large.withColumn("_salt", salt), copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -72,10 +76,12 @@ def _value_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool = False) -> DataFrame:
     """A join by column names that leaves the columns of ``left`` in their order."""
-    added = [name for name in right.columns if name not in keys] if how in ("inner", "left") else []
-    return left.join(right, keys, how).select(*left.columns, *added)
+    partners = {key: f"_right_{key}" for key in keys}
+    equal = F.equal_null if nulls_match else operator.eq
+    matches = [equal(F.col(key), F.col(partner)) for key, partner in partners.items()]
+    return left.join(right.withColumnsRenamed(partners), matches, how).drop(*partners.values())
 
 
 def _checked_keys(large: DataFrame, small: DataFrame, on: str | Sequence[str], how: str) -> list[str]:

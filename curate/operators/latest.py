@@ -8,6 +8,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curate.functions.compare import version
 from curate.operators.joins import salted_join
 from curate.operators.skew import Skew, measure_skew
 from curate.schema import KEY, VERSION_ORDER
@@ -54,9 +55,8 @@ def latest_by_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 def _latest_by_join(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], skew: Skew) -> DataFrame:
     """All latest rows per key, without ever bringing the rows of a key together."""
-    identified = df.withColumn("_version", F.struct(*keys, *order_by))
-    newest = identified.groupBy(*keys).agg(F.max("_version").alias("_version")).select("_version")
-    return salted_join(identified, newest, "_version", "left_semi", skew=skew).drop("_version")
+    newest = df.groupBy(*keys).agg(F.max(version(order_by)).alias("_version")).select(*keys, "_version.*")
+    return salted_join(df, newest, [*keys, *order_by], "left_semi", nulls_match=True, skew=skew)
 
 
 def _one_latest_row(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

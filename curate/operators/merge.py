@@ -92,8 +92,7 @@ def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str] = (
     sides = both.groupBy(*columns).agg(F.every("_before").alias("_gone"), F.some("_before").alias("_existed"))
     differing = sides.filter(F.col("_gone") == F.col("_existed"))
 
-    key = F.struct(*keys).alias("_key")
-    known = before.select(*keys).distinct().select(key, F.lit(True).alias("_known"))
-    looked_up = salted_join(differing.select("*", key), known, "_key", "left", skew=measure_skew(both, keys))
+    known = before.select(*keys).distinct().withColumn("_known", F.lit(True))
+    looked_up = salted_join(differing, known, keys, "left", nulls_match=True, skew=measure_skew(both, keys))
     change_type = F.when(F.col("_gone"), "REPLACED").when(F.col("_known"), "UPDATED").otherwise("INSERTED")
     return looked_up.select(*columns, change_type.alias("change_type"))

@@ -109,7 +109,9 @@ def watch_hourly_quality(
     def publish(all_hours: DataFrame, _batch_id: int) -> None:
         figures.replace(all_hours.repartition(1))
 
-    return [checkpointed(hourly, checkpoint, interval).outputMode("complete").foreachBatch(publish).start()]
+    # Every state partition writes a file per micro-batch, and a row per hour needs few of them on any cluster.
+    with using_settings(deltas.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+        return [checkpointed(hourly, checkpoint, interval).outputMode("complete").foreachBatch(publish).start()]
 
 
 def drop_redeliveries(
