@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 
@@ -17,18 +17,22 @@ from curate.defaults import ALLOWED_COUNTRIES, COMPACTION_PARTITIONS, MAX_REJECT
 from curate.jobs.audit import AuditTables, audit_lake, run_audit
 from curate.jobs.compaction import compact_folder
 from curate.jobs.daily import run_daily, stage_and_merge
-from curate.jobs.merging import backfill
-from curate.jobs.sizing import settings_for_delivery
+from curate.jobs.merging import backfill, merge_deliveries
 from curate.jobs.staging import StagingStatus
 from curate.notices import logger
+from curate.operators.deliveries import files_after_marker, header_verdicts
 from curate.schema import ARCHIVE_SCHEMA, BATCH, DELTA_SCHEMA
-from curate.session import build_session, using_settings
+from curate.session import build_session, load_settings, using_settings
 from curate.sources.archive import restore
+from curate.sources.inbox import stream_deltas
+from curate.sources.landing import LandingZone
+from curate.storage.curated import CuratedTable
 from curate.storage.lake import Lake
 from curate.storage.layout import BY_BATCH_AND_COUNTRY
 from curate.storage.ledger import StepStatus
 from curate.storage.location import Location
-from curate.streaming.jobs import pick_up_files
+from curate.storage.versioned import SnapshotTable
+from curate.streaming import jobs as streams
 from curate.streaming.sinks import StreamOutput, wait_for
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -55,7 +59,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily(spark: SparkSession, options: Namespace) -> int:
     lake = _lake(spark, options)
-    sized = settings_for_delivery(lake.landing, options.batch_dates)
+    sized = load_settings(lake.landing.delivered_bytes(options.batch_dates))
     # What was set with --conf wins over the derived settings.
     with using_settings(spark, {name: spark.conf.get(name, value) for name, value in sized.items()}):
         if options.no_validation:
@@ -70,10 +74,39 @@ def _backfill(spark: SparkSession, options: Namespace) -> int:
     return int(bool(backfill(deltas, lake.curated, lake.quarantine, options.threshold)))
 
 
-def _pickup(spark: SparkSession, options: Namespace) -> None:
-    staged = StreamOutput(Location(spark, options.output), DELTA_SCHEMA, BY_BATCH_AND_COUNTRY)
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    lake = _lake(spark, options)
+    merge_deliveries(lake.landing, lake.curated, options.batch_dates)
+
+
+def _inspect(spark: SparkSession, options: Namespace) -> None:
+    lake = _lake(spark, options)
+    files = lake.landing.files(options.batch_dates)
+    wrong_headers = header_verdicts(files).filter("verdict != 'OK'")
+    _print({"wrong_headers": wrong_headers, "late_files": files_after_marker(files, lake.markers.read())}, options)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    source, output = Location(spark, options.source), Location(spark, options.output)
     checkpoint = Location(spark, options.checkpoint)
-    wait_for(pick_up_files(_lake(spark, options).landing, staged, checkpoint, options.interval))
+    match options.job:
+        case "pickup":
+            staged = StreamOutput(output, DELTA_SCHEMA, BY_BATCH_AND_COUNTRY)
+            started = streams.pick_up_files(LandingZone(source), staged, checkpoint, options.interval)
+        case "merge":
+            curated = CuratedTable(output)
+            started = streams.merge_continuously(stream_deltas(source), curated, checkpoint, options.interval)
+        case "route":
+            good = StreamOutput(output / "accepted", streams.ACCEPTED_SCHEMA)
+            bad = StreamOutput(output / "rejected", streams.REJECTED_SCHEMA)
+            started = streams.validate_and_route(stream_deltas(source), good, bad, checkpoint, options.interval)
+        case "quality":
+            figures = SnapshotTable(output)
+            started = streams.watch_hourly_quality(stream_deltas(source), figures, checkpoint, options.interval)
+        case "distinct":
+            changes = StreamOutput(output, streams.CHANGE_SCHEMA)
+            started = streams.drop_redeliveries(stream_deltas(source), changes, checkpoint, options.interval)
+    wait_for(started)
 
 
 def _adopt(spark: SparkSession, options: Namespace) -> None:
@@ -86,7 +119,7 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
 
 def _ledger(spark: SparkSession, options: Namespace) -> None:
     steps = _lake(spark, options).ledger.latest().orderBy([BATCH, "finished_at"], ascending=[False, True])
-    steps.drop("attempt_id", "started_at").show(options.rows, truncate=False)
+    _print({"ledger": steps.drop("attempt_id", "started_at")}, options)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
@@ -96,10 +129,8 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
         reports = run_audit(spark, options.batch_date, AuditTables(*options.tables))
     if options.output:
         reports.store(Location(spark, options.output), options.batch_date)
-        return
-    for name, report in vars(reports).items():
-        print(name)
-        report.show(options.rows, truncate=False)
+    else:
+        _print(vars(reports), options)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -112,13 +143,19 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.rows, truncate=40)
+        _print({options.name: result}, options)
 
 
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
     return Lake.under(Location(spark, options.root))
 
 
+def _print(reports: Mapping[str, DataFrame], options: Namespace) -> None:
+    for name, report in reports.items():
+        print(name)
+        report.show(options.rows, truncate=100)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="curate", description=__doc__)
     commands = parser.add_subparsers(metavar="command", required=True)
@@ -128,31 +165,36 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    in_lake, gated, shown = (ArgumentParser(add_help=False) for _ in range(3))
-    in_lake.add_argument("root", help="the folder that holds landing, staging, curated and the other layers")
+    lake, dated, gated, shown = (ArgumentParser(add_help=False) for _ in range(4))
+    lake.add_argument("root", help="the folder that holds landing, staging, curated and the other layers")
+    dated.add_argument("batch_dates", nargs="+", type=date.fromisoformat)
     gated.add_argument("--threshold", type=float, default=MAX_REJECT_RATIO, help="block above this share of rejects")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
-    command = add("daily", _daily, "detect, validate, stage and merge the given batches", in_lake, gated)
-    command.add_argument("batch_dates", nargs="+", type=date.fromisoformat)
+    command = add("daily", _daily, "detect, validate, stage and merge the given batches", lake, dated, gated)
     command.add_argument("--countries", nargs="+", default=ALLOWED_COUNTRIES, help="the allowed country codes")
     command.add_argument("--no-validation", action="store_true", help="stage and merge every record")
 
-    command = add("backfill", _backfill, "validate raw batches and merge those that pass at once", in_lake, gated)
+    command = add("backfill", _backfill, "validate raw batches and merge those that pass at once", lake, gated)
     command.add_argument("deltas", help="a Parquet table of typed deltas")
 
-    command = add("pickup", _pickup, "stage every delivered file once, however late it lands", in_lake)
-    command.add_argument("output", help="the folder for the staged rows")
+    add("merge", _merge, "merge delivered files straight into the curated table, unvalidated", lake, dated)
+    add("inspect", _inspect, "list the files with a wrong header, and those that came too late", lake, dated, shown)
+
+    command = add("stream", _stream, "run a streaming job until it has caught up")
+    command.add_argument("job", choices=("pickup", "merge", "route", "quality", "distinct"))
+    command.add_argument("source", help="the landing zone for pickup, else a folder of arriving Parquet deltas")
+    command.add_argument("output")
     command.add_argument("checkpoint", help="the folder in which the stream keeps its progress")
     command.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
 
-    command = add("adopt", _adopt, "start the curated table from existing Parquet data", in_lake)
+    command = add("adopt", _adopt, "start the curated table from existing Parquet data", lake)
     command.add_argument("history")
 
-    command = add("restore", _restore, "put archived deliveries back into the landing zone", in_lake)
+    command = add("restore", _restore, "put archived deliveries back into the landing zone", lake)
     command.add_argument("archive", help="a Parquet table with one row per delivered line")
 
-    add("ledger", _ledger, "show the latest attempt at each batch, newest batch first", in_lake, shown)
+    add("ledger", _ledger, "show the latest attempt at each batch, newest batch first", lake, shown)
 
     command = add("audit", _audit, "report a batch's duplicate keys, reconciliation and rejects", shown)
     command.add_argument("batch_date", type=date.fromisoformat)

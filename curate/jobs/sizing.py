@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curate.notices import Notice, Notify, log_notice
 from curate.operators.deliveries import volume_sizing
 from curate.session import load_settings
-from curate.sources.landing import LandingZone
 from curate.sources.local import local_frame
 
 
@@ -32,9 +29,3 @@ def size_archived_batches(lines: DataFrame, notify: Notify = log_notice) -> Load
     for batch_date, offered in settings.items():
         notify(Notice("LOAD_SETTINGS", " ".join(f"{name}={value}" for name, value in offered.items()), batch_date))
     return LoadSizing(local_frame(lines.sparkSession, batches, sizing.schema), settings)
-
-
-def settings_for_delivery(landing: LandingZone, batch_dates: Sequence[date]) -> dict[str, str]:
-    """The settings for loading the given batches together, from the sizes in their folder listings."""
-    (delivered_bytes,) = landing.inventory(batch_dates).agg(F.zeroifnull(F.sum("bytes"))).first()
-    return load_settings(delivered_bytes)

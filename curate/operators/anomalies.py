@@ -108,7 +108,9 @@ def file_anomalies(
 
 
 def _signal_counts(deltas: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
-    files = deltas.groupBy(*LINEAGE_COLUMNS).agg(
+    # Without the filter, the later join would add it to one of its sides only, and they could not share this scan.
+    dated = deltas.filter(F.isnotnull(BATCH))
+    files = dated.groupBy(*LINEAGE_COLUMNS).agg(
         F.count("*").alias("total_rows"),
         F.count("*").alias(FILE_SIZE_SIGNAL),
         *(F.count_if(condition).alias(name) for name, condition in signals.items()),

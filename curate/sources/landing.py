@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from curate.defaults import DATA_FILE_PREFIX, DATA_FILE_SUFFIX
 from curate.functions.clock import utc_time
+from curate.functions.csv_fields import is_blank
 from curate.operators.parsing import parse_lines
 from curate.schema import BATCH, LINE_SCHEMA, RECORD_SCHEMA
 from curate.sources.inbox import file_stream_options
@@ -79,12 +80,27 @@ class LandingZone:
         """Scanned lines cut down to their record and lineage."""
         return scanned.select(*self.schema.names, BATCH, F.col("file_name").alias("source_file"))
 
-    def inventory(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
-        """One row per data file with its ``arrived_at`` (UTC) and ``bytes``, from the listing alone."""
+    def delivered_bytes(self, batch_dates: Iterable[date] | None = None) -> int:
+        """The size of the data files, from the folder listings alone."""
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", DATA_FILE_GLOB)
-        listing = reader.load(self._existing_folders(batch_dates))
-        return listing.groupBy(*_origin()).agg(
-            utc_time(F.max("modificationTime")).alias("arrived_at"), F.sum("length").alias("bytes")
+        return reader.load(self._existing_folders(batch_dates)).agg(F.sum("length")).first()[0] or 0
+
+    def files(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
+        """One row per data file that has a line, with ``arrived_at`` (UTC), ``header_line`` and ``record_lines``."""
+        lines = self.spark.read.text(self._existing_folders(batch_dates), pathGlobFilter=DATA_FILE_GLOB)
+        volume = F.col("_metadata.file_name")
+        # Volumes, their splits and the lines of a split all count upwards.
+        place = F.struct(F.length(volume), volume, "_metadata.file_block_start", F.monotonically_increasing_id())
+        placed = lines.select(
+            *_origin(),
+            "value",
+            "_metadata.file_modification_time",
+            F.when(~is_blank(F.col("value")), place).alias("place"),
+        )
+        return placed.groupBy(BATCH, "file_name").agg(
+            utc_time(F.max("file_modification_time")).alias("arrived_at"),
+            F.min_by("value", "place").alias("header_line"),
+            (F.count("place") - F.count_distinct("place.file_name")).alias("record_lines"),
         )
 
     def _existing_folders(self, batch_dates: Iterable[date] | None) -> list[str]:

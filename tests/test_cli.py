@@ -1,12 +1,25 @@
 """The commands, as a scheduler or a person would start them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from curate.cli import main, ready_made_queries
 from curate.plans import daily_sql, merging_sql, validation_sql
 from curate.sources.tables import Tables
 from curate.storage.versioned import BatchTable
-from tests.support import DAY_1, DAY_2, assert_matches_sql, bag, csv_line, deliver, delta, frame, valid_lines
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    assert_matches_sql,
+    at,
+    bag,
+    csv_line,
+    deliver,
+    delta,
+    frame,
+    parquet_files,
+    valid_lines,
+)
 
 
 @pytest.fixture
@@ -37,6 +50,24 @@ def test_the_exit_status_and_the_ledger_tell_how_a_batch_fared(curate, lake, fol
     assert "NULL_PARTY_KEY" in capsys.readouterr().out
 
 
+def test_a_late_file_is_listed_and_can_be_merged_afterwards(curate, lake, folder, capsys):
+    lake.markers.mark(DAY_1, at("2024-03-02 06:10"))
+    deliver(lake.landing, DAY_1, "part-late.csv", [csv_line("A")])
+    curate("inspect", folder, DAY_1)
+    wrong_headers, late_files = capsys.readouterr().out.split("late_files")
+    assert "part-late.csv" in late_files and "part-late.csv" not in wrong_headers
+
+    curate("merge", folder, DAY_1)
+    assert bag(lake.curated.read(), "party_key") == {"A": 1}
+
+
+@pytest.mark.parametrize(("job", "rows"), [("merge", 1), ("route", 3), ("quality", 1), ("distinct", 2)])
+def test_each_streaming_job_can_be_started(spark, curate, folder, job, rows):
+    frame(spark, [delta("A"), delta("A"), delta(None)]).write.parquet((folder / "inbox").path)
+    assert curate("stream", job, folder / "inbox", folder / "output", folder / "checkpoint") == 0
+    assert sum(pq.read_metadata(path).num_rows for path in parquet_files(folder / "output")) == rows
+
+
 def test_a_backfill_merges_what_passed_and_fails_for_the_rest(spark, curate, lake, folder, awkward_tables):
     tables = Tables(spark, awkward_tables)
     curate("adopt", folder, tables.location("curated_customer"))
@@ -61,7 +92,7 @@ def test_an_audit_of_named_tables_stores_the_four_reports_of_its_batch(spark, cu
 def test_picked_up_files_can_be_compacted(spark, curate, lake, folder, capsys):
     for batch_date in (DAY_1, DAY_2):
         deliver(lake.landing, batch_date, "part-0.csv", valid_lines(2))
-        assert curate("pickup", folder, folder / "arrivals", folder / "checkpoint") == 0
+        assert curate("stream", "pickup", lake.landing.root, folder / "arrivals", folder / "checkpoint") == 0
     curate("compact", folder / "arrivals", folder / "compacted")
     compacted = spark.read.parquet(capsys.readouterr().out.strip())
     assert bag(compacted, "batch_date") == {DAY_1: 2, DAY_2: 2}

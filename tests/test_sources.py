@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from curate.operators.deliveries import data_files
 from curate.schema import ARCHIVE_SCHEMA
 from curate.session import using_settings
 from curate.sources.archive import restore
+from curate.sources.tables import Tables
 from tests.support import DAY_1, DAY_2, DAY_3, HEADER, at, bag, csv_line, deliver, frame, valid_lines
 
 
@@ -55,10 +57,21 @@ def test_a_line_is_malformed_whichever_columns_are_selected(lake):
     assert lake.landing.scan().dropna(subset=["problem"]).count() == 2
 
 
-def test_the_inventory_gives_size_and_arrival_in_utc(lake):
-    path = deliver(lake.landing, DAY_1, "part-0.csv", [csv_line()])
+def test_a_file_is_described_by_its_size_arrival_header_and_records(spark, lake):
+    path = deliver(lake.landing, DAY_1, "part-0.csv", valid_lines(200))
+    path.write_text(" \n" * 2000 + path.read_text())
     os.utime(path, (86_400, 86_400))
-    assert bag(lake.landing.inventory()) == {(DAY_1, "part-0.csv", at("1970-01-02"), path.stat().st_size): 1}
+    assert lake.landing.delivered_bytes() == path.stat().st_size
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert bag(lake.landing.files()) == {(DAY_1, "part-0.csv", at("1970-01-02"), HEADER, 200): 1}
+    assert lake.landing.files([DAY_2]).isEmpty()
+
+
+def test_restored_files_have_the_headers_and_records_of_their_archive(spark, lake, awkward_tables):
+    lines = Tables(spark, awkward_tables).lines
+    restore(lines, lake.landing, lines_per_volume=200)
+    columns = ("batch_date", "file_name", "header_line", "record_lines")
+    assert bag(lake.landing.files(), *columns) == bag(data_files(lines), *columns)
 
 
 def test_an_archived_file_is_restored_line_for_line(spark, lake):
