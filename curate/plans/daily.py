@@ -14,14 +14,14 @@ def daily_ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after every delivery was detected, validated, quarantined, staged and merged."""
     lake = scratch_lake(Tables(spark, data_dir), files=True, history=True)
     run_daily(lake, *lake.landing.batch_dates())
-    return lake.curated.read()
+    return lake.curated.latest()
 
 
 def daily_stage_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after the deliveries without a marker were staged and merged, unvalidated."""
     lake = scratch_lake(Tables(spark, data_dir), files=True, history=True, markers=True)
     stage_and_merge(lake, *lake.landing.batch_dates())
-    return lake.curated.read()
+    return lake.curated.latest()
 
 
 def daily_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curate.plans.workspace import scratch_lake
@@ -45,7 +47,7 @@ def stream_merge_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_deltas(
         tables.deltas, work / "inbox", lambda deltas: merge_continuously(deltas, curated, work / "checkpoint")
     )
-    return curated.read()
+    return curated.latest()
 
 
 def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +77,8 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct change once, although the source repeats it within and across batches."""
-    work = scratch_folder(spark, "changes")
+    history, work = Tables(spark, data_dir).deltas, scratch_folder(spark, "changes")
     changes = StreamOutput(work / "changes", CHANGE_SCHEMA)
-    replay_deltas(
-        Tables(spark, data_dir).deltas,
-        work / "inbox",
-        lambda deltas: drop_redeliveries(deltas, changes, work / "checkpoint"),
-    )
+    job = partial(drop_redeliveries, changes=changes, checkpoint=work / "checkpoint", expected_rows=history.count())
+    replay_deltas(history, work / "inbox", job)
     return changes.read()

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from curate.operators.latest import latest_per_key
 from curate.operators.merge import active, combine, merge_into_buckets, merge_latest, soft_deleted
 from curate.operators.skew import measure_skew
 from curate.schema import KEY, RECORD_SCHEMA, VERSION_ORDER
@@ -57,13 +58,18 @@ class CuratedTable(SnapshotTable):
                 return self.draft(merge_into_buckets(bucketed, records, buckets), base, buckets)
         return self.draft(merge_latest(history, records, skew=ties), base, buckets)
 
+    def latest(self) -> DataFrame:
+        """Each party's latest records. These are the stored rows, unless adopted history has seen no merge yet."""
+        version = self.current()
+        return latest_per_key(self.read(version)) if version.is_adopted else self.read(version)
+
     def active(self) -> DataFrame:
         """The records of live parties."""
-        return active(self.read())
+        return active(self.latest())
 
     def soft_deleted(self) -> DataFrame:
         """The records that mark their party as deleted."""
-        return soft_deleted(self.read())
+        return soft_deleted(self.latest())
 
     def _buckets_for(self, rows: int, present: int) -> int:
         if self.bucket_from_rows is None or rows < self.bucket_from_rows:

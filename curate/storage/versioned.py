@@ -43,6 +43,11 @@ class Version:
     folders: tuple[str, ...] = ()
     buckets: int = 0
 
+    @property
+    def is_adopted(self) -> bool:
+        """Whether the rows were written by someone else."""
+        return any(not folder.startswith(_WRITE_PREFIX) for folder in self.folders)
+
 
 class PublishedFolder:
     """The pointer files of a table, for one writer at a time. ``schema`` applies until the first write."""

@@ -46,6 +46,8 @@ HOURLY_SCHEMA = schema_of(
     name_alert=BooleanType(),
 )
 
+_ROWS_PER_STATE_PARTITION = 20_000_000
+
 
 def pick_up_files(
     landing: LandingZone, staged: StreamOutput, checkpoint: Location, interval: str | None = None
@@ -115,11 +117,24 @@ def watch_hourly_quality(
 
 
 def drop_redeliveries(
-    deltas: DataFrame, changes: StreamOutput, checkpoint: Location, interval: str | None = None
+    deltas: DataFrame,
+    changes: StreamOutput,
+    checkpoint: Location,
+    interval: str | None = None,
+    expected_rows: int | None = None,
 ) -> list[StreamingQuery]:
-    """Append each distinct change when it is first seen, however long after that it is sent again."""
+    """Append each distinct change when it is first seen, however long after that it is sent again.
+
+    The first start fixes the number of state partitions for good. It follows ``expected_rows``, the rows of the
+    stream's whole life, and without that the session's shuffle partitions.
+    """
+    spark = deltas.sparkSession
+    settings = _large_state_settings(keeps_running=interval is not None)
+    if expected_rows is not None:
+        partitions = max(spark.sparkContext.defaultParallelism, expected_rows // _ROWS_PER_STATE_PARTITION)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     first_seen = _drop_nearby_copies(deltas.select(*changes.schema.names)).dropDuplicates()
-    with using_settings(deltas.sparkSession, _large_state_settings(keeps_running=interval is not None)):
+    with using_settings(spark, settings):
         return [changes.start(first_seen, checkpoint, interval)]
 
 

@@ -108,6 +108,13 @@ def test_adopted_history_is_merged_from_and_never_changed(spark, lake, folder):
     assert parquet_files(history) == files
 
 
+def test_outdated_rows_of_adopted_history_are_not_offered_as_active(spark, lake, folder):
+    rows = [delta("A", "2024-01-01"), delta("A", is_deleted=True), delta("B"), delta("B")]
+    frame(spark, rows, RECORD_SCHEMA).write.parquet((folder / "history").path)
+    lake.curated.adopt(folder / "history")
+    assert bag(lake.curated.active(), "party_key") == {"B": 1}
+
+
 def test_staging_a_batch_again_replaces_all_its_countries_and_no_other_batch(spark, lake):
     lake.staging.replace(frame(spark, [delta("old", country="MY"), delta("other", batch_date=DAY_2)]))
     lake.staging.replace(frame(spark, [delta("new", country="SG")]))
