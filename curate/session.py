@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +51,8 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def using_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`using_settings`, except that a value which the session was given wins."""
+    return using_settings(spark, {name: spark.conf.get(name, value) for name, value in settings.items()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -11,21 +12,23 @@ from pyspark.sql.types import StringType, StructType
 
 from curate.defaults import MAX_ROWS_PER_FILE
 from curate.schema import BATCH, schema_of
+from curate.session import using_defaults
 
 ODD_VALUES_FOLDER = "odd-values"
 
-_COUNTRY_CODE = r"[ -~]{1,3}"
-_REASON_CODE = r"[A-Za-z]\w{0,99}"
+_SHUFFLED_BYTES_PER_ROW = 48
+_COUNTRY_CODE = r"[A-Z]{2}"
+_REASON_CODE = r"[A-Z][A-Z0-9_]{0,99}"
 
 
 @dataclass(frozen=True)
 class Layout:
     """Snappy Parquet, split into folders by the columns ``split_by``.
 
-    Text from a feed cannot be trusted as a folder name: an empty value reads back as null, a long one
-    exceeds the file system's limit, and a file with shifted fields yields a folder per birth date. So a text
-    column lists the pattern of its ``plain_values``. All other values share the folder ``odd-values`` and
-    are kept exactly in a data column ``odd_<name>``, from which :meth:`read` restores them.
+    Text from a feed cannot be trusted as a folder name: an empty value reads back as null, some file systems
+    ignore case, and a file with shifted fields yields a folder per birth date. So a text column lists the
+    pattern of its ``plain_values``. All other values share the folder ``odd-values`` and are kept exactly in a
+    data column ``odd_<name>``, from which :meth:`read` restores them.
     """
 
     split_by: tuple[str, ...] = ()
@@ -37,6 +40,12 @@ class Layout:
         """Options for a batch or stream writer."""
         return {"compression": "snappy", "maxRecordsPerFile": str(self.max_rows_per_file)}
 
+    @property
+    def task_settings(self) -> dict[str, str]:
+        """Session settings under which a large folder is cut into tasks of about one full file each."""
+        task_bytes = self.max_rows_per_file * _SHUFFLED_BYTES_PER_ROW
+        return {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)} if self.split_by else {}
+
     def encode(self, df: DataFrame) -> DataFrame:
         """The rows as they are stored, with odd values moved out of the folder columns."""
         for name in self.plain_values:
@@ -57,7 +66,11 @@ class Layout:
     def write(self, df: DataFrame, path: str, *, append: bool = False) -> None:
         """Write ``df`` to a new folder, or add it to an existing one."""
         writer = self.arrange(df).write.options(**self.write_options).partitionBy(*self.split_by)
-        writer.mode("append" if append else "errorifexists").parquet(path)
+        if append:
+            # Hadoop commits all finished tasks that it finds under its attempt number, even those of a killed run.
+            writer = writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        with using_defaults(df.sparkSession, self.task_settings):
+            writer.parquet(path)
 
     def stored_schema(self, schema: StructType) -> StructType:
         """The schema of the files and folders that hold rows of ``schema``."""

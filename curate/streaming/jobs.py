@@ -62,7 +62,8 @@ def merge_continuously(
     """Merge the valid rows of each micro-batch into the curated table. Merging one again does no harm."""
 
     def merge(records: DataFrame, _batch_id: int) -> None:
-        curated.merge(records)
+        if not records.isEmpty():
+            curated.merge(records)
 
     records = records_of(passing_rows(deltas, hard_rules()))
     return [checkpointed(records, checkpoint, interval).foreachBatch(merge).start()]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from curate.session import using_defaults
 from curate.storage.layout import FLAT, Layout
 from curate.storage.location import Location
 
@@ -44,7 +45,8 @@ class StreamOutput:
         """Start appending the rows of ``stream``."""
         writer = checkpointed(self.layout.arrange(stream.select(*self.schema.names)), checkpoint, interval)
         writer = writer.format("parquet").options(**self.layout.write_options)
-        return writer.partitionBy(*self.layout.split_by).start(self.root.path)
+        with using_defaults(stream.sparkSession, self.layout.task_settings):
+            return writer.partitionBy(*self.layout.split_by).start(self.root.path)
 
     def read(self) -> DataFrame:
         """All rows committed so far."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curate.schema import DELTA_SCHEMA, RECORD_SCHEMA, REJECT_SCHEMA
 from curate.session import using_settings
 from curate.storage.layout import BY_COUNTRY, Layout
+from curate.storage.quarantine import Quarantine
 from curate.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from curate.storage.versioned import ConcurrentWriteError, SnapshotTable
 from tests.support import DAY_1, DAY_2, at, bag, delta, final_plan, frame, parquet_files, valid_deltas
@@ -21,8 +22,8 @@ def test_odd_folder_values_come_back_exactly(spark, folder):
     BY_COUNTRY.write(frame(spark, [delta(country=country) for country in countries]), (folder / "rows").path)
 
     assert bag(BY_COUNTRY.read(spark, DELTA_SCHEMA, (folder / "rows").path), "country") == Counter(countries)
-    wanted = BY_COUNTRY.read(spark, DELTA_SCHEMA, (folder / "rows").path, only={"country": ["060", ""]})
-    assert bag(wanted, "country") == {"060": 1, "": 1}
+    wanted = BY_COUNTRY.read(spark, DELTA_SCHEMA, (folder / "rows").path, only={"country": ["SG", "060", ""]})
+    assert bag(wanted, "country") == {"SG": 1, "060": 1, "": 1}
     assert "PartitionFilters: [country" in final_plan(wanted)
 
 
@@ -131,6 +132,13 @@ def test_the_quarantine_completes_an_append_that_died_half_way(spark, lake):
     assert bag(lake.quarantine.read(), "name") == {"Jo": 1, None: 1}
 
 
+def test_the_finished_tasks_of_a_killed_append_are_not_committed_by_its_retry(spark, lake):
+    rejects = frame(spark, [delta(None, reject_reason="NULL_PARTY_KEY")], REJECT_SCHEMA)
+    Quarantine(lake.quarantine.root / "_temporary/0/task_202403020600_0001_m_000000").append(rejects)
+    lake.quarantine.add_missing(rejects, [DAY_1])
+    assert lake.quarantine.read().count() == 1
+
+
 def test_an_empty_marker_counts_and_a_half_written_one_does_not(lake):
     lake.markers.mark(DAY_1, None)
     Path(lake.markers.root.path, f"_{DAY_2}.done").touch()
