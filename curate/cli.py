@@ -22,7 +22,7 @@ from curate.jobs.staging import StagingStatus
 from curate.notices import logger
 from curate.operators.deliveries import files_after_marker, header_verdicts
 from curate.schema import ARCHIVE_SCHEMA, BATCH, DELTA_SCHEMA
-from curate.session import build_session, load_settings, using_settings
+from curate.session import build_session, load_settings, using_defaults
 from curate.sources.archive import restore
 from curate.sources.inbox import stream_deltas
 from curate.sources.landing import LandingZone
@@ -43,7 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    return options.run(spark or build_session(), options) or 0
+    spark = spark or build_session(settings={"spark.ui.showConsoleProgress": "false"})
+    return options.run(spark, options) or 0
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -59,9 +60,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily(spark: SparkSession, options: Namespace) -> int:
     lake = _lake(spark, options)
-    sized = load_settings(lake.landing.delivered_bytes(options.batch_dates))
-    # What was set with --conf wins over the derived settings.
-    with using_settings(spark, {name: spark.conf.get(name, value) for name, value in sized.items()}):
+    with using_defaults(spark, load_settings(lake.landing.delivered_bytes(options.batch_dates))):
         if options.no_validation:
             return int(StagingStatus.NO_FILES in stage_and_merge(lake, *options.batch_dates).values())
         steps = run_daily(lake, *options.batch_dates, threshold=options.threshold, allowed_countries=options.countries)

@@ -20,30 +20,35 @@ _MAX_TASKS = 20_000
 _PACK_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
 
 
-def compact_folder(
-    source: Location,
+def compact(
+    rows: DataFrame,
     output: Location,
-    schema: StructType | None = None,
     partitions: int = COMPACTION_PARTITIONS,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
 ) -> SnapshotTable:
-    """Replace the table at ``output`` with the rows of the Parquet folder ``source``, in Snappy files.
+    """Replace the table at ``output`` with ``rows``, in few Snappy Parquet files."""
+    table = SnapshotTable(output, Layout(max_rows_per_file=max_rows_per_file))
+    with using_settings(rows.sparkSession, _PACK_BY_SIZE):
+        table.replace(_into_few_files(rows, partitions, max_rows_per_file))
+    return table
 
-    With a ``schema``, its columns alone are kept. Without one, those of all files together are, and the types of
-    folder columns are guessed.
+
+def compact_folder(
+    source: Location, output: Location, schema: StructType | None = None, **limits: int
+) -> SnapshotTable:
+    """:func:`compact` the Parquet folder ``source``, within the given ``limits`` or the usual ones.
+
+    With a ``schema``, its columns alone are kept. Without one, those of all files together are, and folder
+    values stay text, so that ``060`` does not turn into a number.
     """
     spark = source.spark
     if schema:
-        rows = spark.read.schema(schema).parquet(source.path).select(*schema.names)
-    else:
-        rows = spark.read.option("mergeSchema", True).parquet(source.path)
-    table = SnapshotTable(output, Layout(max_rows_per_file=max_rows_per_file))
-    with using_settings(spark, _PACK_BY_SIZE):
-        table.replace(into_few_files(rows, partitions, max_rows_per_file))
-    return table
+        return compact(spark.read.schema(schema).parquet(source.path).select(*schema.names), output, **limits)
+    with using_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        return compact(spark.read.option("mergeSchema", True).parquet(source.path), output, **limits)
 
 
-def into_few_files(df: DataFrame, partitions: int, max_rows_per_file: int) -> DataFrame:
+def _into_few_files(df: DataFrame, partitions: int, max_rows_per_file: int) -> DataFrame:
     """Arrange rows so that a capped write gives at most ``partitions`` files plus one per full file of rows.
 
     Data that fits into ``partitions`` files is coalesced, without a shuffle. More than that would leave most of

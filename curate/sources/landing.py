@@ -28,7 +28,13 @@ VOLUME_MARK = ".volume-"
 # Spark's CSV source splits large files and drops blank lines and each file's header. With a separator that
 # no line can contain it hands over whole lines, so whether a line is malformed never depends on the columns
 # that a query happens to select.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "quote": "", "pathGlobFilter": DATA_FILE_GLOB}
+_WHOLE_LINES = {"header": "true", "sep": "\n", "quote": ""}
+_DATA_FILE_LINES = {**_WHOLE_LINES, "pathGlobFilter": DATA_FILE_GLOB}
+
+
+def scan_csv(files: Location, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+    """The record lines of any CSV file, folder or glob, with their parsed values and ``problem``."""
+    return parse_lines(files.spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(files.path), schema)
 
 
 class LandingZone:
@@ -57,7 +63,7 @@ class LandingZone:
         folders = self._existing_folders(batch_dates)
         if not folders:
             return local_frame(self.spark, [], LINE_SCHEMA)
-        files = self.spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(folders)
+        files = self.spark.read.schema("line_text string").options(**_DATA_FILE_LINES).csv(folders)
         return files.select(*_origin(), "line_text")
 
     def scan(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
@@ -70,7 +76,7 @@ class LandingZone:
 
     def stream_deltas(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """The same rows as :meth:`deltas`, as a stream of the files that land in any batch folder."""
-        reader = self.spark.readStream.schema("line_text string").options(**_WHOLE_LINES)
+        reader = self.spark.readStream.schema("line_text string").options(**_DATA_FILE_LINES)
         files = reader.options(**file_stream_options(max_bytes_per_trigger)).csv((self.root / BATCH_FOLDER_GLOB).path)
         # Files in subfolders of a batch get no batch date, and are left out as they are by the daily run.
         lines = files.select(*_origin(), "line_text").filter(F.isnotnull(BATCH))

@@ -95,7 +95,7 @@ def test_picked_up_files_can_be_compacted(spark, curate, lake, folder, capsys):
         assert curate("stream", "pickup", lake.landing.root, folder / "arrivals", folder / "checkpoint") == 0
     curate("compact", folder / "arrivals", folder / "compacted")
     compacted = spark.read.parquet(capsys.readouterr().out.strip())
-    assert bag(compacted, "batch_date") == {DAY_1: 2, DAY_2: 2}
+    assert bag(compacted, "batch_date") == {str(DAY_1): 2, str(DAY_2): 2}
     assert len(compacted.inputFiles()) == 1
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from curate.jobs.compaction import compact_folder
 from curate.jobs.sizing import size_archived_batches
-from curate.session import load_settings, using_settings
+from curate.session import load_settings, using_defaults, using_settings
 from curate.sources.tables import Tables
 from tests.support import bag, parquet_files
 
@@ -17,8 +17,9 @@ GIGABYTE = 1024**3
 @pytest.mark.parametrize(("partitions", "max_rows_per_file"), [(120, 500_000), (120, 300), (3, 70)])
 def test_compaction_keeps_every_row_within_the_file_limits(spark, folder, partitions, max_rows_per_file):
     spark.range(0, 1000, 1, 40).selectExpr("id % 900 AS id").write.parquet((folder / "small").path)
+    limits = {"partitions": partitions, "max_rows_per_file": max_rows_per_file}
     for _attempt in range(2):
-        table = compact_folder(folder / "small", folder / "large", None, partitions, max_rows_per_file)
+        table = compact_folder(folder / "small", folder / "large", **limits)
 
     sizes = [pq.read_metadata(path).num_rows for path in parquet_files(table.data_folder())]
     assert bag(table.read(), "id") == Counter(number % 900 for number in range(1000))
@@ -26,6 +27,11 @@ def test_compaction_keeps_every_row_within_the_file_limits(spark, folder, partit
     assert len(sizes) <= min(partitions + 1000 // max_rows_per_file, 20)
 
 
+def test_compaction_keeps_a_folder_value_that_looks_like_a_number(spark, folder):
+    spark.range(1).selectExpr("id", "'060' AS country").write.partitionBy("country").parquet((folder / "small").path)
+    assert bag(compact_folder(folder / "small", folder / "large").read()) == {(0, "060"): 1}
+
+
 @pytest.mark.parametrize(("gigabytes", "partitions"), [(0, "200"), (60, "240"), (1000, "4000")])
 def test_a_load_gets_a_partition_per_256_megabytes_and_at_least_200(gigabytes, partitions):
     assert load_settings(gigabytes * GIGABYTE)["spark.sql.shuffle.partitions"] == partitions
@@ -44,3 +50,9 @@ def test_settings_are_put_back_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), using_settings(spark, settings):
         raise ZeroDivisionError
     assert [spark.conf.get(name, None) for name in settings] == before
+
+
+def test_a_value_that_the_session_was_given_wins_over_a_default(spark):
+    defaults = {"spark.sql.shuffle.partitions": "999", "spark.sql.files.maxRecordsPerFile": "9"}
+    with using_defaults(spark, defaults):
+        assert [spark.conf.get(name) for name in defaults] == ["8", "9"]

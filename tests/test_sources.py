@@ -5,11 +5,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import LongType, StringType
 
 from curate.operators.deliveries import data_files
-from curate.schema import ARCHIVE_SCHEMA
+from curate.schema import ARCHIVE_SCHEMA, schema_of
 from curate.session import using_settings
 from curate.sources.archive import restore
+from curate.sources.landing import scan_csv
 from curate.sources.tables import Tables
 from tests.support import DAY_1, DAY_2, DAY_3, HEADER, at, bag, csv_line, deliver, frame, valid_lines
 
@@ -33,6 +35,12 @@ def test_only_the_finished_data_files_of_the_wanted_batches_are_read(lake):
     assert bag(deltas, "party_key", "batch_date", "source_file") == {("A", DAY_1, "part-0.csv"): 1}
 
 
+def test_any_csv_file_can_be_read_with_any_schema(folder):
+    folder.create_file("stock.txt", "item,count\nbolt,3\nnut,many\n")
+    scanned = scan_csv(folder / "*.txt", schema_of(item=StringType(), count=LongType()))
+    assert bag(scanned, "item", "count", "problem") == {("bolt", 3, None): 1, ("nut", None, "count"): 1}
+
+
 def test_a_large_file_is_split_among_tasks_and_loses_only_its_header(spark, lake):
     deliver(lake.landing, DAY_1, "part-0.csv", valid_lines(500))
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):

@@ -10,7 +10,7 @@ from curate.jobs.validation import BatchBlockedError, report_passed, validate, v
 from curate.operators.gate import findings, rejects_of, without_rejected_keys
 from curate.operators.rules import Rule, Severity, hard_rules, passing_rows, rule_results
 from curate.session import using_settings
-from tests.support import DAY_1, DAY_2, at, bag, codes, delta, frame, run_sql, valid_deltas
+from tests.support import DAY_1, DAY_2, bag, codes, delta, frame, run_sql, valid_deltas
 
 
 def batch_with_rejects(rejects: int, batch_date=DAY_1) -> list[dict]:
