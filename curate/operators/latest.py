@@ -39,8 +39,11 @@ def latest_per_key(
     if ties == "one":
         return _one_latest_row(df, keys, order_by)
     skew = skew or measure_skew(df, [*keys, *order_by])
-    latest = _latest_by_join(df, keys, order_by, skew) if skew.hot_slots else latest_by_rank(df, keys, order_by)
-    return latest.distinct() if ties == "distinct" else latest
+    if skew.hot_slots:
+        latest = _latest_by_join(df, keys, order_by, skew)
+        return latest.distinct() if ties == "distinct" else latest
+    latest = latest_by_rank(df, keys, order_by)
+    return drop_copies(latest, keys) if ties == "distinct" else latest
 
 
 def latest_by_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -53,6 +56,13 @@ def latest_by_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return df.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1").drop("_rank")
 
 
+def drop_copies(latest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of a :func:`latest_by_rank`. They are sorted by key already, so this needs no hash table."""
+    by_value = Window.partitionBy(*keys).orderBy(*latest.drop(*keys).columns)
+    is_first_copy = F.rank().over(by_value) == F.row_number().over(by_value)
+    return latest.withColumn("_is_first_copy", is_first_copy).filter("_is_first_copy").drop("_is_first_copy")
+
+
 def _latest_by_join(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], skew: Skew) -> DataFrame:
     """All latest rows per key, without ever bringing the rows of a key together."""
     newest = df.groupBy(*keys).agg(F.max(version(order_by)).alias("_version")).select(*keys, "_version.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curate.functions.clock import AsOf, run_time
 from curate.operators.joins import salted_join
-from curate.operators.latest import latest_by_rank, latest_per_key
+from curate.operators.latest import drop_copies, latest_by_rank, latest_per_key
 from curate.operators.skew import Skew, measure_skew
 from curate.schema import KEY, LINEAGE_COLUMNS, VERSION_ORDER
 
@@ -51,7 +51,7 @@ def merge_into_buckets(history: DataFrame, records: DataFrame, buckets: int) ->
     incoming = latest_by_rank(records, [KEY], VERSION_ORDER).repartition(buckets, KEY)
     # Spark only sees that the two sides line up if the repartitioned one comes first.
     lined_up = combine(incoming, history).select(*combine(history, records).columns)
-    return latest_by_rank(lined_up, [KEY], VERSION_ORDER).distinct()
+    return drop_copies(latest_by_rank(lined_up, [KEY], VERSION_ORDER), [KEY])
 
 
 def active(records: DataFrame) -> DataFrame:

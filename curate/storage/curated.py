@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from curate.defaults import MAX_ROWS_PER_FILE
 from curate.operators.latest import latest_per_key
 from curate.operators.merge import active, combine, merge_into_buckets, merge_latest, soft_deleted
 from curate.operators.skew import measure_skew
@@ -16,11 +17,14 @@ from curate.storage.layout import BY_COUNTRY
 from curate.storage.location import Location
 from curate.storage.versioned import SnapshotTable, Version
 
-ROWS_PER_BUCKET = 5_000_000
+BUCKET_FROM_ROWS = 40_000_000
+
+# A country with a third of the rows fills one file per bucket.
+ROWS_PER_BUCKET = 3 * MAX_ROWS_PER_FILE
 MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 
 # Changing the number of buckets takes a shuffle of the table, so it waits until they are this many times full.
-_MAX_BUCKET_FILL = 4
+_MAX_BUCKET_FILL = 2
 
 
 class CuratedTable(SnapshotTable):
@@ -31,7 +35,7 @@ class CuratedTable(SnapshotTable):
     is never bucketed, which suits a session that may not register tables in its catalog.
     """
 
-    def __init__(self, root: Location, bucket_from_rows: int | None = MIN_BUCKETS * ROWS_PER_BUCKET) -> None:
+    def __init__(self, root: Location, bucket_from_rows: int | None = BUCKET_FROM_ROWS) -> None:
         super().__init__(root, BY_COUNTRY, RECORD_SCHEMA)
         self.bucket_from_rows = bucket_from_rows
 
@@ -72,7 +76,7 @@ class CuratedTable(SnapshotTable):
         return soft_deleted(self.latest())
 
     def _buckets_for(self, rows: int, present: int) -> int:
-        if self.bucket_from_rows is None or rows < self.bucket_from_rows:
+        if self.bucket_from_rows is None or (rows < self.bucket_from_rows and not present):
             return 0
         needed = min(max(math.ceil(rows / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
         return present if needed <= _MAX_BUCKET_FILL * present else needed
