@@ -29,7 +29,8 @@ def lookup_join(
     keys = _checked_keys(large, small, on, how)
     if measured_bytes(small) <= max_broadcast_bytes:
         return _join(large, F.broadcast(small), keys, how)
-    return salted_join(large, small, keys, how)
+    # Without the hint, Spark could still broadcast a side whose compressed files look small.
+    return salted_join(large, small.hint("merge"), keys, how)
 
 
 def salted_join(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -17,14 +18,17 @@ from curate.storage.location import Location
 
 LINES_PER_VOLUME = 1_000_000
 
+# A rename mostly waits for the file system, so many can be under way at once.
+_PARALLEL_RENAMES = 16
+
 
 @dataclass(frozen=True)
 class UnpackedFile:
-    """A complete file that waits, hidden from readers, to be moved into its batch folder."""
+    """A complete file that waits in a hidden ``folder`` of its own to be moved into that of its batch."""
 
     batch_date: date
     name: str
-    content: Location
+    folder: Location
 
 
 def restore(lines: DataFrame, landing: LandingZone, lines_per_volume: int = LINES_PER_VOLUME) -> None:
@@ -55,10 +59,15 @@ def unpack(
 
 def land(files: Sequence[UnpackedFile], landing: LandingZone) -> None:
     """Move unpacked files into their batch folders. No file that is already there is replaced."""
+
+    def move(file: UnpackedFile) -> None:
+        (written_name,) = file.folder.names()
+        (file.folder / written_name).move_to(landing.folder(file.batch_date) / file.name)
+
     for batch_date in {file.batch_date for file in files}:
         landing.folder(batch_date).create_folder()
-    for file in files:
-        file.content.move_to(landing.folder(file.batch_date) / file.name)
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(move, files))
 
 
 def _cut_into_volumes(lines: DataFrame, header: str, lines_per_volume: int) -> DataFrame:
@@ -87,6 +96,4 @@ def _written_files(root: Location) -> Iterator[UnpackedFile]:
         for file_folder in (root / batch_folder).names():
             # Characters that would lead out of the batch folder stay escaped.
             name = unquote(file_folder.partition("=")[2]).replace("/", "%2F").replace(":", "%3A")
-            folder = root / batch_folder / file_folder
-            (part,) = folder.names()
-            yield UnpackedFile(batch_date, name, folder / part)
+            yield UnpackedFile(batch_date, name, root / batch_folder / file_folder)

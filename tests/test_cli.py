@@ -1,5 +1,7 @@
 """The commands, as a scheduler or a person would start them."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -104,5 +106,6 @@ def test_a_ready_made_query_can_be_written_out(spark, curate, folder, awkward_ta
     assert_matches_sql(spark.read.parquet((folder / "gate").path), validation_sql.GATE_METRICS, awkward_tables)
 
 
-def test_every_ready_made_query_says_what_it_returns():
-    assert all(query.__doc__ for query in ready_made_queries().values())
+def test_every_ready_made_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name in ready_made_queries() if f"`{name}`" not in catalogue] == []

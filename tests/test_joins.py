@@ -59,9 +59,12 @@ def test_a_side_is_broadcast_only_within_the_limit(large, small):
     assert "Broadcast" not in final_plan(lookup_join(large, small, "key", max_broadcast_bytes=size - 1))
 
 
-def test_the_measured_size_sees_through_compression(spark, folder):
-    spark.range(1000).select(F.repeat(F.lit("x"), 10_000).alias("text")).write.parquet((folder / "wide").path)
-    assert measured_bytes(spark.read.parquet((folder / "wide").path)) >= 10_000_000
+def test_a_side_that_is_small_only_on_disk_is_not_broadcast(spark, folder, large):
+    spark.range(2000).selectExpr("id AS key", "repeat('x', 10000) AS text").write.parquet((folder / "wide").path)
+    wide = spark.read.parquet((folder / "wide").path)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "Broadcast" in final_plan(large.join(wide, "key", "left").select(F.length("text")))
+        assert "Broadcast" not in final_plan(lookup_join(large, wide, "key", "left").select(F.length("text")))
 
 
 def test_joins_that_salting_would_get_wrong_are_refused(large, small):
