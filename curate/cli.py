@@ -63,7 +63,13 @@ def _daily(spark: SparkSession, options: Namespace) -> int:
     with using_defaults(spark, load_settings(lake.landing.delivered_bytes(options.batch_dates))):
         if options.no_validation:
             return int(StagingStatus.NO_FILES in stage_and_merge(lake, *options.batch_dates).values())
-        steps = run_daily(lake, *options.batch_dates, threshold=options.threshold, allowed_countries=options.countries)
+        steps = run_daily(
+            lake,
+            *options.batch_dates,
+            restage=options.restage,
+            threshold=options.threshold,
+            allowed_countries=options.countries,
+        )
     return int(any(step.status is StepStatus.FAILED for step in steps))
 
 
@@ -172,7 +178,9 @@ def _parser() -> ArgumentParser:
 
     command = add("daily", _daily, "detect, validate, stage and merge the given batches", lake, dated, gated)
     command.add_argument("--countries", nargs="+", default=ALLOWED_COUNTRIES, help="the allowed country codes")
-    command.add_argument("--no-validation", action="store_true", help="stage and merge every record")
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--no-validation", action="store_true", help="stage and merge every record")
+    mode.add_argument("--restage", action="store_true", help="load a marked batch again, with its late files")
 
     command = add("backfill", _backfill, "validate raw batches and merge those that pass at once", lake, gated)
     command.add_argument("deltas", help="a Parquet table of typed deltas")

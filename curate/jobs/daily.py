@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Row
 
 from curate.defaults import ALLOWED_COUNTRIES, MAX_REJECT_RATIO
-from curate.jobs.staging import StagingStatus, stage_deliveries, stage_once
+from curate.jobs.staging import StagingStatus, stage_and_mark, stage_deliveries
 from curate.jobs.validation import Validation, raise_alerts, validate_hard
 from curate.notices import Notice, Notify, log_notice
 from curate.operators.merge import records_of
@@ -36,6 +36,7 @@ def run_daily(
     lake: Lake,
     *batch_dates: date,
     merge: bool = True,
+    restage: bool = False,
     threshold: float = MAX_REJECT_RATIO,
     allowed_countries: Sequence[str] = ALLOWED_COUNTRIES,
     notify: Notify = log_notice,
@@ -46,6 +47,8 @@ def run_daily(
     ``merge`` is off, merge them into the curated table. A batch that is missing or blocked writes no data
     and does not hold up the others. Several batches share their scans and one rewrite of the curated table.
     Every batch ends with one notice, ``RUN_SUCCEEDED`` or ``RUN_FAILED``, also if an exception ends the run.
+
+    With ``restage``, a batch that is marked done is staged again, which takes in the files that came late.
     """
     journal = _Journal(lake.ledger, batch_dates)
     try:
@@ -57,7 +60,8 @@ def run_daily(
 
         passed = journal.open_batches()
         validation.store_rejects(lake.quarantine)
-        stage_once(validation.clean, lake.staging, lake.markers, passed)
+        pending = passed if restage else lake.markers.unmarked(passed)
+        stage_and_mark(validation.clean, lake.staging, lake.markers, pending)
         levels = raise_alerts(lake.staging.read(passed), soft_rules(allowed_countries), notify).collect()
         if merge:
             _merge_staged(lake, passed)

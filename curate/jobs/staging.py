@@ -30,19 +30,24 @@ def stage(deltas: DataFrame, staging: StagingArea, batch_dates: Sequence[date])
     staging.replace(stamp_arrival(deltas.filter(F.col(BATCH).isin(list(batch_dates)))), batch_dates)
 
 
-def stage_once(
-    deltas: DataFrame, staging: StagingArea, markers: BatchMarkers, batch_dates: Iterable[date]
-) -> list[date]:
-    """Stage those of the batches that have no marker, then mark them. Returns the batches that were staged.
+def stage_and_mark(deltas: DataFrame, staging: StagingArea, markers: BatchMarkers, batch_dates: Sequence[date]) -> None:
+    """Stage the batches, then mark them.
 
     The marker comes last. After a stop before it the batch counts as not done, and the next run replaces
     whatever was left of it.
     """
-    pending = markers.unmarked(batch_dates)
-    if pending:
-        stage(deltas, staging, pending)
-    for batch_date in pending:
+    if batch_dates:
+        stage(deltas, staging, batch_dates)
+    for batch_date in batch_dates:
         markers.mark(batch_date, utc_now())
+
+
+def stage_once(
+    deltas: DataFrame, staging: StagingArea, markers: BatchMarkers, batch_dates: Iterable[date]
+) -> list[date]:
+    """Stage and mark those of the batches that have no marker, and return them."""
+    pending = markers.unmarked(batch_dates)
+    stage_and_mark(deltas, staging, markers, pending)
     return pending
 
 
@@ -53,7 +58,7 @@ def stage_deliveries(
     unmarked = markers.unmarked(batch_dates)
     delivered = [batch_date for batch_date in unmarked if landing.data_files(batch_date)]
     if delivered:
-        stage_once(landing.deltas(delivered), staging, markers, delivered)
+        stage_and_mark(landing.deltas(delivered), staging, markers, delivered)
     return {
         **dict.fromkeys(batch_dates, StagingStatus.SKIPPED),
         **dict.fromkeys(unmarked, StagingStatus.NO_FILES),

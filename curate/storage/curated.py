@@ -12,6 +12,7 @@ from curate.operators.latest import latest_per_key
 from curate.operators.merge import active, combine, merge_into_buckets, merge_latest, soft_deleted
 from curate.operators.skew import measure_skew
 from curate.schema import KEY, RECORD_SCHEMA, VERSION_ORDER
+from curate.session import using_settings
 from curate.storage.buckets import read_buckets
 from curate.storage.layout import BY_COUNTRY
 from curate.storage.location import Location
@@ -57,10 +58,14 @@ class CuratedTable(SnapshotTable):
         ties = measure_skew(combine(history, records), [KEY, *VERSION_ORDER])
         # A crowd of tied rows would all fall into one bucket.
         buckets = 0 if ties.hot_slots else self._buckets_for(ties.total_rows, base.buckets)
-        if buckets and buckets == base.buckets:
+        if not buckets:
+            return self.draft(merge_latest(history, records, skew=ties), base)
+        if buckets == base.buckets:
             with read_buckets(self.data_folder(base), self.layout, base.schema, buckets) as bucketed:
                 return self.draft(merge_into_buckets(bucketed, records, buckets), base, buckets)
-        return self.draft(merge_latest(history, records, skew=ties), base, buckets)
+        # With a partition per bucket, the shuffle of the merge serves the write as well.
+        with using_settings(self.spark, {"spark.sql.shuffle.partitions": str(buckets)}):
+            return self.draft(merge_latest(history, records, skew=ties), base, buckets)
 
     def latest(self) -> DataFrame:
         """Each party's latest records. These are the stored rows, unless adopted history has seen no merge yet."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 from datetime import date, datetime
 
@@ -24,15 +25,14 @@ class StagingArea(BatchTable):
 
 
 class BatchMarkers:
-    """A folder with one file, ``<batch date>.done``, per completed batch. It holds the completion time."""
+    """A folder with a file ``<batch date>.<number>.done`` for each time a batch was completed, holding that time."""
 
     def __init__(self, root: Location) -> None:
         self.root = root
 
     def marked(self) -> set[date]:
         """The batches that have a marker, even an empty one."""
-        names = (name for name in self.root.names() if name.endswith(_MARKER_SUFFIX))
-        return {date.fromisoformat(name.removesuffix(_MARKER_SUFFIX)) for name in names}
+        return set(self._latest_numbers())
 
     def unmarked(self, batch_dates: Iterable[date]) -> list[date]:
         """Those of the given batches that have no marker, oldest first."""
@@ -40,8 +40,9 @@ class BatchMarkers:
 
     def mark(self, batch_date: date, completed_at: datetime | None) -> None:
         """Record that a batch is complete."""
-        text = completed_at.isoformat() if completed_at else ""
-        self.root.create_file(f"{batch_date}{_MARKER_SUFFIX}", text)
+        names = (_marker_name(batch_date, number) for number in itertools.count(1))
+        free_name = next(name for name in names if not (self.root / name).exists())
+        self.root.create_file(free_name, completed_at.isoformat() if completed_at else "")
 
     def load(self, markers: DataFrame) -> None:
         """Take over markers from a table of ``batch_date`` and ``completed_at``, which has a row per day."""
@@ -49,10 +50,18 @@ class BatchMarkers:
             self.mark(*marker)
 
     def read(self) -> DataFrame:
-        """The markers as a table of ``batch_date`` and ``completed_at``."""
-        rows = [(batch_date, self._completed_at(batch_date)) for batch_date in sorted(self.marked())]
+        """The latest marker of each batch, as a table of ``batch_date`` and ``completed_at``."""
+        rows = [(day, self._completed_at(day, number)) for day, number in self._latest_numbers().items()]
         return local_frame(self.root.spark, rows, MARKER_SCHEMA)
 
-    def _completed_at(self, batch_date: date) -> datetime | None:
-        text = (self.root / f"{batch_date}{_MARKER_SUFFIX}").read_text().strip()
+    def _latest_numbers(self) -> dict[date, int]:
+        names = (name.split(".") for name in self.root.names() if name.endswith(_MARKER_SUFFIX))
+        return dict(sorted((date.fromisoformat(day), int(number)) for day, number, _ in names))
+
+    def _completed_at(self, batch_date: date, number: int) -> datetime | None:
+        text = (self.root / _marker_name(batch_date, number)).read_text().strip()
         return datetime.fromisoformat(text) if text else None
+
+
+def _marker_name(batch_date: date, number: int) -> str:
+    return f"{batch_date}.{number}{_MARKER_SUFFIX}"

@@ -1,9 +1,12 @@
 """The daily run: what it writes, what it reports, and how it recovers from a stop at any step."""
 
+import os
+
 import pytest
 
 from curate.jobs.daily import run_daily, stage_and_merge
-from curate.jobs.staging import StagingStatus, separate_malformed, stage_deliveries
+from curate.jobs.staging import StagingStatus, separate_malformed, stage, stage_deliveries
+from curate.operators.deliveries import files_after_marker
 from curate.storage.versioned import BatchTable
 from tests.support import DAY_1, DAY_2, DAY_3, at, bag, codes, csv_line, deliver, fail, parquet_files, valid_lines
 
@@ -57,6 +60,23 @@ def test_a_restart_finishes_the_batch_and_doubles_nothing(lake, notices, monkeyp
     assert codes(notices) == [("RUN_FAILED", DAY_1), ("RUN_SUCCEEDED", DAY_1)]
 
 
+def test_a_late_file_is_taken_in_only_by_restaging_and_is_then_no_longer_late(lake):
+    early = deliver(lake.landing, DAY_1, "part-0.csv", [csv_line("early")])
+    os.utime(early, (86_400, 86_400))
+    stage(lake.landing.deltas(), lake.staging, [DAY_1])
+    lake.markers.mark(DAY_1, at("2024-03-02 06:10"))
+    deliver(lake.landing, DAY_1, "part-1.csv", [csv_line("late")])
+
+    def keys_and_late_files(restage: bool) -> tuple[set, set]:
+        run_daily(lake, DAY_1, restage=restage)
+        late_files = files_after_marker(lake.landing.files(), lake.markers.read())
+        return set(bag(lake.curated.read(), "party_key")), set(bag(late_files, "file_name"))
+
+    assert keys_and_late_files(restage=False) == ({"early"}, {"part-1.csv"})
+    assert keys_and_late_files(restage=True) == ({"early", "late"}, set())
+    assert lake.staging.read().count() == 2
+
+
 def test_a_run_that_cannot_write_its_ledger_still_reports_its_failure(lake, notices, monkeypatch):
     deliver_with_one_reject(lake)
     monkeypatch.setattr(lake.ledger, "append", fail)

@@ -132,6 +132,14 @@ def test_a_bucketed_table_merges_like_any_other_also_when_it_widens(spark, folde
     assert bag(bucketed.read()) == bag(lake.curated.read())
 
 
+def test_buckets_are_added_once_they_are_overfull(spark, folder, monkeypatch):
+    monkeypatch.setattr("curate.storage.curated.ROWS_PER_BUCKET", 10)
+    table, rows = CuratedTable(folder, bucket_from_rows=50), valid_deltas(170)
+    steps = (rows[:40], rows[40:50], rows[50:160], rows[160:], [delta("K0", "2024-03-02")])
+    assert [table.merge(records(spark, *step)).buckets for step in steps] == [0, 8, 8, 17, 17]
+    assert bag(table.read(), "party_key") == Counter(row["party_key"] for row in rows)
+
+
 def test_a_merge_into_buckets_shuffles_only_the_incoming_records(spark, folder):
     table = CuratedTable(folder, bucket_from_rows=0)
     version = table.merge(records(spark, *valid_deltas(200)))

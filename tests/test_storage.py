@@ -141,7 +141,7 @@ def test_the_finished_tasks_of_a_killed_append_are_not_committed_by_its_retry(sp
 
 def test_an_empty_marker_counts_and_a_half_written_one_does_not(lake):
     lake.markers.mark(DAY_1, None)
-    Path(lake.markers.root.path, f"_{DAY_2}.done").touch()
+    Path(lake.markers.root.path, f"_{DAY_2}.1.done").touch()
     assert lake.markers.unmarked([DAY_1, DAY_2]) == [DAY_2]
     lake.markers.mark(DAY_2, at("2024-03-03 06:10"))
     assert set(bag(lake.markers.read())) == {(DAY_1, None), (DAY_2, at("2024-03-03 06:10"))}

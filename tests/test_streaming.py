@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from curate.schema import DELTA_SCHEMA
 from curate.sources.inbox import stream_deltas
+from curate.storage.curated import CuratedTable
 from curate.storage.layout import BY_BATCH_AND_COUNTRY
 from curate.storage.versioned import SnapshotTable
 from curate.streaming import jobs
@@ -60,6 +61,14 @@ def test_a_micro_batch_whose_merge_died_is_merged_on_restart(lake, folder, arriv
     assert bag(lake.curated.read(), "party_key") == {"A": 1}
 
 
+def test_a_stream_can_merge_into_a_bucketed_table(folder, arrive):
+    curated = CuratedTable(folder / "curated", bucket_from_rows=0)
+    for rows in ([delta("A", name="old"), delta("B", name="kept")], [delta("A", "2024-03-01 11:00", name="new")]):
+        wait_for(jobs.merge_continuously(arrive(*rows), curated, folder / "checkpoint"))
+    assert curated.current().buckets
+    assert bag(curated.read(), "name") == {"new": 1, "kept": 1}
+
+
 def test_a_repeated_micro_batch_is_routed_once(folder, arrive):
     accepted = StreamOutput(folder / "accepted", jobs.ACCEPTED_SCHEMA)
     rejected = StreamOutput(folder / "rejected", jobs.REJECTED_SCHEMA)
