@@ -114,7 +114,8 @@ def redeliveries(deltas: DataFrame, change: Sequence[str] = CHANGE_COLUMNS) -> D
     """The changes that the source sent in more than one batch, with how often and when."""
     changes = deltas.groupBy(*change).agg(
         F.count("*").alias("delivery_count"),
-        F.count_distinct(BATCH).alias("batch_count"),
+        # The set has one entry per day at most. A distinct count would shuffle all the changes a second time.
+        F.size(F.collect_set(BATCH)).cast("long").alias("batch_count"),
         F.min(BATCH).alias("first_batch_date"),
         F.max(BATCH).alias("last_batch_date"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curate.functions.compare import varies, version
@@ -70,12 +70,9 @@ def moves_between_countries(curated: DataFrame, records: DataFrame) -> DataFrame
     columns = [KEY, *VERSION_ORDER, "country"]
     merged = latest_per_key(combine(curated, records).select(*columns).dropna(subset=[KEY]))
     new = merged.select(KEY, F.col("country").alias("new_country")).distinct()
-    old = curated.select(KEY, F.col("country").alias("old_country")).distinct()
-
-    # Both sides hold a party's distinct countries, nearly always one each, however many rows it has.
-    stays = F.some(F.col("old_country").eqNullSafe(F.col("new_country")))
-    pairs = old.join(new, KEY).withColumn("stays", stays.over(Window.partitionBy(KEY, "old_country")))
-    return pairs.filter(~F.col("stays")).groupBy("old_country", "new_country").agg(F.count("*").alias("parties"))
+    # The countries that a party stays in go first, so every pair that the join makes is a move.
+    left_behind = curated.select(KEY, F.col("country").alias("old_country")).distinct().subtract(new)
+    return left_behind.join(new, KEY).groupBy("old_country", "new_country").agg(F.count("*").alias("parties"))
 
 
 def curated_update_times(curated: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ SCANS_AND_SHUFFLES = {
     parties.active_customers: (2, 1),
     parties.tied_version_conflicts: (2, 1),
     parties.soft_deleted_customers: (2, 1),
+    audits.redelivered_records: (1, 1),
     joins.country_lookup_join: (2, 0),
     profiling.batch_column_profile: (1, 2),
 }
