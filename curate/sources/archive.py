@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curate.functions.csv_fields import is_blank
 from curate.schema import BATCH
 from curate.sources.landing import VOLUME_MARK, LandingZone
-from curate.storage.location import Location
+from curate.storage.location import Location, TemporaryFolder
 
 LINES_PER_VOLUME = 1_000_000
 
@@ -45,7 +45,7 @@ def unpack(
     that are written in parallel. All other files come back line for line.
     """
     volumes = _cut_into_volumes(lines, ",".join(landing.schema.names), lines_per_volume)
-    hidden = landing.root.create_temporary_folder("_unpacked") / "files"
+    hidden = TemporaryFolder(landing.root, "_unpacked") / "files"
     (
         volumes.repartition(BATCH, "file_name")
         .sortWithinPartitions(BATCH, "file_name", "line_no")

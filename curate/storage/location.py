@@ -22,6 +22,11 @@ class Location:
     def __repr__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -53,12 +58,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
-        """Add a control file to this folder. It appears whole or not at all, and never replaces another."""
+    def create_file(self, name: str, content: str | bytes) -> None:
+        """Add a small file to this folder. It appears whole or not at all, and never replaces another."""
         hidden = self / f"_{uuid4().hex}"
         stream = self._file_system.create(hidden._hadoop_path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
         hidden.move_to(self / name)
@@ -67,16 +72,23 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
 
-    def create_temporary_folder(self, prefix: str) -> Location:
-        """A new, uniquely named folder in this one. It alone is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.create_folder()
-        self._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder in ``parent``. It is removed when the application ends, or on request."""
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self.create_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Give the space back now."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

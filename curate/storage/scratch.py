@@ -3,24 +3,45 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curate.storage.location import Location
+from curate.session import using_defaults
+from curate.storage.location import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a stored table again, so their files need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).create_temporary_folder(f"curate-{purpose}")
+    return TemporaryFolder(Location(spark, _shared_folder(spark)), f"curate-{purpose}")
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a reader of it, which cuts the lineage."""
+    return store(df, scratch_folder(df.sparkSession, purpose) / "rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """A scratch folder for the length of a ``with`` block. No result of the block may still read from it."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def store(df: DataFrame, table: Location) -> DataFrame:
+    """Write ``df`` as the new Parquet folder ``table`` and return a reader of it."""
     spark = df.sparkSession
-    table = scratch_folder(spark, purpose) / "rows"
-    df.write.parquet(table.path)
+    with using_defaults(spark, _RELEASE_SHUFFLES):
+        df.write.parquet(table.path)
     return spark.read.schema(df.schema).parquet(table.path)
 
 

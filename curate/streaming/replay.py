@@ -18,7 +18,7 @@ from curate.schema import BATCH
 from curate.sources.archive import land, unpack
 from curate.sources.inbox import stream_deltas
 from curate.sources.landing import LandingZone
-from curate.storage.location import Location
+from curate.storage.location import Location, TemporaryFolder
 from curate.streaming.sinks import wait_for
 
 Item = TypeVar("Item")
@@ -28,7 +28,7 @@ def replay_deltas(
     deltas: DataFrame, inbox: Location, job: Callable[[DataFrame], Sequence[StreamingQuery]], waves: int = 2
 ) -> None:
     """Deliver all batches of ``deltas`` to ``inbox``, oldest first, and run ``job`` on its stream after each wave."""
-    waiting = inbox.create_temporary_folder("_waiting") / "batches"
+    waiting = TemporaryFolder(inbox, "_waiting") / "batches"
     deltas.withColumn("delivery", F.col(BATCH)).write.partitionBy("delivery").parquet(waiting.path)
     for wave in _in_waves(waiting.names(), waves):
         for name in wave:
