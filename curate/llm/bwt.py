@@ -2,7 +2,7 @@
 
 The merge is the interleave refinement of Holt and McMillan ("Merging of multi-string BWTs with applications",
 2014). As Egidi and Manzini showed ("Lightweight BWT and LCP merging via the Gap algorithm", 2017), it yields the
-common prefixes on the way, and can pass over the rows that have settled.
+common prefixes of neighbouring suffixes on the way.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from curate.llm.texts import Texts
 # Every string is followed by this symbol, which is smaller than any other and matches nothing, not even itself.
 END = 0
 
-_PASSES_BETWEEN_PRUNING = 4
+_SYMBOL_BITS = 9
+_SYMBOLS_IN_FIRST_SORT = 5
+_STRIDE_GROWTH = 5
 
 
 class Transform(NamedTuple):
@@ -35,64 +37,104 @@ class Merged(NamedTuple):
 
 
 def transform(strings: Texts) -> Transform:
-    """Sort the suffixes of one shard, whose symbols are all above ``END``, by prefix doubling."""
+    """Sort the suffixes of one shard, whose symbols lie between 1 and 256, by prefix doubling."""
     symbols = np.insert(strings.data, strings.offsets[1:], END)
     count = len(symbols)
-    keys = np.where(symbols == END, np.arange(count), count + symbols.astype(np.int64))
-    suffixes, ranks = np.arange(count), np.empty(count, np.int64)
-    unsorted, compared = np.arange(count), 1
-    while len(unsorted):
-        order = np.argsort(keys)
-        starts, keys = suffixes[unsorted][order], keys[order]
-        opens = np.append(True, keys[1:] != keys[:-1])
-        suffixes[unsorted] = starts
-        ranks[starts] = np.maximum.accumulate(unsorted * opens)
-        is_tied = ~(opens & np.append(opens[1:], True))
-        unsorted, starts = unsorted[is_tied], starts[is_tied]
-        keys = ranks[starts] * count + ranks[starts + compared]
+    keys, goes_on = np.zeros(count, np.int64), np.ones(count, bool)
+    for shift in range(_SYMBOLS_IN_FIRST_SORT):
+        following = np.roll(symbols, -shift)
+        goes_on &= following != END
+        keys = keys << _SYMBOL_BITS | following * goes_on
+
+    suffixes, ranks = np.empty((2, count), np.int64)
+    places = starts = np.arange(count)
+    compared = _SYMBOLS_IN_FIRST_SORT
+    while len(places):
+        order = _stable_order(keys)
+        starts, keys = starts.take(order), keys.take(order)
+        opens = np.append(True, keys[1:] != keys[:-1]) | ~goes_on.take(starts)
+        suffixes[places] = starts
+        ranks[starts] = np.maximum.accumulate(places * opens)
+        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        places, starts = places.take(tied), starts.take(tied)
+        keys = ranks.take(starts) * count + ranks.take(starts + compared)
         compared *= 2
-    return Transform(symbols[suffixes - 1], suffixes)
+    return Transform(symbols.take(suffixes - 1), suffixes)
 
 
 def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     """Order the suffixes of all shards by their first ``depth`` symbols, given nothing but the shards' transforms.
 
-    Before pass ``h`` the interleave is right for ``h`` symbols, and rows that agree in them form a block. Reading
-    the transforms through it, and dealing each row to the bucket of its symbol, makes it right for one more.
-    Neighbours that came from different blocks share ``h`` symbols, unless they were parted before. Common
-    prefixes are reported up to ``depth``.
+    While the interleave is right for some number of symbols, the rows that agree in them form a block. Reading the
+    transforms through it, and dealing each row to the bucket of its symbol, makes it right for one symbol more.
+
+    A pass per symbol is slow for long repeats. So after a few passes the blocks found so far serve as the buckets,
+    and each further pass gains as many symbols as those stand for. Common prefixes are exact up to ``depth``.
     """
-    symbols = np.concatenate(transforms)
-    longer = _one_symbol_longer(transforms)
+    symbols, longer = np.concatenate(transforms), _last_to_first(transforms)
     by_symbol = np.argsort(symbols, kind="stable")
-    interleave, first_symbols = longer[by_symbol], symbols[by_symbol]
+    first_symbols = symbols[by_symbol]
     continues = np.append(False, first_symbols[1:] == first_symbols[:-1]) & (first_symbols != END)
-    common_prefix = np.where(continues, depth, 0).astype(np.min_scalar_type(depth))
-
-    # The places whose rows are still being dealt, and the places that these rows are dealt to.
-    sources, targets = np.arange(len(symbols)), np.flatnonzero(first_symbols != END)
-    for known in range(1, depth):
-        rows = interleave.take(sources)
-        opens_block = common_prefix.take(sources) < known
-        order = np.argsort(symbols.take(rows), kind="stable")[len(sources) - len(targets) :]
-        interleave[targets] = longer.take(rows).take(order)
-
-        blocks = np.cumsum(opens_block, dtype=np.int32).take(order)
-        parted = targets[1:][(blocks[1:] != blocks[:-1]) & (common_prefix.take(targets[1:]) == depth)]
-        common_prefix[parted] = known
-
-        if known % _PASSES_BETWEEN_PRUNING == 0:
-            is_open = ~(opens_block & np.append(opens_block[1:], True))
-            sources, targets = sources[is_open], targets[is_open.take(order)]
-            if not len(sources):
-                break
-    return Merged(interleave, common_prefix)
-
-
-def _one_symbol_longer(transforms: Sequence[np.ndarray]) -> np.ndarray:
-    """The last-to-first mapping: for each row, the row of its own shard whose suffix starts one symbol earlier."""
+    merged = Merged(longer[by_symbol], np.where(continues, depth, 0).astype(np.min_scalar_type(depth)))
+
+    known = 1
+    while known < depth and merged.common_prefix.max() == depth:
+        stride = min(known, depth - known)
+        buckets, stride_longer = _block_of_each_row(merged, depth), _applied(longer, stride)
+        for _ in range(min(_STRIDE_GROWTH - 1, (depth - known) // stride)):
+            _refine(merged, buckets, stride_longer, known, stride)
+            known += stride
+    return merged
+
+
+def _refine(merged: Merged, buckets: np.ndarray, longer: np.ndarray, known: int, stride: int) -> None:
+    """One pass. ``longer`` leads from each row to that of the suffix which starts ``stride`` symbols earlier."""
+    interleave, common_prefix = merged
+    rows = longer.take(interleave)
+    came_from = np.argsort(buckets.take(rows), kind="stable")
+    interleave[:] = rows.take(came_from)
+
+    # New neighbours from different blocks share a stride more than all the rows between them did.
+    opens_block = common_prefix < known
+    blocks = np.cumsum(opens_block, dtype=np.int32).take(came_from)
+    parted = np.flatnonzero((blocks[1:] != blocks[:-1]) & ~opens_block[1:]) + 1
+    before = known - 1 if stride == 1 else _least_between(common_prefix, came_from[parted - 1], came_from[parted])
+    common_prefix[parted] = before + stride
+
+
+def _last_to_first(transforms: Sequence[np.ndarray]) -> np.ndarray:
+    """For each row, the row of its own shard whose suffix starts one symbol earlier."""
     longer, start = np.empty(sum(map(len, transforms)), np.int64), 0
     for symbols in transforms:
         longer[start + np.argsort(symbols, kind="stable")] = np.arange(start, start + len(symbols))
         start += len(symbols)
     return longer
+
+
+def _applied(mapping: np.ndarray, times: int) -> np.ndarray:
+    if times == 1:
+        return mapping
+    even = _applied(mapping.take(mapping), times // 2)
+    return even.take(mapping) if times % 2 else even
+
+
+def _block_of_each_row(merged: Merged, depth: int) -> np.ndarray:
+    numbers = np.cumsum(merged.common_prefix < depth) - 1
+    blocks = np.empty(len(numbers), np.min_scalar_type(numbers[-1]))
+    blocks[merged.interleave] = numbers
+    return blocks
+
+
+def _least_between(values: np.ndarray, after: np.ndarray, until: np.ndarray) -> np.ndarray:
+    """For each pair of places, the least of the values behind ``after``, up to and including ``until``."""
+    order, least = _stable_order(after), np.empty(len(after), values.dtype)
+    least[order] = np.minimum.reduceat(np.roll(values, -1), np.column_stack((after, until))[order].ravel())[::2]
+    return least
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort``. Sorting values is faster, so each key carries its index in its low bits if there is room."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> 63 - bits:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & (1 << bits) - 1
