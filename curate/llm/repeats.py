@@ -5,14 +5,15 @@ windows as units, far too many to shuffle. So a :class:`Method` gives each windo
 nothing but the window's content. Neighbouring windows mostly share their anchor and form one *segment*. Equal
 windows have equal anchors, so only segments under a shared anchor can hold a repeat, and only with each other.
 
-1. One pass over the texts lists the segments, as a few numbers each.
+1. Whole copies of earlier documents are set aside, and one pass lists the others' segments, as a few numbers each.
 2. Segments whose anchor occurs once are done with.
 3. The others are cut from the texts. Identical ones collapse to their first occurrence before the shuffle, so a
    passage that a third of all documents share travels once per task.
 4. The method compares the distinct segments of each anchor, and reports the windows that are *fresh*.
 5. A window of a shared segment that was not reported fresh is a repeat, and its units go.
 
-Hashes only decide which segments meet. Whether two windows are equal is always decided on their content.
+Whole copies are known by their SHA-256. Other hashes only decide which segments meet: whether two windows are equal
+is decided on their content.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curate.defaults import MAX_BROADCAST_KEY_BYTES
 from curate.llm.arrays import as_lists, list_offsets, offsets_of, owners, ranges, run_starts
 from curate.llm.documents import DOCUMENT_KEY, doc_id, keyed, text
 from curate.llm.tasks import TEXT_BYTES_PER_CALL, Columns, map_groups, map_partitions, map_texts, slices, text_slices
 from curate.llm.texts import Texts, Words
-from curate.operators.joins import lookup_join
+from curate.operators.joins import lookup_join, salted_join
 from curate.operators.skew import measure_skew
 from curate.storage.location import Location
 from curate.storage.scratch import materialize, store, workspace
@@ -43,6 +45,8 @@ MAX_SEGMENTS_PER_ANCHOR = 8192
 _WINDOWS_PER_PASS = 2**16
 _BYTES_PER_COMPARISON = 2**16
 
+_ALL_WINDOWS = 2**31 - 1
+
 _KEY = "place long, text_hash long"
 _RESULT = "n_units long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -72,13 +76,16 @@ def remove_repeats(docs: DataFrame, method: Method, max_segments: int = MAX_SEGM
     spark = docs.sparkSession
     texts = keyed(docs, text())
     with workspace(spark, "repeats") as folder:
-        shared = _shared_segments(texts, method, folder / "shared")
+        copies = _whole_copies(texts, folder)
+        originals = lookup_join(texts, copies, DOCUMENT_KEY, "left_anti", MAX_BROADCAST_KEY_BYTES)
+        shared = _shared_segments(originals, method, folder / "shared")
         distinct = store(_distinct_segments(texts, shared), folder / "distinct")
         fresh = _fresh_windows(distinct, method, max_segments, folder / "crowded")
         fresh = fresh.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("start", "windows")).alias("fresh"))
         suspect = F.arrays_zip(F.col("segments.start").alias("start"), F.col("segments.windows").alias("windows"))
         verdicts = shared.select(*DOCUMENT_KEY, suspect.alias("suspect")).join(fresh, list(DOCUMENT_KEY), "left")
-        verdicts = materialize(verdicts, "verdicts")
+        everything = F.array(F.struct(F.lit(0).alias("start"), F.lit(_ALL_WINDOWS).alias("windows")))
+        verdicts = materialize(verdicts.unionByName(copies.withColumn("suspect", everything), True), "verdicts")
     judged = keyed(docs, doc_id(), text()).join(verdicts, list(DOCUMENT_KEY), "left")
     return map_texts(judged, partial(_remove, method), _RESULT, ["doc_id"])
 
@@ -89,6 +96,14 @@ def windows_of(units: Texts | Words, width: int) -> tuple[np.ndarray, np.ndarray
     return np.repeat(np.arange(len(counts)), counts), ranges(units.offsets[:-1], counts)
 
 
+def _whole_copies(texts: DataFrame, folder: Location) -> DataFrame:
+    """The keys of the documents whose whole text an earlier one has too."""
+    digests = store(texts.select(*DOCUMENT_KEY, F.unhex(F.sha2("text", 256)).alias("digest")), folder / "digests")
+    groups = digests.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    grouped = salted_join(digests, groups.filter(F.col("first") < F.col("last")), "digest")
+    return store(grouped.filter(F.col("place") > F.col("first")).select(*DOCUMENT_KEY).distinct(), folder / "copies")
+
+
 def _shared_segments(texts: DataFrame, method: Method, table: Location) -> DataFrame:
     """Per document that has any, the ``segments`` whose anchor may occur elsewhere too."""
 
@@ -228,7 +243,7 @@ def _located(segments: pa.RecordBatch, row: np.ndarray, shift: np.ndarray) -> Co
 
 def _remove(method: Method, rows: pa.RecordBatch) -> Columns:
     units = method.units(Texts.of(rows["text"]))
-    suspect, fresh = (_sorted_runs(rows[name], units.offsets) for name in ("suspect", "fresh"))
+    suspect, fresh = (_sorted_runs(rows[name], units.offsets, method.width) for name in ("suspect", "fresh"))
     edges = np.sort(np.concatenate([*suspect, *fresh]))
     is_repeated = (edges[:-1] < edges[1:]) & _covers(*suspect, edges[:-1]) & ~_covers(*fresh, edges[:-1])
     starts, ends = edges[:-1][is_repeated], edges[1:][is_repeated] + method.width - 1
@@ -249,11 +264,12 @@ def _remove(method: Method, rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _sorted_runs(lists: pa.ListArray, unit_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_runs(lists: pa.ListArray, unit_offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the ends of each document's runs of windows, numbered through the batch."""
-    runs = lists.flatten()
-    starts = runs.field("start").to_numpy() + np.repeat(unit_offsets[:-1], np.diff(list_offsets(lists)))
-    return np.sort(starts), np.sort(starts + runs.field("windows").to_numpy())
+    runs, row = lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
+    starts = runs.field("start").to_numpy() + unit_offsets[row]
+    existing = np.maximum(unit_offsets[row + 1] - starts - width + 1, 0)
+    return np.sort(starts), np.sort(starts + np.minimum(runs.field("windows").to_numpy(), existing))
 
 
 def _covers(starts: np.ndarray, ends: np.ndarray, points: np.ndarray) -> np.ndarray:
