@@ -224,7 +224,8 @@ def _bucket_members(nodes: DataFrame, folder: Location) -> DataFrame:
     distinct = distinct.agg(F.min("bucket").alias("bucket"), F.sum("size").alias("company")).drop("content", "size")
 
     members = lookup_join(entries, store(distinct, folder / "buckets"), "bucket")
-    members = store(members.withColumn("company", F.sum("company").over(Window.partitionBy("node"))), folder / "company")
+    company = F.sum("company").over(Window.partitionBy("node"))
+    members = store(members.withColumn("company", company), folder / "company")
     centres = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
     return salted_join(members.drop("company"), centres, "bucket")
 

@@ -34,8 +34,8 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs:
     draws = _draws(docs, weights, budget, max_epochs, seed)
     rows = draws.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     copies = F.col("epochs") + (F.col("repeat") <= F.col("extras")).cast("long")
-    taken = copies * F.col("size")
-    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), copies.alias("copies"), "source")
+    taken = (copies * F.col("size")).alias("taken")
+    return rows.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source")
 
 
 def mix_sources(

@@ -103,7 +103,8 @@ def _replaced(docs: DataFrame, permutation: Permutation) -> Column:
             for text in texts.filter(is_suspect).cast(pa.binary()).to_pylist()
         ]
         new_texts = pa.array([text.encode(errors="surrogateescape") for text, _ in results], pa.binary())
-        counts = [[found.total() for _, found in results], *([found[kind] for _, found in results] for kind in _PATTERNS)]
+        by_kind = ([found[kind] for _, found in results] for kind in _PATTERNS)
+        counts = [[found.total() for _, found in results], *by_kind]
         columns = [
             pc.replace_with_mask(texts.cast(pa.binary()), is_suspect, new_texts).view(pa.string()),
             *(pc.replace_with_mask(pa.repeat(0, len(texts)), is_suspect, pa.array(n, pa.int64())) for n in counts),
@@ -113,9 +114,11 @@ def _replaced(docs: DataFrame, permutation: Permutation) -> Column:
     return replace("text")
 
 
-def _characters(domain: str, value: str, permutation: Permutation, alphabets: Sequence[str] = _DIGITS_AND_LETTERS) -> str:
+def _characters(
+    domain: str, value: str, permutation: Permutation, alphabets: Sequence[str] = _DIGITS_AND_LETTERS
+) -> str:
     """Permute so that each character stays in its alphabet and its case, and all others in their place."""
-    alphabet_of = {letter: cased for alphabet in alphabets for cased in (alphabet, alphabet.upper()) for letter in cased}
+    alphabet_of = {letter: cased for lower in alphabets for cased in (lower, lower.upper()) for letter in cased}
     characters = list(value)
     places = [place for place, character in enumerate(value) if character in alphabet_of]
     for start in range(0, len(places), _CHARACTERS_PER_BLOCK):

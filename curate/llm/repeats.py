@@ -180,7 +180,8 @@ def _distinct_segments(texts: DataFrame, shared: DataFrame) -> DataFrame:
                 key = {name: rows[name].take(part["row"]) for name in DOCUMENT_KEY}
                 yield key | {"start": part["start"], "anchor": part["anchor"], "text": content}
 
-    cut_out = map_partitions(texts.join(shared, list(DOCUMENT_KEY)), cut, f"{_KEY}, start int, anchor long, text binary")
+    with_segments = texts.join(shared, list(DOCUMENT_KEY))
+    cut_out = map_partitions(with_segments, cut, f"{_KEY}, start int, anchor long, text binary")
     return _first_occurrences(cut_out, "anchor", "text")
 
 

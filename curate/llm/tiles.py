@@ -49,7 +49,7 @@ def compare_tiles(members: DataFrame, compare: Callable[[Tile], Columns], schema
 
 
 def smallest_reachable(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``component``, and as ``component_id`` the least ``first_id`` of the nodes there."""
+    """Each linked ``node`` with its ``component``, and as ``component_id`` the least ``first_id`` there."""
     components = connected_components(links)
     labelled = components.join(nodes.select("node", "first_id"), "node")
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
