@@ -8,16 +8,19 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curate import plans
-from curate.defaults import ALLOWED_COUNTRIES, COMPACTION_PARTITIONS, MAX_REJECT_RATIO
-from curate.jobs.audit import AuditTables, audit_lake, run_audit
+from curate.defaults import ALLOWED_COUNTRIES, COMPACTION_PARTITIONS, MAX_FILES_PER_INCREMENT, MAX_REJECT_RATIO
+from curate.functions.clock import utc_now
+from curate.jobs.audit import audit_lake, run_audit
 from curate.jobs.compaction import compact_folder
 from curate.jobs.daily import run_daily, stage_and_merge
-from curate.jobs.merging import backfill, merge_deliveries
+from curate.jobs.merging import backfill, merge_deliveries, merge_into_folder, merge_released, release_quarantined
+from curate.jobs.retraction import retract_batches
 from curate.jobs.staging import StagingStatus
 from curate.notices import logger
 from curate.operators.deliveries import files_after_marker, header_verdicts
@@ -26,11 +29,14 @@ from curate.session import build_session, load_settings, using_defaults
 from curate.sources.archive import restore
 from curate.sources.inbox import stream_deltas
 from curate.sources.landing import LandingZone
+from curate.storage.catalog import LayerNames, register_layers
 from curate.storage.curated import CuratedTable
 from curate.storage.lake import Lake
-from curate.storage.layout import BY_BATCH_AND_COUNTRY
 from curate.storage.ledger import StepStatus
 from curate.storage.location import Location
+from curate.storage.plain import read_plain
+from curate.storage.quarantine import Quarantine
+from curate.storage.staging import StagingArea
 from curate.storage.versioned import SnapshotTable
 from curate.streaming import jobs as streams
 from curate.streaming.sinks import StreamOutput, wait_for
@@ -60,13 +66,15 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily(spark: SparkSession, options: Namespace) -> int:
     lake = _lake(spark, options)
-    with using_defaults(spark, load_settings(lake.landing.delivered_bytes(options.batch_dates))):
+    history_bytes = sum(folder.size() for folder in lake.curated.data_folders())
+    with using_defaults(spark, load_settings(lake.landing.delivered_bytes(options.batch_dates) + history_bytes)):
         if options.no_validation:
             return int(StagingStatus.NO_FILES in stage_and_merge(lake, *options.batch_dates).values())
         steps = run_daily(
             lake,
             *options.batch_dates,
             restage=options.restage,
+            distrust_files=options.by_header,
             threshold=options.threshold,
             allowed_countries=options.countries,
         )
@@ -91,26 +99,59 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
     _print({"wrong_headers": wrong_headers, "late_files": files_after_marker(files, lake.markers.read())}, options)
 
 
+def _merge_folder(spark: SparkSession, options: Namespace) -> None:
+    merge_into_folder(read_plain(Location(spark, options.deltas)), Location(spark, options.folder))
+
+
+def _rewrite(spark: SparkSession, options: Namespace) -> None:
+    _lake(spark, options).curated.rewrite(options.buckets)
+
+
+def _retract(spark: SparkSession, options: Namespace) -> None:
+    lake = _lake(spark, options)
+    retract_batches(lake, SnapshotTable(Location(spark, options.root) / "corrections"), *options.batch_dates)
+
+
+def _release(spark: SparkSession, options: Namespace) -> None:
+    lake, released = _lake(spark, options), SnapshotTable(Location(spark, options.root) / "released")
+    release_quarantined(lake.quarantine.read(), lake.curated.read(), released, utc_now())
+    merge_released(released, lake.curated)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    register_layers(_lake(spark, options), LayerNames(*options.tables))
+    _print({"result": spark.sql(options.statement)}, options)
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    lake = _lake(spark, options)
+    for table in (lake.staging, lake.malformed, lake.curated):
+        for folder in table.unused_folders(options.keep_versions):
+            print(folder)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     source, output = Location(spark, options.source), Location(spark, options.output)
-    checkpoint = Location(spark, options.checkpoint)
+    progress = Location(spark, options.checkpoint), options.interval
+    arriving = partial(stream_deltas, source, max_files=options.max_files)
     match options.job:
         case "pickup":
-            staged = StreamOutput(output, DELTA_SCHEMA, BY_BATCH_AND_COUNTRY)
-            started = streams.pick_up_files(LandingZone(source), staged, checkpoint, options.interval)
+            started = streams.pick_up_files(LandingZone(source), StagingArea(output), *progress, options.max_files)
+        case "merge" if options.quarantine or StagingArea(source).pointers.exists():
+            rejects = Location(spark, options.quarantine) if options.quarantine else output / "_rejects"
+            layers = StagingArea(source), CuratedTable(output), Quarantine(rejects)
+            started = streams.merge_staged_continuously(*layers, *progress, options.max_files)
         case "merge":
-            curated = CuratedTable(output)
-            started = streams.merge_continuously(stream_deltas(source), curated, checkpoint, options.interval)
+            started = streams.merge_continuously(arriving(), CuratedTable(output), *progress)
         case "route":
             good = StreamOutput(output / "accepted", streams.ACCEPTED_SCHEMA)
             bad = StreamOutput(output / "rejected", streams.REJECTED_SCHEMA)
-            started = streams.validate_and_route(stream_deltas(source), good, bad, checkpoint, options.interval)
+            started = streams.validate_and_route(arriving(), good, bad, *progress)
         case "quality":
-            figures = SnapshotTable(output)
-            started = streams.watch_hourly_quality(stream_deltas(source), figures, checkpoint, options.interval)
+            started = streams.watch_hourly_quality(arriving(), SnapshotTable(output), *progress)
         case "distinct":
             changes = StreamOutput(output, streams.CHANGE_SCHEMA)
-            started = streams.drop_redeliveries(stream_deltas(source), changes, checkpoint, options.interval)
+            started = streams.drop_redeliveries(arriving(), changes, *progress, options.expected_rows)
     wait_for(started)
 
 
@@ -131,7 +172,7 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     if options.root:
         reports = audit_lake(_lake(spark, options), options.batch_date)
     else:
-        reports = run_audit(spark, options.batch_date, AuditTables(*options.tables))
+        reports = run_audit(spark, options.batch_date, LayerNames(*options.tables))
     if options.output:
         reports.store(Location(spark, options.output), options.batch_date)
     else:
@@ -140,7 +181,7 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     source, output = Location(spark, options.source), Location(spark, options.output)
-    print(compact_folder(source, output, partitions=options.partitions).data_folder())
+    print(compact_folder(source, output, partitions=options.partitions).root)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -178,6 +219,7 @@ def _parser() -> ArgumentParser:
 
     command = add("daily", _daily, "detect, validate, stage and merge the given batches", lake, dated, gated)
     command.add_argument("--countries", nargs="+", default=ALLOWED_COUNTRIES, help="the allowed country codes")
+    command.add_argument("--by-header", action="store_true", help="read files by header and set malformed lines aside")
     mode = command.add_mutually_exclusive_group()
     mode.add_argument("--no-validation", action="store_true", help="stage and merge every record")
     mode.add_argument("--restage", action="store_true", help="load a marked batch again, with its late files")
@@ -187,13 +229,32 @@ def _parser() -> ArgumentParser:
 
     add("merge", _merge, "merge delivered files straight into the curated table, unvalidated", lake, dated)
     add("inspect", _inspect, "list the files with a wrong header, and those that came too late", lake, dated, shown)
+    add("retract", _retract, "undo merged batches and store the corrections", lake, dated)
+    add("release", _release, "merge the quarantined records that have become valid", lake)
+
+    command = add("merge-folder", _merge_folder, "merge into a plain Parquet folder that other tools read")
+    command.add_argument("deltas", help="a Parquet table of typed deltas")
+    command.add_argument("folder")
+
+    command = add("rewrite", _rewrite, "fold a stream's increments into the curated table", lake)
+    command.add_argument("--buckets", type=int, help="from now on keep the table in so many buckets; 0 for none")
+
+    command = add("unused", _unused, "list the folders that only old versions and failed runs have used", lake)
+    command.add_argument("--keep-versions", type=int, default=2)
+
+    command = add("sql", _sql, "run a statement on the raw, curated and quarantine layers", lake, shown)
+    command.add_argument("statement")
+    command.add_argument("--tables", nargs=3, default=(), metavar=("RAW", "CURATED", "QUARANTINE"))
 
     command = add("stream", _stream, "run a streaming job until it has caught up")
     command.add_argument("job", choices=("pickup", "merge", "route", "quality", "distinct"))
-    command.add_argument("source", help="the landing zone for pickup, else a folder of arriving Parquet deltas")
+    command.add_argument("source", help="arriving Parquet deltas; the landing zone for pickup; its output for merge")
     command.add_argument("output")
     command.add_argument("checkpoint", help="the folder in which the stream keeps its progress")
     command.add_argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
+    command.add_argument("--max-files", type=int, default=MAX_FILES_PER_INCREMENT, help="per micro-batch")
+    command.add_argument("--quarantine", help="where a merge from a staging area stores its rejects")
+    command.add_argument("--expected-rows", type=int, help="the rows of the stream's life, to size distinct's state")
 
     command = add("adopt", _adopt, "start the curated table from existing Parquet data", lake)
     command.add_argument("history")

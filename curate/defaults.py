@@ -28,3 +28,9 @@ BYTES_PER_SHUFFLE_PARTITION = 256 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 MIN_SALTS = 20
+
+# Broadcasting a set of keys saves a shuffle of a whole batch or table, which is worth more than the usual limit.
+MAX_BROADCAST_KEY_BYTES = 64 * 1024 * 1024
+
+# The files that one micro-batch of a stream takes in. Further ones wait for the next.
+MAX_FILES_PER_INCREMENT = 1000

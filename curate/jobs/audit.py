@@ -15,20 +15,12 @@ from pyspark.sql.types import DateType
 from curate.operators.audit import duplicate_keys, reconcile_counts, reject_reasons, rejected_records
 from curate.schema import BATCH, schema_of
 from curate.sources.local import local_frame
+from curate.storage.catalog import LayerNames
 from curate.storage.lake import Lake
 from curate.storage.location import Location
 from curate.storage.versioned import BatchTable
 
 
-@dataclass(frozen=True)
-class AuditTables:
-    """The names of the tables or views to audit, as the session's catalog knows them."""
-
-    raw: str = "raw.customer_deltas"
-    curated: str = "curated.customer"
-    quarantine: str = "quarantine.customer_rejects"
-
-
 @dataclass(frozen=True)
 class AuditReports:
     """The four reports of an audit."""
@@ -67,7 +59,7 @@ class AuditReports:
             BatchTable(root / name).replace(report, batch_dates)
 
 
-def run_audit(spark: SparkSession, batch_date: date | None, tables: AuditTables = AuditTables()) -> AuditReports:
+def run_audit(spark: SparkSession, batch_date: date | None, tables: LayerNames = LayerNames()) -> AuditReports:
     """Audit one batch, or with ``None`` every batch that has raw or quarantined rows."""
     raw, curated, rejects = spark.table(tables.raw), spark.table(tables.curated), spark.table(tables.quarantine)
     if batch_date is None:
@@ -91,14 +83,14 @@ def audit_lake(lake: Lake, batch_date: date) -> AuditReports:
 
 
 @contextmanager
-def as_views(raw: DataFrame, curated: DataFrame, quarantine: DataFrame) -> Iterator[AuditTables]:
+def as_views(raw: DataFrame, curated: DataFrame, quarantine: DataFrame) -> Iterator[LayerNames]:
     """Name three DataFrames as temporary views for the length of a ``with`` block."""
     suffix = uuid4().hex
     views = {f"raw_{suffix}": raw, f"curated_{suffix}": curated, f"quarantine_{suffix}": quarantine}
     try:
         for name, df in views.items():
             df.createTempView(name)
-        yield AuditTables(*views)
+        yield LayerNames(*views)
     finally:
         for name in views:
             raw.sparkSession.catalog.dropTempView(name)

@@ -11,11 +11,14 @@ from curate.defaults import COMPACTION_PARTITIONS, MAX_ROWS_PER_FILE
 from curate.session import using_settings
 from curate.storage.layout import Layout
 from curate.storage.location import Location
-from curate.storage.versioned import SnapshotTable
+from curate.storage.plain import PlainFolder, read_plain
 
 # Beyond this many files, each task writes several of them.
 _MAX_TASKS = 20_000
 
+# Files are aimed this full, so that a task with a few rows above the mean does not start another one.
+_FILE_FILL = 0.9
+
 # Spark counts every file as 4 MB more than it is, so among small files a task's share says little about its rows.
 _PACK_BY_SIZE = {"spark.sql.files.openCostInBytes": "64k"}
 
@@ -25,39 +28,31 @@ def compact(
     output: Location,
     partitions: int = COMPACTION_PARTITIONS,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
-) -> SnapshotTable:
-    """Replace the table at ``output`` with ``rows``, in few Snappy Parquet files."""
-    table = SnapshotTable(output, Layout(max_rows_per_file=max_rows_per_file))
+) -> PlainFolder:
+    """Replace the folder ``output`` with ``rows``, in at most ``partitions`` Snappy Parquet files plus the full ones.
+
+    At any size, the rows are read in parallel and dealt out evenly to the tasks that write them.
+    """
+    folder = PlainFolder(output, Layout(max_rows_per_file=max_rows_per_file))
     with using_settings(rows.sparkSession, _PACK_BY_SIZE):
-        table.replace(_into_few_files(rows, partitions, max_rows_per_file))
-    return table
+        folder.replace(rows.repartition(_writing_tasks(rows.count(), partitions, max_rows_per_file)))
+    return folder
 
 
-def compact_folder(
-    source: Location, output: Location, schema: StructType | None = None, **limits: int
-) -> SnapshotTable:
-    """:func:`compact` the Parquet folder ``source``, within the given ``limits`` or the usual ones.
+def compact_folder(source: Location, output: Location, schema: StructType | None = None, **limits: int) -> PlainFolder:
+    """:func:`compact` the Parquet folder ``source``, which may be ``output`` itself, within the given ``limits``.
 
-    With a ``schema``, its columns alone are kept. Without one, those of all files together are, and folder
-    values stay text, so that ``060`` does not turn into a number.
+    With a ``schema``, its columns alone are kept. Without one, those of all files together are.
     """
-    spark = source.spark
+    PlainFolder(output).finish_interrupted_swap()
     if schema:
-        return compact(spark.read.schema(schema).parquet(source.path).select(*schema.names), output, **limits)
-    with using_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        return compact(spark.read.option("mergeSchema", True).parquet(source.path), output, **limits)
+        return compact(source.spark.read.schema(schema).parquet(source.path).select(*schema.names), output, **limits)
+    return compact(read_plain(source), output, **limits)
 
 
-def _into_few_files(df: DataFrame, partitions: int, max_rows_per_file: int) -> DataFrame:
-    """Arrange rows so that a capped write gives at most ``partitions`` files plus one per full file of rows.
-
-    Data that fits into ``partitions`` files is coalesced, without a shuffle. More than that would leave most of
-    a cluster idle, so it is dealt out evenly to as many tasks as the number of files allows.
-    """
-    rows = df.count()
-    if rows <= partitions * max_rows_per_file:
-        return df.coalesce(max(1, math.ceil(rows / max_rows_per_file)))
-    allowed_files = partitions + rows // max_rows_per_file
+def _writing_tasks(rows: int, partitions: int, max_rows_per_file: int) -> int:
+    wanted_files = max(1, math.ceil(rows / (_FILE_FILL * max_rows_per_file)))
+    files = min(wanted_files, partitions + rows // max_rows_per_file)
     # What the rounding gives away must leave half of the spare files as room for tasks that get a few more rows.
-    files_per_task = min(math.ceil(allowed_files / _MAX_TASKS), math.ceil(partitions / 2))
-    return df.repartition(allowed_files // files_per_task)
+    files_per_task = min(math.ceil(files / _MAX_TASKS), math.ceil(partitions / 2))
+    return files // files_per_task

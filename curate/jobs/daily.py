@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from curate.defaults import ALLOWED_COUNTRIES, MAX_REJECT_RATIO
-from curate.jobs.staging import StagingStatus, stage_and_mark, stage_deliveries
+from curate.jobs.staging import StagingStatus, separate_malformed, stage_and_mark, stage_deliveries
 from curate.jobs.validation import Validation, raise_alerts, validate_hard
 from curate.notices import Notice, Notify, log_notice
 from curate.operators.merge import records_of
 from curate.operators.rules import soft_rules
-from curate.sources.landing import LandingZone
+from curate.schema import BATCH
 from curate.storage.lake import Lake
 from curate.storage.ledger import Attempt, RunLedger, StepResult, StepStatus
 from curate.storage.scratch import materialize
@@ -37,6 +37,7 @@ def run_daily(
     *batch_dates: date,
     merge: bool = True,
     restage: bool = False,
+    distrust_files: bool = False,
     threshold: float = MAX_REJECT_RATIO,
     allowed_countries: Sequence[str] = ALLOWED_COUNTRIES,
     notify: Notify = log_notice,
@@ -48,20 +49,30 @@ def run_daily(
     and does not hold up the others. Several batches share their scans and one rewrite of the curated table.
     Every batch ends with one notice, ``RUN_SUCCEEDED`` or ``RUN_FAILED``, also if an exception ends the run.
 
-    With ``restage``, a batch that is marked done is staged again, which takes in the files that came late.
+    The files of a batch that is marked done are not read: what was staged for it is merged, and a notice
+    ``LATE_FILES`` names any that have landed since. With ``restage`` the batch is loaded again, with those.
+
+    With ``distrust_files``, each file is read by its header. Malformed lines are then stored with their raw text,
+    also those of a blocked batch, count against the gate and go no further.
     """
     journal = _Journal(lake.ledger, batch_dates)
     try:
-        journal.record(_detect(lake.landing, journal.open_batches()))
-        # The files are parsed once, so what gets staged is exactly what the gate has judged.
-        delivered = materialize(lake.landing.deltas(journal.open_batches()), "delivered")
-        validation = validate_hard(delivered, threshold=threshold, notify=notify)
-        journal.record(_gate_results(validation, journal.open_batches()))
+        done = [] if restage else sorted(lake.markers.marked().intersection(batch_dates))
+        _report_late_files(lake, done, notify)
+        files = {day: lake.landing.data_files(day) for day in journal.open_batches() if day not in done}
+        journal.record([*_skipped("detect", done), *_detected(files)])
+
+        delivered = [day for day in files if files[day]]
+        validation = None
+        if delivered:
+            deltas, malformed_lines = _parse(lake, delivered, distrust_files)
+            validation = validate_hard(deltas, threshold=threshold, malformed_lines=malformed_lines, notify=notify)
+        journal.record([*_skipped("validate", done), *(_gate_result(validation, day) for day in delivered)])
 
         passed = journal.open_batches()
-        validation.store_rejects(lake.quarantine)
-        pending = passed if restage else lake.markers.unmarked(passed)
-        stage_and_mark(validation.clean, lake.staging, lake.markers, pending)
+        if pending := {day: files[day] for day in passed if day in files}:
+            validation.store_rejects(lake.quarantine)
+            stage_and_mark(validation.clean, lake.staging, lake.markers, pending)
         levels = raise_alerts(lake.staging.read(passed), soft_rules(allowed_countries), notify).collect()
         if merge:
             _merge_staged(lake, passed)
@@ -76,28 +87,44 @@ def run_daily(
 
 
 def _merge_staged(lake: Lake, batch_dates: Sequence[date]) -> None:
-    """Merge what is staged for the batches. If that is nothing, the curated table is not rewritten."""
-    if staged := lake.staging.batch_dates().intersection(batch_dates):
+    """Merge what is staged for the batches and not withdrawn. If that is nothing, the table is not rewritten."""
+    if staged := lake.withdrawn.unmarked(lake.staging.batch_dates().intersection(batch_dates)):
         lake.curated.merge(records_of(lake.staging.read(staged)))
 
 
-def _detect(landing: LandingZone, batch_dates: Sequence[date]) -> list[StepResult]:
-    results = []
+def _parse(lake: Lake, batch_dates: Sequence[date], distrust_files: bool) -> tuple[DataFrame, dict[date, int]]:
+    """The deltas, and the lines set aside per batch. They are stored, so the gate judges just what gets staged."""
+    if not distrust_files:
+        return materialize(lake.landing.deltas(batch_dates), "delivered"), {}
+    deltas = separate_malformed(lake.landing, lake.malformed, batch_dates, by_header=True)
+    return deltas, dict(lake.malformed.read(batch_dates).groupBy(BATCH).count().collect())
+
+
+def _report_late_files(lake: Lake, batch_dates: Sequence[date], notify: Notify) -> None:
     for batch_date in batch_dates:
-        if files := landing.data_files(batch_date):
-            results.append(StepResult(batch_date, "detect", StepStatus.SUCCEEDED, len(files)))
+        if late := lake.markers.late_files(batch_date, lake.landing.arrivals(batch_date)):
+            notify(Notice("LATE_FILES", f"not loaded: {', '.join(late)}", batch_date, logging.WARNING))
+
+
+def _skipped(step: str, batch_dates: Sequence[date]) -> list[StepResult]:
+    return [StepResult(day, step, StepStatus.SKIPPED, detail="the batch is marked done") for day in batch_dates]
+
+
+def _detected(files: Mapping[date, Sequence[str]]) -> Iterator[StepResult]:
+    for batch_date, names in files.items():
+        if names:
+            yield StepResult(batch_date, "detect", StepStatus.SUCCEEDED, len(names))
         else:
-            results.append(StepResult(batch_date, "detect", StepStatus.FAILED, 0, "no data file was delivered"))
-    return results
+            yield StepResult(batch_date, "detect", StepStatus.FAILED, 0, "no data file was delivered")
 
 
-def _gate_results(validation: Validation, batch_dates: Sequence[date]) -> list[StepResult]:
-    # A batch whose files hold only headers has no verdict, and passes.
-    results = {day: StepResult(day, "validate", StepStatus.SUCCEEDED, 0) for day in batch_dates}
+def _gate_result(validation: Validation, batch_date: date) -> StepResult:
     for verdict in validation.verdicts:
-        day, status = verdict.batch_date, StepStatus.FAILED if verdict.blocked else StepStatus.SUCCEEDED
-        results[day] = StepResult(day, "validate", status, verdict.total_rows, str(verdict))
-    return list(results.values())
+        if verdict.batch_date == batch_date:
+            status = StepStatus.FAILED if verdict.blocked else StepStatus.SUCCEEDED
+            return StepResult(batch_date, "validate", status, verdict.total_rows, str(verdict))
+    # A batch whose files hold only headers has no verdict, and passes.
+    return StepResult(batch_date, "validate", StepStatus.SUCCEEDED, 0)
 
 
 def _ingest_result(batch_date: date, alert_levels: Sequence[Row]) -> StepResult:

@@ -7,17 +7,25 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curate.defaults import MAX_REJECT_RATIO
 from curate.functions.clock import AsOf
 from curate.jobs.validation import Verdict, validate_hard
 from curate.notices import Notice, Notify, log_notice
-from curate.operators.merge import changes_between, records_of, status_counts
+from curate.operators.latest import latest_per_key
+from curate.operators.merge import changes_between, combine, records_of, split_by_party, status_counts
 from curate.operators.recovery import releasable
 from curate.operators.rules import hard_rules
+from curate.schema import BATCH, KEY, RECORD_COLUMNS
 from curate.sources.landing import LandingZone
 from curate.storage.curated import CuratedTable
+from curate.storage.lake import Lake
+from curate.storage.layout import Layout
+from curate.storage.location import Location
+from curate.storage.plain import PlainFolder
 from curate.storage.quarantine import Quarantine
+from curate.storage.scratch import store, workspace
 from curate.storage.versioned import SnapshotTable
 
 
@@ -38,7 +46,7 @@ def merge_deliveries(
     notify: Notify = log_notice,
 ) -> CuratedCounts:
     """Merge delivered files straight into the curated table, unvalidated, and report what it holds then."""
-    curated.merge(records_of(landing.deltas(batch_dates)))
+    _store_and_merge(landing.deltas(batch_dates), curated)
     counts = CuratedCounts(**status_counts(curated.read()).first().asDict())
     notify(Notice("MERGED", f"{counts.total} records: {counts.active} active, {counts.soft_deleted} soft-deleted"))
     return counts
@@ -50,12 +58,31 @@ def merge_with_changes(deltas: DataFrame, curated: CuratedTable, changes: Snapsh
     The changes are published first. A run that stops between the two steps publishes them again on restart,
     whereas the other order would lose them.
     """
-    before = curated.current()
-    after = curated.draft_merge(records_of(deltas), before)
-    changes.replace(changes_between(curated.read(before), curated.read(after)))
+    records, before = records_of(deltas), curated.current()
+    after = curated.draft_merge(records, before)
+    history, changeable = curated.read(before), records.select(KEY)
+    if not before.crowds:
+        # A history that has seen no merge yet loses its own outdated rows too.
+        changeable = changeable.union(history.groupBy(KEY).count().filter(F.col("count") > 1).select(KEY))
+    with workspace(curated.spark, "changes") as folder:
+        parties = store(changeable.distinct(), folder / "parties")
+        old, new = (split_by_party(state, parties)[0] for state in (history, curated.read(after)))
+        changes.replace(changes_between(store(old, folder / "old"), store(new, folder / "new")))
     curated.publish(after)
 
 
+def merge_into_folder(deltas: DataFrame, folder: Location) -> None:
+    """Merge into a Parquet folder, split by country, that other tools have written and go on reading.
+
+    The folder keeps all columns that it has, and gains those of the deltas. Countries are plain folder names
+    here, among which an empty one cannot be told from null, so it counts as null.
+    """
+    table = PlainFolder(folder, Layout(("country",)))
+    table.finish_interrupted_swap()
+    rows = combine(table.read(), records_of(deltas)) if folder.names() else records_of(deltas)
+    table.replace(latest_per_key(rows.withColumn("country", F.nullif("country", F.lit("")))))
+
+
 def backfill(
     deltas: DataFrame,
     curated: CuratedTable,
@@ -69,10 +96,27 @@ def backfill(
     """
     validation = validate_hard(deltas, threshold=threshold, notify=notify)
     validation.store_rejects(quarantine)
-    curated.merge(records_of(validation.clean))
+    _store_and_merge(validation.clean, curated)
     return validation.blocked
 
 
+def load_raw(deltas: DataFrame, lake: Lake, notify: Notify = log_notice) -> list[Verdict]:
+    """Keep raw batches, as they are, in the lake's staging area, and :func:`backfill` them."""
+    lake.staging.replace(deltas)
+    return backfill(deltas, lake.curated, lake.quarantine, notify=notify)
+
+
 def release_quarantined(rejects: DataFrame, curated: DataFrame, released: SnapshotTable, as_of: AsOf) -> None:
     """Publish the rejects that pass the hard rules at ``as_of`` for the next merge. The quarantine keeps them."""
     released.replace(releasable(rejects, curated, hard_rules(as_of)))
+
+
+def merge_released(released: SnapshotTable, curated: CuratedTable) -> None:
+    """Merge what :func:`release_quarantined` published, as deltas of the batch that first brought each record."""
+    curated.merge(records_of(released.read().select(*RECORD_COLUMNS, F.col("first_batch_date").alias(BATCH))))
+
+
+def _store_and_merge(deltas: DataFrame, curated: CuratedTable) -> None:
+    """For deltas that are costly to compute: a merge looks at its input twice."""
+    with workspace(curated.spark, "incoming") as folder:
+        curated.merge(store(records_of(deltas), folder / "records"))

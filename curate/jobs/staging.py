@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from enum import Enum
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from curate.functions.clock import utc_now
 from curate.operators.merge import stamp_arrival
-from curate.schema import BATCH, LINE_SCHEMA
+from curate.schema import BATCH, MALFORMED_SCHEMA
 from curate.sources.landing import LandingZone
+from curate.storage.scratch import materialize
 from curate.storage.staging import BatchMarkers, StagingArea
 from curate.storage.versioned import BatchTable
 
@@ -30,16 +31,18 @@ def stage(deltas: DataFrame, staging: StagingArea, batch_dates: Sequence[date])
     staging.replace(stamp_arrival(deltas.filter(F.col(BATCH).isin(list(batch_dates)))), batch_dates)
 
 
-def stage_and_mark(deltas: DataFrame, staging: StagingArea, markers: BatchMarkers, batch_dates: Sequence[date]) -> None:
-    """Stage the batches, then mark them.
+def stage_and_mark(
+    deltas: DataFrame, staging: StagingArea, markers: BatchMarkers, batches: Mapping[date, Sequence[str]]
+) -> None:
+    """Stage the batches, then mark each with the names of its files.
 
     The marker comes last. After a stop before it the batch counts as not done, and the next run replaces
     whatever was left of it.
     """
-    if batch_dates:
-        stage(deltas, staging, batch_dates)
-    for batch_date in batch_dates:
-        markers.mark(batch_date, utc_now())
+    if batches:
+        stage(deltas, staging, list(batches))
+    for batch_date, files in batches.items():
+        markers.mark(batch_date, utc_now(), files)
 
 
 def stage_once(
@@ -47,7 +50,7 @@ def stage_once(
 ) -> list[date]:
     """Stage and mark those of the batches that have no marker, and return them."""
     pending = markers.unmarked(batch_dates)
-    stage_and_mark(deltas, staging, markers, pending)
+    stage_and_mark(deltas, staging, markers, dict.fromkeys(pending, ()))
     return pending
 
 
@@ -56,7 +59,7 @@ def stage_deliveries(
 ) -> dict[date, StagingStatus]:
     """Stage the delivered files of each batch once. The files of a marked batch are not even listed."""
     unmarked = markers.unmarked(batch_dates)
-    delivered = [batch_date for batch_date in unmarked if landing.data_files(batch_date)]
+    delivered = {batch_date: files for batch_date in unmarked if (files := landing.data_files(batch_date))}
     if delivered:
         stage_and_mark(landing.deltas(delivered), staging, markers, delivered)
     return {
@@ -67,9 +70,21 @@ def stage_deliveries(
 
 
 def separate_malformed(
-    landing: LandingZone, malformed: BatchTable, batch_dates: Sequence[date]
+    landing: LandingZone, malformed: BatchTable, batch_dates: Sequence[date], *, by_header: bool = False
 ) -> DataFrame:
-    """Store the malformed lines of the batches with their raw text, and return the well-formed records."""
-    scanned = landing.scan(batch_dates)
-    malformed.replace(scanned.dropna(subset=["problem"]).select(*LINE_SCHEMA.names, "problem"), batch_dates)
-    return landing.as_deltas(scanned.filter(F.isnull("problem")))
+    """Store the malformed lines of the batches with their raw text, and return the well-formed records.
+
+    The files are parsed once, into a scratch table that both outputs are read from.
+    """
+    scanned = landing.scan_by_header(batch_dates) if by_header else landing.scan(batch_dates)
+    is_malformed = F.isnotnull("problem")
+    parsed = materialize(scanned.withColumn("line_text", F.when(is_malformed, F.col("line_text"))), "parsed")
+    malformed.replace(parsed.filter(is_malformed).select(*MALFORMED_SCHEMA.names), batch_dates)
+    return landing.as_deltas(parsed.filter(~is_malformed))
+
+
+def stage_well_formed(
+    landing: LandingZone, staging: StagingArea, malformed: BatchTable, batch_dates: Sequence[date]
+) -> None:
+    """Set the malformed lines of the batches aside, and stage all other records."""
+    stage(separate_malformed(landing, malformed, batch_dates), staging, batch_dates)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
@@ -75,20 +76,25 @@ def validate_hard(
     gate_on: Literal["reject_count", "bad_rows"] = "reject_count",
     scope: Literal["key", "row"] = "key",
     key: str = KEY,
+    malformed_lines: Mapping[date, int] | None = None,
     notify: Notify = log_notice,
 ) -> Validation:
     """Apply the hard rules and the gate to each batch of ``deltas`` on its own, in one scan for all of them.
 
     A blocked batch is reported as a failure and gives no rows; the others go on. ``gate_on`` names the figure
     of :func:`curate.operators.gate.gate_metrics` that is held against the threshold. With ``scope="key"`` a
-    reject takes the party's other rows of that batch with it, and with ``"row"`` it does not.
+    reject takes the party's other rows of that batch with it, and with ``"row"`` it does not. Each of a batch's
+    ``malformed_lines``, which were set aside before, counts as a row and as a reject.
     """
     if scope not in ("key", "row"):
         raise ValueError(f"scope must be 'key' or 'row', not {scope!r}")
     rules = hard_rules() if rules is None else rules
     found = materialize(findings(deltas, rules), "findings")
-    metrics = sorted(gate_metrics(found, rules).select(BATCH, "total_rows", gate_on).collect())
-    verdicts = tuple(Verdict(*figures, threshold) for figures in metrics)
+    rows, rejected = Counter(malformed_lines), Counter(malformed_lines)
+    for batch in gate_metrics(found, rules).select(BATCH, "total_rows", gate_on).collect():
+        rows[batch[BATCH]] += batch.total_rows
+        rejected[batch[BATCH]] += batch[gate_on]
+    verdicts = tuple(Verdict(day, rows[day], rejected[day], threshold) for day in sorted(rows))
 
     is_let_in = F.col(BATCH).isin([verdict.batch_date for verdict in verdicts if not verdict.blocked])
     rejects = rejects_of(found.filter(is_let_in))

@@ -120,3 +120,14 @@ def redeliveries(deltas: DataFrame, change: Sequence[str] = CHANGE_COLUMNS) -> D
         F.max(BATCH).alias("last_batch_date"),
     )
     return changes.filter(F.col("batch_count") > 1)
+
+
+def party_traces(raw: DataFrame, curated: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per party of any layer, null keys being one: its rows in each, and its update time in the curated table."""
+    layers = (
+        raw.select(KEY, F.lit("raw").alias("layer"))
+        .union(rejects.select(KEY, F.lit("reject")))
+        .unionByName(curated.select(KEY, F.lit("curated").alias("layer"), "source_updated_at"), True)
+    )
+    counts = (F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in ("raw", "reject", "curated"))
+    return layers.groupBy(KEY).agg(*counts, F.max("source_updated_at").alias("curated_updated_at"))

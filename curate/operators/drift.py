@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,11 +15,16 @@ from curate.operators.merge import combine
 from curate.schema import BATCH, KEY, LINEAGE_COLUMNS, RECORD_SCHEMA, VERSION_ORDER
 
 
-def layout_changes(deltas: DataFrame, expected: StructType = RECORD_SCHEMA) -> DataFrame:
+def layout_changes(batches: Sequence[DataFrame], expected: StructType = RECORD_SCHEMA) -> DataFrame:
     """Per batch and column, its ``change`` against the expected layout and how many rows fill it.
 
-    A column is ``ADDED``, ``DROPPED``, ``RETYPED``, ``MOVED`` to another position, or ``KEPT``.
+    Each of ``batches`` holds one or more batches in the layout of their own files. A column is ``ADDED``,
+    ``DROPPED``, ``RETYPED``, ``MOVED`` to another place among the columns that both layouts have, or ``KEPT``.
     """
+    return reduce(lambda one, other: one.union(other), (_changes_of(deltas, expected) for deltas in batches))
+
+
+def _changes_of(deltas: DataFrame, expected: StructType) -> DataFrame:
     found = deltas.drop(*LINEAGE_COLUMNS).schema
     columns = [
         F.struct(
@@ -37,7 +45,9 @@ def _change_of(name: str, expected: StructType, found: StructType) -> str:
         return "DROPPED"
     if found[name].dataType != expected[name].dataType:
         return "RETYPED"
-    return "KEPT" if found.names.index(name) == expected.names.index(name) else "MOVED"
+    shared = set(found.names) & set(expected.names)
+    places = {[column for column in layout.names if column in shared].index(name) for layout in (found, expected)}
+    return "KEPT" if len(places) == 1 else "MOVED"
 
 
 def value_changes(curated: DataFrame, records: DataFrame) -> DataFrame:

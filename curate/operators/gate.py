@@ -7,15 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curate.defaults import MAX_REJECT_RATIO
+from curate.defaults import MAX_BROADCAST_KEY_BYTES, MAX_REJECT_RATIO
 from curate.functions.compare import share, sum_where
 from curate.operators.joins import lookup_join
 from curate.operators.rules import Rule, breaks_any, names_if_broken
 from curate.schema import BATCH, KEY, LINEAGE_COLUMNS
 
-# Broadcasting the rejected keys saves a shuffle of the whole batch, which is worth more than the usual limit.
-MAX_REJECTED_KEY_BYTES = 64 * 1024 * 1024
-
 
 def findings(deltas: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All that validation needs to know, from one scan: ``batch_date, record, reasons, copies``.
@@ -53,7 +50,7 @@ def rejects_of(found: DataFrame) -> DataFrame:
 
 
 def without_rejected_keys(
-    deltas: DataFrame, rejects: DataFrame, key: str = KEY, max_broadcast_bytes: int = MAX_REJECTED_KEY_BYTES
+    deltas: DataFrame, rejects: DataFrame, key: str = KEY, max_broadcast_bytes: int = MAX_BROADCAST_KEY_BYTES
 ) -> DataFrame:
     """The rows whose party has no reject in their batch.
 

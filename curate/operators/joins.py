@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,15 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    *,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join without shuffling ``large`` if ``small`` is measured to fit a broadcast; else use a salted join."""
     keys = _checked_keys(large, small, on, how)
     if measured_bytes(small) <= max_broadcast_bytes:
-        return _join(large, F.broadcast(small), keys, how)
+        return _join(large, F.broadcast(small), keys, how, nulls_match)
     # Without the hint, Spark could still broadcast a side whose compressed files look small.
-    return salted_join(large, small.hint("merge"), keys, how)
+    return salted_join(large, small.hint("merge"), keys, how, nulls_match=nulls_match)
 
 
 def salted_join(
@@ -54,6 +57,9 @@ def salted_join(
     if not skew.hot_slots:
         return _join(large, small, keys, how, nulls_match)
 
+    if how in ("inner", "left_semi") and not nulls_match:
+        # Spark would add this filter itself, but cannot move it below the salt and into the scan.
+        large = large.filter(reduce(operator.and_, map(F.isnotnull, keys)))
     salts = skew.salts(keys, min_salts)
     # A random salt could send a row elsewhere when its task is retried, and so lose or double it. The hash of
     # the row is repeatable, and adding the partition number spreads identical rows as well.

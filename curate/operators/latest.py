@@ -46,6 +46,28 @@ def latest_per_key(
     return drop_copies(latest, keys) if ties == "distinct" else latest
 
 
+def crowded_keys(records: DataFrame, known: Skew | None = None) -> Skew:
+    """The parties with a crowd of tied rows in ``records``, together with the ``known`` ones."""
+    version_columns = [KEY, *VERSION_ORDER]
+    found = measure_skew(records, version_columns)
+    known = known if known and known.hot_slots else Skew(0, found.slots, {})
+    if found.hot_slots:
+        found = measure_skew(records.filter(found.is_hot(version_columns)), [KEY], known.slots)
+    return Skew(found.total_rows, known.slots, {**found.hot_slots, **known.hot_slots})
+
+
+def latest_apart(records: DataFrame, crowds: Skew) -> tuple[DataFrame, DataFrame]:
+    """The distinct latest records of the ordinary parties and of the :func:`crowded_keys`, with no further pass."""
+    is_crowded = crowds.is_hot([KEY])
+    ordinary = drop_copies(latest_by_rank(records.filter(~is_crowded), [KEY], VERSION_ORDER), [KEY])
+    if not crowds.hot_slots:
+        return ordinary, records.limit(0)
+    crowded = records.filter(is_crowded)
+    newest = crowded.groupBy(KEY).agg(F.max(version()).alias("_newest"))
+    compared = salted_join(crowded, newest, KEY, nulls_match=True, skew=crowds)
+    return ordinary, compared.filter(version() == F.col("_newest")).drop("_newest").distinct()
+
+
 def latest_by_rank(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """All latest rows per key, in one shuffle, for input that is known to hold no crowd of tied rows.
 

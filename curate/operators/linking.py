@@ -7,29 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curate.functions.compare import version
 from curate.functions.csv_fields import is_blank
 from curate.operators.joins import lookup_join, salted_join
 from curate.operators.skew import measure_skew
 from curate.schema import KEY
-from curate.storage.scratch import materialize
+from curate.storage.scratch import materialize, store, workspace
 
 
 def misspelt_keys(records: DataFrame) -> DataFrame:
     """The keys that are padded or in lower case, each with its ``proper_key`` and the rows under both.
 
     Keys compare exactly, so a merge takes each for a party of its own. ``hides_update`` marks those that hold a
-    later update than the proper key, whose curated record is then out of date.
+    later update than the proper key, whose curated record is then out of date. A null time is the earliest.
     """
     spellings = records.groupBy(KEY).agg(F.count("*").alias("row_count"), F.max("source_updated_at").alias("updated"))
     proper_key = F.upper(F.trim(KEY))
     misspelt = spellings.filter((proper_key != F.col(KEY)) & (proper_key != "")).withColumn("proper_key", proper_key)
     proper = spellings.toDF("proper_key", "proper_key_rows", "proper_key_updated")
+    is_later = version(["updated"]) > version(["proper_key_updated"])
     return misspelt.join(proper, "proper_key", "left").select(
         KEY,
         "proper_key",
         "row_count",
         F.zeroifnull("proper_key_rows").alias("proper_key_rows"),
-        (F.col("updated") > F.col("proper_key_updated")).eqNullSafe(True).alias("hides_update"),
+        (F.isnotnull("proper_key_rows") & is_later).alias("hides_update"),
     )
 
 
@@ -61,30 +63,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     within a name vanish. The graph shrinks by a constant factor per pass, so chains of any length need a
     logarithmic number of ever cheaper passes. Each pass is stored, so a lost executor repeats only that one.
     """
-    edges = _both_ways(links.toDF("node", "neighbour"))
-    passes = []
-    while (hubs := measure_skew(edges, ["node"])).total_rows:
-        # A hash serves two passes, because the second then collapses what is left of a star of any size.
-        names = materialize(_smallest_neighbours(edges, seed=len(passes) // 2), "names")
-        passes.append((names, hubs))
-        renamed = edges.filter(F.col("node") < F.col("neighbour"))
-        for end in ("node", "neighbour"):
-            named = salted_join(renamed, names.toDF(end, "name"), end, skew=hubs)
-            renamed = named.drop(end).withColumnRenamed("name", end)
-        edges = _both_ways(renamed)
-
-    # Going back from the smallest graph, every node inherits the component of the name that it took.
-    components = edges.toDF("node", "component")
-    for names, hubs in reversed(passes):
-        inherited = salted_join(names, components.toDF("name", "component"), "name", "left", skew=hubs)
-        components = inherited.select("node", F.coalesce("component", "name").alias("component"))
-    return materialize(components, "components")
+    with workspace(links.sparkSession, "contraction") as folder:
+        edges = store(_both_ways(links.toDF("node", "neighbour")), folder / "edges-0")
+        passes = []
+        while (hubs := measure_skew(edges, ["node"])).total_rows:
+            # A hash serves two passes, because the second then collapses what is left of a star of any size.
+            names = store(_smallest_neighbours(edges, seed=len(passes) // 2), folder / f"names-{len(passes)}")
+            passes.append((names, hubs))
+            renamed = edges.filter(F.col("node") < F.col("neighbour"))
+            for end in ("node", "neighbour"):
+                named = salted_join(renamed, names.toDF(end, "name"), end, skew=hubs)
+                renamed = named.drop(end).withColumnRenamed("name", end)
+            edges = store(_both_ways(renamed), folder / f"edges-{len(passes)}")
+
+        # Going back from the smallest graph, every node inherits the component of the name that it took.
+        components = edges.toDF("node", "component")
+        for names, hubs in reversed(passes):
+            inherited = salted_join(names, components.toDF("name", "component"), "name", "left", skew=hubs)
+            components = inherited.select("node", F.coalesce("component", "name").alias("component"))
+        return materialize(components, "components")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     proper = links.filter(F.col("node") != F.col("neighbour"))
-    return materialize(proper.select(F.inline(F.array(F.struct("node", "neighbour"), reverse))).distinct(), "edges")
+    return proper.select(F.inline(F.array(F.struct("node", "neighbour"), reverse))).distinct()
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

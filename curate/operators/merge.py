@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curate.defaults import MAX_BROADCAST_KEY_BYTES
 from curate.functions.clock import AsOf, run_time
-from curate.operators.joins import salted_join
+from curate.operators.joins import lookup_join, salted_join
 from curate.operators.latest import drop_copies, latest_by_rank, latest_per_key
-from curate.operators.skew import Skew, measure_skew
+from curate.operators.skew import measure_skew
 from curate.schema import KEY, LINEAGE_COLUMNS, VERSION_ORDER
 
 
@@ -34,13 +35,12 @@ def merge_latest(
     records: DataFrame,
     keys: Sequence[str] = (KEY,),
     order_by: Sequence[str] = VERSION_ORDER,
-    skew: Skew | None = None,
 ) -> DataFrame:
     """The latest records per key of both sides, each taken whole. Differing tied records all stay.
 
     The merge is idempotent, commutative and associative, so retries and late batches are harmless.
     """
-    return latest_per_key(combine(history, records), keys, order_by, skew=skew)
+    return latest_per_key(combine(history, records), keys, order_by)
 
 
 def merge_into_buckets(history: DataFrame, records: DataFrame, buckets: int) -> DataFrame:
@@ -54,6 +54,16 @@ def merge_into_buckets(history: DataFrame, records: DataFrame, buckets: int) ->
     return drop_copies(latest_by_rank(lined_up, [KEY], VERSION_ORDER), [KEY])
 
 
+def split_by_party(records: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the parties that occur in ``named``, and all others. Null is a party too.
+
+    While the keys are measured to fit a broadcast, ``records`` is not shuffled.
+    """
+    parties = named.select(KEY).distinct().withColumn("_is_named", F.lit(True))
+    marked = lookup_join(records, parties, KEY, "left", MAX_BROADCAST_KEY_BYTES, nulls_match=True)
+    return marked.filter("_is_named").drop("_is_named"), marked.filter(F.isnull("_is_named")).drop("_is_named")
+
+
 def active(records: DataFrame) -> DataFrame:
     """The records whose deletion flag is false."""
     return records.filter(~F.col("is_deleted"))
@@ -81,18 +91,22 @@ def status_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct records that only one of two states of a table holds, and whether each ``is_gone`` or new."""
+    both = combine(before.withColumn("_before", F.lit(True)), after.withColumn("_before", F.lit(False)))
+    columns = both.drop("_before").columns
+    sides = both.groupBy(*columns).agg(F.every("_before").alias("is_gone"), F.some("_before").alias("_existed"))
+    return sides.filter(F.col("is_gone") == F.col("_existed")).drop("_existed")
+
+
 def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """The distinct records in which two states of a table differ, with their ``change_type``.
 
     ``REPLACED`` records are gone, ``INSERTED`` ones belong to a key that is new, and ``UPDATED`` ones to a
     key that was there before. Null equals null throughout.
     """
-    both = combine(before.withColumn("_before", F.lit(True)), after.withColumn("_before", F.lit(False)))
-    columns = [name for name in both.columns if name != "_before"]
-    sides = both.groupBy(*columns).agg(F.every("_before").alias("_gone"), F.some("_before").alias("_existed"))
-    differing = sides.filter(F.col("_gone") == F.col("_existed"))
-
     known = before.select(*keys).distinct().withColumn("_known", F.lit(True))
-    looked_up = salted_join(differing, known, keys, "left", nulls_match=True, skew=measure_skew(both, keys))
-    change_type = F.when(F.col("_gone"), "REPLACED").when(F.col("_known"), "UPDATED").otherwise("INSERTED")
-    return looked_up.select(*columns, change_type.alias("change_type"))
+    skew = measure_skew(combine(before, after), keys)
+    looked_up = salted_join(differences(before, after), known, keys, "left", nulls_match=True, skew=skew)
+    change_type = F.when(F.col("is_gone"), "REPLACED").when(F.col("_known"), "UPDATED").otherwise("INSERTED")
+    return looked_up.withColumn("change_type", change_type).drop("is_gone", "_known")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -10,12 +12,18 @@ from curate.functions.csv_fields import field_text, read_value, split_fields
 from curate.schema import RECORD_SCHEMA
 
 
-def parse_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA, positions: Column | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame,
+    schema: StructType = RECORD_SCHEMA,
+    positions: Column | None = None,
+    field_count: Column | None = None,
+) -> DataFrame:
     """Add to each row the values in its ``line_text``, filled into ``schema`` by position, and a ``problem``.
 
     A missing, empty or unreadable field is null, and surplus fields are ignored. ``problem`` is null for a
     well-formed line, else ``TOO_FEW_FIELDS``, ``TOO_MANY_FIELDS`` or the name of the first unreadable column.
-    If the fields stand in another order, the array ``positions`` gives the place of each column, counted from 0.
+    If the fields stand in another order, the array ``positions`` gives the place of each column, counted from 0,
+    and ``field_count`` how many fields a line must have.
     """
     # Filters do not move below a generator, so a later test of parsed values cannot split the line again.
     split = lines.select("*", F.explode(F.array(split_fields(F.col("line_text")))).alias("_fields"))
@@ -25,10 +33,27 @@ def parse_lines(lines: DataFrame, schema: StructType = RECORD_SCHEMA, positions:
     }
     parsed = split.withColumns({column.name: read_value(texts[column.name], column.dataType) for column in schema})
 
-    field_count = F.size("_fields")
-    problem = F.when(field_count < len(schema), "TOO_FEW_FIELDS")
-    problem = problem.when(field_count > len(schema), "TOO_MANY_FIELDS")
+    surplus = F.size("_fields") - (len(schema) if field_count is None else field_count)
+    problem = F.when(surplus < 0, "TOO_FEW_FIELDS").when(surplus > 0, "TOO_MANY_FIELDS")
     for column in schema:
         if column.dataType != StringType():
             problem = problem.when(F.isnull(column.name) & texts[column.name].isNotNull(), column.name)
     return parsed.withColumn("problem", problem).drop("_fields")
+
+
+def header_layout(first_line: Column, schema: StructType = RECORD_SCHEMA) -> list[Column]:
+    """What a file's first line says: whether it ``has_header``, and ``positions`` and ``field_count`` to parse it by.
+
+    A name matches a column apart from ASCII letter case and surrounding spaces. A column takes the field under its
+    leftmost match, and is null if it has none. If no name matches, the line is a record and fields go by position.
+    """
+    lowered = F.translate(first_line, string.ascii_uppercase, string.ascii_lowercase)
+    names = F.transform(split_fields(lowered), lambda name: F.trim(name))
+    wanted = F.lit([name.lower() for name in schema.names])
+    positions = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+    has_header = F.arrays_overlap(names, wanted)
+    return [
+        has_header.alias("has_header"),
+        F.when(has_header, positions).otherwise(F.lit(list(range(len(schema))))).alias("positions"),
+        F.when(has_header, F.size(names)).otherwise(len(schema)).alias("field_count"),
+    ]

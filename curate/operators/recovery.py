@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curate.defaults import RUN_DELAY
+from curate.functions.compare import version
 from curate.operators.joins import salted_join
+from curate.operators.merge import split_by_party
 from curate.operators.parties import curated_update_times
 from curate.operators.rules import Rule, passing_rows
-from curate.schema import BATCH, KEY, RECORD_COLUMNS
+from curate.schema import BATCH, KEY, RECORD_COLUMNS, VERSION_ORDER
+from curate.storage.scratch import materialize
 
 
 def recoveries(rejects: DataFrame, deltas: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -45,3 +50,26 @@ def releasable(rejects: DataFrame, curated: DataFrame, rules: Sequence[Rule]) ->
             (known.isNull() | (known < F.col("source_updated_at"))).alias("newer_than_curated"),
         )
     )
+
+
+def with_version_at_rejection(rejects: DataFrame, records: DataFrame) -> DataFrame:
+    """Each reject beside the distinct latest records of its party that were made by the time its batch was run.
+
+    The match stands in the struct ``version``, which is null if there is none. Records without a key or an update
+    time match nothing. This as-of join never pairs rejects with all earlier versions: each party is first cut down
+    to its newest version per day, so even a hot one brings only a row per day to the window that picks the match.
+    """
+    rejected = rejects.select(KEY, BATCH).dropna()
+    versions = materialize(split_by_party(records.dropna(subset=[KEY, VERSION_ORDER[0]]), rejected)[0], "versions")
+
+    # The first batch whose run does not come before the version.
+    first_batch = (F.col(VERSION_ORDER[0]) + F.lit(timedelta(days=1, microseconds=-1) - RUN_DELAY)).cast("date")
+    events = versions.select(KEY, first_batch.alias(BATCH), version().alias("made"))
+    days = events.unionByName(rejected, allowMissingColumns=True).groupBy(KEY, BATCH)
+    days = days.agg(F.max("made").alias("made"), F.some(F.isnull("made")).alias("has_reject"))
+    newest = days.withColumn("made", F.max("made").over(Window.partitionBy(KEY).orderBy(BATCH)))
+    wanted = newest.filter("has_reject").select(KEY, BATCH, "made.*")
+
+    matches = salted_join(versions, wanted, [KEY, *VERSION_ORDER], nulls_match=True).distinct()
+    matches = matches.select(KEY, BATCH, F.struct(*records.columns).alias("version"))
+    return salted_join(rejects, matches, [KEY, BATCH], "left")

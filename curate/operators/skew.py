@@ -48,18 +48,19 @@ class Skew:
         return F.coalesce(*choices, F.lit(1))
 
 
-def measure_skew(df: DataFrame, keys: Sequence[str]) -> Skew:
+def measure_skew(df: DataFrame, keys: Sequence[str], slots: int | None = None) -> Skew:
     """Count how the rows of ``df`` are spread over ``keys``. Null is a key like any other.
 
-    This runs a job, so ``df`` should be stored data or cheap to compute.
+    This runs a job, so ``df`` should be stored data or cheap to compute. Only the hot slots are collected.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    slots = min(max(_SLOTS_PER_PARTITION * partitions, _MIN_SLOTS), _MAX_SLOTS)
-    rows_by_slot = dict(df.groupBy(_slot(keys, slots)).count().collect())
-    total = sum(rows_by_slot.values())
-    hot_from = max(MIN_HOT_ROWS, _HOT_TIMES_MEAN * total / slots)
-    hot_slots = {slot: partitions * rows / total for slot, rows in sorted(rows_by_slot.items()) if rows >= hot_from}
-    return Skew(total, slots, hot_slots)
+    slots = slots or min(max(_SLOTS_PER_PARTITION * partitions, _MIN_SLOTS), _MAX_SLOTS)
+    counted = df.groupBy(_slot(keys, slots).alias("slot")).count()
+    large = F.collect_list(F.when(F.col("count") >= MIN_HOT_ROWS, F.struct("slot", "count")))
+    summary = counted.agg(F.zeroifnull(F.sum("count")).alias("total"), large.alias("large"))
+    hot = F.filter("large", lambda slot: slot["count"] >= _HOT_TIMES_MEAN * F.col("total") / slots)
+    ((total, hot_slots),) = summary.select("total", hot).collect()
+    return Skew(total, slots, {slot: partitions * rows / total for slot, rows in sorted(hot_slots)})
 
 
 def _slot(keys: Sequence[str], slots: int) -> Column:

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from curate.functions.clock import run_time
 from curate.jobs.audit import as_views, run_audit
-from curate.jobs.merging import release_quarantined
+from curate.jobs.merging import load_raw, release_quarantined
 from curate.operators.audit import (
     duplicate_keys,
+    party_traces,
     reconcile_counts,
     redeliveries,
     reject_reasons,
     rejected_records,
     top_duplicates,
 )
-from curate.operators.recovery import recoveries
+from curate.operators.merge import combine, records_of
+from curate.operators.recovery import recoveries, with_version_at_rejection
 from curate.operators.rules import hard_rules
 from curate.operators.timeline import counts_after_each_merge, key_novelty, row_accounting, staleness
+from curate.plans.workspace import scratch_lake
+from curate.schema import BATCH, KEY
 from curate.sources.tables import Tables
+from curate.storage.catalog import LayerNames, register_layers
 from curate.storage.scratch import scratch_folder
 from curate.storage.versioned import SnapshotTable
 
@@ -31,6 +36,15 @@ def batch_audit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         return run_audit(spark, None, names).headline()
 
 
+def load_and_query_lake(spark: SparkSession, data_dir: str, names: LayerNames = LayerNames()) -> DataFrame:
+    """Every party traced through the three layers of a newly loaded lake, which stay open to SQL by name."""
+    tables = Tables(spark, data_dir)
+    lake = scratch_lake(tables, history=True)
+    load_raw(tables.deltas, lake)
+    register_layers(lake, names)
+    return party_traces(spark.table(names.raw), spark.table(names.curated), spark.table(names.quarantine))
+
+
 def duplicate_party_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every party that occurs more than once in a raw batch, most repeated first."""
     return duplicate_keys(Tables(spark, data_dir).deltas)
@@ -93,6 +107,15 @@ def reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return recoveries(tables.rejects, tables.deltas, hard_rules())
 
 
+def rejects_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined record beside the version of its party that was valid when it was rejected."""
+    tables = Tables(spark, data_dir)
+    matched = with_version_at_rejection(tables.rejects, combine(tables.curated, records_of(tables.deltas)))
+    values = (F.col(f"version.{name}").alias(f"version_{name}") for name in ("name", "dob", "country", "is_deleted"))
+    updated_at = F.col("version.source_updated_at").alias("version_updated_at")
+    return matched.select(KEY, "source_updated_at", "reject_reason", BATCH, updated_at, *values)
+
+
 def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records that were valid by the latest validation run, as written for the next merge."""
     tables = Tables(spark, data_dir)

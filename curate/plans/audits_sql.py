@@ -8,7 +8,10 @@ from curate.plans.shared_sql import (
     RUN_TIME,
     blocked_batches,
     clean,
+    merged,
+    rejects,
     stamped,
+    with_history,
 )
 
 # For each batch, as "day", the rows that had come by then. The curated rows count as the oldest of all.
@@ -166,3 +169,28 @@ FROM (
     GROUP BY ALL
 ) released
 """
+
+PARTY_TRACES = f"""
+SELECT party_key, count(*) FILTER (layer = 1) AS raw_rows, count(*) FILTER (layer = 2) AS reject_rows,
+       count(*) FILTER (layer = 3) AS curated_rows, max(updated) AS curated_updated_at
+FROM (
+    SELECT party_key, 3 AS layer, source_updated_at AS updated FROM {merged(clean("customer_deltas"))}
+    UNION ALL SELECT party_key, 1, NULL FROM customer_deltas
+    UNION ALL SELECT party_key, 2, NULL FROM {rejects("customer_deltas")}
+    WHERE batch_date NOT IN {blocked_batches("customer_deltas")}
+)
+GROUP BY party_key
+"""
+
+REJECTS_WITH_VERSIONS = f"""
+WITH matches AS (
+    SELECT DISTINCT * FROM {with_history("customer_deltas")}
+    JOIN (SELECT DISTINCT party_key, batch_date FROM customer_rejects) USING (party_key)
+    WHERE source_updated_at <= {RUN_TIME}
+    QUALIFY rank() OVER (PARTITION BY party_key, batch_date ORDER BY {NEWEST_FIRST}) = 1
+)
+SELECT party_key, reject.source_updated_at, reject_reason, batch_date,
+       matches.source_updated_at AS version_updated_at, matches.name AS version_name, matches.dob AS version_dob,
+       matches.country AS version_country, matches.is_deleted AS version_is_deleted
+FROM customer_rejects reject LEFT JOIN matches USING (party_key, batch_date)
+"""

@@ -17,6 +17,13 @@ def daily_ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.curated.latest()
 
 
+def daily_run_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table and the malformed lines after a daily run that reads each file by its header."""
+    lake = scratch_lake(Tables(spark, data_dir), files=True, history=True)
+    run_daily(lake, *lake.landing.batch_dates(), distrust_files=True)
+    return lake.curated.latest().unionByName(lake.malformed.read().drop("problem"), allowMissingColumns=True)
+
+
 def daily_stage_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table after the deliveries without a marker were staged and merged, unvalidated."""
     lake = scratch_lake(Tables(spark, data_dir), files=True, history=True, markers=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from curate.jobs.sizing import size_archived_batches
-from curate.jobs.staging import separate_malformed, stage, stage_deliveries
+from curate.jobs.staging import stage, stage_deliveries, stage_well_formed
 from curate.operators.deliveries import (
     arrival_status,
     calendar_of,
@@ -20,8 +20,7 @@ from curate.plans.workspace import scratch_lake
 from curate.schema import BATCH, KEY, RECORD_COLUMNS, schema_of
 from curate.sources.local import local_frame
 from curate.sources.tables import Tables
-from curate.storage.scratch import materialize, scratch_folder
-from curate.storage.versioned import BatchTable
+from curate.storage.scratch import materialize
 
 
 def csv_permissive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +32,9 @@ def csv_permissive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_corrupt_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed lines as set aside for the sender to repair, each with its ``problem``."""
-    landing = scratch_lake(Tables(spark, data_dir), files=True).landing
-    malformed = BatchTable(scratch_folder(spark, "malformed"))
-    separate_malformed(landing, malformed, landing.batch_dates())
-    return malformed.read()
+    lake = scratch_lake(Tables(spark, data_dir), files=True)
+    stage_well_formed(lake.landing, lake.staging, lake.malformed, lake.landing.batch_dates())
+    return lake.malformed.read()
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curate.jobs.merging import backfill, merge_deliveries, merge_with_changes
+from curate.jobs.retraction import retract_batches
 from curate.operators.merge import records_of, with_status
 from curate.plans.workspace import scratch_lake
 from curate.schema import BATCH
+from curate.session import shuffle_partitions
 from curate.sources.tables import Tables, batch_dates_of
-from curate.storage.curated import CuratedTable
 from curate.storage.scratch import scratch_folder
 from curate.storage.versioned import SnapshotTable
 
+WITHDRAWN_BATCHES = (date(2024, 3, 6), date(2024, 3, 12))
+
 
 def idempotent_csv_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated records, with their status, after all delivered files were merged without validation."""
@@ -41,10 +46,10 @@ def merge_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_bucketed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table after a merge in the way of a very large one: bucketed by party, and never shuffled again."""
+    """The curated table after a merge into buckets by party, in which the history is not shuffled."""
     tables = Tables(spark, data_dir)
-    curated = CuratedTable(scratch_folder(spark, "bucketed"), bucket_from_rows=0)
-    curated.merge(tables.curated)
+    curated = scratch_lake(tables, history=True).curated
+    curated.rewrite(buckets=shuffle_partitions(spark))
     curated.merge(records_of(tables.deltas))
     return curated.read()
 
@@ -71,3 +76,16 @@ def backfill_validated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(tables, history=True)
     backfill(tables.deltas, lake.curated, lake.quarantine)
     return lake.curated.read()
+
+
+def retract_merged_batches(
+    spark: SparkSession, data_dir: str, batch_dates: tuple[date, ...] = WITHDRAWN_BATCHES
+) -> DataFrame:
+    """The records that go and those that come back when merged batches are withdrawn."""
+    tables = Tables(spark, data_dir)
+    lake = scratch_lake(tables, history=True)
+    lake.staging.replace(tables.deltas)
+    lake.curated.merge(records_of(lake.staging.read()))
+    corrections = SnapshotTable(scratch_folder(spark, "corrections"))
+    retract_batches(lake, corrections, *batch_dates)
+    return corrections.read()

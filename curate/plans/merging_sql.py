@@ -35,3 +35,10 @@ SELECT *, 'REPLACED' FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)
 """
 
 CURATED_AFTER_BACKFILL = f"SELECT * FROM {merged(clean('customer_deltas'))}"
+
+CORRECTIONS_OF_RETRACTION = f"""
+WITH remaining AS (SELECT * FROM customer_deltas WHERE batch_date NOT IN ('2024-03-06', '2024-03-12')),
+earlier AS {merged("customer_deltas")}, repaired AS {merged("remaining")}
+SELECT *, 'REMOVED' AS correction FROM (FROM earlier EXCEPT FROM repaired)
+UNION ALL SELECT *, 'RESTORED' FROM (FROM repaired EXCEPT FROM earlier)
+"""

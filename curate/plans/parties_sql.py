@@ -112,7 +112,8 @@ WITH versions AS {_VERSIONS}, misspelt AS (
 )
 SELECT party_key, proper_key, row_count,
        (SELECT count(*) FROM versions v WHERE v.party_key = proper_key) AS proper_key_rows,
-       (updated > (SELECT max(source_updated_at) FROM versions v WHERE v.party_key = proper_key)) IS TRUE
-           AS hides_update
+       (updated > (
+           SELECT max(coalesce(source_updated_at, '-infinity')) FROM versions v WHERE v.party_key = proper_key
+       )) IS TRUE AS hides_update
 FROM misspelt
 """

@@ -14,7 +14,7 @@ from curate.operators.merge import records_of
 from curate.operators.profiles import column_profile, file_quality, skew_profile, unknown_countries
 from curate.operators.rules import hard_rules
 from curate.operators.sketches import arrival_lag_quantiles, hot_keys, unique_key_estimates
-from curate.sources.tables import Tables
+from curate.sources.tables import Tables, batches_as_stored
 from curate.storage.scratch import scratch_folder
 from curate.storage.versioned import SnapshotTable
 
@@ -52,7 +52,7 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of the drifted feed, the columns that were added, dropped or moved, and how well each is filled."""
-    return layout_changes(Tables(spark, data_dir).drifted_deltas)
+    return layout_changes(batches_as_stored(Tables(spark, data_dir).location("drifted_deltas")))
 
 
 def values_erased_by_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,9 +97,10 @@ filled AS (
         WHEN expected.place IS NULL THEN 'ADDED'
         WHEN found.place IS NULL THEN 'DROPPED'
         WHEN found.column_type <> expected.column_type THEN 'RETYPED'
-        WHEN found.place <> expected.place THEN 'MOVED'
+        WHEN rank() OVER (shared ORDER BY found.place) <> rank() OVER (shared ORDER BY expected.place) THEN 'MOVED'
         ELSE 'KEPT' END AS change
     FROM expected FULL JOIN found USING (column_name)
+    WINDOW shared AS (PARTITION BY found.place + expected.place IS NULL)
 ), batches AS (
     SELECT *, unnest((SELECT list(column_name) FROM changes)) AS column_name
     FROM (SELECT batch_date, count(*) AS total_rows FROM drifted_deltas GROUP BY ALL)

@@ -25,24 +25,35 @@ def _strictly(field: str, shape: str, kind: str) -> str:
     return f"CASE WHEN {readable} THEN TRY_CAST({field} AS {kind}) END"
 
 
+def fields_of(line: str) -> str:
+    """The list of a line's fields, in which an empty one is null."""
+    return rf"""[
+        nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"') ELSE field END, '')
+        FOR field IN regexp_extract_all({line} || ',', '("(?:\\"|[^"])*"|[^,]*),', 1)
+    ]"""
+
+
 def delivered(field_at: Callable[[int], str]) -> str:
-    """Every record line of the data files with its parsed values and its problem, if it has one.
+    """:func:`parsed` for the lines after each file's first, which gives them the list ``header``."""
+    record_lines = f"""(
+        SELECT batch_date, file_name, line_text, string_split(lower(first(line_text) OVER in_file), ',') AS header
+        FROM {DATA_FILE_LINES}
+        WHERE trim(line_text, ' ') <> ''
+        WINDOW in_file AS (PARTITION BY batch_date, file_name ORDER BY line_no)
+        QUALIFY row_number() OVER in_file > 1
+    )"""
+    return parsed(record_lines, field_at)
+
+
+def parsed(record_lines: str, field_at: Callable[[int], str], field_count: str = "7") -> str:
+    """Every record line with its parsed values and its problem, if it has one.
 
     ``field_at`` gives the expression for the text of a record column from its position, counted from 1.
     """
     key, updated, name, dob, country, deleted, arrived = map(field_at, range(1, 8))
-    return rf"""(
-        WITH record_lines AS (
-            SELECT *, string_split(lower(first(line_text) OVER in_file), ',') AS header FROM {DATA_FILE_LINES}
-            WHERE trim(line_text, ' ') <> ''
-            WINDOW in_file AS (PARTITION BY batch_date, file_name ORDER BY line_no)
-            QUALIFY row_number() OVER in_file > 1
-        ), split AS (
-            SELECT batch_date, file_name, line_text, header, [
-                nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"') ELSE field END, '')
-                FOR field IN regexp_extract_all(line_text || ',', '("(?:\\"|[^"])*"|[^,]*),', 1)
-            ] AS fields
-            FROM record_lines
+    return f"""(
+        WITH split AS (
+            SELECT *, {fields_of("line_text")} AS fields FROM {record_lines}
         ), parsed AS (
             SELECT
                 {key} AS party_key,
@@ -56,8 +67,8 @@ def delivered(field_at: Callable[[int], str]) -> str:
             FROM split
         )
         SELECT * EXCLUDE (fields), CASE
-            WHEN len(fields) < 7 THEN 'TOO_FEW_FIELDS'
-            WHEN len(fields) > 7 THEN 'TOO_MANY_FIELDS'
+            WHEN len(fields) < {field_count} THEN 'TOO_FEW_FIELDS'
+            WHEN len(fields) > {field_count} THEN 'TOO_MANY_FIELDS'
             WHEN source_updated_at IS NULL AND {updated} IS NOT NULL THEN 'source_updated_at'
             WHEN dob IS NULL AND {dob} IS NOT NULL THEN 'dob'
             WHEN is_deleted IS NULL AND {deleted} IS NOT NULL THEN 'is_deleted'

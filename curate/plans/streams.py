@@ -5,12 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from curate.plans.workspace import scratch_lake
-from curate.schema import DELTA_SCHEMA
 from curate.sources.landing import LandingZone
 from curate.sources.tables import Tables
-from curate.storage.layout import BY_BATCH_AND_COUNTRY
 from curate.storage.scratch import scratch_folder
 from curate.storage.versioned import SnapshotTable
 from curate.streaming.jobs import (
@@ -20,24 +19,34 @@ from curate.streaming.jobs import (
     REJECTED_SCHEMA,
     drop_redeliveries,
     merge_continuously,
+    merge_staged_continuously,
     pick_up_files,
     validate_and_route,
     watch_hourly_quality,
 )
 from curate.streaming.replay import replay_deltas, replay_files
-from curate.streaming.sinks import StreamOutput
+from curate.streaming.sinks import StreamOutput, wait_for
 
 
 def stream_file_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered files, each staged exactly once as its file landed."""
-    work = scratch_folder(spark, "pickup")
-    staged = StreamOutput(work / "staged", DELTA_SCHEMA, BY_BATCH_AND_COUNTRY)
-    replay_files(
-        Tables(spark, data_dir).lines,
-        LandingZone(work / "customer"),
-        lambda landing: pick_up_files(landing, staged, work / "checkpoint"),
-    )
-    return staged.read()
+    tables = Tables(spark, data_dir)
+    lake, checkpoint = scratch_lake(tables), scratch_folder(spark, "pickup")
+    replay_files(tables.lines, lake.landing, lambda landing: pick_up_files(landing, lake.staging, checkpoint))
+    return lake.staging.read()
+
+
+def stream_pickup_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after each wave of files was staged as it landed, and then validated and merged."""
+    tables, work = Tables(spark, data_dir), scratch_folder(spark, "pickup")
+    lake = scratch_lake(tables, history=True)
+
+    def pick_up_and_merge(landing: LandingZone) -> list[StreamingQuery]:
+        wait_for(pick_up_files(landing, lake.staging, work / "pickup"))
+        return merge_staged_continuously(lake.staging, lake.curated, lake.quarantine, work / "merge")
+
+    replay_files(tables.lines, lake.landing, pick_up_and_merge)
+    return lake.curated.latest()
 
 
 def stream_merge_curated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from curate.plans.deliveries_sql import STAGED_ROWS
 from curate.plans.shared_sql import (
     BREAKS_A_RULE,
     CHANGE,
+    DELIVERED,
     INVALID_TIME,
     QUALITY_FLAG,
     UNKNOWN_COUNTRY,
@@ -13,6 +14,11 @@ from curate.plans.shared_sql import (
 
 PICKED_UP_ROWS = STAGED_ROWS
 
+CURATED_AFTER_VALID_LINES = f"""
+WITH valid_rows AS (SELECT * FROM {DELIVERED} WHERE NOT {BREAKS_A_RULE})
+SELECT * FROM {merged("valid_rows")}
+"""
+
 CURATED_AFTER_VALID_ROWS = f"""
 WITH valid_rows AS (SELECT * FROM customer_deltas WHERE NOT {BREAKS_A_RULE})
 SELECT * FROM {merged("valid_rows")}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from curate.schema import RECORD_SCHEMA
 from curate.sources.archive import restore
 from curate.sources.tables import Tables
 from curate.storage.lake import Lake
@@ -14,7 +15,7 @@ def scratch_lake(tables: Tables, *, files: bool = False, history: bool = False,
     if files:
         restore(tables.lines, lake.landing)
     if history:
-        lake.curated.adopt(tables.location("curated_customer"))
+        lake.curated.adopt(tables.location("curated_customer"), RECORD_SCHEMA)
     if markers:
         lake.markers.load(tables.markers)
     return lake

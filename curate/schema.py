@@ -20,6 +20,11 @@ def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructT
     return StructType([*inherited, *(StructField(name, kind) for name, kind in columns.items())])
 
 
+def widened(schema: StructType, other: StructType) -> StructType:
+    """The fields of ``schema`` followed by those of ``other`` that it lacks."""
+    return StructType([*schema, *(field for field in other if field.name not in schema.names)])
+
+
 # Every field may be null on the way in: the hard rules, not the reader, decide what is acceptable.
 # Timestamps carry no zone and mean UTC.
 RECORD_SCHEMA = schema_of(
@@ -34,6 +39,7 @@ RECORD_SCHEMA = schema_of(
 DELTA_SCHEMA = schema_of(RECORD_SCHEMA, batch_date=DateType(), source_file=StringType())
 REJECT_SCHEMA = schema_of(RECORD_SCHEMA, reject_reason=StringType(), batch_date=DateType())
 LINE_SCHEMA = schema_of(batch_date=DateType(), file_name=StringType(), line_text=StringType())
+MALFORMED_SCHEMA = schema_of(LINE_SCHEMA, problem=StringType())
 ARCHIVE_SCHEMA = schema_of(LINE_SCHEMA, line_no=LongType(), arrived_at=TimestampNTZType())
 MARKER_SCHEMA = schema_of(batch_date=DateType(), completed_at=TimestampNTZType())
 

@@ -1,4 +1,8 @@
-"""Restoring delivered files from the line archive, the table that keeps them one row per line."""
+"""Restoring delivered files from the line archive, the table that keeps them one row per line.
+
+A text file has a single writer, so every file comes back as numbered pieces that are written in parallel. A small
+file has just one. Each piece bears the file's own name, and together they are the file, line for line.
+"""
 
 from __future__ import annotations
 
@@ -8,92 +12,81 @@ from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curate.functions.csv_fields import is_blank
+from curate.operators.joins import lookup_join
 from curate.schema import BATCH
-from curate.sources.landing import VOLUME_MARK, LandingZone
+from curate.sources.landing import PIECE_PREFIX, LandingZone
 from curate.storage.location import Location, TemporaryFolder
+from curate.storage.scratch import materialize
 
-LINES_PER_VOLUME = 1_000_000
+LINES_PER_PIECE = 1_000_000
 
 # A rename mostly waits for the file system, so many can be under way at once.
 _PARALLEL_RENAMES = 16
 
 
 @dataclass(frozen=True)
-class UnpackedFile:
-    """A complete file that waits in a hidden ``folder`` of its own to be moved into that of its batch."""
+class UnpackedPiece:
+    """A complete piece of a file, which waits in a hidden ``folder`` of its own to be moved into its batch."""
 
     batch_date: date
     name: str
+    number: int
     folder: Location
 
 
-def restore(lines: DataFrame, landing: LandingZone, lines_per_volume: int = LINES_PER_VOLUME) -> None:
+def restore(lines: DataFrame, landing: LandingZone, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Put the archived files back into a landing zone, so that their batches can be loaded again."""
-    land(unpack(lines, landing, lines_per_volume), landing)
+    land(unpack(lines, landing, lines_per_piece), landing)
 
 
-def unpack(
-    lines: DataFrame, landing: LandingZone, lines_per_volume: int = LINES_PER_VOLUME
-) -> list[UnpackedFile]:
-    """Write the archived files to a hidden folder of the landing zone.
+def unpack(lines: DataFrame, landing: LandingZone, lines_per_piece: int = LINES_PER_PIECE) -> list[UnpackedPiece]:
+    """Write the archived files to a hidden folder of the landing zone."""
+    text, file = F.col("line_text"), [BATCH, "file_name"]
+    # Counting from the header keeps it in the first piece, where readers look for it.
+    headers = lines.filter(~is_blank(text)).groupBy(*file).agg(F.min("line_no").alias("header_no"))
+    placed = lookup_join(lines, materialize(headers, "headers"), file, "left")
+    number = F.greatest(F.floor((F.col("line_no") - F.col("header_no")) / lines_per_piece), F.lit(0))
+    # Readers take one carriage return for a part of the line end.
+    written = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
 
-    A text file has a single writer, so a file of more than ``lines_per_volume`` lines is cut into volumes
-    that are written in parallel. All other files come back line for line.
-    """
-    volumes = _cut_into_volumes(lines, ",".join(landing.schema.names), lines_per_volume)
     hidden = TemporaryFolder(landing.root, "_unpacked") / "files"
     (
-        volumes.repartition(BATCH, "file_name")
-        .sortWithinPartitions(BATCH, "file_name", "line_no")
-        .select(BATCH, "file_name", "line_text")
-        .write.partitionBy(BATCH, "file_name")
+        placed.select(BATCH, F.concat_ws("-", number, "file_name").alias("piece"), "line_no", written.alias("text"))
+        .repartition(BATCH, "piece")
+        .sortWithinPartitions(BATCH, "piece", "line_no")
+        .drop("line_no")
+        .write.partitionBy(BATCH, "piece")
         .option("maxRecordsPerFile", 0)
         .text(hidden.path)
     )
-    return list(_written_files(hidden))
+    return list(_written_pieces(hidden))
 
 
-def land(files: Sequence[UnpackedFile], landing: LandingZone) -> None:
-    """Move unpacked files into their batch folders. No file that is already there is replaced."""
+def land(pieces: Sequence[UnpackedPiece], landing: LandingZone) -> None:
+    """Move unpacked pieces into their batch folders. No file that is already there is replaced or doubled."""
 
-    def move(file: UnpackedFile) -> None:
-        (written_name,) = file.folder.names()
-        (file.folder / written_name).move_to(landing.folder(file.batch_date) / file.name)
+    def move(piece: UnpackedPiece) -> None:
+        batch = landing.folder(piece.batch_date)
+        if (batch / piece.name).exists():
+            raise FileExistsError((batch / piece.name).path)
+        target = batch / f"{PIECE_PREFIX}{piece.number}"
+        target.create_folder()
+        (written_name,) = piece.folder.names()
+        (piece.folder / written_name).move_to(target / piece.name)
 
-    for batch_date in {file.batch_date for file in files}:
-        landing.folder(batch_date).create_folder()
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(move, files))
-
-
-def _cut_into_volumes(lines: DataFrame, header: str, lines_per_volume: int) -> DataFrame:
-    volume = F.floor((F.col("line_no") - 1) / lines_per_volume)
-    numbered = lines.select(BATCH, "file_name", "line_no", "line_text", volume.alias("volume"))
-
-    # The first volume with any text has the file's own header. The others get one, which sorts first.
-    added_headers = (
-        numbered.filter(~is_blank(F.col("line_text")))
-        .select(BATCH, "file_name", "volume")
-        .distinct()
-        .withColumn("first_volume", F.min("volume").over(Window.partitionBy(BATCH, "file_name")))
-        .filter(F.col("volume") > F.col("first_volume"))
-        .select(BATCH, "file_name", "volume", F.lit(header).alias("line_text"))
-    )
-    extension = F.regexp_extract("file_name", r"\.[^.]*\z", 0)
-    volume_name = F.concat("file_name", F.lit(VOLUME_MARK), F.col("volume").cast("string"), extension)
-    return numbered.unionByName(added_headers, allowMissingColumns=True).withColumn(
-        "file_name", F.when(F.col("volume") == 0, F.col("file_name")).otherwise(volume_name)
-    )
+        list(pool.map(move, pieces))
 
 
-def _written_files(root: Location) -> Iterator[UnpackedFile]:
+def _written_pieces(root: Location) -> Iterator[UnpackedPiece]:
     for batch_folder in root.names():
         batch_date = date.fromisoformat(batch_folder.partition("=")[2])
-        for file_folder in (root / batch_folder).names():
+        for piece_folder in (root / batch_folder).names():
+            number, _, name = unquote(piece_folder.partition("=")[2]).partition("-")
             # Characters that would lead out of the batch folder stay escaped.
-            name = unquote(file_folder.partition("=")[2]).replace("/", "%2F").replace(":", "%3A")
-            yield UnpackedFile(batch_date, name, root / batch_folder / file_folder)
+            name = name.replace("/", "%2F").replace(":", "%3A")
+            yield UnpackedPiece(batch_date, name, int(number), root / batch_folder / piece_folder)

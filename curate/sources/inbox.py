@@ -2,29 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, StructType
 
-from curate.schema import DELTA_SCHEMA
+from curate.defaults import MAX_FILES_PER_INCREMENT
+from curate.schema import BATCH, DELTA_SCHEMA
+from curate.storage.layout import BY_BATCH_AND_COUNTRY, Layout
 from curate.storage.location import Location
+from curate.storage.versioned import POINTER_FOLDER, PublishedFolder
 
+# How Spark and Hive name the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-def file_stream_options(max_bytes_per_trigger: int | None) -> dict[str, str]:
-    """Options of a file stream for which no file is too late.
+
+def file_stream_options(max_files: int) -> dict[str, str]:
+    """Options of a file stream for which no file is too late. Files beyond ``max_files`` wait for the next turn.
 
     By default Spark ignores a file whose modification time is a week behind the newest one it has seen,
     and a late upload that keeps its original time looks just like that. The lookup is recursive, because
     otherwise a file name with a glob character such as "[" has Spark read its neighbours twice.
     """
-    options = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
-    if max_bytes_per_trigger:
-        options["maxBytesPerTrigger"] = str(max_bytes_per_trigger)
-    return options
+    return {"maxFileAge": "36500d", "recursiveFileLookup": "true", "maxFilesPerTrigger": str(max_files)}
 
 
 def stream_deltas(
-    inbox: Location, schema: StructType = DELTA_SCHEMA, max_bytes_per_trigger: int | None = None
+    inbox: Location,
+    schema: StructType = DELTA_SCHEMA,
+    max_files: int = MAX_FILES_PER_INCREMENT,
+    layout: Layout = BY_BATCH_AND_COUNTRY,
 ) -> DataFrame:
-    """The rows of the Parquet files in and below ``inbox``, as a stream with a fixed schema."""
-    reader = inbox.spark.readStream.schema(schema).options(**file_stream_options(max_bytes_per_trigger))
-    return reader.parquet(inbox.path)
+    """The rows of the Parquet files in and below ``inbox``, as a stream with a fixed schema.
+
+    Any column may stand in the files or in folder names like ``country=SG``, and files may differ in that. Odd
+    folder values are restored as ``layout`` stores them. A row without a batch date stops the stream, since it
+    could be neither stamped nor checked for lying in the future.
+    """
+    if (inbox / POINTER_FOLDER).exists():
+        raise ValueError(f"{inbox} is a published table, whose files are hidden; follow its versions instead")
+    stored = layout.stored_schema(schema)
+    files = inbox.spark.readStream.schema(stored).options(**file_stream_options(max_files)).parquet(inbox.path)
+    values = {field.name: _from_file_or_folder(field) for field in schema if isinstance(field.dataType, AtomicType)}
+    complaint = F.raise_error(F.concat(F.lit(f"a row has no {BATCH} in "), "_metadata.file_path"))
+    values[BATCH] = F.coalesce(values[BATCH], complaint)
+    return layout.decode(files.withColumns(values), schema.names)
+
+
+def stream_versions(table: PublishedFolder, max_versions: int = MAX_FILES_PER_INCREMENT) -> DataFrame:
+    """The ``number`` of each version of a table, as it is published."""
+    table.pointers.create_folder()
+    reader = table.spark.readStream.options(wholetext=True, **file_stream_options(max_versions))
+    return reader.text(table.pointers.path).select(F.get_json_object("value", "$.number").cast("int").alias("number"))
+
+
+def unescaped(text: Column) -> Column:
+    """A part of a URI or a folder name without its percent escapes. In both, "+" stands for itself."""
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+
+def _from_file_or_folder(field: StructField) -> Column:
+    path, mark = F.col("_metadata.file_path"), f"/{field.name}="
+    folder = F.substring_index(F.substring_index(path, mark, -1), "/", 1)
+    # The value was escaped to make the folder's name, and the name again to make the URI.
+    value = F.when(path.contains(mark) & (folder != _NULL_FOLDER), unescaped(unescaped(folder)))
+    return F.coalesce(field.name, value.cast(field.dataType))

@@ -1,40 +1,44 @@
-"""The landing zone: CSV files as the source system delivers them, in one folder per batch date."""
+"""The landing zone: CSV files as the source system delivers them, in one folder per batch date.
+
+A file may also lie in consecutive pieces, each under the file's own name, as restored files do::
+
+    2024-03-15/part-1.csv
+    2024-03-15/piece-0/part-2.csv
+    2024-03-15/piece-1/part-2.csv
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curate.defaults import DATA_FILE_PREFIX, DATA_FILE_SUFFIX
+from curate.defaults import DATA_FILE_PREFIX, DATA_FILE_SUFFIX, MAX_FILES_PER_INCREMENT
 from curate.functions.clock import utc_time
 from curate.functions.csv_fields import is_blank
-from curate.operators.parsing import parse_lines
-from curate.schema import BATCH, LINE_SCHEMA, RECORD_SCHEMA
-from curate.sources.inbox import file_stream_options
-from curate.sources.local import local_frame
+from curate.operators.joins import lookup_join
+from curate.operators.parsing import header_layout, parse_lines
+from curate.schema import BATCH, RECORD_SCHEMA
+from curate.sources.inbox import file_stream_options, unescaped
+from curate.sources.lines import LINE_OPTIONS, line_text, marked_lines
 from curate.storage.location import Location
+from curate.storage.scratch import materialize
 
 DATA_FILE_GLOB = f"{DATA_FILE_PREFIX}*{DATA_FILE_SUFFIX}"
 BATCH_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]-[0-1][0-9]-[0-3][0-9]"
+PIECE_PREFIX = "piece-"
 
-# A huge file may come in volumes, each with a header: part-1.csv, part-1.csv.volume-1.csv, and so on.
-VOLUME_MARK = ".volume-"
-
-# Spark's CSV source splits large files and drops blank lines and each file's header. With a separator that
-# no line can contain it hands over whole lines, so whether a line is malformed never depends on the columns
-# that a query happens to select.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "quote": ""}
-_DATA_FILE_LINES = {**_WHOLE_LINES, "pathGlobFilter": DATA_FILE_GLOB}
+_DATA_FILES = {"pathGlobFilter": DATA_FILE_GLOB, "recursiveFileLookup": "true"}
 
 
 def scan_csv(files: Location, schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """The record lines of any CSV file, folder or glob, with their parsed values and ``problem``."""
-    return parse_lines(files.spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(files.path), schema)
+    text = files.spark.read.options(**LINE_OPTIONS).text(files.path)
+    return parse_lines(_without_headers(marked_lines(text)), schema)
 
 
 class LandingZone:
@@ -53,34 +57,42 @@ class LandingZone:
         """The batches that have a folder, with or without data files, oldest first."""
         return [date.fromisoformat(name) for name in self.root.names() if fnmatchcase(name, BATCH_FOLDER_GLOB)]
 
+    def arrivals(self, batch_date: date) -> dict[str, datetime]:
+        """When each data file of a batch landed, by name and in UTC. No content is read."""
+        folder = self.folder(batch_date)
+        listed = folder.modification_times() | (folder / f"{PIECE_PREFIX}0").modification_times()
+        return {name: landed for name, landed in listed.items() if fnmatchcase(name, DATA_FILE_GLOB)}
+
     def data_files(self, batch_date: date) -> list[str]:
-        """The names of a batch's data files. Their content is not read."""
-        names = (name for name in self.folder(batch_date).names() if fnmatchcase(name, DATA_FILE_GLOB))
-        return sorted({name.partition(VOLUME_MARK)[0] for name in names})
+        """The names of a batch's data files."""
+        return sorted(self.arrivals(batch_date))
 
     def lines(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
         """The record lines of the given batches, by default of all: no headers and no blank lines."""
-        folders = self._existing_folders(batch_dates)
-        if not folders:
-            return local_frame(self.spark, [], LINE_SCHEMA)
-        files = self.spark.read.schema("line_text string").options(**_DATA_FILE_LINES).csv(folders)
-        return files.select(*_origin(), "line_text")
+        return _without_headers(_delivered_lines(self._text(batch_dates)))
 
     def scan(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
-        """Every record line with its parsed values and, if it is malformed, its ``problem``."""
+        """Every record line with its values, read by position, and if it is malformed, its ``problem``."""
         return parse_lines(self.lines(batch_dates), self.schema)
 
+    def scan_by_header(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
+        """:meth:`scan` with each file read as its header says; see :func:`~curate.operators.parsing.header_layout`."""
+        text = self._text(batch_dates)
+        layouts = _described_files(text).select(BATCH, "file_name", *header_layout(F.col("header_line"), self.schema))
+        lines = lookup_join(_delivered_lines(text), materialize(layouts, "layouts"), [BATCH, "file_name"])
+        records = lines.filter(~(F.col("is_header") & F.col("has_header")))
+        parsed = parse_lines(records, self.schema, F.col("positions"), F.col("field_count"))
+        return parsed.drop("is_header", "has_header", "positions", "field_count")
+
     def deltas(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
         """One record per line, malformed lines included, with ``batch_date`` and ``source_file``."""
         return self.as_deltas(self.scan(batch_dates))
 
-    def stream_deltas(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    def stream_deltas(self, max_files: int = MAX_FILES_PER_INCREMENT) -> DataFrame:
         """The same rows as :meth:`deltas`, as a stream of the files that land in any batch folder."""
-        reader = self.spark.readStream.schema("line_text string").options(**_DATA_FILE_LINES)
-        files = reader.options(**file_stream_options(max_bytes_per_trigger)).csv((self.root / BATCH_FOLDER_GLOB).path)
-        # Files in subfolders of a batch get no batch date, and are left out as they are by the daily run.
-        lines = files.select(*_origin(), "line_text").filter(F.isnotnull(BATCH))
-        return self.as_deltas(parse_lines(lines, self.schema))
+        reader = self.spark.readStream.options(**LINE_OPTIONS | _DATA_FILES | file_stream_options(max_files))
+        text = reader.text((self.root / BATCH_FOLDER_GLOB).path).filter(F.isnotnull(_batch_date()))
+        return self.as_deltas(parse_lines(_without_headers(_delivered_lines(text)), self.schema))
 
     def as_deltas(self, scanned: DataFrame) -> DataFrame:
         """Scanned lines cut down to their record and lineage."""
@@ -88,26 +100,16 @@ class LandingZone:
 
     def delivered_bytes(self, batch_dates: Iterable[date] | None = None) -> int:
         """The size of the data files, from the folder listings alone."""
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", DATA_FILE_GLOB)
+        reader = self.spark.read.format("binaryFile").options(**_DATA_FILES)
         return reader.load(self._existing_folders(batch_dates)).agg(F.sum("length")).first()[0] or 0
 
     def files(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
         """One row per data file that has a line, with ``arrived_at`` (UTC), ``header_line`` and ``record_lines``."""
-        lines = self.spark.read.text(self._existing_folders(batch_dates), pathGlobFilter=DATA_FILE_GLOB)
-        volume = F.col("_metadata.file_name")
-        # Volumes, their splits and the lines of a split all count upwards.
-        place = F.struct(F.length(volume), volume, "_metadata.file_block_start", F.monotonically_increasing_id())
-        placed = lines.select(
-            *_origin(),
-            "value",
-            "_metadata.file_modification_time",
-            F.when(~is_blank(F.col("value")), place).alias("place"),
-        )
-        return placed.groupBy(BATCH, "file_name").agg(
-            utc_time(F.max("file_modification_time")).alias("arrived_at"),
-            F.min_by("value", "place").alias("header_line"),
-            (F.count("place") - F.count_distinct("place.file_name")).alias("record_lines"),
-        )
+        return _described_files(self._text(batch_dates))
+
+    def _text(self, batch_dates: Iterable[date] | None) -> DataFrame:
+        reader = self.spark.read.options(**LINE_OPTIONS | _DATA_FILES)
+        return reader.text(self._existing_folders(batch_dates)).filter(F.isnotnull(_batch_date()))
 
     def _existing_folders(self, batch_dates: Iterable[date] | None) -> list[str]:
         existing = set(self.batch_dates())
@@ -115,10 +117,39 @@ class LandingZone:
         return [self.folder(batch_date).path for batch_date in sorted(wanted)]
 
 
+def _delivered_lines(text: DataFrame) -> DataFrame:
+    return marked_lines(text, *_origin(), has_header=F.zeroifnull(_piece()) == 0)
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    return lines.filter(~F.col("is_header")).drop("is_header")
+
+
+def _described_files(text: DataFrame) -> DataFrame:
+    # Pieces, their splits and the lines of a split all count upwards.
+    place = F.struct(_piece(), "_metadata.file_block_start", F.monotonically_increasing_id())
+    text_place = F.when(~is_blank(line_text()), place)
+    placed = text.select(*_origin(), line_text(), "_metadata.file_modification_time", text_place.alias("place"))
+    return placed.groupBy(BATCH, "file_name").agg(
+        utc_time(F.max("file_modification_time")).alias("arrived_at"),
+        F.min_by("line_text", "place").alias("header_line"),
+        F.greatest(F.count("place") - 1, F.lit(0)).alias("record_lines"),
+    )
+
+
 def _origin() -> list[Column]:
-    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    # The source reports names as parts of a URI, in which "+" stands for itself.
-    quoted = F.substring_index("_metadata.file_name", VOLUME_MARK, 1)
-    unquoted = F.url_decode(F.replace(quoted, F.lit("+"), F.lit("%2B")))
-    file_name = F.when(quoted.contains("%"), unquoted).otherwise(quoted)
-    return [folder_name.try_cast("date").alias(BATCH), file_name.alias("file_name")]
+    return [_batch_date().alias(BATCH), unescaped(F.col("_metadata.file_name")).alias("file_name")]
+
+
+def _batch_date() -> Column:
+    """Null for a file in any other subfolder of a batch than that of a piece."""
+    return F.when(F.isnull(_piece()), _folder_name(1)).otherwise(_folder_name(2)).try_cast("date")
+
+
+def _piece() -> Column:
+    folder = _folder_name(1)
+    return F.when(folder.startswith(PIECE_PREFIX), F.substr(folder, F.lit(len(PIECE_PREFIX) + 1)).try_cast("long"))
+
+
+def _folder_name(levels_up: int) -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - levels_up), "/", 1)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructType
 
 from curate.schema import (
@@ -17,6 +19,7 @@ from curate.schema import (
     schema_of,
 )
 from curate.storage.location import Location
+from curate.storage.plain import read_plain
 
 SEGMENT_SCHEMA = schema_of(party_key=StringType(), segment=StringType(), assigned_on=DateType())
 COUNTRY_SCHEMA = schema_of(country=StringType(), market=StringType(), is_allowed=BooleanType())
@@ -80,3 +83,20 @@ class Tables:
 def batch_dates_of(df: DataFrame) -> list[date]:
     """The days that have rows in ``df``, oldest first."""
     return sorted(row[BATCH] for row in df.select(BATCH).distinct().collect())
+
+
+def batches_as_stored(table: Location) -> list[DataFrame]:
+    """The batches of a Parquet table, each with the columns and types of its own files.
+
+    Batches that lie in the very same files are read together. The files of one batch must agree in their types.
+    """
+    spark = table.spark
+    dates = spark.read.schema(schema_of(batch_date=DateType())).parquet(table.path)
+    files = dates.groupBy(BATCH).agg(F.sort_array(F.collect_set("_metadata.file_path")).alias("files")).dropna()
+    batches = [dates.limit(0)]
+    for uris, batch_dates in files.groupBy("files").agg(F.collect_list(BATCH)).collect():
+        rows = read_plain(*(Location(spark, unquote(uri)) for uri in uris))
+        if BATCH not in rows.columns:
+            rows = rows.withColumn(BATCH, F.lit(batch_dates[0]))
+        batches.append(rows.filter(F.col(BATCH).isin(batch_dates)))
+    return batches

@@ -2,75 +2,70 @@
 
 from __future__ import annotations
 
-import math
+import dataclasses
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from curate.defaults import MAX_ROWS_PER_FILE
-from curate.operators.latest import latest_per_key
-from curate.operators.merge import active, combine, merge_into_buckets, merge_latest, soft_deleted
-from curate.operators.skew import measure_skew
-from curate.schema import KEY, RECORD_SCHEMA, VERSION_ORDER
+from curate.operators.latest import crowded_keys, latest_apart, latest_per_key
+from curate.operators.merge import active, combine, merge_into_buckets, merge_latest, soft_deleted, split_by_party
+from curate.operators.skew import Skew
+from curate.schema import KEY, RECORD_SCHEMA, widened
 from curate.session import using_settings
 from curate.storage.buckets import read_buckets
 from curate.storage.layout import BY_COUNTRY
 from curate.storage.location import Location
-from curate.storage.versioned import SnapshotTable, Version
-
-BUCKET_FROM_ROWS = 40_000_000
-
-# A country with a third of the rows fills one file per bucket.
-ROWS_PER_BUCKET = 3 * MAX_ROWS_PER_FILE
-MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
-
-# Changing the number of buckets takes a shuffle of the table, so it waits until they are this many times full.
-_MAX_BUCKET_FILL = 2
+from curate.storage.plain import read_plain
+from curate.storage.versioned import WRITE_PREFIX, SnapshotTable, Version
 
 
 class CuratedTable(SnapshotTable):
     """An absent folder is an empty table. History that exists but cannot be read is an error.
 
-    Once a merge handles ``bucket_from_rows`` rows, the files are bucketed by party, and later merges shuffle
-    only the incoming records. Smaller tables would just get smaller files from it. With ``None`` the table
-    is never bucketed, which suits a session that may not register tables in its catalog.
+    :meth:`merge` rewrites the table, and :meth:`upsert` only adds to it. Neither changes how the table is laid out,
+    whatever its size; that happens only through :meth:`rewrite`.
     """
 
-    def __init__(self, root: Location, bucket_from_rows: int | None = BUCKET_FROM_ROWS) -> None:
+    def __init__(self, root: Location) -> None:
         super().__init__(root, BY_COUNTRY, RECORD_SCHEMA)
-        self.bucket_from_rows = bucket_from_rows
 
-    def adopt(self, history: Location, schema: StructType = RECORD_SCHEMA) -> None:
-        """Start a new table from existing Parquet data, which is neither copied nor changed."""
+    def adopt(self, history: Location, schema: StructType | None = None) -> None:
+        """Start a new table from existing Parquet data, which is neither copied nor changed.
+
+        Without a ``schema``, the table has the record's columns and all others that the files hold.
+        """
         if not history.exists():
             raise FileNotFoundError(history.path)
-        self.publish(Version(1, schema, (history.uri(),)))
-
-    def merge(self, records: DataFrame) -> Version:
-        """Merge ``records`` into the table. Doing so again, or in another order, gives the same rows."""
-        version = self.draft_merge(records, self.current())
-        self.publish(version)
-        return version
-
-    def draft_merge(self, records: DataFrame, base: Version) -> Version:
-        """Write the merge of ``records`` into ``base`` without publishing it."""
-        history = self.read(base)
-        ties = measure_skew(combine(history, records), [KEY, *VERSION_ORDER])
-        # A crowd of tied rows would all fall into one bucket.
-        buckets = 0 if ties.hot_slots else self._buckets_for(ties.total_rows, base.buckets)
-        if not buckets:
-            return self.draft(merge_latest(history, records, skew=ties), base)
-        if buckets == base.buckets:
-            with read_buckets(self.data_folder(base), self.layout, base.schema, buckets) as bucketed:
-                return self.draft(merge_into_buckets(bucketed, records, buckets), base, buckets)
-        # With a partition per bucket, the shuffle of the merge serves the write as well.
-        with using_settings(self.spark, {"spark.sql.shuffle.partitions": str(buckets)}):
-            return self.draft(merge_latest(history, records, skew=ties), base, buckets)
+        if schema is None:
+            found = read_plain(history).drop(*self.layout.stored_schema(StructType()).names)
+            schema = widened(RECORD_SCHEMA, found.schema)
+        self.publish(Version(1, schema, [history.uri()]))
+
+    def adopted_history(self) -> DataFrame:
+        """The rows that the table was started from by :meth:`adopt`, if any."""
+        first = self.version(min(self.current().number, 1))
+        return self._read(first.schema, [folder for folder in first.folders if not folder.startswith(WRITE_PREFIX)])
+
+    def read(self, version: Version | None = None, only: Mapping[str, Sequence] | None = None) -> DataFrame:
+        """The rows of a version. Increments are resolved on the way, for just the parties that they name."""
+        version = version or self.current()
+        if not version.increments:
+            return super().read(version, only)
+        history, newer = super().read(version), self._read(version.schema, version.increments)
+        if version.crowds:
+            touched, untouched = split_by_party(history, newer)
+            rows = untouched.union(combine(*latest_apart(combine(touched, newer), version.crowds)))
+        else:
+            rows = merge_latest(history, newer)
+        for name, values in (only or {}).items():
+            rows = rows.filter(rows[name].isin(list(values)))
+        return rows
 
     def latest(self) -> DataFrame:
-        """Each party's latest records. These are the stored rows, unless adopted history has seen no merge yet."""
+        """Each party's latest records. These are the stored rows, unless the history has seen no merge yet."""
         version = self.current()
-        return latest_per_key(self.read(version)) if version.is_adopted else self.read(version)
+        return self.read(version) if version.crowds or version.increments else latest_per_key(self.read(version))
 
     def active(self) -> DataFrame:
         """The records of live parties."""
@@ -80,8 +75,58 @@ class CuratedTable(SnapshotTable):
         """The records that mark their party as deleted."""
         return soft_deleted(self.latest())
 
-    def _buckets_for(self, rows: int, present: int) -> int:
-        if self.bucket_from_rows is None or (rows < self.bucket_from_rows and not present):
-            return 0
-        needed = min(max(math.ceil(rows / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
-        return present if needed <= _MAX_BUCKET_FILL * present else needed
+    def merge(self, records: DataFrame) -> Version:
+        """Merge ``records`` into the table. Doing so again, or in another order, gives the same rows.
+
+        The history is read once. ``records`` is read twice, so it should be stored data or cheap to compute.
+        """
+        return self.publish(self.draft_merge(records, self.current()))
+
+    def upsert(self, records: DataFrame) -> Version:
+        """:meth:`merge` without reading the history: the winners of ``records`` are stored as an increment.
+
+        Readers pay for the increments until the next merge or :meth:`rewrite` folds them in.
+        """
+        base = self.current()
+        crowds = crowded_keys(records, base.crowds)
+        winners = combine(self._read(base.schema, []), combine(*latest_apart(records, crowds)))
+        increments = [*base.increments, self._write(winners)]
+        is_merged = base.crowds or not base.folders
+        return self.publish(
+            base.successor(schema=winners.schema, increments=increments, crowds=crowds if is_merged else None)
+        )
+
+    def rewrite(self, buckets: int | None = None) -> Version:
+        """Fold the increments in, and if ``buckets`` is given, keep the table in so many from now on; 0 means none.
+
+        A merge into a table that is bucketed by party shuffles only the incoming records. It needs a session that
+        may register tables in its catalog. About 1.5 million rows per bucket give well-sized files.
+        """
+        base = self.current()
+        return self.publish(self.draft_merge(self._read(base.schema, []), base, buckets))
+
+    def draft_merge(self, records: DataFrame, base: Version, buckets: int | None = None) -> Version:
+        """Write the merge of ``records`` into ``base`` without publishing it."""
+        buckets = base.buckets if buckets is None else buckets
+        incoming = combine(self._read(base.schema, base.increments), records)
+        everything = combine(self._read(base.schema, base.folders), incoming)
+        crowds = crowded_keys(records if base.crowds else everything, base.crowds)
+        ordinary, crowded = latest_apart(everything, crowds)
+        if not buckets or buckets != base.buckets:
+            return self.draft_apart(ordinary, crowded, crowds, base, buckets)
+        with read_buckets(self.locate(base.folders[0]), self.layout, base.schema, buckets) as bucketed:
+            is_ordinary = ~crowds.is_hot([KEY])
+            ordinary = merge_into_buckets(bucketed.filter(is_ordinary), incoming.filter(is_ordinary), buckets)
+            return self.draft_apart(ordinary, crowded, crowds, base, buckets)
+
+    def draft_apart(
+        self, ordinary: DataFrame, crowded: DataFrame, crowds: Skew, base: Version, buckets: int
+    ) -> Version:
+        """Write merged records. A crowd of tied rows would all fall into one bucket, so it gets a folder of its own."""
+        if not buckets:
+            return dataclasses.replace(self.draft(combine(ordinary, crowded), base), crowds=crowds)
+        # With a partition per bucket, the shuffle of the merge serves the write as well.
+        with using_settings(self.spark, {"spark.sql.shuffle.partitions": str(buckets)}):
+            version = self.draft(ordinary, base, buckets)
+        apart = [self._write(crowded)] if crowds.hot_slots else []
+        return dataclasses.replace(version, folders=[*version.folders, *apart], crowds=crowds)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import cached_property
 from os import PathLike
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from curate.functions.clock import EPOCH
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -39,16 +42,31 @@ class Location:
         """The absolute address, with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def beside(self, name: str) -> Location:
+        """Another entry of the folder in which this one lies."""
+        return Location(self.spark, self.uri().rpartition("/")[0]) / name
+
     def exists(self) -> bool:
         """False only if the file system says "not found". Any other fault is raised."""
         return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
         """Sorted names in this folder, without those that Spark hides; empty if the folder is absent."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries())
+
+    def modification_times(self) -> dict[str, datetime]:
+        """When each of :meth:`names` was last changed, in UTC."""
+        entries = self._entries().items()
+        return {name: EPOCH + timedelta(milliseconds=entry.getModificationTime()) for name, entry in entries}
+
+    def _entries(self) -> dict:
+        listed = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        named = ((entry.getPath().getName(), entry) for entry in listed)
+        return {name: entry for name, entry in named if not name.startswith(("_", "."))}
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def read_text(self) -> str:
         """The content of a small control file."""
@@ -80,15 +98,22 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder in ``parent``. It is removed when the application ends, or on request."""
+class NewFolder(Location):
+    """A folder in ``parent`` under a name that nothing has had before. No other kind of location can be removed."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
-        self.create_folder()
-        self._file_system.deleteOnExit(self._hadoop_path)
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid4().hex}")
 
     def remove(self) -> None:
-        """Give the space back now."""
+        """Give the space back."""
         self._file_system.delete(self._hadoop_path, True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is created at once, and removed when the application ends at the latest."""
+
+    def __init__(self, parent: Location, purpose: str) -> None:
+        super().__init__(parent, f"{purpose}-")
+        self.create_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)

@@ -12,6 +12,7 @@ from curate.schema import BATCH, REJECT_SCHEMA
 from curate.sources.local import local_frame
 from curate.storage.layout import BY_REASON_AND_BATCH
 from curate.storage.location import Location
+from curate.storage.watchers import announce_change
 
 
 class Quarantine:
@@ -20,17 +21,19 @@ class Quarantine:
     def __init__(self, root: Location, schema: StructType = REJECT_SCHEMA) -> None:
         self.root = root
         self.schema = schema
+        self.layout = BY_REASON_AND_BATCH
 
     def read(self, batch_dates: Sequence[date] | None = None) -> DataFrame:
         """The rejects of the given batches, by default of all."""
         if not self.root.exists():
             return local_frame(self.root.spark, [], self.schema)
         only = None if batch_dates is None else {BATCH: batch_dates}
-        return BY_REASON_AND_BATCH.read(self.root.spark, self.schema, self.root.path, only=only)
+        return self.layout.read(self.root.spark, self.schema, self.root.path, only=only)
 
     def append(self, rejects: DataFrame) -> None:
         """Store rows as they are, repeats included, as when taking over an older quarantine."""
-        BY_REASON_AND_BATCH.write(rejects.select(*self.schema.names), self.root.path, append=True)
+        self.layout.write(rejects.select(*self.schema.names), self.root.path, append=True)
+        announce_change(self.root)
 
     def add_missing(self, rejects: DataFrame, batch_dates: Sequence[date]) -> None:
         """Store those rejects of ``batch_dates`` that are not there yet.

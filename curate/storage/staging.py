@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,10 @@ class StagingArea(BatchTable):
 
 
 class BatchMarkers:
-    """A folder with a file ``<batch date>.<number>.done`` for each time a batch was completed, holding that time."""
+    """A folder with a file ``<batch date>.<number>.done`` for each time a batch was completed.
+
+    The file holds that time and, on a second line, the names of the files that the batch was made of.
+    """
 
     def __init__(self, root: Location) -> None:
         self.root = root
@@ -38,11 +42,18 @@ class BatchMarkers:
         """Those of the given batches that have no marker, oldest first."""
         return sorted(set(batch_dates) - self.marked())
 
-    def mark(self, batch_date: date, completed_at: datetime | None) -> None:
+    def mark(self, batch_date: date, completed_at: datetime | None, files: Sequence[str] = ()) -> None:
         """Record that a batch is complete."""
         names = (_marker_name(batch_date, number) for number in itertools.count(1))
         free_name = next(name for name in names if not (self.root / name).exists())
-        self.root.create_file(free_name, completed_at.isoformat() if completed_at else "")
+        self.root.create_file(free_name, f"{completed_at.isoformat() if completed_at else ''}\n{json.dumps(files)}")
+
+    def late_files(self, batch_date: date, arrivals: Mapping[str, datetime]) -> list[str]:
+        """Those of a marked batch's files that its marker does not name. If it names none, their time decides."""
+        completed_at, files = self._content(batch_date, self._latest_numbers()[batch_date])
+        if files:
+            return sorted(arrivals.keys() - files)
+        return sorted(name for name, landed in arrivals.items() if completed_at is None or landed > completed_at)
 
     def load(self, markers: DataFrame) -> None:
         """Take over markers from a table of ``batch_date`` and ``completed_at``, which has a row per day."""
@@ -51,16 +62,16 @@ class BatchMarkers:
 
     def read(self) -> DataFrame:
         """The latest marker of each batch, as a table of ``batch_date`` and ``completed_at``."""
-        rows = [(day, self._completed_at(day, number)) for day, number in self._latest_numbers().items()]
+        rows = [(day, self._content(day, number)[0]) for day, number in self._latest_numbers().items()]
         return local_frame(self.root.spark, rows, MARKER_SCHEMA)
 
     def _latest_numbers(self) -> dict[date, int]:
         names = (name.split(".") for name in self.root.names() if name.endswith(_MARKER_SUFFIX))
         return dict(sorted((date.fromisoformat(day), int(number)) for day, number, _ in names))
 
-    def _completed_at(self, batch_date: date, number: int) -> datetime | None:
-        text = (self.root / _marker_name(batch_date, number)).read_text().strip()
-        return datetime.fromisoformat(text) if text else None
+    def _content(self, batch_date: date, number: int) -> tuple[datetime | None, list[str]]:
+        time, _, files = (self.root / _marker_name(batch_date, number)).read_text().partition("\n")
+        return datetime.fromisoformat(time.strip()) if time.strip() else None, json.loads(files or "[]")
 
 
 def _marker_name(batch_date: date, number: int) -> str:

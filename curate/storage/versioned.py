@@ -4,10 +4,12 @@ Overwriting in place deletes the old files before the new ones exist, so a faile
 job cannot read the folder it replaces. Here each write goes to a folder of its own, and a small pointer file
 then makes it current::
 
-    table/write=3f2a.../country=SG/part-....parquet
+    table/_data/write=w3f2a.../country=SG/part-....parquet
     table/_versions/00000007.json
 
-Readers follow the newest pointer, so they see the old rows or the new ones and never a part of either.
+Readers follow the newest pointer, so they see the old rows or the new ones and never a part of either. Parquet
+readers skip folders whose name starts with an underscore, so a plain read of the table's root fails instead of
+mixing drafts and old versions. For a folder that other tools can read, see :mod:`curate.storage.plain`.
 """
 
 from __future__ import annotations
@@ -16,18 +18,20 @@ import dataclasses
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from curate.schema import BATCH
+from curate.operators.skew import Skew
+from curate.schema import BATCH, widened
 from curate.sources.local import local_frame
 from curate.storage.buckets import write_buckets
 from curate.storage.layout import BY_BATCH, FLAT, Layout
-from curate.storage.location import Location
+from curate.storage.location import Location, NewFolder
+from curate.storage.watchers import announce_change
 
-_WRITE_PREFIX = "write="
+POINTER_FOLDER = "_versions"
+WRITE_PREFIX = "write="
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -36,17 +40,36 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table. ``folders`` are relative to the table, or full URIs if they lie outside it."""
+    """One state of a table. Folders are relative to its data folder, or full URIs if they lie outside it.
+
+    With ``buckets``, the first of the ``folders`` is bucketed by party. ``increments`` hold records that are yet to
+    be merged with those of the ``folders``. ``crowds`` are the keys with a crowd of tied rows, or None if the rows
+    are not the result of a merge. ``appended`` gives the last micro-batch of each stream that adds to the table.
+    """
 
     number: int
     schema: StructType
-    folders: tuple[str, ...] = ()
+    folders: Sequence[str] = ()
     buckets: int = 0
+    increments: Sequence[str] = ()
+    crowds: Skew | None = None
+    appended: Mapping[str, int] = dataclasses.field(default_factory=dict)
+
+    def successor(self, **changes) -> Version:
+        """The next version, which differs from this one in the given fields."""
+        return dataclasses.replace(self, number=self.number + 1, **changes)
+
+    def to_json(self) -> str:
+        """The content of the pointer file."""
+        crowds = self.crowds and [self.crowds.total_rows, self.crowds.slots, list(self.crowds.hot_slots.items())]
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue(), "crowds": crowds})
 
-    @property
-    def is_adopted(self) -> bool:
-        """Whether the rows were written by someone else."""
-        return any(not folder.startswith(_WRITE_PREFIX) for folder in self.folders)
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        """The version that a pointer file describes."""
+        fields = json.loads(text)
+        crowds = fields["crowds"] and Skew(*fields["crowds"][:2], dict(fields["crowds"][2]))
+        return cls(**{**fields, "schema": StructType.fromJson(fields["schema"]), "crowds": crowds})
 
 
 class PublishedFolder:
@@ -56,42 +79,48 @@ class PublishedFolder:
         self.spark = root.spark
         self.root = root
         self.layout = layout
+        self.data = root / "_data"
+        self.pointers = root / POINTER_FOLDER
         self._unwritten = Version(0, schema or StructType())
-        self._pointers = root / "_versions"
+        self._own_folders: list[NewFolder] = []
 
     def current(self) -> Version:
         """The newest published version. A table that was never published is at the empty version 0."""
-        pointers = self._pointers.names()
-        if pointers:
+        if pointers := self.pointers.names():
             return self.version(int(pointers[-1].removesuffix(".json")))
-        foreign = [name for name in self.root.names() if not name.startswith(_WRITE_PREFIX)]
-        if foreign:
+        if foreign := self.root.names():
             raise FileExistsError(f"{self.root} is not empty ({foreign[0]}) but has no published version")
         return self._unwritten
 
     def version(self, number: int) -> Version:
         """The version that was published under ``number``."""
-        if number == 0:
-            return self._unwritten
-        pointer = json.loads((self._pointers / f"{number:08d}.json").read_text())
-        return Version(number, StructType.fromJson(pointer["schema"]), tuple(pointer["folders"]), pointer["buckets"])
+        return Version.from_json((self.pointers / f"{number:08d}.json").read_text()) if number else self._unwritten
 
-    def publish(self, version: Version) -> None:
+    def publish(self, version: Version) -> Version:
         """Make a written version the current one."""
-        pointer = {"folders": version.folders, "buckets": version.buckets, "schema": version.schema.jsonValue()}
         try:
-            self._pointers.create_file(f"{version.number:08d}.json", json.dumps(pointer, indent=1))
+            self.pointers.create_file(f"{version.number:08d}.json", version.to_json())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} already has a version {version.number}") from error
+        announce_change(self.root)
+        return version
 
     def roll_back(self, number: int) -> Version:
         """Publish the rows of an earlier version again, as the next one. No data is copied or lost."""
         version = dataclasses.replace(self.version(number), number=self.current().number + 1)
-        for folder in map(self._locate, version.folders):
+        for folder in self.data_folders(version):
             if not folder.exists():
                 raise FileNotFoundError(f"version {number} needs {folder}, which is gone")
-        self.publish(version)
-        return version
+        return self.publish(version)
+
+    def data_folders(self, version: Version | None = None) -> list[Location]:
+        """The Parquet folders behind a version, by default the current one."""
+        version = version or self.current()
+        return [self.locate(folder) for folder in (*version.folders, *version.increments)]
+
+    def locate(self, folder: str) -> Location:
+        """Where a folder of a version lies."""
+        return self.data / folder if folder.startswith(WRITE_PREFIX) else Location(self.spark, folder)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the newest versions needs, for a retention policy to remove between runs."""
@@ -99,15 +128,33 @@ class PublishedFolder:
             raise ValueError("the current version must be kept")
         newest = self.current().number
         kept = (self.version(number) for number in range(newest, max(newest - keep_versions, 0), -1))
-        needed = {folder.split("/")[0] for version in kept for folder in version.folders}
-        written = (name for name in self.root.names() if name.startswith(_WRITE_PREFIX))
-        return [(self.root / name).path for name in written if name not in needed]
-
-    def _new_folder(self) -> str:
-        return f"{_WRITE_PREFIX}w{uuid4().hex}"
+        needed = {folder.split("/")[0] for version in kept for folder in (*version.folders, *version.increments)}
+        return [(self.data / name).path for name in self.data.names() if name not in needed]
+
+    def retire_own_folders(self, keep_versions: int = 1) -> None:
+        """Remove those unused folders that this very object wrote, which keeps a long run from piling them up."""
+        unused = set(self.unused_folders(keep_versions))
+        for folder in [folder for folder in self._own_folders if folder.path in unused]:
+            folder.remove()
+            self._own_folders.remove(folder)
+
+    def _write(self, df: DataFrame, buckets: int = 0) -> str:
+        folder = NewFolder(self.data, f"{WRITE_PREFIX}w")
+        self._own_folders.append(folder)
+        if buckets:
+            write_buckets(df, folder, self.layout, buckets)
+        else:
+            self.layout.write(df, folder.path)
+        return folder.name
 
-    def _locate(self, folder: str) -> Location:
-        return self.root / folder if folder.startswith(_WRITE_PREFIX) else Location(self.spark, folder)
+    def _read(
+        self, schema: StructType, folders: Sequence[str], only: Mapping[str, Sequence] | None = None
+    ) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        base_path = self.data.path if folders[0].startswith(WRITE_PREFIX) else None
+        paths = (self.locate(folder).path for folder in folders)
+        return self.layout.read(self.spark, schema, *paths, base_path=base_path, only=only)
 
 
 class SnapshotTable(PublishedFolder):
@@ -119,33 +166,20 @@ class SnapshotTable(PublishedFolder):
     def read(self, version: Version | None = None, only: Mapping[str, Sequence] | None = None) -> DataFrame:
         """The rows of a version, by default the current one. ``only`` picks values of folder columns."""
         version = version or self.current()
-        if not version.folders:
-            return local_frame(self.spark, [], version.schema)
-        return self.layout.read(self.spark, version.schema, self.data_folder(version).path, only=only)
-
-    def data_folder(self, version: Version | None = None) -> Location:
-        """The plain Parquet folder behind a version, for tools that do not use this library."""
-        (folder,) = (version or self.current()).folders
-        return self._locate(folder)
+        return self._read(version.schema, version.folders, only)
 
     def draft(self, df: DataFrame, base: Version, buckets: int = 0) -> Version:
         """Write ``df`` as the successor of ``base``. It can be read, but stays unseen until published."""
-        folder = self._new_folder()
-        if buckets:
-            write_buckets(df, self._locate(folder), self.layout, buckets)
-        else:
-            self.layout.write(df, self._locate(folder).path)
-        return Version(base.number + 1, df.schema, (folder,), buckets)
+        return Version(base.number + 1, df.schema, [self._write(df, buckets)], buckets)
 
     def replace(self, df: DataFrame) -> Version:
         """Write and publish ``df``, which may itself read this table."""
-        version = self.draft(df, self.current())
-        self.publish(version)
-        return version
+        base = self.current()
+        return self.publish(self.draft(df, base, base.buckets))
 
 
 class BatchTable(PublishedFolder):
-    """A table in which each batch is replaced on its own. The layout must split by batch first."""
+    """A table in which each batch is replaced or added to on its own. The layout must split by batch first."""
 
     def __init__(self, root: Location, layout: Layout = BY_BATCH, schema: StructType | None = None) -> None:
         if layout.split_by[:1] != (BATCH,):
@@ -159,31 +193,36 @@ class BatchTable(PublishedFolder):
     def read(self, batch_dates: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         version = self.current()
-        folders = version.folders
-        if batch_dates is not None:
-            wanted = set(batch_dates)
-            folders = [folder for folder in folders if _batch_of(folder) in wanted]
-        if not folders:
-            return local_frame(self.spark, [], version.schema)
-        paths = (self._locate(folder).path for folder in folders)
-        return self.layout.read(self.spark, version.schema, *paths, base_path=self.root.path)
+        wanted = set(map(_batch_of, version.folders) if batch_dates is None else batch_dates)
+        return self._read(version.schema, [folder for folder in version.folders if _batch_of(folder) in wanted])
+
+    def added_by(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows that the given versions brought."""
+        added = (set(self.version(number).folders) - set(self.version(number - 1).folders) for number in numbers)
+        return self._read(self.current().schema, sorted(set().union(*added)))
 
     def replace(self, df: DataFrame, batch_dates: Iterable[date] = ()) -> Version:
         """Replace the batches found in ``df`` in one write, and keep all others.
 
         A batch that is named in ``batch_dates`` and has no rows in ``df`` becomes empty.
         """
-        folder = self._new_folder()
-        self.layout.write(df, self._locate(folder).path)
-        written = [f"{folder}/{name}" for name in self._locate(folder).names()]
+        written = self._write_batches(df)
         replaced = {*batch_dates, *map(_batch_of, written)}
-
         base = self.current()
         kept = [earlier for earlier in base.folders if _batch_of(earlier) not in replaced]
-        gained = [column for column in df.schema if column.name not in base.schema.names]
-        version = Version(base.number + 1, StructType([*base.schema, *gained]), (*kept, *written))
-        self.publish(version)
-        return version
+        return self.publish(base.successor(schema=widened(base.schema, df.schema), folders=[*kept, *written]))
+
+    def append_once(self, df: DataFrame, stream_id: str, micro_batch: int) -> Version:
+        """Add the rows of a stream's micro-batch to their batches, unless an earlier attempt has done so."""
+        base = self.current()
+        if base.appended.get(stream_id, -1) >= micro_batch:
+            return base
+        folders, appended = [*base.folders, *self._write_batches(df)], {**base.appended, stream_id: micro_batch}
+        return self.publish(base.successor(schema=widened(base.schema, df.schema), folders=folders, appended=appended))
+
+    def _write_batches(self, df: DataFrame) -> list[str]:
+        folder = self._write(df)
+        return [f"{folder}/{name}" for name in self.locate(folder).names()]
 
 
 def _batch_of(folder: str) -> date:

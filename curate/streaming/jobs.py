@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampNTZType
 
-from curate.defaults import ALLOWED_COUNTRIES
+from curate.defaults import ALLOWED_COUNTRIES, MAX_FILES_PER_INCREMENT
 from curate.functions.clock import hour_start
 from curate.functions.compare import share
+from curate.operators.gate import findings, rejects_of
 from curate.operators.merge import records_of, stamp_arrival
 from curate.operators.rules import (
     breaks_any,
@@ -28,9 +29,13 @@ from curate.operators.rules import (
 )
 from curate.schema import CHANGE_COLUMNS, DELTA_SCHEMA, RECORD_SCHEMA, schema_of
 from curate.session import using_settings
+from curate.sources.inbox import stream_versions
 from curate.sources.landing import LandingZone
+from curate.sources.tables import batch_dates_of
 from curate.storage.curated import CuratedTable
 from curate.storage.location import Location
+from curate.storage.quarantine import Quarantine
+from curate.storage.staging import StagingArea
 from curate.storage.versioned import SnapshotTable
 from curate.streaming.sinks import StreamOutput, checkpointed
 
@@ -48,25 +53,57 @@ HOURLY_SCHEMA = schema_of(
 
 _ROWS_PER_STATE_PARTITION = 20_000_000
 
+# Versions of the hourly figures that stay, so that a slow reader can finish with the one it started on.
+_KEPT_FIGURES = 10
+
 
 def pick_up_files(
-    landing: LandingZone, staged: StreamOutput, checkpoint: Location, interval: str | None = None
+    landing: LandingZone,
+    staging: StagingArea,
+    checkpoint: Location,
+    interval: str | None = None,
+    max_files: int = MAX_FILES_PER_INCREMENT,
 ) -> list[StreamingQuery]:
     """Stage every data file once as it lands. Progress is kept by file, so late files of a batch get in too."""
-    return [staged.start(stamp_arrival(landing.stream_deltas()), checkpoint, interval)]
+
+    def stage(deltas: DataFrame, batch_id: int) -> None:
+        stream_id = staging.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        staging.append_once(deltas, stream_id, batch_id)
+
+    deltas = stamp_arrival(landing.stream_deltas(max_files))
+    return [checkpointed(deltas, checkpoint, interval).foreachBatch(stage).start()]
 
 
 def merge_continuously(
     deltas: DataFrame, curated: CuratedTable, checkpoint: Location, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Merge the valid rows of each micro-batch into the curated table. Merging one again does no harm."""
+    """Upsert the valid rows of each micro-batch into the curated table. Doing so again does no harm."""
+    return [checkpointed(deltas, checkpoint, interval).foreachBatch(lambda rows, _: _upsert(rows, curated)).start()]
+
+
+def merge_staged_continuously(
+    staging: StagingArea,
+    curated: CuratedTable,
+    quarantine: Quarantine,
+    checkpoint: Location,
+    interval: str | None = None,
+    max_versions: int = MAX_FILES_PER_INCREMENT,
+) -> list[StreamingQuery]:
+    """Follow the staging area: quarantine the rejects among its new rows, and upsert the others."""
+
+    def merge(versions: DataFrame, _batch_id: int) -> None:
+        deltas, rules = staging.added_by(version.number for version in versions.collect()), hard_rules()
+        bad = deltas.filter(breaks_any(rules))
+        quarantine.add_missing(rejects_of(findings(bad, rules)), batch_dates_of(bad))
+        _upsert(deltas, curated)
+
+    return [checkpointed(stream_versions(staging, max_versions), checkpoint, interval).foreachBatch(merge).start()]
 
-    def merge(records: DataFrame, _batch_id: int) -> None:
-        if not records.isEmpty():
-            curated.merge(records)
 
+def _upsert(deltas: DataFrame, curated: CuratedTable) -> None:
     records = records_of(passing_rows(deltas, hard_rules()))
-    return [checkpointed(records, checkpoint, interval).foreachBatch(merge).start()]
+    if not records.isEmpty():
+        curated.upsert(records)
 
 
 def validate_and_route(
@@ -111,6 +148,7 @@ def watch_hourly_quality(
 
     def publish(all_hours: DataFrame, _batch_id: int) -> None:
         figures.replace(all_hours.repartition(1))
+        figures.retire_own_folders(_KEPT_FIGURES)
 
     # Every state partition writes a file per micro-batch, and a row per hour needs few of them on any cluster.
     with using_settings(deltas.sparkSession, {"spark.sql.shuffle.partitions": "4"}):

@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curate.schema import BATCH
@@ -29,10 +28,10 @@ def replay_deltas(
 ) -> None:
     """Deliver all batches of ``deltas`` to ``inbox``, oldest first, and run ``job`` on its stream after each wave."""
     waiting = TemporaryFolder(inbox, "_waiting") / "batches"
-    deltas.withColumn("delivery", F.col(BATCH)).write.partitionBy("delivery").parquet(waiting.path)
+    deltas.write.partitionBy(BATCH).parquet(waiting.path)
     for wave in _in_waves(waiting.names(), waves):
         for name in wave:
-            (waiting / name).move_to(inbox / name.removeprefix("delivery="))
+            (waiting / name).move_to(inbox / name)
         wait_for(job(stream_deltas(inbox, deltas.schema)))
 
 
@@ -40,8 +39,8 @@ def replay_files(
     lines: DataFrame, landing: LandingZone, job: Callable[[LandingZone], Sequence[StreamingQuery]], waves: int = 2
 ) -> None:
     """Restore all archived files and run ``job`` after each wave. The first files of every batch come first."""
-    files = sorted(unpack(lines, landing), key=lambda file: (file.name, file.batch_date))
-    for wave in _in_waves(files, waves):
+    pieces = sorted(unpack(lines, landing), key=lambda piece: (piece.name, piece.batch_date, piece.number))
+    for wave in _in_waves(pieces, waves):
         land(wave, landing)
         wait_for(job(landing))
 

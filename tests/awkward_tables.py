@@ -46,6 +46,9 @@ DAMAGED_LINES = [
     HEADER,
     "",
     "   ",
+    "\t",
+    "\r",
+    "P0,2024-03-01T10:00:00,x\ry,1990-01-01,SG,false,",
     ",,,,,,",
     "#comment",
     "TRAILER,17",
@@ -171,6 +174,8 @@ def _archive(dice: random.Random) -> list[dict]:
         (DAYS[2], "part-0.csv", 3601, ["", "  ", HEADER + ",", *DAMAGED_LINES, *records(DAYS[2], 900)]),
         (DAYS[2], "part-a b+c%20[1].csv", 4000, [headless[0], *headless]),
         (DAYS[2], "part-.csv", 4000, [",".join(reversed(RECORD_SCHEMA.names)), *records(DAYS[2], 5)]),
+        (DAYS[2], "part-2.volume-1.csv", 0, ["\t", *records(DAYS[2], 3)]),
+        (DAYS[2], "part-2.volume-2.csv", 0, [HEADER, *records(DAYS[2], 3)]),
         (DAYS[3], "PART-0.CSV", 0, [HEADER, *records(DAYS[3], 5)]),
         (DAYS[3], "part-0.csv", 0, ["", " "]),
         (DAYS[4], "part-0.csv", -1, [HEADER]),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -97,6 +98,21 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the ``with`` block, the plan of every query that ran within it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        newest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return [newest.apply(index) for index in range(newest.size())]
+
+    plans, last = [], max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -1,5 +1,6 @@
 """The commands, as a scheduler or a person would start them."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -91,15 +92,36 @@ def test_an_audit_of_named_tables_stores_the_four_reports_of_its_batch(spark, cu
     assert bag(reports["reject_reasons"], "rejected_count", "pct_of_total_rejections") == {(3, 100.0): 1}
 
 
-def test_picked_up_files_can_be_compacted(spark, curate, lake, folder, capsys):
+def test_picked_up_files_can_be_merged_folded_and_retracted(curate, lake, folder, capsys):
     for batch_date in (DAY_1, DAY_2):
-        deliver(lake.landing, batch_date, "part-0.csv", valid_lines(2))
-        assert curate("stream", "pickup", lake.landing.root, folder / "arrivals", folder / "checkpoint") == 0
+        deliver(lake.landing, batch_date, "part-0.csv", [csv_line(str(batch_date)), csv_line("")])
+        assert curate("stream", "pickup", lake.landing.root, lake.staging.root, folder / "pickup") == 0
+    folders = lake.staging.root, lake.curated.root, folder / "merge"
+    curate("stream", "merge", *folders, "--quarantine", lake.quarantine.root)
+    assert bag(lake.curated.read(), "country") == {"SG": 2} and lake.quarantine.read().count() == 2
+
+    (increment,) = lake.curated.data_folders()
+    curate("rewrite", folder, "--buckets", 2)
+    curate("unused", folder, "--keep-versions", 1)
+    assert capsys.readouterr().out.split() == [increment.path]
+
+    curate("retract", folder, DAY_1)
+    curate("release", folder)
+    curate("sql", folder, "SELECT party_key FROM latest", "--tables", "staged", "latest", "rejected")
+    assert re.findall(r"\d[\d-]+", capsys.readouterr().out) == [str(DAY_2)]
+
+
+def test_deltas_can_be_compacted_and_merged_into_a_plain_folder(spark, curate, folder, capsys):
+    deltas = frame(spark, [delta(key, batch_date=day) for key in "AB" for day in (DAY_1, DAY_2)])
+    deltas.write.partitionBy("batch_date").parquet((folder / "arrivals").path)
     curate("compact", folder / "arrivals", folder / "compacted")
     compacted = spark.read.parquet(capsys.readouterr().out.strip())
     assert bag(compacted, "batch_date") == {str(DAY_1): 2, str(DAY_2): 2}
     assert len(compacted.inputFiles()) == 1
 
+    curate("merge-folder", folder / "compacted", folder / "shared")
+    assert bag(spark.read.parquet((folder / "shared").path), "party_key") == {"A": 1, "B": 1}
+
 
 def test_a_ready_made_query_can_be_written_out(spark, curate, folder, awkward_tables):
     curate("query", "hard_gate_metrics", awkward_tables, "--output", folder / "gate")

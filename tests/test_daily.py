@@ -5,9 +5,8 @@ import os
 import pytest
 
 from curate.jobs.daily import run_daily, stage_and_merge
-from curate.jobs.staging import StagingStatus, separate_malformed, stage, stage_deliveries
+from curate.jobs.staging import StagingStatus, stage, stage_deliveries, stage_well_formed
 from curate.operators.deliveries import files_after_marker
-from curate.storage.versioned import BatchTable
 from tests.support import DAY_1, DAY_2, DAY_3, at, bag, codes, csv_line, deliver, fail, parquet_files, valid_lines
 
 
@@ -96,11 +95,34 @@ def test_a_restart_between_staging_and_merge_merges_what_was_staged(lake):
     assert lake.curated.read().count() == 3
 
 
-def test_malformed_lines_are_set_aside_once_and_the_others_passed_on(lake, folder):
+def test_a_restart_merges_what_was_staged_whatever_has_landed_since(lake, notices, monkeypatch):
+    deliver(lake.landing, DAY_1, "part-0.csv", valid_lines(30))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(lake.curated, "publish", fail)
+        run_daily(lake, DAY_1)
+    os.utime(deliver(lake.landing, DAY_1, "part-1.csv", [csv_line("", name=name) for name in "abc"]), (86_400, 86_400))
+
+    monkeypatch.setattr(lake.landing, "deltas", fail)
+    run_daily(lake, DAY_1, notify=notices.append)
+    assert lake.curated.read().count() == 30 and not lake.quarantine.root.exists()
+    assert codes(notices) == [("LATE_FILES", DAY_1), ("RUN_SUCCEEDED", DAY_1)]
+    assert notices[0].message == "not loaded: part-1.csv"
+
+
+def test_malformed_lines_are_set_aside_once_and_the_others_passed_on(lake):
     # The cut-off line is made up for the test.
     deliver(lake.landing, DAY_1, "part-0.csv", [csv_line("A"), "B,2024-03"])
-    malformed = BatchTable(folder / "malformed")
     for _attempt in range(2):
-        well_formed = separate_malformed(lake.landing, malformed, [DAY_1])
-    assert bag(well_formed, "party_key") == {"A": 1}
-    assert bag(malformed.read()) == {(DAY_1, "part-0.csv", "B,2024-03", "TOO_FEW_FIELDS"): 1}
+        stage_well_formed(lake.landing, lake.staging, lake.malformed, [DAY_1])
+    assert bag(lake.staging.read(), "party_key") == {"A": 1}
+    assert bag(lake.malformed.read()) == {(DAY_1, "part-0.csv", "B,2024-03", "TOO_FEW_FIELDS"): 1}
+
+
+def test_malformed_lines_count_against_the_gate_and_are_kept_also_of_a_blocked_batch(lake):
+    # The cut-off lines are made up for the test.
+    deliver(lake.landing, DAY_1, "part-0.csv", ["K0,2024-03", csv_line(""), *valid_lines(38)])
+    deliver(lake.landing, DAY_2, "part-0.csv", ["K0,2024-03", csv_line(""), *valid_lines(37)])
+    deliver(lake.landing, DAY_3, "part-0.csv", ["K0,2024-03"])
+    run_daily(lake, DAY_1, DAY_2, DAY_3, distrust_files=True)
+    assert lake.markers.marked() == {DAY_1} and lake.malformed.batch_dates() == {DAY_1, DAY_2, DAY_3}
+    assert (lake.curated.read().count(), lake.quarantine.read().count()) == (38, 1)

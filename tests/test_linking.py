@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql.types import LongType
 
-from curate.operators.linking import connected_components, linked_groups
+from curate.operators.linking import connected_components, linked_groups, misspelt_keys
 from curate.schema import schema_of
 from curate.sources.local import local_frame
 from tests.support import bag, delta, frame, valid_deltas
@@ -41,3 +41,9 @@ def test_a_change_of_name_links_keys_that_share_no_row(spark):
 
 def test_thousands_of_keys_with_one_identity_form_one_group(spark):
     assert bag(linked_groups(frame(spark, valid_deltas(5000))), "group_key", "group_size") == {("K0", 5000): 5000}
+
+
+def test_a_misspelt_key_hides_an_update_also_from_a_proper_key_without_times(spark):
+    rows = [delta("A", None), delta("a"), delta("B"), delta("b", None), delta("C", None), delta("c", None), delta("d")]
+    hides = dict(bag(misspelt_keys(frame(spark, rows)), "party_key", "hides_update").keys())
+    assert hides == {"a": True, "b": False, "c": False, "d": False}

@@ -5,12 +5,22 @@ from functools import reduce
 from itertools import permutations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curate.jobs.merging import CuratedCounts, merge_deliveries, merge_with_changes, release_quarantined
+from curate.jobs.daily import stage_and_merge
+from curate.jobs.merging import (
+    CuratedCounts,
+    merge_deliveries,
+    merge_into_folder,
+    merge_released,
+    merge_with_changes,
+    release_quarantined,
+)
+from curate.jobs.retraction import retract_batches
 from curate.operators.history import valid_at, version_history
 from curate.operators.latest import latest_per_key
 from curate.operators.merge import merge_into_buckets, merge_latest, stamp_arrival
@@ -20,16 +30,19 @@ from curate.storage.curated import CuratedTable
 from curate.storage.versioned import SnapshotTable
 from tests.support import (
     DAY_1,
+    DAY_2,
     assert_matches_sql,
     at,
     bag,
     csv_line,
     deliver,
     delta,
+    executed_plans,
     fail,
     final_plan,
     frame,
     largest_task_share,
+    parquet_files,
     valid_deltas,
 )
 
@@ -98,7 +111,7 @@ def test_only_a_missing_arrival_time_is_stamped(spark):
 def test_a_party_that_moves_leaves_nothing_in_its_old_country(spark, lake):
     lake.curated.merge(records(spark, delta(updated=EARLY, country="SG")))
     lake.curated.merge(records(spark, delta(updated=LATE, country="MY")))
-    assert lake.curated.data_folder().names() == ["country=MY"]
+    assert [folder.names() for folder in lake.curated.data_folders()] == [["country=MY"]]
 
 
 def test_a_merge_of_files_reports_and_offers_the_records_by_status(lake, notices):
@@ -122,7 +135,8 @@ def test_a_stop_between_the_changes_and_the_table_loses_no_change(spark, lake, f
 
 
 def test_a_bucketed_table_merges_like_any_other_also_when_it_widens(spark, folder, lake):
-    bucketed = CuratedTable(folder / "bucketed", bucket_from_rows=0)
+    bucketed = CuratedTable(folder / "bucketed")
+    bucketed.rewrite(buckets=8)
     history = records(spark, *valid_deltas(200, updated=EARLY), delta(None, country=""), delta("", country=None))
     news = records(spark, *valid_deltas(100, updated=LATE, country="060"), delta(None)).withColumn("tier", F.lit(1))
     for table in (bucketed, lake.curated):
@@ -132,18 +146,80 @@ def test_a_bucketed_table_merges_like_any_other_also_when_it_widens(spark, folde
     assert bag(bucketed.read()) == bag(lake.curated.read())
 
 
-def test_buckets_are_added_once_they_are_overfull(spark, folder, monkeypatch):
-    monkeypatch.setattr("curate.storage.curated.ROWS_PER_BUCKET", 10)
-    table, rows = CuratedTable(folder, bucket_from_rows=50), valid_deltas(170)
-    steps = (rows[:40], rows[40:50], rows[50:160], rows[160:], [delta("K0", "2024-03-02")])
-    assert [table.merge(records(spark, *step)).buckets for step in steps] == [0, 8, 8, 17, 17]
-    assert bag(table.read(), "party_key") == Counter(row["party_key"] for row in rows)
+def test_buckets_change_only_on_request_and_outlast_a_crowd_of_tied_rows(spark, folder):
+    table, crowd = CuratedTable(folder), [delta("K0", name=f"Twin {number}") for number in range(1500)]
+    assert table.merge(records(spark, *valid_deltas(170, updated=EARLY))).buckets == 0
+    assert table.rewrite(buckets=3).buckets == 3
+    for step in (crowd, [delta("K1")]):
+        version = table.merge(records(spark, *step))
+        assert (version.buckets, len(version.folders), table.read().count()) == (3, 2, 1669)
+    assert table.rewrite(buckets=5).buckets == table.merge(records(spark, delta("K0", "2024-03-02"))).buckets == 5
+    assert bag(table.read(), "party_key") == Counter(row["party_key"] for row in valid_deltas(170))
+
+
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_an_upsert_writes_only_its_own_winners_and_reads_as_a_merge(spark, lake, buckets):
+    history = [*valid_deltas(200, updated=EARLY), delta(None, EARLY)]
+    news = [delta("K1", EARLY, name="Old"), delta("K1", LATE, country="MY")]
+    news += [delta("K2", "2020-01-01"), delta(None, LATE)]
+    lake.curated.rewrite(buckets)
+    lake.curated.merge(records(spark, *history))
+    files = parquet_files(lake.curated.root)
+    with executed_plans(spark) as plans:
+        lake.curated.upsert(records(spark, *news))
+    assert not any("Scan parquet" in plan for plan in plans)
+    assert sum(pq.read_metadata(path).num_rows for path in parquet_files(lake.curated.root) - files) == 3
+
+    assert bag(lake.curated.read()) == winners(history + news)
+    assert "K1" not in bag(lake.curated.read(only={"country": ["SG"]}), "party_key")
+    assert not lake.curated.rewrite().increments
+    assert bag(lake.curated.read()) == winners(history + news)
+
+
+def test_a_merge_of_files_reads_them_and_the_history_once(spark, lake):
+    (history,) = lake.curated.merge(records(spark, delta("A"))).folders
+    deliver(lake.landing, DAY_1, "part-0.csv", [csv_line("B")])
+    with executed_plans(spark) as plans:
+        merge_deliveries(lake.landing, lake.curated)
+    assert sum("Scan text" in plan for plan in plans) == sum(history in plan for plan in plans) == 1
+
+
+def test_a_folder_of_other_tools_stays_right_for_their_readers(spark, folder):
+    countries, shared = ["SG", "sg", "060", "N/A", None], folder / "customer"
+    history = records(spark, *(delta(str(country), EARLY, country=country) for country in countries))
+    history.withColumn("email", F.lit("a@example.com")).write.partitionBy("country").parquet(shared.path)
+    for _attempt in range(2):
+        merge_into_folder(frame(spark, [delta("SG", country=""), delta("SG", country=None)]), shared)
+
+    found = spark.read.parquet(shared.path)
+    assert set(found.columns) == {*RECORD_COLUMNS, "email"}
+    unchanged = [(str(country), country, "a@example.com") for country in countries[1:]]
+    assert bag(found, "party_key", "country", "email") == Counter([("SG", None, None), *unchanged])
+
+
+def test_a_withdrawn_batch_stays_withdrawn_and_keeps_its_rows(spark, lake, folder):
+    records(spark, delta("A", "2020-01-01", name="first")).write.parquet((folder / "history").path)
+    lake.curated.adopt(folder / "history")
+    batches = [delta("A", EARLY, name="second"), delta("B", name="only"), delta("A", name="third", batch_date=DAY_2)]
+    lake.staging.replace(frame(spark, batches))
+    stage_and_merge(lake, DAY_1, DAY_2)
+
+    def corrections_of(batch_date) -> set:
+        retract_batches(lake, SnapshotTable(folder / "corrections"), batch_date)
+        return set(bag(SnapshotTable(folder / "corrections").read(), "name", "correction"))
+
+    assert corrections_of(DAY_1) == {("only", "REMOVED")}
+    assert corrections_of(DAY_2) == {("third", "REMOVED"), ("first", "RESTORED")}
+    assert corrections_of(DAY_2) == set()
+    stage_and_merge(lake, DAY_1, DAY_2)
+    assert bag(lake.curated.read(), "name") == {"first": 1} and lake.staging.read().count() == 3
 
 
 def test_a_merge_into_buckets_shuffles_only_the_incoming_records(spark, folder):
-    table = CuratedTable(folder, bucket_from_rows=0)
-    version = table.merge(records(spark, *valid_deltas(200)))
-    with read_buckets(table.data_folder(), table.layout, version.schema, version.buckets) as history:
+    table = CuratedTable(folder)
+    table.merge(records(spark, *valid_deltas(200)))
+    version = table.rewrite(buckets=8)
+    with read_buckets(*table.data_folders(), table.layout, version.schema, version.buckets) as history:
         plan = final_plan(merge_into_buckets(history, records(spark, *valid_deltas(20)), version.buckets))
     above_union, _, below_union = plan.partition("Union")
     assert "Bucketed: true" in below_union
@@ -151,13 +227,16 @@ def test_a_merge_into_buckets_shuffles_only_the_incoming_records(spark, folder):
 
 
 def test_a_record_from_the_future_is_released_once_its_time_has_come(spark, lake, folder):
-    rejects = [delta("due", "2024-03-05"), delta("not yet", "2024-04-01"), delta("flagless", is_deleted=None)]
+    rejects = [delta("due", "2024-03-05", ingested_at=None), delta("not yet", "2024-04-01"), delta(is_deleted=None)]
     lake.quarantine.append(frame(spark, [{**row, "reject_reason": "ANY"} for row in rejects], REJECT_SCHEMA))
     released = SnapshotTable(folder / "released")
     release_quarantined(lake.quarantine.read(), lake.curated.read(), released, as_of=at("2024-03-05"))
     assert bag(released.read(), "party_key", "newer_than_curated") == {("due", True): 1}
     assert lake.quarantine.read().count() == 3
 
+    merge_released(released, lake.curated)
+    assert bag(lake.curated.read()) == winners([delta("due", "2024-03-05", ingested_at=at("2024-03-02 06:00"))])
+
 
 def test_a_version_is_valid_from_its_own_time_until_just_before_the_next(spark):
     history = version_history(records(spark, delta(updated=EARLY), delta(updated=LATE)))

@@ -28,6 +28,7 @@ from tests.support import TABLE_SETS, assert_matches_sql
 
 STATEMENTS = {
     daily.daily_ingestion_run: daily_sql.CURATED_AFTER_DAILY_RUNS,
+    daily.daily_run_line_quarantine: daily_sql.CURATED_AND_MALFORMED_LINES,
     daily.daily_stage_and_merge: daily_sql.CURATED_AFTER_UNMARKED_BATCHES,
     daily.daily_run_ledger: daily_sql.STEP_OUTCOMES,
     deliveries.csv_permissive_scan: deliveries_sql.SCANNED_RECORDS,
@@ -56,6 +57,7 @@ STATEMENTS = {
     merging.merge_schema_drift: merging_sql.CURATED_AFTER_DRIFT,
     merging.merge_change_feed: merging_sql.CHANGES_OF_MERGE,
     merging.backfill_validated_history: merging_sql.CURATED_AFTER_BACKFILL,
+    merging.retract_merged_batches: merging_sql.CORRECTIONS_OF_RETRACTION,
     parties.latest_keep_ties: parties_sql.LATEST_ROWS_WITH_TIES,
     parties.latest_one_per_key: parties_sql.ONE_LATEST_RECORD,
     parties.active_customers: parties_sql.ACTIVE_CUSTOMERS,
@@ -68,6 +70,7 @@ STATEMENTS = {
     parties.linked_party_groups: parties_sql.LINKED_GROUPS,
     parties.misspelt_party_keys: parties_sql.MISSPELT_KEYS,
     audits.batch_audit_reports: audits_sql.AUDIT_HEADLINE,
+    audits.load_and_query_lake: audits_sql.PARTY_TRACES,
     audits.duplicate_party_keys: audits_sql.DUPLICATE_KEYS,
     audits.top_duplicate_keys: audits_sql.TOP_DUPLICATES,
     audits.raw_vs_curated_counts: audits_sql.COUNT_RECONCILIATION,
@@ -79,6 +82,7 @@ STATEMENTS = {
     audits.rejected_records_lookup: audits_sql.REJECTED_RECORDS,
     audits.reject_reason_summary: audits_sql.REJECT_REASONS,
     audits.reject_recovery: audits_sql.RECOVERIES,
+    audits.rejects_as_of_version: audits_sql.REJECTS_WITH_VERSIONS,
     audits.quarantine_release: audits_sql.RELEASED_RECORDS,
     joins.country_lookup_join: joins_sql.DELTAS_WITH_MARKET,
     joins.hot_key_join: joins_sql.DELTAS_WITH_SEGMENTS,
@@ -91,6 +95,7 @@ STATEMENTS = {
     profiling.values_erased_by_drift: profiling_sql.VALUE_CHANGES,
     profiling.learned_expectations: profiling_sql.EXPECTATION_RESULTS,
     streams.stream_file_pickup: streams_sql.PICKED_UP_ROWS,
+    streams.stream_pickup_and_merge: streams_sql.CURATED_AFTER_VALID_LINES,
     streams.stream_merge_curated: streams_sql.CURATED_AFTER_VALID_ROWS,
     streams.stream_validate_and_route: streams_sql.ROUTED_ROWS,
     streams.stream_hourly_quality: streams_sql.HOURLY_QUALITY,
@@ -100,7 +105,10 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """The selected cases, run side by side because each mostly waits for tiny jobs. Streams take turns."""
+    """The selected cases, run side by side because each mostly waits for tiny jobs.
+
+    Streams take turns, and so do the cases that register the same names in the catalog.
+    """
 
     def compare(query, session, data_dir):
         assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
@@ -109,7 +117,8 @@ def comparisons(spark, request):
     started = {}
     for case in (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames):
         query, tables = case["query"], case["tables"]
-        pool = stream_pool if query.__module__ == streams.__name__ else batch_pool
+        takes_turns = query.__module__ == streams.__name__ or query is audits.load_and_query_lake
+        pool = stream_pool if takes_turns else batch_pool
         started[query, tables] = pool.submit(compare, query, spark.newSession(), request.getfixturevalue(tables))
     yield started
     for pool in (batch_pool, stream_pool):

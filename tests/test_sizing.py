@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from curate.jobs.compaction import compact_folder
+from curate.jobs.compaction import compact, compact_folder
 from curate.jobs.sizing import size_archived_batches
 from curate.session import load_settings, using_defaults, using_settings
 from curate.sources.tables import Tables
@@ -19,14 +19,22 @@ def test_compaction_keeps_every_row_within_the_file_limits(spark, folder, partit
     spark.range(0, 1000, 1, 40).selectExpr("id % 900 AS id").write.parquet((folder / "small").path)
     limits = {"partitions": partitions, "max_rows_per_file": max_rows_per_file}
     for _attempt in range(2):
-        table = compact_folder(folder / "small", folder / "large", **limits)
+        compact_folder(folder / "small", folder / "large", **limits)
 
-    sizes = [pq.read_metadata(path).num_rows for path in parquet_files(table.data_folder())]
-    assert bag(table.read(), "id") == Counter(number % 900 for number in range(1000))
+    sizes = [pq.read_metadata(path).num_rows for path in parquet_files(folder / "large")]
+    assert bag(spark.read.parquet((folder / "large").path)) == Counter((number % 900,) for number in range(1000))
     assert max(sizes) <= max_rows_per_file
     assert len(sizes) <= min(partitions + 1000 // max_rows_per_file, 20)
 
 
+def test_a_folder_can_be_compacted_in_place_and_is_read_by_many_tasks(spark, folder):
+    spark.range(0, 1000, 1, 40).write.parquet((folder / "rows").path)
+    compacted = compact(spark.read.parquet((folder / "rows").path).selectExpr("spark_partition_id()"), folder / "rows")
+    rows_by_reader = bag(compacted.read())
+    assert rows_by_reader.total() == 1000 and len(rows_by_reader) > 1
+    assert len(parquet_files(folder / "rows")) == 1
+
+
 def test_compaction_keeps_a_folder_value_that_looks_like_a_number(spark, folder):
     spark.range(1).selectExpr("id", "'060' AS country").write.partitionBy("country").parquet((folder / "small").path)
     assert bag(compact_folder(folder / "small", folder / "large").read()) == {(0, "060"): 1}

@@ -15,6 +15,8 @@ def test_distinct_keys_are_within_five_percent(spark, any_tables):
     exact = {day: pytest.approx(counts, rel=0.05, abs=2) for day, *counts in run_sql(statement, any_tables)[1]}
     estimates = profiling.approx_unique_keys(spark, any_tables).collect()
     assert {row.batch_date: [row.batch_keys, row.known_keys] for row in estimates} == exact
+    totals = run_sql("SELECT batch_date, count(*) FROM customer_deltas GROUP BY ALL", any_tables)[1]
+    assert {row.batch_date: row.raw_total for row in estimates} == dict(totals)
 
 
 def test_repeated_and_reordered_rows_change_no_estimate(spark, generated_tables):

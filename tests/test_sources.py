@@ -5,15 +5,17 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from curate.operators.deliveries import data_files
-from curate.schema import ARCHIVE_SCHEMA, schema_of
+from curate.operators.drift import layout_changes
+from curate.schema import ARCHIVE_SCHEMA, RECORD_SCHEMA, schema_of
 from curate.session import using_settings
 from curate.sources.archive import restore
 from curate.sources.landing import scan_csv
-from curate.sources.tables import Tables
-from tests.support import DAY_1, DAY_2, DAY_3, HEADER, at, bag, csv_line, deliver, frame, valid_lines
+from curate.sources.tables import Tables, batches_as_stored
+from tests.support import DAY_1, DAY_2, DAY_3, HEADER, at, bag, csv_line, deliver, delta, frame, valid_lines
 
 
 def archive(spark, file_name: str, texts: list[str]):
@@ -55,6 +57,51 @@ def test_a_file_with_carriage_returns_and_a_byte_order_mark_is_well_formed(lake)
     assert bag(lake.landing.scan(), "party_key", "problem") == {("A", None): 1}
 
 
+def test_only_a_line_feed_ends_a_line_and_only_spaces_make_it_blank(lake):
+    path = deliver(lake.landing, DAY_1, "part-2.volume-1.csv", [])
+    path.write_bytes("\n".join([" ", "\t", csv_line("A", name="x\ry"), "\t", "  \r", ""]).encode())
+    assert bag(lake.landing.deltas(), "party_key", "name", "source_file") == {
+        ("A", "x\ry", "part-2.volume-1.csv"): 1,
+        ("\t", None, "part-2.volume-1.csv"): 1,
+    }
+
+
+def test_each_file_can_be_read_as_its_own_header_says(spark, lake):
+    files = {
+        "part-0.csv": ["\ufeff", '"Country",extra, PARTY_KEY ,country', *["SG,x,A,MY"] * 300, "SG,x,B"],
+        "part-1.csv": [csv_line("headless"), csv_line("next")],
+        "part-2.csv": [HEADER],
+    }
+    for name, lines in files.items():
+        deliver(lake.landing, DAY_1, name, []).write_text("\n".join(lines), "utf-8")
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert bag(lake.landing.scan_by_header(), "party_key", "country", "name", "problem") == {
+            ("A", "SG", None, None): 300,
+            ("B", "SG", None, "TOO_FEW_FIELDS"): 1,
+            ("headless", "SG", "Test Person", None): 1,
+            ("next", "SG", "Test Person", None): 1,
+        }
+
+
+def test_each_batch_is_compared_in_the_layout_of_its_own_files(spark, folder):
+    records = frame(spark, [delta()], RECORD_SCHEMA)
+    layouts = {
+        DAY_1: records.drop("dob").withColumn("email", F.lit("a@example.com")),
+        DAY_2: records.withColumn("dob", F.col("dob").cast("string")),
+        DAY_3: records.select("source_updated_at", "party_key", *RECORD_SCHEMA.names[2:]),
+    }
+    for day, rows in layouts.items():
+        rows.write.parquet((folder / f"batch_date={day}").path)
+    changes = layout_changes(batches_as_stored(folder)).filter("change != 'KEPT'")
+    assert set(bag(changes, "batch_date", "column_name", "change")) == {
+        (DAY_1, "dob", "DROPPED"),
+        (DAY_1, "email", "ADDED"),
+        (DAY_2, "dob", "RETYPED"),
+        (DAY_3, "party_key", "MOVED"),
+        (DAY_3, "source_updated_at", "MOVED"),
+    }
+
+
 def test_an_unclosed_quote_does_not_swallow_the_next_line(lake):
     deliver(lake.landing, DAY_1, "part-0.csv", [csv_line("A", name='"Jo'), csv_line("B", name='Jo"')])
     assert bag(lake.landing.deltas(), "party_key") == {"A": 1, "B": 1}
@@ -77,7 +124,7 @@ def test_a_file_is_described_by_its_size_arrival_header_and_records(spark, lake)
 
 def test_restored_files_have_the_headers_and_records_of_their_archive(spark, lake, awkward_tables):
     lines = Tables(spark, awkward_tables).lines
-    restore(lines, lake.landing, lines_per_volume=200)
+    restore(lines, lake.landing, lines_per_piece=200)
     columns = ("batch_date", "file_name", "header_line", "record_lines")
     assert bag(lake.landing.files(), *columns) == bag(data_files(lines), *columns)
 
@@ -85,12 +132,16 @@ def test_restored_files_have_the_headers_and_records_of_their_archive(spark, lak
 def test_an_archived_file_is_restored_line_for_line(spark, lake):
     texts = ["", HEADER, csv_line(name="Zoë"), "   ", '"odd']
     restore(archive(spark, "part-0.csv", texts), lake.landing)
-    assert Path(lake.landing.folder(DAY_1).path, "part-0.csv").read_text("utf-8") == "\n".join(texts) + "\n"
+    restored = Path(lake.landing.folder(DAY_1).path, "piece-0", "part-0.csv")
+    assert restored.read_text("utf-8") == "\n".join(texts) + "\n"
 
 
-def test_a_huge_archived_file_comes_back_in_volumes_that_read_as_one(spark, lake):
-    restore(archive(spark, "part-0.csv", [""] * 12 + [HEADER, *valid_lines(40)]), lake.landing, lines_per_volume=10)
-    assert len(lake.landing.folder(DAY_1).names()) == 6
+def test_a_huge_archived_file_comes_back_in_pieces_that_add_no_line_and_read_as_one(spark, lake):
+    texts = [""] * 12 + ["its,own,header", *valid_lines(40)]
+    restore(archive(spark, "part-0.csv", texts), lake.landing, lines_per_piece=10)
+    pieces = sorted(Path(lake.landing.folder(DAY_1).path).glob("*/part-0.csv"))
+    assert len(pieces) == 5
+    assert "".join(piece.read_text() for piece in pieces).splitlines() == texts
     assert lake.landing.data_files(DAY_1) == ["part-0.csv"]
     assert bag(lake.landing.scan(), "file_name", "problem") == {("part-0.csv", None): 40}
 

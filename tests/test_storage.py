@@ -6,15 +6,18 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from curate.schema import DELTA_SCHEMA, RECORD_SCHEMA, REJECT_SCHEMA
 from curate.session import using_settings
 from curate.storage.layout import BY_COUNTRY, Layout
+from curate.storage.location import Location
+from curate.storage.plain import PlainFolder
 from curate.storage.quarantine import Quarantine
-from curate.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from curate.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, store, workspace
 from curate.storage.versioned import ConcurrentWriteError, SnapshotTable
-from tests.support import DAY_1, DAY_2, at, bag, delta, final_plan, frame, parquet_files, valid_deltas
+from tests.support import DAY_1, DAY_2, at, bag, delta, fail, final_plan, frame, parquet_files, valid_deltas
 
 
 def test_odd_folder_values_come_back_exactly(spark, folder):
@@ -72,10 +75,43 @@ def test_rolling_back_frees_the_folder_of_the_bad_version(spark, folder):
     good, bad = table.replace(spark.range(1)), table.replace(spark.range(2))
     table.roll_back(good.number)
     assert table.read().count() == 1
-    assert table.unused_folders() == [table.data_folder(bad).path]
+    assert table.unused_folders() == [folder.path for folder in table.data_folders(bad)]
     assert table.unused_folders(keep_versions=2) == []
 
 
+def test_a_plain_read_of_a_root_fails_instead_of_showing_drafts_or_old_versions(spark, lake):
+    for _version in range(2):
+        lake.staging.replace(frame(spark, [delta()]))
+        lake.curated.merge(frame(spark, [delta()], RECORD_SCHEMA))
+    for table in (lake.staging, lake.curated):
+        with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+            spark.read.parquet(table.root.path)
+
+
+def test_a_run_retires_the_old_versions_that_it_wrote_and_only_lists_the_others(spark, folder):
+    of_earlier_run = SnapshotTable(folder).replace(spark.range(1))
+    table = SnapshotTable(folder)
+    versions = [of_earlier_run, *(table.replace(spark.range(rows)) for rows in (2, 3, 4))]
+    table.retire_own_folders(keep_versions=2)
+    assert [table.data_folders(version)[0].exists() for version in versions] == [True, False, True, True]
+    assert table.unused_folders(keep_versions=2) == [table.data_folders(of_earlier_run)[0].path]
+
+
+def test_a_plain_folder_outlives_a_failed_write_and_a_stop_between_its_renames(spark, folder, monkeypatch):
+    plain, move = PlainFolder(folder / "numbers"), Location.move_to
+    plain.replace(spark.range(1))
+    with pytest.raises(Exception, match="made-up outage"):
+        plain.replace(spark.range(100).selectExpr("if(id = 99, raise_error('made-up outage'), id) AS id"))
+    assert bag(spark.read.parquet(plain.root.path), "id") == {0: 1}
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", lambda own, to: fail() if to.name == "numbers" else move(own, to))
+        plain.replace(plain.read().selectExpr("id + 1 AS id"))
+    plain.finish_interrupted_swap()
+    assert bag(spark.read.parquet(plain.root.path), "id") == {1: 1}
+    assert bag(spark.read.parquet(plain.unused_folders()[0]), "id") == {0: 1}
+
+
 def test_an_absent_curated_table_is_empty_and_has_the_record_schema(lake):
     assert lake.curated.read().schema == RECORD_SCHEMA
     assert lake.curated.read().isEmpty()
@@ -109,6 +145,14 @@ def test_adopted_history_is_merged_from_and_never_changed(spark, lake, folder):
     assert parquet_files(history) == files
 
 
+def test_the_further_columns_of_adopted_history_survive_a_merge(spark, lake, folder):
+    history = frame(spark, [delta("A")], RECORD_SCHEMA).withColumn("email", F.lit("a@example.com"))
+    history.write.parquet((folder / "history").path)
+    lake.curated.adopt(folder / "history")
+    lake.curated.merge(frame(spark, [delta("B")], RECORD_SCHEMA))
+    assert set(bag(lake.curated.read(), "party_key", "email")) == {("A", "a@example.com"), ("B", None)}
+
+
 def test_outdated_rows_of_adopted_history_are_not_offered_as_active(spark, lake, folder):
     rows = [delta("A", "2024-01-01"), delta("A", is_deleted=True), delta("B"), delta("B")]
     frame(spark, rows, RECORD_SCHEMA).write.parquet((folder / "history").path)
@@ -153,6 +197,12 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_workspace_is_given_back_at_the_end_of_its_block(spark):
+    with workspace(spark, "numbers") as folder:
+        assert store(spark.range(3), folder / "rows").count() == 3
+    assert not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

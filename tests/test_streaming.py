@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from curate.schema import DELTA_SCHEMA
 from curate.sources.inbox import stream_deltas
 from curate.storage.curated import CuratedTable
-from curate.storage.layout import BY_BATCH_AND_COUNTRY
+from curate.storage.layout import BY_BATCH_AND_COUNTRY, Layout
 from curate.storage.versioned import SnapshotTable
 from curate.streaming import jobs
 from curate.streaming.sinks import StreamOutput, wait_for
@@ -34,7 +33,7 @@ def forget_commits(checkpoint) -> None:
 
 
 def test_each_file_is_picked_up_once_however_late_it_lands(lake, folder):
-    staged = StreamOutput(folder / "staged", DELTA_SCHEMA, BY_BATCH_AND_COUNTRY)
+    staged = lake.staging
 
     def pick_up() -> set[Path]:
         wait_for(jobs.pick_up_files(lake.landing, staged, folder / "checkpoint"))
@@ -50,6 +49,43 @@ def test_each_file_is_picked_up_once_however_late_it_lands(lake, folder):
     assert bag(staged.read(), "party_key", "batch_date") == {("A", DAY_1): 1, ("late", DAY_1): 1, ("B", DAY_2): 1}
 
 
+def test_a_pickup_that_died_before_its_commit_stages_nothing_twice(lake, folder):
+    deliver(lake.landing, DAY_1, "part-0.csv", [csv_line("A")])
+    wait_for(jobs.pick_up_files(lake.landing, lake.staging, folder / "checkpoint"))
+    forget_commits(folder / "checkpoint")
+    wait_for(jobs.pick_up_files(lake.landing, lake.staging, folder / "checkpoint"))
+    assert bag(lake.staging.read(), "party_key") == {"A": 1}
+
+
+def test_files_are_picked_up_a_few_at_a_time_and_merged_with_their_folder_columns(lake, folder):
+    for number, country in enumerate(["SG", "sg", ""]):
+        lines = [csv_line(f"K{number}", country=country), csv_line("K0", "2099-01-01T00:00:00")]
+        deliver(lake.landing, DAY_1, f"part-{number}.csv", lines)
+    wait_for(jobs.pick_up_files(lake.landing, lake.staging, folder / "pickup", max_files=2))
+    wait_for(jobs.merge_staged_continuously(lake.staging, lake.curated, lake.quarantine, folder / "merge", None, 1))
+
+    assert lake.staging.current().number == lake.curated.current().number == 2
+    assert bag(lake.curated.read(), "country", "source_updated_at") == {
+        (country, at("2024-03-01 10:00")): 1 for country in ("SG", "sg", None)
+    }
+    assert bag(lake.quarantine.read(), "reject_reason", "batch_date") == {("INVALID_SOURCE_UPDATED_AT", DAY_1): 1}
+
+
+@pytest.mark.parametrize("layout", [BY_BATCH_AND_COUNTRY, Layout(("country", "batch_date"))])
+def test_an_inbox_that_is_split_into_folders_gives_the_rows_of_a_flat_one(spark, folder, layout):
+    deltas = frame(spark, [delta(country=country) for country in ("SG", "sg", "060", "N/A %20+", None)])
+    layout.write(deltas, (folder / "inbox").path)
+    copy = StreamOutput(folder / "copy", deltas.schema)
+    wait_for([copy.start(stream_deltas(folder / "inbox", max_files=3), folder / "checkpoint")])
+    assert bag(copy.read()) == bag(deltas)
+
+
+def test_a_row_without_a_batch_date_stops_the_stream(lake, folder, arrive):
+    deltas = arrive(delta("A", "2099-01-01", batch_date=None))
+    with pytest.raises(StreamingQueryException, match="has no batch_date"):
+        wait_for(jobs.merge_continuously(deltas, lake.curated, folder / "checkpoint"))
+
+
 def test_a_micro_batch_whose_merge_died_is_merged_on_restart(lake, folder, arrive, monkeypatch):
     deltas = arrive(delta("A"), delta(None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -62,7 +98,8 @@ def test_a_micro_batch_whose_merge_died_is_merged_on_restart(lake, folder, arriv
 
 
 def test_a_stream_can_merge_into_a_bucketed_table(folder, arrive):
-    curated = CuratedTable(folder / "curated", bucket_from_rows=0)
+    curated = CuratedTable(folder / "curated")
+    curated.rewrite(buckets=8)
     for rows in ([delta("A", name="old"), delta("B", name="kept")], [delta("A", "2024-03-01 11:00", name="new")]):
         wait_for(jobs.merge_continuously(arrive(*rows), curated, folder / "checkpoint"))
     assert curated.current().buckets
