@@ -233,9 +233,8 @@ def _bucket_members(nodes: DataFrame, folder: Location) -> DataFrame:
 def _pairs_with_centre(members: DataFrame) -> DataFrame:
     """A group for each member and its centre. The centre is the left block, so links name it as the ``partner``."""
     pairs = members.filter(F.col("node") != F.col("centre")).select("centre", "node").distinct()
-    both = pairs.select(
-        F.monotonically_increasing_id().alias("group"), F.posexplode(F.array("centre", "node")).alias("block", "node")
-    )
+    sides = F.posexplode(F.array("centre", "node")).alias("block", "node")
+    both = pairs.select(F.xxhash64("centre", "node").alias("group"), sides)
     return both.withColumns({"first_partner": 1 - F.col("block"), "last_partner": 1 - F.col("block")})
 
 
