@@ -129,8 +129,9 @@ def compare_texts(rows: DataFrame, others: Sequence[str], threshold: float, spot
     added = {"fingerprint": fingerprint(own)}
     for name, other in zip(others, sets):
         added |= {f"{name}_fingerprint": fingerprint(other), f"near_{name}": likeness(own, other, threshold)}
-    kept = {name: F.col("row")[name] for name in rows.columns}
-    return signed.select(*(column.alias(name) for name, column in (kept | added).items()))
+    compared = signed.select("row", *(column.alias(name) for name, column in added.items()))
+    kept = (compared["row"][name].alias(name) for name in rows.columns if name not in added)
+    return compared.select(*kept, *added)
 
 
 def match_documents(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs = SpotSigs()) -> Matches:

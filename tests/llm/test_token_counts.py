@@ -75,5 +75,6 @@ def test_an_empty_table_gives_no_counts(spark, folder, tokenizer):
 def test_the_query_counts_as_the_library_does(spark, generated_tables):
     docs = queries.corpus_table(spark, generated_tables).collect()
     ids = library_ids(doc.text for doc in docs)
-    expected = {doc.doc_id: (doc.doc_id, len(doc.text.encode()), len(own), len(own) > 1024) for doc, own in zip(docs, ids)}
-    assert by_id(queries.token_counts(spark, generated_tables)) == expected
+    assert by_id(queries.token_counts(spark, generated_tables)) == {
+        doc.doc_id: (doc.doc_id, len(doc.text.encode()), len(own), len(own) > 1024) for doc, own in zip(docs, ids)
+    }
