@@ -59,15 +59,16 @@ def run_daily(
     try:
         done = [] if restage else sorted(lake.markers.marked().intersection(batch_dates))
         _report_late_files(lake, done, notify)
+        earlier = lake.ledger.last_successes(done)
         files = {day: lake.landing.data_files(day) for day in journal.open_batches() if day not in done}
-        journal.record([*_skipped("detect", done), *_detected(files)])
+        journal.record([*_as_before("detect", done, earlier), *_detected(files)])
 
         delivered = [day for day in files if files[day]]
         validation = None
         if delivered:
             deltas, malformed_lines = _parse(lake, delivered, distrust_files)
             validation = validate_hard(deltas, threshold=threshold, malformed_lines=malformed_lines, notify=notify)
-        journal.record([*_skipped("validate", done), *(_gate_result(validation, day) for day in delivered)])
+        journal.record([*_as_before("validate", done, earlier), *(_gate_result(validation, day) for day in delivered)])
 
         passed = journal.open_batches()
         if pending := {day: files[day] for day in passed if day in files}:
@@ -106,8 +107,10 @@ def _report_late_files(lake: Lake, batch_dates: Sequence[date], notify: Notify)
             notify(Notice("LATE_FILES", f"not loaded: {', '.join(late)}", batch_date, logging.WARNING))
 
 
-def _skipped(step: str, batch_dates: Sequence[date]) -> list[StepResult]:
-    return [StepResult(day, step, StepStatus.SKIPPED, detail="the batch is marked done") for day in batch_dates]
+def _as_before(step: str, done: Sequence[date], earlier: Mapping[tuple[date, str], StepResult]) -> Iterator[StepResult]:
+    """A marked batch keeps the results that led to its marker, so a repeated run shows the same in the ledger."""
+    for day in done:
+        yield earlier.get((day, step), StepResult(day, step, StepStatus.SKIPPED, detail="the batch is marked done"))
 
 
 def _detected(files: Mapping[date, Sequence[str]]) -> Iterator[StepResult]:

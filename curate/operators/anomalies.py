@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curate.defaults import ALLOWED_COUNTRIES
+from curate.functions.compare import any_of, share
 from curate.operators.gate import findings, gate_metrics
-from curate.operators.rules import hard_rules, rule_results, soft_rules
+from curate.operators.rules import hard_rules, soft_rules
 from curate.schema import BATCH, KEY, LINEAGE_COLUMNS
+from curate.storage.scratch import materialize
 
 FILE_SIZE_SIGNAL = "row_count"
 
+# The columns in which a healthy feed has many different values.
+VARIED_COLUMNS = (KEY, "source_updated_at", "name", "dob", "ingested_at")
+
 # Turns the median absolute deviation of normally distributed values into their standard deviation.
 _MAD_TO_DEVIATION = 1.4826
 
@@ -55,8 +60,8 @@ def customer_signals() -> dict[str, Column]:
     }
 
 
-def score_signals(deltas: DataFrame, signals: Mapping[str, Column], sensitivity: Sensitivity) -> DataFrame:
-    """One row per file and signal: the ``observed`` and ``expected`` value, and their distance as ``score``.
+def score_signals(files: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """For each row of :func:`signal_counts`: the ``observed`` and ``expected`` value, and their distance as ``score``.
 
     The expected value is the median over the preceding batches, so an earlier outage does not become the
     norm, and no batch is judged by itself or by later ones. The score is in standard deviations. These add up
@@ -64,7 +69,6 @@ def score_signals(deltas: DataFrame, signals: Mapping[str, Column], sensitivity:
     Shares are compared on the arcsine scale, where their sampling noise depends on the file size alone.
     The score is null until there is enough history.
     """
-    files = _signal_counts(deltas, signals)
     is_size = F.col("signal") == FILE_SIZE_SIGNAL
     observed = F.when(is_size, F.col("total_rows")).otherwise(F.col("hits") / F.col("total_rows"))
     # Anscombe's offsets keep the noise even in small files and for rare signals.
@@ -86,14 +90,20 @@ def score_signals(deltas: DataFrame, signals: Mapping[str, Column], sensitivity:
 
 
 def file_anomalies(
-    deltas: DataFrame, signals: Mapping[str, Column] | None = None, sensitivity: Sensitivity = Sensitivity()
+    deltas: DataFrame,
+    signals: Mapping[str, Column] | None = None,
+    sensitivity: Sensitivity = Sensitivity(),
+    varied_columns: Sequence[str] = (),
 ) -> DataFrame:
     """One row per delivered file: whether it is ``anomalous``, in which signals, and its most unusual one.
 
     ``missed_by_thresholds`` marks the anomalous files of batches that the gate and the soft rules let pass
-    without a word.
+    without a word. Each of ``varied_columns`` is also watched for being stuck on any one value, as under a clock
+    that stands still or a record sent in a loop. That takes a shuffle of the column.
     """
-    scored = score_signals(deltas, signals or customer_signals(), sensitivity)
+    signals = {**(signals or customer_signals()), **{rule.name.lower(): rule.broken for rule in soft_rules()}}
+    counts = materialize(signal_counts(deltas, signals, varied_columns), "signals")
+    scored = score_signals(counts, sensitivity)
     distance = F.abs("score")
     worst = F.max(F.when(distance.isNotNull(), F.struct(distance, "signal", "observed", "expected", "score")))
     unusual = F.sort_array(F.collect_list(F.when(distance > sensitivity.max_score, F.col("signal"))))
@@ -103,19 +113,26 @@ def file_anomalies(
         F.nullif(F.array_join(unusual, ","), F.lit("")).alias("anomalous_signals"),
         (F.size(unusual) > 0).alias("anomalous"),
     )
-    was_noticed = F.array_contains(_batches_over_thresholds(deltas).agg(F.collect_set(BATCH)).scalar(), F.col(BATCH))
-    return files.withColumn("missed_by_thresholds", F.col("anomalous") & ~was_noticed)
+    noticed = _batches_over_thresholds(deltas, counts).agg(F.collect_set(BATCH)).scalar()
+    return files.withColumn("missed_by_thresholds", F.col("anomalous") & ~F.array_contains(noticed, F.col(BATCH)))
 
 
-def _signal_counts(deltas: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
-    # Without the filter, the later join would add it to one of its sides only, and they could not share this scan.
+def signal_counts(deltas: DataFrame, signals: Mapping[str, Column], varied_columns: Sequence[str] = ()) -> DataFrame:
+    """Per file and ``signal``, its ``hits``. Those of ``stuck_<column>`` are the repeats of the commonest value."""
     dated = deltas.filter(F.isnotnull(BATCH))
     files = dated.groupBy(*LINEAGE_COLUMNS).agg(
         F.count("*").alias("total_rows"),
         F.count("*").alias(FILE_SIZE_SIGNAL),
         *(F.count_if(condition).alias(name) for name, condition in signals.items()),
     )
-    return files.unpivot([*LINEAGE_COLUMNS, "total_rows"], None, "signal", "hits")
+    counts = files.unpivot([*LINEAGE_COLUMNS, "total_rows"], None, "signal", "hits")
+    if not varied_columns:
+        return counts
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(f"stuck_{name}") for name in varied_columns)
+    values = dated.select(*LINEAGE_COLUMNS, *hashes).unpivot(list(LINEAGE_COLUMNS), None, "signal", "value")
+    repeats = F.zeroifnull(F.max(F.when(F.isnotnull("value"), F.col("count") - 1)))
+    by_column = values.groupBy(*values.columns).count().groupBy(*LINEAGE_COLUMNS, "signal")
+    return counts.unionByName(by_column.agg(F.sum("count").alias("total_rows"), repeats.alias("hits")))
 
 
 def _baselines(files: DataFrame, sensitivity: Sensitivity) -> DataFrame:
@@ -134,10 +151,12 @@ def _baselines(files: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     return history.select(BATCH, "signal", F.size("levels").alias("history_batches"), "centre", spread.alias("spread"))
 
 
-def _batches_over_thresholds(deltas: DataFrame) -> DataFrame:
+def _batches_over_thresholds(deltas: DataFrame, counts: DataFrame) -> DataFrame:
     rules = hard_rules()
     blocked = gate_metrics(findings(deltas, rules), rules).filter("blocked")
-    alerted = rule_results(deltas, soft_rules()).filter(~F.col("passed"))
+    shares = counts.groupBy(BATCH, "signal").agg(share(F.sum("hits"), F.sum("total_rows")).alias("share"))
+    alerts = ((F.col("signal") == rule.name.lower()) & (F.col("share") > rule.threshold) for rule in soft_rules())
+    alerted = shares.filter(any_of(alerts))
     return blocked.select(BATCH).union(alerted.select(BATCH))
 
 

@@ -1,17 +1,6 @@
 """The results of :mod:`curate.plans.daily` in DuckDB SQL."""
 
-from curate.plans.shared_sql import (
-    BREAKS_A_RULE,
-    DATA_FILE_LINES,
-    DELIVERED,
-    RECORD,
-    blocked_batches,
-    clean,
-    fields_of,
-    merged,
-    parsed,
-    rejects,
-)
+from curate.plans.shared_sql import BREAKS_A_RULE, DELIVERED, blocked_batches, clean, merged, read_by_header, rejects
 
 CURATED_AFTER_DAILY_RUNS = f"WITH delivered AS {DELIVERED} SELECT * FROM {merged(clean('delivered'))}"
 
@@ -43,23 +32,9 @@ SELECT batch_date, 'ingest', if(files = 0 OR blocked, 'SKIPPED', 'SUCCEEDED'),
 FROM batches
 """
 
-_COLUMNS = RECORD.split(", ")
-_LINES_BY_HEADER = f"""(
-    SELECT batch_date, file_name, line_text, if(list_has_any(names, {_COLUMNS}), names, {_COLUMNS}) AS header
-    FROM (
-        SELECT *, [trim(lower(field), ' ') FOR field IN {fields_of("first_line")}] AS names
-        FROM (
-            SELECT *, first(line_text) OVER in_file AS first_line, row_number() OVER in_file AS place
-            FROM {DATA_FILE_LINES} WHERE trim(line_text, ' ') <> ''
-            WINDOW in_file AS (PARTITION BY batch_date, file_name ORDER BY line_no)
-        )
-    )
-    WHERE place > 1 OR NOT list_has_any(names, {_COLUMNS})
-)"""
-_READ_BY_HEADER = parsed(_LINES_BY_HEADER, lambda at: f"fields[list_position(header, {_COLUMNS}[{at}])]", "len(header)")
-
 CURATED_AND_MALFORMED_LINES = f"""
-WITH lines AS {_READ_BY_HEADER}, well_formed AS (SELECT * FROM lines WHERE problem IS NULL), passed AS (
+WITH lines AS {read_by_header("landing_lines")},
+well_formed AS (SELECT * FROM lines WHERE problem IS NULL), passed AS (
     SELECT batch_date FROM (
         SELECT batch_date, 1 AS line, (problem IS NOT NULL)::INT AS fault FROM lines
         UNION ALL SELECT batch_date, 0, 1 FROM {rejects("well_formed")}

@@ -18,6 +18,7 @@ from curate.operators.deliveries import (
 )
 from curate.plans.workspace import scratch_lake
 from curate.schema import BATCH, KEY, RECORD_COLUMNS, schema_of
+from curate.sources.archive import restore
 from curate.sources.local import local_frame
 from curate.sources.tables import Tables
 from curate.storage.scratch import materialize
@@ -48,6 +49,14 @@ def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_by_header(lines, materialize(data_files(lines), "files"))
 
 
+def reshaped_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of files with missing, surplus or reordered columns, each read as its own header says."""
+    tables = Tables(spark, data_dir)
+    landing = scratch_lake(tables).landing
+    restore(tables.reshaped_lines, landing)
+    return landing.scan_by_header().select(*RECORD_COLUMNS, BATCH, "file_name", "problem")
+
+
 def detect_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether its files were there for the 06:00 run, came while it waited, or missed it."""
     lines = Tables(spark, data_dir).lines

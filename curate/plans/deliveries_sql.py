@@ -1,6 +1,6 @@
 """The results of :mod:`curate.plans.deliveries` in DuckDB SQL."""
 
-from curate.plans.shared_sql import DATA_FILE_LINES, DELIVERED, RECORD, RUN_TIME, delivered, stamped
+from curate.plans.shared_sql import DATA_FILE_LINES, DELIVERED, RECORD, RUN_TIME, delivered, read_by_header, stamped
 
 _FILES = f"""(
     SELECT batch_date, file_name, max(arrived_at) AS arrived_at,
@@ -36,6 +36,8 @@ RECORDS_BY_HEADER = f"""
 SELECT {RECORD}, batch_date, file_name, {_IS_REORDERED} AS read_by_name, problem FROM {_BY_HEADER}
 """
 
+RESHAPED_RECORDS = f"SELECT {RECORD}, batch_date, file_name, problem FROM {read_by_header('reshaped_lines')}"
+
 ARRIVAL_STATUS = f"""
 WITH calendar AS (
     SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY))::DATE AS batch_date

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curate.operators.anomalies import file_anomalies
+from curate.operators.anomalies import VARIED_COLUMNS, file_anomalies
 from curate.operators.audit import curated_health
 from curate.operators.drift import layout_changes, value_changes
 from curate.operators.expectations import check, customer_features, learn
@@ -89,3 +89,8 @@ def learned_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file scored against the batches before it, to catch failures that pass the thresholds."""
     return file_anomalies(Tables(spark, data_dir).deltas)
+
+
+def monitored_feed_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the monitored feed scored against earlier batches, stuck clocks and looping records included."""
+    return file_anomalies(Tables(spark, data_dir).monitored_deltas, varied_columns=VARIED_COLUMNS)

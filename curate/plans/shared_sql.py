@@ -81,6 +81,29 @@ def parsed(record_lines: str, field_at: Callable[[int], str], field_count: str =
 DELIVERED = delivered(lambda position: f"fields[{position}]")
 
 
+def read_by_header(table: str) -> str:
+    """:func:`parsed` for the data files in a table of lines, each in the layout that its first line gives."""
+    columns = RECORD.split(", ")
+    record_lines = rf"""(
+        SELECT batch_date, file_name, line_text, if(list_has_any(names, {columns}), names, {columns}) AS header
+        FROM (
+            SELECT *, [trim(lower(field), ' ') FOR field IN {fields_of("first_line")}] AS names
+            FROM (
+                SELECT *, first(line_text) OVER in_file AS first_line, row_number() OVER in_file AS place
+                FROM (
+                    SELECT batch_date, file_name, line_no,
+                           if(line_no = 1, regexp_replace(line_text, '^\x{{FEFF}}', ''), line_text) AS line_text
+                    FROM {table} WHERE file_name LIKE 'part-%.csv'
+                )
+                WHERE trim(line_text, ' ') <> ''
+                WINDOW in_file AS (PARTITION BY batch_date, file_name ORDER BY line_no)
+            )
+        )
+        WHERE place > 1 OR NOT list_has_any(names, {columns})
+    )"""
+    return parsed(record_lines, lambda at: f"fields[list_position(header, '{columns[at - 1]}')]", "len(header)")
+
+
 def stamped(deltas: str) -> str:
     """The deltas with the run time of their batch for a missing arrival time."""
     return f"(SELECT * REPLACE (coalesce(ingested_at, {RUN_TIME}) AS ingested_at) FROM {deltas})"

@@ -46,6 +46,11 @@ class Tables:
         """Raw changes in whatever layout the feed has moved to. The schema comes from the files."""
         return self.spark.read.option("mergeSchema", True).parquet(self.location("drifted_deltas").path)
 
+    @property
+    def monitored_deltas(self) -> DataFrame:
+        """Raw changes of a feed that is watched for failures which break no rule."""
+        return self._read("monitored_deltas", DELTA_SCHEMA)
+
     @property
     def curated(self) -> DataFrame:
         """The curated records that merges start from."""
@@ -61,6 +66,11 @@ class Tables:
         """The line archive: delivered files, one row per line."""
         return self._read("landing_lines", ARCHIVE_SCHEMA)
 
+    @property
+    def reshaped_lines(self) -> DataFrame:
+        """The line archive of files that each have a layout of their own."""
+        return self._read("reshaped_lines", ARCHIVE_SCHEMA)
+
     @property
     def markers(self) -> DataFrame:
         """One row per batch that was staged to its end."""

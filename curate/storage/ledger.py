@@ -9,6 +9,7 @@ from enum import Enum
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from curate.functions.clock import utc_now
@@ -78,3 +79,14 @@ class RunLedger:
     def latest(self) -> DataFrame:
         """For each batch, the results of its most recent attempt."""
         return latest_per_key(self.history(), [BATCH], ["started_at", "attempt_id"])
+
+    def last_successes(self, batch_dates: Sequence[date]) -> dict[tuple[date, str], StepResult]:
+        """By batch and step, the result of the most recent attempt in which that step succeeded."""
+        if not batch_dates:
+            return {}
+        wanted = F.col(BATCH).isin(list(batch_dates)) & (F.col("status") == StepStatus.SUCCEEDED.value)
+        rows = latest_per_key(self.history().filter(wanted), [BATCH, "step"], ["started_at"], ties="one")
+        return {
+            (day, step): StepResult(day, step, StepStatus.SUCCEEDED, *outcome)
+            for day, step, *outcome in rows.select(BATCH, "step", "item_count", "detail").collect()
+        }

@@ -28,6 +28,7 @@ SCHEMAS = {
         StructType([DELTA_SCHEMA[name] for name in _KEPT_AFTER_DRIFT]), email=StringType(), segment=StringType()
     ),
     "landing_lines": ARCHIVE_SCHEMA,
+    "reshaped_lines": ARCHIVE_SCHEMA,
     "batch_markers": MARKER_SCHEMA,
     "party_segments": SEGMENT_SCHEMA,
     "country_codes": COUNTRY_SCHEMA,
@@ -96,6 +97,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "customer_rejects": rejects,
         "drifted_deltas": [{**row, **dice.choice(extras)} for row in dice.choices(deltas, k=200)],
         "landing_lines": _archive(dice),
+        "reshaped_lines": _archive(random.Random(seed)),
         "batch_markers": [
             {"batch_date": DAYS[0], "completed_at": _run_time(DAYS[0])},
             {"batch_date": DAYS[3], "completed_at": None},

@@ -91,3 +91,14 @@ def test_the_outages_in_the_generated_feed_are_flagged(spark, generated_tables):
     outages = run_sql(statement, generated_tables)[1]
     verdicts = by_file(profiling.feed_anomaly_detection(spark, generated_tables))
     assert outages and all(verdicts[file].anomalous for file in outages)
+
+
+def test_a_column_stuck_on_any_value_is_flagged_and_most_files_are_left_alone(spark, generated_tables):
+    statement = """
+        SELECT batch_date, source_file FROM monitored_deltas GROUP BY ALL
+        HAVING count(*) > 30 AND least(count(DISTINCT name), count(DISTINCT source_updated_at)) < 0.4 * count(*)
+    """
+    verdicts = by_file(profiling.monitored_feed_failures(spark, generated_tables))
+    stuck = [verdicts[file] for file in run_sql(statement, generated_tables)[1] if verdicts[file].score is not None]
+    assert stuck and all("stuck_" in verdict.anomalous_signals for verdict in stuck)
+    assert sum(verdict.anomalous for verdict in verdicts.values()) < 0.25 * len(verdicts)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from curate.jobs.daily import run_daily, stage_and_merge
+from curate.jobs.daily import STEPS, run_daily, stage_and_merge
 from curate.jobs.staging import StagingStatus, stage, stage_deliveries, stage_well_formed
 from curate.operators.deliveries import files_after_marker
 from tests.support import DAY_1, DAY_2, DAY_3, at, bag, codes, csv_line, deliver, fail, parquet_files, valid_lines
@@ -107,6 +107,7 @@ def test_a_restart_merges_what_was_staged_whatever_has_landed_since(lake, notice
     assert lake.curated.read().count() == 30 and not lake.quarantine.root.exists()
     assert codes(notices) == [("LATE_FILES", DAY_1), ("RUN_SUCCEEDED", DAY_1)]
     assert notices[0].message == "not loaded: part-1.csv"
+    assert {step[1:] for step in latest_steps(lake)} == set(zip(STEPS, ["SUCCEEDED"] * 3, (1, 30, 30)))
 
 
 def test_malformed_lines_are_set_aside_once_and_the_others_passed_on(lake):

@@ -35,6 +35,7 @@ STATEMENTS = {
     deliveries.csv_corrupt_quarantine: deliveries_sql.MALFORMED_LINES,
     deliveries.csv_header_check: deliveries_sql.HEADER_VERDICTS,
     deliveries.csv_scan_by_header: deliveries_sql.RECORDS_BY_HEADER,
+    deliveries.reshaped_csv_scan: deliveries_sql.RESHAPED_RECORDS,
     deliveries.detect_batch_files: deliveries_sql.ARRIVAL_STATUS,
     deliveries.late_files_after_marker: deliveries_sql.FILES_AFTER_MARKER,
     deliveries.batch_volume_sizing: deliveries_sql.VOLUME_SIZING,
