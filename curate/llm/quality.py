@@ -28,9 +28,14 @@ _DIGIT_BITS = 16
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of hashed n-grams, the log of its probability in the target over that in the raw corpus."""
+    """For each bucket of hashed n-grams, the log of its probability in the target over that in the raw corpus.
+
+    Likelihoods are comparable only at equal length; else a faint bias, summed over a long document, outweighs real
+    junk. So a longer text gets the log weight of ``example_words`` words at the mean of all its own.
+    """
 
     log_ratios: np.ndarray
+    example_words: int = 32
 
     @classmethod
     def fit(cls, docs: DataFrame, buckets: int = 2**18, smoothing: float = 10.0) -> ImportanceModel:
@@ -59,14 +64,16 @@ class ImportanceModel:
     def log_weights(self, texts: pa.Array) -> np.ndarray:
         """The log importance weight of each whole text; 0 for one without words."""
         features, owner = _hashed_ngrams(texts, len(self.log_ratios))
-        return np.bincount(owner, self.log_ratios[features].sum(axis=0), len(texts)).astype(np.float64)
+        totals = np.bincount(owner, self.log_ratios[features].sum(axis=0), len(texts))
+        return totals / np.maximum(np.bincount(owner, minlength=len(texts)) / self.example_words, 1)
 
 
-def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, *, widen: bool = False) -> DataFrame:
     """Per row: its key, ``doc_id``, ``log_weight``, and whether it is ``kept`` in a sample of ``share`` of the rows.
 
     The noise is a hash of the seed, the id and the text, so reruns and retried tasks agree. Repeated rows therefore
-    tie, and rows that tie for the last place all stay.
+    tie, and rows that tie for the last place all stay. With ``widen``, the sample is at least as large as the number
+    of rows that are likelier in the target than in the raw corpus.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
@@ -80,7 +87,8 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
 
     lots = keyed(docs, doc_id(), text()).withColumn("lot", F.xxhash64(F.lit(seed), *DOCUMENT_KEY))
     drawn = materialize(map_texts(lots, draw, "log_weight double, priority long", [*DOCUMENT_KEY, "doc_id"]), "draws")
-    wanted = round(share * drawn.count())
+    total, likely = drawn.agg(F.count("*"), F.count_if(F.col("log_weight") > 0)).first()
+    wanted = max(round(share * total), likely if widen else 0)
     kept = F.col("priority") >= _kth_largest(drawn, "priority", wanted) if wanted else F.lit(False)
     return drawn.withColumn("kept", kept).drop("priority")
 
@@ -88,8 +96,9 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
 def classify_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
     """``doc_id``, ``log_weight`` and ``kept`` of every row, with the documents labelled ``quality`` 1 as the target.
 
-    By default the sample takes the share that is good among the labelled documents. Null labels count as missing,
-    a document with conflicting labels as bad, and without any label everything is kept.
+    By default the sample takes the share that is good among the labelled documents, and is widened if more than that
+    look like the target. Null labels count as missing, a document with conflicting labels as bad, and without any
+    label everything is kept.
     """
     return _decisions(docs, labels, share, seed).drop(*DOCUMENT_KEY)
 
@@ -104,9 +113,11 @@ def _decisions(docs: DataFrame, labels: DataFrame, share: float | None, seed: in
     verdicts = labels.select(doc_id(), (F.col("quality") == 1).alias("is_good")).dropna()
     verdicts = materialize(verdicts.groupBy("doc_id").agg(F.every("is_good").alias("is_target")), "labels")
     labelled = lookup_join(docs.select(doc_id(), text()), verdicts, "doc_id", "left")
-    if share is None:
-        share = labelled.agg(F.coalesce(F.avg(F.col("is_target").cast("int")), F.lit(1.0))).first()[0]
-    return resample(docs, ImportanceModel.fit(labelled), share, seed)
+    model = ImportanceModel.fit(labelled)
+    if share is not None:
+        return resample(docs, model, share, seed)
+    (good_share,) = labelled.agg(F.coalesce(F.avg(F.col("is_target").cast("int")), F.lit(1.0))).first()
+    return resample(docs, model, good_share, seed, widen=True)
 
 
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
