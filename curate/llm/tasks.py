@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -28,6 +29,7 @@ Columns = Mapping[str, pa.Array | np.ndarray]
 TEXT_BYTES_PER_CALL = 2**20
 
 _contexts_with_code: WeakSet[SparkContext] = WeakSet()
+_sending_code = Lock()
 
 
 def map_partitions(
@@ -110,13 +112,17 @@ def map_groups(
 def send_code_to_executors(spark: SparkSession) -> None:
     """Let Python workers import this library even where it is installed on the submitting machine alone."""
     package = Path(curate.__file__).parent
-    if spark.sparkContext in _contexts_with_code or not package.is_dir():
-        return
+    with _sending_code:
+        if spark.sparkContext not in _contexts_with_code and package.is_dir():
+            folder = scratch_folder(spark, "code")
+            folder.create_file("curate-code.zip", _zipped(package))
+            spark.sparkContext.addPyFile((folder / "curate-code.zip").uri())
+            _contexts_with_code.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark, "code")
-    folder.create_file("curate-code.zip", content.getvalue())
-    spark.sparkContext.addPyFile((folder / "curate-code.zip").uri())
-    _contexts_with_code.add(spark.sparkContext)
+    return content.getvalue()
