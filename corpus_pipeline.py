@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from curate.llm import queries
-from curate.llm.minhash import drop_near_duplicates
+from curate.llm.minhash import MinHash, drop_near_duplicates
 from curate.llm.mixing import mix_sources
 from curate.llm.packing import pack_documents
 from curate.llm.pii import pseudonymise
@@ -26,8 +26,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
-    return drop_near_duplicates(docs, queries.NEAR_COPIES)
+    """Keep the document with the smallest id of each group of copies that share 80% of their shingles."""
+    return drop_near_duplicates(docs, MinHash(threshold=0.8))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
