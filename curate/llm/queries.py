@@ -22,7 +22,6 @@ from curate.storage.scratch import scratch_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 SEQUENCE_TOKENS = 2048
-NEAR_COPIES = MinHash(threshold=0.85)
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 
@@ -76,7 +75,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies that share 85% of their five-word shingles, and whether it is the one kept."""
-    return near_duplicates(corpus_table(spark, data_dir), NEAR_COPIES)
+    return near_duplicates(corpus_table(spark, data_dir), MinHash(threshold=0.85))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
