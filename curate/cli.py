@@ -144,9 +144,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         case "merge":
             started = streams.merge_continuously(arriving(), CuratedTable(output), *progress)
         case "route":
-            good = StreamOutput(output / "accepted", streams.ACCEPTED_SCHEMA)
-            bad = StreamOutput(output / "rejected", streams.REJECTED_SCHEMA)
-            started = streams.validate_and_route(arriving(), good, bad, *progress)
+            started = streams.validate_and_route(arriving(), streams.RoutedOutputs(output), *progress)
         case "quality":
             started = streams.watch_hourly_quality(arriving(), SnapshotTable(output), *progress)
         case "distinct":

@@ -63,7 +63,7 @@ def run_audit(spark: SparkSession, batch_date: date | None, tables: LayerNames =
     """Audit one batch, or with ``None`` every batch that has raw or quarantined rows."""
     raw, curated, rejects = spark.table(tables.raw), spark.table(tables.curated), spark.table(tables.quarantine)
     if batch_date is None:
-        batches = raw.select(BATCH).union(rejects.select(BATCH)).distinct()
+        batches = rejects.select(BATCH).distinct()
     else:
         batches = local_frame(spark, [(batch_date,)], schema_of(batch_date=DateType()))
         raw, rejects = (table.filter(F.col(BATCH) == batch_date) for table in (raw, rejects))

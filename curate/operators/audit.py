@@ -40,12 +40,12 @@ def _repeated_keys(deltas: DataFrame, key: str) -> DataFrame:
 def reconcile_counts(deltas: DataFrame, curated: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Per batch, its row, key and deletion counts next to those of the whole curated table.
 
-    ``curated_anomalies`` should be 0. If ``batches`` is given, each of its dates gets a row, with or without
+    ``curated_anomalies`` should be 0. If ``batches`` is given, each of its dates gets a row too, even without
     deltas.
     """
     raw = deltas.groupBy(BATCH).agg(*_layer_counts("raw"))
     if batches is not None:
-        raw = batches.join(raw, BATCH, "left").fillna(0)
+        raw = batches.join(raw, BATCH, "full").fillna(0)
     whole_table = curated.agg(F.struct(*_layer_counts("curated"))).scalar()
     counts = raw.withColumn("curated", whole_table).select(*raw.columns, "curated.*")
     return counts.withColumns(

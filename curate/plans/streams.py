@@ -13,10 +13,9 @@ from curate.sources.tables import Tables
 from curate.storage.scratch import scratch_folder
 from curate.storage.versioned import SnapshotTable
 from curate.streaming.jobs import (
-    ACCEPTED_SCHEMA,
     CHANGE_SCHEMA,
     HOURLY_SCHEMA,
-    REJECTED_SCHEMA,
+    RoutedOutputs,
     drop_redeliveries,
     merge_continuously,
     merge_staged_continuously,
@@ -62,14 +61,13 @@ def stream_merge_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of validation on arrival: the rejected rows with their reasons, the others with their flag."""
     work = scratch_folder(spark, "routing")
-    accepted = StreamOutput(work / "accepted", ACCEPTED_SCHEMA)
-    rejected = StreamOutput(work / "rejected", REJECTED_SCHEMA)
+    outputs = RoutedOutputs(work / "routed")
     replay_deltas(
         Tables(spark, data_dir).deltas,
         work / "inbox",
-        lambda deltas: validate_and_route(deltas, accepted, rejected, work / "checkpoint"),
+        lambda deltas: validate_and_route(deltas, outputs, work / "checkpoint"),
     )
-    return rejected.read().unionByName(accepted.read(), allowMissingColumns=True)
+    return outputs.rejected().unionByName(outputs.accepted(), allowMissingColumns=True)
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,14 @@ class Layout:
     ignore case, and a file with shifted fields yields a folder per birth date. So a text column lists the
     pattern of its ``plain_values``. All other values share the folder ``odd-values`` and are kept exactly in a
     data column ``odd_<name>``, from which :meth:`read` restores them.
+
+    Without ``gather_folders`` nothing is shuffled, and each task writes a file into every folder that it has rows for.
     """
 
     split_by: tuple[str, ...] = ()
     plain_values: Mapping[str, str] = field(default_factory=dict)
     max_rows_per_file: int = MAX_ROWS_PER_FILE
+    gather_folders: bool = True
 
     @property
     def write_options(self) -> dict[str, str]:
@@ -61,7 +64,7 @@ class Layout:
         Unlike a repartition, a rebalance lets adaptive execution spread a large folder over many tasks.
         """
         encoded = self.encode(df)
-        return encoded.hint("rebalance", *self.split_by) if self.split_by else encoded
+        return encoded.hint("rebalance", *self.split_by) if self.split_by and self.gather_folders else encoded
 
     def write(self, df: DataFrame, path: str, *, append: bool = False) -> None:
         """Write ``df`` to a new folder, or add it to an existing one."""

@@ -19,28 +19,21 @@ from curate.functions.clock import hour_start
 from curate.functions.compare import share
 from curate.operators.gate import findings, rejects_of
 from curate.operators.merge import records_of, stamp_arrival
-from curate.operators.rules import (
-    breaks_any,
-    hard_rules,
-    names_if_broken,
-    passing_rows,
-    soft_rules,
-    with_quality_flag,
-)
+from curate.operators.rules import breaks_any, first_broken, hard_rules, names_if_broken, passing_rows, soft_rules
 from curate.schema import CHANGE_COLUMNS, DELTA_SCHEMA, RECORD_SCHEMA, schema_of
 from curate.session import using_settings
 from curate.sources.inbox import stream_versions
 from curate.sources.landing import LandingZone
 from curate.sources.tables import batch_dates_of
 from curate.storage.curated import CuratedTable
+from curate.storage.layout import Layout
 from curate.storage.location import Location
 from curate.storage.quarantine import Quarantine
 from curate.storage.staging import StagingArea
 from curate.storage.versioned import SnapshotTable
 from curate.streaming.sinks import StreamOutput, checkpointed
 
-ACCEPTED_SCHEMA = schema_of(DELTA_SCHEMA, quality_flag=StringType())
-REJECTED_SCHEMA = schema_of(DELTA_SCHEMA, reject_reasons=StringType())
+ROUTED_SCHEMA = schema_of(DELTA_SCHEMA, reject_reasons=StringType(), quality_flag=StringType(), route=StringType())
 CHANGE_SCHEMA = StructType([RECORD_SCHEMA[name] for name in CHANGE_COLUMNS])
 HOURLY_SCHEMA = schema_of(
     hour_start=TimestampNTZType(),
@@ -57,6 +50,21 @@ _ROWS_PER_STATE_PARTITION = 20_000_000
 _KEPT_FIGURES = 10
 
 
+class RoutedOutputs(StreamOutput):
+    """The folders ``route=accepted`` and ``route=rejected`` below ``root``, which are committed together."""
+
+    def __init__(self, root: Location) -> None:
+        super().__init__(root, ROUTED_SCHEMA, Layout(("route",), gather_folders=False))
+
+    def accepted(self) -> DataFrame:
+        """The rows that passed the hard rules, with their ``quality_flag``."""
+        return self.read().filter(F.col("route") == "accepted").drop("route", "reject_reasons")
+
+    def rejected(self) -> DataFrame:
+        """The other rows, with their ``reject_reasons``."""
+        return self.read().filter(F.col("route") == "rejected").drop("route", "quality_flag")
+
+
 def pick_up_files(
     landing: LandingZone,
     staging: StagingArea,
@@ -108,20 +116,20 @@ def _upsert(deltas: DataFrame, curated: CuratedTable) -> None:
 
 def validate_and_route(
     deltas: DataFrame,
-    accepted: StreamOutput,
-    rejected: StreamOutput,
+    outputs: RoutedOutputs,
     checkpoint: Location,
     interval: str | None = None,
     allowed_countries: Sequence[str] = ALLOWED_COUNTRIES,
 ) -> list[StreamingQuery]:
-    """Send each row to ``accepted`` with its ``quality_flag``, or to ``rejected`` with its ``reject_reasons``."""
+    """Send each row to the accepted or the rejected output, in one read of its file."""
     rules = hard_rules()
-    good = with_quality_flag(passing_rows(deltas, rules), soft_rules(allowed_countries))
-    bad = deltas.filter(breaks_any(rules)).withColumn("reject_reasons", F.concat_ws(",", *names_if_broken(rules)))
-    return [
-        accepted.start(good, checkpoint / "accepted", interval),
-        rejected.start(bad, checkpoint / "rejected", interval),
-    ]
+    is_bad = breaks_any(rules)
+    verdicts = {
+        "reject_reasons": F.when(is_bad, F.concat_ws(",", *names_if_broken(rules))),
+        "quality_flag": F.when(~is_bad, first_broken(soft_rules(allowed_countries))),
+        "route": F.when(is_bad, "rejected").otherwise("accepted"),
+    }
+    return [outputs.start(deltas.withColumns(verdicts), checkpoint, interval)]
 
 
 def watch_hourly_quality(

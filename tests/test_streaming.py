@@ -107,14 +107,13 @@ def test_a_stream_can_merge_into_a_bucketed_table(folder, arrive):
 
 
 def test_a_repeated_micro_batch_is_routed_once(folder, arrive):
-    accepted = StreamOutput(folder / "accepted", jobs.ACCEPTED_SCHEMA)
-    rejected = StreamOutput(folder / "rejected", jobs.REJECTED_SCHEMA)
-    wait_for(jobs.validate_and_route(arrive(delta("A"), delta(None, None)), accepted, rejected, folder / "checkpoint"))
+    outputs = jobs.RoutedOutputs(folder / "routed")
+    wait_for(jobs.validate_and_route(arrive(delta("A"), delta(None, None)), outputs, folder / "checkpoint"))
     forget_commits(folder / "checkpoint")
-    wait_for(jobs.validate_and_route(arrive(delta("B", name=None)), accepted, rejected, folder / "checkpoint"))
+    wait_for(jobs.validate_and_route(arrive(delta("B", name=None)), outputs, folder / "checkpoint"))
 
-    assert bag(accepted.read(), "party_key", "quality_flag") == {("A", None): 1, ("B", "MISSING_NAME"): 1}
-    assert bag(rejected.read(), "reject_reasons") == {"NULL_PARTY_KEY,INVALID_SOURCE_UPDATED_AT": 1}
+    assert bag(outputs.accepted(), "party_key", "quality_flag") == {("A", None): 1, ("B", "MISSING_NAME"): 1}
+    assert bag(outputs.rejected(), "reject_reasons") == {"NULL_PARTY_KEY,INVALID_SOURCE_UPDATED_AT": 1}
 
 
 def test_a_repeated_micro_batch_is_counted_once_and_a_late_row_in_its_own_hour(folder, arrive):
