@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curate.llm.documents import DOCUMENT_KEY, WHITE_SPACE, doc_id, keyed, text, whole_row
 from curate.operators.joins import lookup_join
+from curate.session import shuffle_partitions
 from curate.storage.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -16,6 +17,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # A source's documents are ordered within this many slots, so that no task sorts a whole source.
 _SLOTS = 4096
 
+_REPEATS_PER_PART = 2**16
 _DRAW_KEY = ("source_key", *DOCUMENT_KEY)
 
 
@@ -31,8 +33,7 @@ def plan_mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs:
     in a seeded order, so that the source ends within half a document of it. Repeated rows count each time, rows
     without words have size 0, and the same input and seed give the same result.
     """
-    draws = _draws(docs, weights, budget, max_epochs, seed)
-    rows = draws.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    rows = _repeated(_draws(docs, weights, budget, max_epochs, seed), F.col("repeats"))
     copies = F.col("epochs") + (F.col("repeat") <= F.col("extras")).cast("long")
     taken = (copies * F.col("size")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source")
@@ -48,8 +49,7 @@ def mix_sources(
     draws = _draws(docs, weights, budget, max_epochs, seed)
     copies = draws.select(*_DRAW_KEY, (F.col("epochs") * F.col("repeats") + F.col("extras")).alias("copies"))
     rows = keyed(docs, _source_key(), whole_row()).dropDuplicates(list(_DRAW_KEY))
-    drawn = rows.join(copies.filter(F.col("copies") > 0), list(_DRAW_KEY))
-    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return _repeated(rows.join(copies, list(_DRAW_KEY)), F.col("copies")).select("row.*")
 
 
 def source_targets(sources: DataFrame, weights: Weights, budget: float, max_epochs: float) -> DataFrame:
@@ -94,7 +94,17 @@ def _draws(docs: DataFrame, weights: Weights, budget: float, max_epochs: float,
         .when(F.col("slot") == F.col("last_slot"), F.least("repeats", fitting))
         .otherwise(0)
     )
-    return rows.withColumn("extras", extras)
+    return materialize(rows.withColumn("extras", extras), "draws")
+
+
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many times, numbered from 1 as ``repeat``. A flood of one row is made by many tasks."""
+    few = rows.filter(times.between(1, _REPEATS_PER_PART)).withColumn("first", F.lit(1))
+    firsts = F.explode(F.sequence(F.lit(1), times, F.lit(_REPEATS_PER_PART)))
+    many = rows.filter(times > _REPEATS_PER_PART).withColumn("first", firsts)
+    parts = few.union(many.repartition(shuffle_partitions(rows.sparkSession), "first"))
+    last = F.least(F.col("first") + _REPEATS_PER_PART - 1, times)
+    return parts.withColumn("repeat", F.explode(F.sequence("first", last)))
 
 
 def _last_slots(slots: DataFrame, targets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from curate.llm import queries
 from curate.llm.mixing import mix_sources, plan_mix
 from tests.llm.support import ODD_TEXTS, documents, prose, runs_python, words_of
-from tests.support import bag
+from tests.support import bag, largest_task_share
 
 SCHEMA = "doc_id long, text string, source string"
 ROWS = [
@@ -69,6 +69,12 @@ def test_the_mix_repeats_whole_rows_as_planned_however_they_are_split(spark):
     assert set(bag(mixed)) <= set(bag(docs)) and not runs_python(mixed)
 
 
+def test_a_flood_of_one_row_is_handed_out_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("curate.llm.mixing._REPEATS_PER_PART", 30)
+    mixed = mix_sources(documents(spark, [(1, "the same row", "any")] * 1000, SCHEMA), (1,), budget=2.5)
+    assert mixed.count() == 2500 and largest_task_share(mixed) < 0.35
+
+
 @pytest.mark.parametrize("operator", [plan_mix, mix_sources])
 def test_an_empty_table_gives_an_empty_mix(spark, operator):
     assert operator(documents(spark, [], SCHEMA), (5, 2, 1)).collect() == []

@@ -83,7 +83,12 @@ def test_repeated_rows_share_their_result_and_rows_without_id_come_last(spark, r
     rows = [(None, "a b"), (7, "a b"), (7, "a b"), (7, "c,d e"), (None, None)]
     removed = remove(documents(spark, rows), 2).selectExpr("doc_id", "n_removed > 0")
     assert bag(removed) == {(None, True): 1, (7, False): 3, (None, False): 1}
-    assert remove(documents(spark, [])).collect() == []
+
+
+@BOTH
+@pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no rows", "no text"])
+def test_a_table_without_text_loses_nothing(spark, remove, brute_force, width, texts):
+    assert by_id(remove(documents(spark, enumerate(texts)), width)) == brute_force(texts, width)
 
 
 @pytest.mark.parametrize("method", [Recompression(w) for w in (1, 5, 20, 50)] + [SuffixMerge(w) for w in (1, 7, 100)])

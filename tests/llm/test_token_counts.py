@@ -78,3 +78,13 @@ def test_the_query_counts_as_the_library_does(spark, generated_tables):
     assert by_id(queries.token_counts(spark, generated_tables)) == {
         doc.doc_id: (doc.doc_id, len(doc.text.encode()), len(own), len(own) > 1024) for doc, own in zip(docs, ids)
     }
+
+
+@pytest.mark.parametrize("texts", [[None], ["", ""], [" "], ["word"], [" a b"]])
+def test_a_batch_may_lack_words_of_either_kind(tokenizer, texts):
+    assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(texts)
+
+
+def test_bytes_that_are_no_text_count_as_replacement_characters(tokenizer):
+    # The broken text is made up for the test.
+    assert tokenizer.encode(pa.array([b"a b\x80c d"])).to_pylist() == library_ids(["a b�c d"])
