@@ -197,15 +197,15 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
 def _links(docs: DataFrame, nodes: DataFrame, minhash: MinHash, folder: Location) -> DataFrame:
     members = store(_bucket_members(nodes, folder), folder / "members")
     candidates = nodes.join(members, "node", "left_semi").select("node", *DOCUMENT_KEY, "signature")
-    candidates = store(candidates, folder / "candidates")
-    texts = lookup_join(keyed(docs, text()), candidates, DOCUMENT_KEY).dropDuplicates(list(DOCUMENT_KEY))
+    # Candidates and their blocks grow with the corpus, so they are never broadcast, and cost has no step in it.
+    texts = keyed(docs, text()).dropDuplicates(list(DOCUMENT_KEY)).join(candidates.hint("merge"), list(DOCUMENT_KEY))
     sets = map_texts(
         texts, lambda rows: {"shingles": minhash.shingles(rows["text"])}, "shingles array<long>", ["node", "signature"]
     )
     sets = store(sets, folder / "shingles")
 
     def confirmed(blocks: DataFrame, name: str) -> DataFrame:
-        with_sets = salted_join(store(blocks, folder / f"{name}-blocks"), sets, "node")
+        with_sets = salted_join(store(blocks, folder / f"{name}-blocks"), sets.hint("merge"), "node")
         return store(compare_tiles(with_sets, minhash.links, "node long, partner long"), folder / name)
 
     with_centre = confirmed(_pairs_with_centre(members), "with-centre")
