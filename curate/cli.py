@@ -24,6 +24,7 @@ from curate.jobs.retraction import retract_batches
 from curate.jobs.staging import StagingStatus
 from curate.notices import logger
 from curate.operators.deliveries import files_after_marker, header_verdicts
+from curate.operators.rules import hard_rules
 from curate.schema import ARCHIVE_SCHEMA, BATCH, DELTA_SCHEMA
 from curate.session import build_session, load_settings, using_defaults
 from curate.sources.archive import restore
@@ -108,8 +109,9 @@ def _rewrite(spark: SparkSession, options: Namespace) -> None:
 
 
 def _retract(spark: SparkSession, options: Namespace) -> None:
-    lake = _lake(spark, options)
-    retract_batches(lake, SnapshotTable(Location(spark, options.root) / "corrections"), *options.batch_dates)
+    corrections = SnapshotTable(Location(spark, options.root) / "corrections")
+    rules = [] if options.no_validation else hard_rules()
+    retract_batches(_lake(spark, options), corrections, *options.batch_dates, rules=rules)
 
 
 def _release(spark: SparkSession, options: Namespace) -> None:
@@ -227,9 +229,11 @@ def _parser() -> ArgumentParser:
 
     add("merge", _merge, "merge delivered files straight into the curated table, unvalidated", lake, dated)
     add("inspect", _inspect, "list the files with a wrong header, and those that came too late", lake, dated, shown)
-    add("retract", _retract, "undo merged batches and store the corrections", lake, dated)
     add("release", _release, "merge the quarantined records that have become valid", lake)
 
+    command = add("retract", _retract, "undo merged batches and store the corrections", lake, dated)
+    command.add_argument("--no-validation", action="store_true", help="bring back staged rows that break a rule too")
+
     command = add("merge-folder", _merge_folder, "merge into a plain Parquet folder that other tools read")
     command.add_argument("deltas", help="a Parquet table of typed deltas")
     command.add_argument("folder")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -9,18 +10,19 @@ from pyspark.sql import functions as F
 from curate.functions.clock import utc_now
 from curate.operators.latest import crowded_keys, latest_per_key
 from curate.operators.merge import combine, differences, records_of, split_by_party
+from curate.operators.rules import Rule, passing_rows
 from curate.schema import KEY
 from curate.storage.lake import Lake
 from curate.storage.scratch import store, workspace
 from curate.storage.versioned import SnapshotTable
 
 
-def retract_batches(lake: Lake, corrections: SnapshotTable, *batch_dates: date) -> None:
-    """Make the curated table what it would be had the batches never been merged, and publish the difference.
+def retract_batches(lake: Lake, corrections: SnapshotTable, *batch_dates: date, rules: Sequence[Rule] = ()) -> None:
+    """Make the curated table what it would be had the staged batches never been merged, and publish the difference.
 
-    The table must be the merge of its adopted history and the staged batches. Only the parties of the withdrawn
-    batches are worked out again, from those two sources, so a record that also came from elsewhere stays.
-    ``corrections`` gets the distinct records that went, as ``REMOVED``, and those that came back, as ``RESTORED``.
+    Only their parties are worked out again: from the adopted history, the rows of all other staged batches that pass
+    ``rules``, and the curated records that the withdrawn batches do not hold. ``corrections`` gets the distinct
+    records that went, as ``REMOVED``, and those that came back, as ``RESTORED``.
 
     The batches keep their staged rows, for audit. They are marked as withdrawn first, so neither a daily run nor a
     later retraction brings them back. Withdrawing them again changes nothing, or finishes a run that stopped.
@@ -29,12 +31,14 @@ def retract_batches(lake: Lake, corrections: SnapshotTable, *batch_dates: date)
         lake.withdrawn.mark(batch_date, utc_now())
     withdrawn = lake.staging.read(batch_dates)
     other_batches = lake.staging.read(lake.withdrawn.unmarked(lake.staging.batch_dates()))
-    remaining = combine(lake.curated.adopted_history(), records_of(other_batches))
+    remaining = combine(lake.curated.adopted_history(), records_of(passing_rows(other_batches, rules)))
 
     base = lake.curated.current()
     with workspace(lake.curated.spark, "retraction") as folder:
         old, untouched = split_by_party(lake.curated.latest(), withdrawn)
-        sources = store(split_by_party(remaining, withdrawn)[0], folder / "sources")
+        old = store(old, folder / "old")
+        from_elsewhere = differences(old, records_of(withdrawn)).filter("is_gone").drop("is_gone")
+        sources = store(combine(from_elsewhere, split_by_party(remaining, withdrawn)[0]), folder / "sources")
         repaired = store(latest_per_key(sources), folder / "repaired")
 
         crowds, table = crowded_keys(repaired, base.crowds), combine(untouched, repaired)

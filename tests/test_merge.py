@@ -24,6 +24,7 @@ from curate.jobs.retraction import retract_batches
 from curate.operators.history import valid_at, version_history
 from curate.operators.latest import latest_per_key
 from curate.operators.merge import merge_into_buckets, merge_latest, stamp_arrival
+from curate.operators.rules import hard_rules
 from curate.schema import RECORD_COLUMNS, RECORD_SCHEMA, REJECT_SCHEMA
 from curate.storage.buckets import read_buckets
 from curate.storage.curated import CuratedTable
@@ -215,6 +216,13 @@ def test_a_withdrawn_batch_stays_withdrawn_and_keeps_its_rows(spark, lake, folde
     assert bag(lake.curated.read(), "name") == {"first": 1} and lake.staging.read().count() == 3
 
 
+def test_a_retraction_keeps_unstaged_updates_and_brings_back_no_reject(spark, lake, folder):
+    lake.staging.replace(frame(spark, [delta("A"), delta("B"), delta("B", "2099-01-01", batch_date=DAY_2)]))
+    lake.curated.merge(records(spark, delta("A", "2024-03-02", name="unstaged"), delta("B")))
+    retract_batches(lake, SnapshotTable(folder / "corrections"), DAY_1, rules=hard_rules())
+    assert bag(lake.curated.read(), "name") == {"unstaged": 1}
+
+
 def test_a_merge_into_buckets_shuffles_only_the_incoming_records(spark, folder):
     table = CuratedTable(folder)
     table.merge(records(spark, *valid_deltas(200)))
