@@ -65,9 +65,11 @@ def merge_with_changes(deltas: DataFrame, curated: CuratedTable, changes: Snapsh
         # A history that has seen no merge yet loses its own outdated rows too.
         changeable = changeable.union(history.groupBy(KEY).count().filter(F.col("count") > 1).select(KEY))
     with workspace(curated.spark, "changes") as folder:
-        parties = store(changeable.distinct(), folder / "parties")
-        old, new = (split_by_party(state, parties)[0] for state in (history, curated.read(after)))
-        changes.replace(changes_between(store(old, folder / "old"), store(new, folder / "new")))
+        both = combine(history.withColumn("_is_old", F.lit(True)), curated.read(after))
+        touched, _ = split_by_party(both, store(changeable.distinct(), folder / "parties"))
+        touched = store(touched, folder / "touched")
+        old, new = (touched.filter(is_side("_is_old")).drop("_is_old") for is_side in (F.isnotnull, F.isnull))
+        changes.replace(changes_between(old, new))
     curated.publish(after)
 
 

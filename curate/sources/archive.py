@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curate.functions.csv_fields import is_blank
-from curate.operators.joins import lookup_join
 from curate.schema import BATCH
 from curate.sources.landing import PIECE_PREFIX, LandingZone
 from curate.storage.location import Location, TemporaryFolder
-from curate.storage.scratch import materialize
 
 LINES_PER_PIECE = 1_000_000
 
@@ -45,17 +43,17 @@ def restore(lines: DataFrame, landing: LandingZone, lines_per_piece: int = LINES
 
 def unpack(lines: DataFrame, landing: LandingZone, lines_per_piece: int = LINES_PER_PIECE) -> list[UnpackedPiece]:
     """Write the archived files to a hidden folder of the landing zone."""
-    text, file = F.col("line_text"), [BATCH, "file_name"]
-    # Counting from the header keeps it in the first piece, where readers look for it.
-    headers = lines.filter(~is_blank(text)).groupBy(*file).agg(F.min("line_no").alias("header_no"))
-    placed = lookup_join(lines, materialize(headers, "headers"), file, "left")
-    number = F.greatest(F.floor((F.col("line_no") - F.col("header_no")) / lines_per_piece), F.lit(0))
+    text = F.col("line_text")
+    # Counting from the latest header keeps every header in its file's first piece, where readers look for it.
+    headers = lines.filter(~is_blank(text)).groupBy(BATCH, "file_name").agg(F.min("line_no").alias("line_no"))
+    ((latest_header,),) = headers.agg(F.zeroifnull(F.max("line_no"))).collect()
+    number = F.greatest(F.floor((F.col("line_no") - latest_header) / lines_per_piece), F.lit(0))
     # Readers take one carriage return for a part of the line end.
     written = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
 
     hidden = TemporaryFolder(landing.root, "_unpacked") / "files"
     (
-        placed.select(BATCH, F.concat_ws("-", number, "file_name").alias("piece"), "line_no", written.alias("text"))
+        lines.select(BATCH, F.concat_ws("-", number, "file_name").alias("piece"), "line_no", written.alias("text"))
         .repartition(BATCH, "piece")
         .sortWithinPartitions(BATCH, "piece", "line_no")
         .drop("line_no")

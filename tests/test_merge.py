@@ -135,6 +135,13 @@ def test_a_stop_between_the_changes_and_the_table_loses_no_change(spark, lake, f
     assert set(bag(changes.read(), "party_key", "change_type")) == expected
 
 
+def test_only_the_parties_of_a_batch_are_compared_for_its_changes(spark, lake, folder, monkeypatch):
+    lake.curated.merge(records(spark, *valid_deltas(100, updated=EARLY)))
+    monkeypatch.setattr("curate.jobs.merging.changes_between", lambda old, new: old.union(new))
+    merge_with_changes(frame(spark, [delta("K1", LATE), delta("B")]), lake.curated, SnapshotTable(folder / "compared"))
+    assert bag(SnapshotTable(folder / "compared").read(), "party_key") == {"K1": 2, "B": 1}
+
+
 def test_a_bucketed_table_merges_like_any_other_also_when_it_widens(spark, folder, lake):
     bucketed = CuratedTable(folder / "bucketed")
     bucketed.rewrite(buckets=8)
