@@ -2,23 +2,30 @@
 
 Each stage takes the documents that the one before it kept, and is stored before the next one starts, so a lost
 executor repeats part of one stage at most. All stages but the last return the columns that they were given.
+
+Rows with a null id, text or source go through like any other, and a null text is empty. Repeated rows share their
+fate in the filter and leave the de-duplication as one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curate.llm import queries
 from curate.llm.minhash import MinHash, drop_near_duplicates
 from curate.llm.mixing import mix_sources
-from curate.llm.packing import pack_documents
+from curate.llm.packing import assemble_sequences, pack_documents
 from curate.llm.pii import pseudonymise
 from curate.llm.quality import keep_quality
 from curate.llm.tokenizer import Tokenizer
+from curate.session import build_session
 from curate.storage.scratch import materialize
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws towards those labelled good."""
@@ -45,7 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs, Tokenizer.load(queries.TOKENIZER_FILE), queries.SEQUENCE_TOKENS)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[Stage] = [
     ("quality", filter_quality),
     ("near_dedup", remove_near_duplicates),
     ("pii", replace_personal_data),
@@ -56,7 +63,25 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """:func:`run`, but carrying the token ids through the packing, and with one row per sequence."""
+    docs, tokenizer = _apply(STAGES[:-1], spark, sf_dir), Tokenizer.load(queries.TOKENIZER_FILE)
+    return assemble_sequences(pack_documents(docs, tokenizer, queries.SEQUENCE_TOKENS, with_ids=True))
+
+
+def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options = parser.parse_args()
+    training_sequences(build_session(), options.data_dir).write.parquet(options.output)
