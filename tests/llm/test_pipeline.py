@@ -1,5 +1,6 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
+import struct
 from collections import Counter
 
 import pytest
@@ -47,3 +48,10 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
 @pytest.mark.usefixtures("large_table_plans")
 def test_no_documents_give_no_sequences(spark, folder):
     assert corpus_pipeline.run(spark, data_folder(spark, folder, [], [])).collect() == []
+
+
+def test_the_training_sequences_hold_the_ids_of_what_was_kept(spark, folder):
+    data_dir = data_folder(spark, folder, [(1, "a short text", "web"), (2, "A short text", "web")], [])
+    (sequence,) = corpus_pipeline.training_sequences(spark, data_dir).collect()
+    assert [token for (token,) in struct.iter_unpack("<I", sequence.ids)] == [*library_ids(["a short text"])[0], 0]
+    assert sequence.doc_ids == [1]
