@@ -5,4 +5,4 @@ what is read and written, ``jobs`` and ``streaming`` the runs that combine them,
 queries over a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
