@@ -1,35 +1,64 @@
-"""Near-duplicate vectors by binary codes of a random rotation (Gao and Long, "RaBitQ", 2024).
+"""Near-duplicate vectors by binary codes of random rotations (Gao and Long, "RaBitQ", 2024).
 
-A vector's code is the sign of each coordinate after the rotation. With it goes a correction factor: the cosine
-between the vector and its code. The code's inner product with another vector, divided by that factor, is an unbiased
-estimate of the two vectors' cosine, and the factor also bounds the estimate's error. Only pairs whose bound reaches
-the threshold are recomputed exactly.
+A vector's code is the sign of each coordinate after a rotation. With it goes a correction factor: the cosine between
+the vector and its code. The code, turned back and divided by that factor, is an unbiased estimate of the vector.
+Each vector is coded under two independent rotations. The inner product of one vector's first estimate with another's
+second is then an unbiased estimate of their cosine that needs neither vector, and the factors bound its error.
 
-A label can hold far too many vectors to estimate all its pairs. So random hyperplanes cut each label into cells of a
-fixed expected size, several times over, and a pair is judged in the first cell that it shares.
+A label can hold far too many vectors to estimate all its pairs. So a few bits of the codes cut each label into cells
+of a fixed expected size, several times over, and a pair is judged in the first cell that it shares. Only codes travel
+to all these cells. A vector follows to those where the bound leaves one of its pairs *open*, to be recomputed exactly.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curate.llm.arrays import as_matrix, matrix_rows, run_starts
+from curate.llm.arrays import GOLDEN_GAMMA, as_matrix, matrix_rows, mix, run_starts
 from curate.llm.tasks import Columns, map_partitions, slices
-from curate.llm.tiles import Tile, compare_tiles, component_roots, smallest_reachable
+from curate.llm.tiles import TILE_KEY, Tile, compare_tiles, component_roots, map_tiles, smallest_reachable
 from curate.operators.joins import lookup_join, salted_join
 from curate.storage.location import Location
 from curate.storage.scratch import materialize, store, workspace
 
 _DIGEST = ["digest", "second_digest"]
+_SUSPECT = "group long, left_block int, right_block int, block int, cutting int, node long"
+_MAX_CUTTINGS = 2**31 - 1
+
+
+class Coded(NamedTuple):
+    """Vectors of one ``length``: for each, its two packed ``codes`` in one row, and its two correction ``factors``."""
+
+    codes: np.ndarray
+    factors: np.ndarray
+    length: int
+
+    def take(self, indices: np.ndarray) -> Coded:
+        """Some of the vectors."""
+        return Coded(self.codes[indices], self.factors[indices], self.length)
+
+    def bits(self) -> np.ndarray:
+        """The unpacked codes."""
+        return np.unpackbits(self.codes.view(np.uint8), axis=1)
+
+    def cells(self, planes: int, cuttings: int) -> np.ndarray:
+        """Each vector's cell in each of the first ``cuttings``, which is named by ``planes`` randomly chosen bits."""
+        bits = self.bits()
+        chosen = mix(np.arange(1, cuttings * planes + 1, dtype=np.uint64) * GOLDEN_GAMMA) % bits.shape[1]
+        cells = np.zeros((len(bits), cuttings), np.int64)
+        for plane in chosen.reshape(cuttings, planes).T:
+            cells = cells << 1 | bits[:, plane]
+        return cells
 
 
 @dataclass(frozen=True)
@@ -38,60 +67,94 @@ class RotatedCodes:
 
     The confidence bound is ``deviations`` standard errors wide. A pair at the ``threshold`` shares no cell with a
     chance of at most ``max_miss``. ``cell_rows`` is the expected size of a cell, and of a block of a crowded one.
+    A code has a bit per coordinate, and short vectors are padded with zeros to ``min_bits`` coordinates.
     """
 
     threshold: float = 0.93
-    deviations: float = 5.5
+    deviations: float = 6.0
     max_miss: float = 1e-6
     cell_rows: int = 1024
     seed: int = 0
+    min_bits: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:
             raise ValueError("the threshold must lie between 0 and 1")
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed code and the correction factor of each unit vector."""
-        rotated = vectors @ _rotation(vectors.shape[1], self.seed)
-        return np.packbits(rotated > 0, axis=1).view(np.int64), np.abs(rotated).sum(axis=1) / rotated.shape[1] ** 0.5
-
-    def estimates(self, codes: np.ndarray, factors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the cosine of each coded vector with each of the unit ``vectors``."""
-        rotated = (vectors @ _rotation(vectors.shape[1], self.seed)).astype(np.float32)
-        signs = np.unpackbits(codes.view(np.uint8), axis=1) * 2.0 - 1
-        return (signs / (factors[:, None] * signs.shape[1] ** 0.5)).astype(np.float32) @ rotated.T
-
-    def error_bounds(self, factors: np.ndarray, bits: int) -> np.ndarray:
-        """How far the estimate of a pair at the threshold can be off. Closer pairs are estimated better still."""
-        across = np.sqrt((1 - factors**2).clip(0) * (1 - self.threshold**2) / (bits - 1))
-        return self.deviations * across / factors + bits * np.finfo(np.float32).eps
-
-    def cells(self, vectors: np.ndarray, planes: int, cuttings: int) -> np.ndarray:
-        """Each vector's cell in each of the first ``cuttings``: on which side of its ``planes`` it lies."""
-        normals = np.random.default_rng([self.seed, planes]).standard_normal((cuttings * planes, vectors.shape[1]))
-        sides = (vectors @ normals.T > 0).reshape(len(vectors), cuttings, planes)
-        return (sides << np.arange(planes)).sum(axis=2)
+    def encode(self, vectors: np.ndarray) -> Coded:
+        """The codes and correction factors of unit vectors."""
+        rotated = np.stack([vectors @ self._rotation(vectors.shape[1], side) for side in (0, 1)], axis=1)
+        codes = np.packbits(rotated > 0, axis=2).reshape(len(vectors), -1).view(np.int64)
+        factors = np.abs(rotated).sum(axis=2) / rotated.shape[2] ** 0.5
+        return Coded(codes, factors.astype(np.float32), vectors.shape[1])
+
+    def estimates(self, left: Coded, right: Coded) -> np.ndarray:
+        """Unbiased estimates of the cosine of each left with each right vector."""
+        return self._decoded(left, 0) @ self._decoded(right, 1).T
+
+    def error_bounds(self, left: Coded, right: Coded) -> np.ndarray:
+        """Per left vector, how far the estimate of a pair at the threshold can be off. Closer pairs fare better."""
+        factors = left.factors[:, 0], right.factors[:, 1].min()
+        own, other = ((factor**-2 - 1).clip(0) / (self._width(left.length) - 1) for factor in factors)
+        return self.deviations * np.sqrt((own + other) * (1 - self.threshold**2) + own * other * left.length)
+
+    def cuttings(self, planes: int, length: int) -> int:
+        """How often vectors must be cut by so many bits for a pair at the threshold to stay together at least once.
+
+        All cuttings draw on the same bits, so the chance of a miss is averaged over the number that differ.
+        """
+        bits, parted = 2 * self._width(length), math.acos(self.threshold) / math.pi
+        differing = np.arange(1, bits + 1)
+        log_ways = np.cumsum(np.log((bits + 1 - differing) / differing))
+        chances = np.exp(log_ways + differing * math.log(parted) + (bits - differing) * math.log1p(-parted))
+        misses = 1 - (1 - differing / bits) ** planes
+        return bisect_left(range(_MAX_CUTTINGS), True, 1, key=lambda count: chances @ misses**count <= self.max_miss)
+
+    def suspects(self, tile: Tile) -> Columns:
+        """The members of a tile that are in an open pair. This takes their codes alone."""
+        left, right, is_open = self._open_pairs(tile)
+        members = np.union1d(left[is_open.any(axis=1)], right[is_open.any(axis=0)])
+        return {name: tile.rows[name].to_numpy()[members] for name in (*TILE_KEY, "block", "cutting", "node")}
 
     def links(self, tile: Tile) -> Columns:
         """For each linked member of a tile: the vectors it is linked with there, and one ``partner`` of its group."""
+        vectors = _unit_vectors(tile.rows["embedding"])
+        left, right, is_open = self._open_pairs(tile)
+        is_linked = np.zeros_like(is_open)
+        for member, wanted, verdicts in zip(left, is_open, is_linked):
+            verdicts[wanted] = vectors.take(right[wanted], axis=0) @ vectors[member] >= self.threshold
+        found = np.nonzero(is_linked)
+        ends, other_ends = left[found[0]], right[found[1]]
+
+        nodes, copies = tile.rows["node"].to_numpy(), tile.rows["copies"].to_numpy()
+        counts = np.bincount(ends, copies[other_ends], len(nodes)) + np.bincount(other_ends, copies[ends], len(nodes))
+        roots, linked = component_roots(len(nodes), ends, other_ends), np.flatnonzero(counts)
+        return {"node": nodes[linked], "partner": nodes[roots[linked]], "links": counts[linked].astype(np.int64)}
+
+    def _open_pairs(self, tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some left and right members, and a mask of their pairs that may reach the threshold and met nowhere yet."""
         rows, left, right = tile
-        vectors = _unit_vectors(rows["embedding"])
-        codes, factors = as_matrix(rows["code"])[left], rows["factor"].to_numpy()[left]
-        lowest = self.threshold - self.error_bounds(factors, 64 * codes.shape[1])
-        is_open = (self.estimates(codes, factors, vectors[right]) >= lowest[:, None]) & tile.is_pair()
+        length, planes, cutting = (rows[name][0].as_py() for name in ("length", "planes", "cutting"))
+        coded = Coded(as_matrix(rows["codes"]), as_matrix(rows["factors"]), length)
+        sides = coded.take(left), coded.take(right)
+        is_open = (self.estimates(*sides) >= self.threshold - self.error_bounds(*sides)[:, None]) & tile.is_pair()
 
         open_left, open_right = is_open.any(axis=1), is_open.any(axis=0)
         left, right, is_open = left[open_left], right[open_right], is_open[np.ix_(open_left, open_right)]
-        earlier_cuttings = rows["planes"][0].as_py(), rows["cutting"][0].as_py()
-        for own, other in zip(*(self.cells(vectors[side], *earlier_cuttings).T for side in (left, right))):
+        for own, other in zip(*(coded.take(side).cells(planes, cutting).T for side in (left, right))):
             is_open &= own[:, None] != other
-        found = np.nonzero(is_open & (vectors[left] @ vectors[right].T >= self.threshold))
-        ends, other_ends = left[found[0]], right[found[1]]
+        return left, right, is_open
 
-        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        counts = np.bincount(ends, copies[other_ends], len(nodes)) + np.bincount(other_ends, copies[ends], len(nodes))
-        roots, linked = component_roots(len(nodes), ends, other_ends), np.flatnonzero(counts)
-        return {"node": nodes[linked], "partner": nodes[roots[linked]], "links": counts[linked].astype(np.int64)}
+    def _decoded(self, coded: Coded, side: int) -> np.ndarray:
+        rotation = self._rotation(coded.length, side)
+        signs = np.hsplit(coded.bits(), 2)[side] * np.float32(2) - 1
+        return signs @ rotation.T / (coded.factors[:, side, None] * rotation.shape[1] ** 0.5)
+
+    def _rotation(self, length: int, side: int) -> np.ndarray:
+        return _random_rotation(length, self._width(length), (self.seed, side))
+
+    def _width(self, length: int) -> int:
+        return -(-max(length, self.min_bits) // 64) * 64
 
 
 def near_duplicate_vectors(embeddings: DataFrame, codes: RotatedCodes = RotatedCodes()) -> DataFrame:
@@ -106,8 +169,11 @@ def near_duplicate_vectors(embeddings: DataFrame, codes: RotatedCodes = RotatedC
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding", *digests)
     with workspace(embeddings.sparkSession, "vectors") as folder:
         points = store(_distinct_points(rows), folder / "points")
-        links = compare_tiles(_cell_members(points, codes, folder), codes.links, "node long, partner long, links long")
-        links = store(links, folder / "links")
+        coded = store(_coded_points(points, codes, folder), folder / "codes")
+        suspects = store(compare_tiles(_cell_members(coded, codes, folder), codes.suspects, _SUSPECT), folder / "open")
+        # Both sides grow with the table, so neither is ever broadcast.
+        with_vectors = suspects.join(coded.drop("space", "cells").hint("merge"), "node")
+        links = store(map_tiles(with_vectors, codes.links, "node long, partner long, links long"), folder / "links")
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))
         reached = smallest_reachable(links.select("node", "partner"), points)
         labels = points.join(counts, "node", "left").join(reached, "node", "left").select(
@@ -142,38 +208,37 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return points.withColumn("node", F.monotonically_increasing_id())
 
 
-def _cell_members(points: DataFrame, codes: RotatedCodes, folder: Location) -> DataFrame:
-    """Each point with its code, once for each cutting of its space, in the blocks of its cell there."""
+def _coded_points(points: DataFrame, codes: RotatedCodes, folder: Location) -> DataFrame:
+    """Each point with its codes, its factors and its cell in each cutting of its space."""
     planes = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / codes.cell_rows))).cast("int")
     spaces = store(points.groupBy("space").agg(planes.alias("planes")), folder / "spaces")
-    sized = lookup_join(points.select("node", "copies", "space", "embedding"), spaces, "space")
+    measured = points.select("node", "copies", "space", "embedding", F.size("embedding").alias("length"))
+    sized = lookup_join(measured, spaces, "space")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            batch = batch.append_column("length", pc.list_value_length(batch["embedding"]))
             batch = batch.sort_by([("length", "ascending"), ("planes", "ascending")])
             for alike in slices(batch, run_starts(batch["length"].to_numpy(), batch["planes"].to_numpy())):
-                vectors, planes = _unit_vectors(alike["embedding"]), alike["planes"][0].as_py()
-                code, factor = codes.encode(vectors)
-                cells = matrix_rows(codes.cells(vectors, planes, _cuttings(codes, planes)))
-                yield dict(zip(alike.schema.names, alike.columns), code=matrix_rows(code), factor=factor, cells=cells)
-
-    schema = f"{sized.schema.toDDL()}, code array<long>, factor double, cells array<long>"
-    coded = store(map_partitions(sized, encode, schema), folder / "codes")
-    members = coded.select("*", F.posexplode("cells").alias("cutting", "cell"))
+                coded, planes = codes.encode(_unit_vectors(alike["embedding"])), alike["planes"][0].as_py()
+                cells = coded.cells(planes, codes.cuttings(planes, coded.length))
+                added = {"codes": coded.codes, "factors": coded.factors, "cells": cells}
+                yield dict(zip(alike.schema.names, alike.columns)) | {name: matrix_rows(added[name]) for name in added}
+
+    schema = f"{sized.schema.toDDL()}, codes array<long>, factors array<float>, cells array<long>"
+    return map_partitions(sized, encode, schema)
+
+
+def _cell_members(coded: DataFrame, codes: RotatedCodes, folder: Location) -> DataFrame:
+    """Each point without its vector, once for each cutting. A cell of over twice the expected size is in blocks."""
+    members = coded.drop("embedding", "copies").select("*", F.posexplode("cells").alias("cutting", "cell"))
     members = members.withColumn("group", F.xxhash64("space", "cutting", "cell")).drop("space", "cells", "cell")
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / codes.cell_rows).cast("int").alias("blocks"))
-    members = lookup_join(members, store(blocks, folder / "blocks"), "group")
+    crowded = store(blocks.filter(F.col("blocks") > 2), folder / "crowded")
+    members = lookup_join(members, crowded, "group", "left").fillna({"blocks": 1})
     partners = {"first_partner": F.lit(0), "last_partner": F.col("blocks") - 1}
     return members.withColumns({"block": F.pmod(F.hash("node"), "blocks"), **partners}).drop("blocks")
 
 
-def _cuttings(codes: RotatedCodes, planes: int) -> int:
-    """How often a space must be cut by so many planes for a pair at the threshold to stay together at least once."""
-    parted = 1 - (1 - math.acos(codes.threshold) / math.pi) ** planes
-    return math.ceil(math.log(codes.max_miss) / math.log(parted)) if planes else 1
-
-
 def _unit_vectors(column: pa.ListArray) -> np.ndarray:
     vectors = as_matrix(column).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
@@ -181,8 +246,8 @@ def _unit_vectors(column: pa.ListArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@lru_cache(maxsize=4)
-def _rotation(length: int, seed: int) -> np.ndarray:
-    """A uniformly random rotation of vectors that are padded with zeros to a multiple of 64 coordinates."""
-    basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((-(-length // 64) * 64, length)))
-    return (basis * np.sign(np.diag(triangle))).T
+@lru_cache(maxsize=8)
+def _random_rotation(length: int, width: int, seed: tuple[int, int]) -> np.ndarray:
+    """A uniformly random rotation of vectors that are padded with zeros to ``width`` coordinates."""
+    basis, triangle = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, length)))
+    return (basis * np.sign(np.diag(triangle))).T.astype(np.float32)

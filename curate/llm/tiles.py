@@ -18,6 +18,8 @@ from curate.llm.tasks import Columns, map_groups, slices
 from curate.operators.joins import salted_join
 from curate.operators.linking import connected_components
 
+TILE_KEY = ("group", "left_block", "right_block")
+
 
 class Tile(NamedTuple):
     """The ``rows`` of two blocks, and which of them are the ``left`` and the ``right`` one. Both may be the same."""
@@ -39,13 +41,17 @@ def compare_tiles(members: DataFrame, compare: Callable[[Tile], Columns], schema
     """
     paired = members.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
     sides = {"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")}
+    return map_tiles(paired.withColumns(sides).drop("first_partner", "last_partner", "partner"), compare, schema)
+
+
+def map_tiles(members: DataFrame, compare: Callable[[Tile], Columns], schema: str) -> DataFrame:
+    """:func:`compare_tiles` for members that come once for each of their tiles, with ``TILE_KEY`` and ``block``."""
 
     def run(rows: pa.RecordBatch, starts: np.ndarray) -> Iterator[Columns]:
         results = [compare(_tile(part)) for part in slices(rows, starts)]
         yield {name: np.concatenate([result[name] for result in results]) for name in results[0]}
 
-    tiles = paired.withColumns(sides).drop("first_partner", "last_partner", "partner")
-    return map_groups(tiles, ["group", *sides], run, schema, order_by=["block"])
+    return map_groups(members, TILE_KEY, run, schema, order_by=["block"])
 
 
 def smallest_reachable(links: DataFrame, nodes: DataFrame) -> DataFrame:

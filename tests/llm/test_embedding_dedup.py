@@ -7,22 +7,52 @@ import pytest
 
 from curate.llm import queries
 from curate.llm.embedding_dedup import RotatedCodes, near_duplicate_vectors
+from curate.llm.tiles import map_tiles
 from tests.llm.support import by_id, documents, near_vector_rows
 from tests.support import bag
 
 SCHEMA = "vec_id long, label int, embedding array<double>"
 
 
+def pairs_at_the_threshold(count: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    ones, across = np.linalg.qr(np.random.default_rng(1).standard_normal((count, length, 2))).Q.transpose(2, 0, 1)
+    return ones, 0.93 * ones + math.sqrt(1 - 0.93**2) * across
+
+
 def test_estimates_are_unbiased_and_within_their_bound():
     one, other = np.eye(40)[:1], np.array([[0.93, math.sqrt(1 - 0.93**2), *[0] * 38]])
     errors = []
     for codes in (RotatedCodes(seed=seed) for seed in range(500)):
-        code, factor = codes.encode(one)
-        errors.append(codes.estimates(code, factor, other).item() - 0.93)
-        assert abs(errors[-1]) < codes.error_bounds(factor, 64).item() < 0.3
+        sides = codes.encode(one), codes.encode(other)
+        errors.append(codes.estimates(*sides).item() - 0.93)
+        assert abs(errors[-1]) < codes.error_bounds(*sides).item() < 0.2
     assert np.mean(errors) == pytest.approx(0, abs=0.005)
 
 
+@pytest.mark.parametrize("length", [2, 64, 768])
+def test_pairs_at_the_threshold_stay_open_and_share_a_cell_among_a_billion_vectors(length):
+    codes = RotatedCodes()
+    left, right = map(codes.encode, pairs_at_the_threshold(2000, length))
+    assert (abs(codes.estimates(left, right).diagonal() - 0.93) < codes.error_bounds(left, right)).all()
+    cuts = 20, codes.cuttings(20, length)
+    assert (left.cells(*cuts) == right.cells(*cuts)).any(axis=1).all()
+
+
+def test_only_the_vectors_of_open_pairs_reach_a_tile_and_only_once(spark, monkeypatch):
+    sent = []
+
+    def counted(members, *arguments):
+        sent.append(members.count())
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr("curate.llm.embedding_dedup.map_tiles", counted)
+    vectors = np.random.default_rng(1).standard_normal((600, 128))
+    rows = [(vec_id, 1, vector.tolist()) for vec_id, vector in enumerate([*vectors, *vectors[:10] + 0.1])]
+    found = near_duplicate_vectors(documents(spark, rows, SCHEMA), RotatedCodes(cell_rows=64))
+    assert by_id(found) == near_vector_rows(rows)
+    assert sent == [20]
+
+
 @pytest.mark.parametrize("cell_rows", [64, 1024])
 def test_clusters_around_the_threshold_are_linked_exactly_and_counted_once(spark, cell_rows):
     dice = np.random.default_rng(1)
