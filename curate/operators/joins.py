@@ -58,15 +58,26 @@ def salted_join(
         return _join(large, small, keys, how, nulls_match)
 
     if how in ("inner", "left_semi") and not nulls_match:
-        # Spark would add this filter itself, but cannot move it below the salt and into the scan.
-        large = large.filter(reduce(operator.and_, map(F.isnotnull, keys)))
+        large = _with_keys(large, keys)
     salts = skew.salts(keys, min_salts)
-    # A random salt could send a row elsewhere when its task is retried, and so lose or double it. The hash of
-    # the row is repeatable, and adding the partition number spreads identical rows as well.
-    flat_columns = [field.name for field in large.schema if not isinstance(field.dataType, _NESTED_TYPES)]
-    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *flat_columns), salts)).otherwise(0)
-    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(large.withColumn("_salt", salt), copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    divided, copies = large.withColumn("_salt", _one_salt(large, salts)), small.withColumn("_salt", _every_salt(salts))
+    return _join(divided, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
+
+
+def two_sided_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], min_salts: int = MIN_SALTS) -> DataFrame:
+    """An inner :func:`salted_join` in which the hot keys of ``right`` are divided too.
+
+    A key that is hot on both sides is joined in a grid of parts, in which each pair of rows meets exactly once.
+    """
+    keys = _checked_keys(left, right, on, "inner")
+    left, right = _with_keys(left, keys), _with_keys(right, keys)
+    left_skew, right_skew = measure_skew(left, keys), measure_skew(right, keys)
+    if not right_skew.hot_slots:
+        return salted_join(left, right, keys, min_salts=min_salts, skew=left_skew)
+    across, down = left_skew.salts(keys, min_salts), right_skew.salts(keys, min_salts)
+    left = left.withColumn("_across", _one_salt(left, across)).withColumn("_down", _every_salt(down))
+    right = right.withColumn("_down", _one_salt(right, down)).withColumn("_across", _every_salt(across))
+    return _join(left, right, [*keys, "_across", "_down"], "inner").drop("_across", "_down")
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -83,6 +94,22 @@ def _value_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
+def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark would add this filter to an inner join itself, but cannot move it below the salt and into the scan."""
+    return rows.filter(reduce(operator.and_, map(F.isnotnull, keys)))
+
+
+def _one_salt(rows: DataFrame, salts: Column) -> Column:
+    # A random salt could send a row elsewhere when its task is retried, and so lose or double it. The hash of
+    # the row is repeatable, and adding the partition number spreads identical rows as well.
+    flat_columns = [field.name for field in rows.schema if not isinstance(field.dataType, _NESTED_TYPES)]
+    return F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *flat_columns), salts)).otherwise(0)
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool = False) -> DataFrame:
     """A join by column names that leaves the columns of ``left`` in their order."""
     partners = {key: f"_right_{key}" for key in keys}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curate.operators.joins import lookup_join, salted_join
+from curate.operators.joins import lookup_join, two_sided_join
 from curate.schema import KEY
 from curate.sources.tables import Tables
 
@@ -16,6 +16,6 @@ def country_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deltas paired with their party's segments, with the hot parties spread over many tasks."""
+    """The deltas paired with their party's segments, with the hot parties of either side spread over many tasks."""
     tables = Tables(spark, data_dir)
-    return salted_join(tables.deltas, tables.segments, KEY)
+    return two_sided_join(tables.deltas, tables.segments, KEY)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from curate.operators.joins import lookup_join, measured_bytes, salted_join
+from curate.operators.joins import lookup_join, measured_bytes, salted_join, two_sided_join
 from curate.operators.skew import measure_skew
 from curate.session import using_settings
 from tests.support import bag, final_plan, largest_task_share
@@ -34,6 +34,19 @@ def test_a_hot_key_is_spread_over_the_tasks(large, small):
     assert largest_task_share(salted_join(large, small, "key")) < 0.35
 
 
+def test_a_key_that_is_hot_only_on_the_right_is_spread_too(large, small):
+    joined = two_sided_join(small, large, "key")
+    assert bag(joined) == bag(small.join(large, "key"))
+    assert largest_task_share(joined) < 0.35
+
+
+def test_rows_of_a_key_that_is_hot_on_both_sides_meet_once(spark):
+    left = spark.range(1100).selectExpr("greatest(id, 1000) AS key", "id")
+    right = left.withColumnRenamed("id", "other")
+    summary = F.count("*"), F.bit_xor(F.xxhash64("id", "other"))
+    assert two_sided_join(left, right, "key").agg(*summary).first() == left.join(right, "key").agg(*summary).first()
+
+
 def test_even_identical_rows_are_spread(spark, small):
     copies = spark.range(0, 8000, 1, 40).select(F.lit(0).cast("long").alias("key"))
     assert largest_task_share(salted_join(copies, small, "key")) < 0.5
