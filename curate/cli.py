@@ -19,13 +19,14 @@ from curate.functions.clock import utc_now
 from curate.jobs.audit import audit_lake, run_audit
 from curate.jobs.compaction import compact_folder
 from curate.jobs.daily import run_daily, stage_and_merge
+from curate.jobs.erasure import erase_from_lake
 from curate.jobs.merging import backfill, merge_deliveries, merge_into_folder, merge_released, release_quarantined
 from curate.jobs.retraction import retract_batches
 from curate.jobs.staging import StagingStatus
 from curate.notices import logger
 from curate.operators.deliveries import files_after_marker, header_verdicts
 from curate.operators.rules import hard_rules
-from curate.schema import ARCHIVE_SCHEMA, BATCH, DELTA_SCHEMA
+from curate.schema import ARCHIVE_SCHEMA, BATCH, DELTA_SCHEMA, PERSONAL_COLUMNS
 from curate.session import build_session, load_settings, using_defaults
 from curate.sources.archive import restore
 from curate.sources.inbox import stream_deltas
@@ -114,6 +115,14 @@ def _retract(spark: SparkSession, options: Namespace) -> None:
     retract_batches(_lake(spark, options), corrections, *options.batch_dates, rules=rules)
 
 
+def _erase(spark: SparkSession, options: Namespace) -> int:
+    erasures = erase_from_lake(_lake(spark, options), options.columns)
+    old_folders = [folder for erasure in erasures for folder in erasure.old_folders]
+    for folder in old_folders:
+        print(folder)
+    return int(bool(old_folders))
+
+
 def _release(spark: SparkSession, options: Namespace) -> None:
     lake, released = _lake(spark, options), SnapshotTable(Location(spark, options.root) / "released")
     release_quarantined(lake.quarantine.read(), lake.curated.read(), released, utc_now())
@@ -234,6 +243,9 @@ def _parser() -> ArgumentParser:
     command = add("retract", _retract, "undo merged batches and store the corrections", lake, dated)
     command.add_argument("--no-validation", action="store_true", help="bring back staged rows that break a rule too")
 
+    command = add("erase", _erase, "erase deleted parties; print the old folders, and fail while any is left", lake)
+    command.add_argument("--columns", nargs="+", default=PERSONAL_COLUMNS, help="the columns that hold personal data")
+
     command = add("merge-folder", _merge_folder, "merge into a plain Parquet folder that other tools read")
     command.add_argument("deltas", help="a Parquet table of typed deltas")
     command.add_argument("folder")

@@ -53,5 +53,8 @@ VERSION_ORDER = ("source_updated_at", "ingested_at")
 # What the source said, apart from when we received it.
 CHANGE_COLUMNS = tuple(name for name in RECORD_COLUMNS if name != "ingested_at")
 
+# What is erased once a party stands deleted.
+PERSONAL_COLUMNS = ("name", "dob")
+
 # Where a delta came from. These columns are no part of the record.
 LINEAGE_COLUMNS = (BATCH, "source_file")

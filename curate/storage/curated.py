@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -105,6 +105,15 @@ class CuratedTable(SnapshotTable):
         base = self.current()
         return self.publish(self.draft_merge(self._read(base.schema, []), base, buckets))
 
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> Version:
+        """Alter values other than keys and versions. Increments are folded in, and buckets and crowds stay."""
+        base = self.current()
+        if not base.crowds:
+            return super().revise(change)
+        rows, is_crowded = change(self.read(base)), base.crowds.is_hot([KEY])
+        draft = self.draft_apart(rows.filter(~is_crowded), rows.filter(is_crowded), base.crowds, base, base.buckets)
+        return self.publish(draft)
+
     def draft_merge(self, records: DataFrame, base: Version, buckets: int | None = None) -> Version:
         """Write the merge of ``records`` into ``base`` without publishing it."""
         buckets = base.buckets if buckets is None else buckets

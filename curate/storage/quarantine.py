@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,12 @@ from curate.schema import BATCH, REJECT_SCHEMA
 from curate.sources.local import local_frame
 from curate.storage.layout import BY_REASON_AND_BATCH
 from curate.storage.location import Location
+from curate.storage.plain import PlainFolder
 from curate.storage.watchers import announce_change
 
 
 class Quarantine:
-    """An append-only Parquet folder, split by reject reason and batch."""
+    """A Parquet folder, split by reject reason and batch, that no row ever leaves."""
 
     def __init__(self, root: Location, schema: StructType = REJECT_SCHEMA) -> None:
         self.root = root
@@ -25,6 +26,8 @@ class Quarantine:
 
     def read(self, batch_dates: Sequence[date] | None = None) -> DataFrame:
         """The rejects of the given batches, by default of all."""
+        if not self.root.exists():
+            self._folder().finish_interrupted_swap()
         if not self.root.exists():
             return local_frame(self.root.spark, [], self.schema)
         only = None if batch_dates is None else {BATCH: batch_dates}
@@ -32,6 +35,7 @@ class Quarantine:
 
     def append(self, rejects: DataFrame) -> None:
         """Store rows as they are, repeats included, as when taking over an older quarantine."""
+        self._folder().finish_interrupted_swap()
         self.layout.write(rejects.select(*self.schema.names), self.root.path, append=True)
         announce_change(self.root)
 
@@ -45,3 +49,16 @@ class Quarantine:
             return
         offered = rejects.filter(rejects[BATCH].isin(list(batch_dates))).select(*self.schema.names)
         self.append(offered.subtract(self.read(batch_dates).distinct()))
+
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap the folder for one with the rows as ``change`` makes them. Nothing may be appended meanwhile."""
+        self._folder().finish_interrupted_swap()
+        self._folder().replace(change(self.read()))
+        announce_change(self.root)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that :meth:`revise` has superseded or left unfinished."""
+        return self._folder().unused_folders()
+
+    def _folder(self) -> PlainFolder:
+        return PlainFolder(self.root, self.layout)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -128,9 +128,15 @@ class PublishedFolder:
             raise ValueError("the current version must be kept")
         newest = self.current().number
         kept = (self.version(number) for number in range(newest, max(newest - keep_versions, 0), -1))
-        needed = {folder.split("/")[0] for version in kept for folder in (*version.folders, *version.increments)}
+        needed = {_write_of(folder) for version in kept for folder in (*version.folders, *version.increments)}
         return [(self.data / name).path for name in self.data.names() if name not in needed]
 
+    def superseded_history(self) -> list[str]:
+        """The folders outside the table that it was started from, if they still exist and it no longer reads them."""
+        current = self.current()
+        first = set(self.version(min(current.number, 1)).folders) - set(current.folders)
+        return sorted(name for name in first if not name.startswith(WRITE_PREFIX) and self.locate(name).exists())
+
     def retire_own_folders(self, keep_versions: int = 1) -> None:
         """Remove those unused folders that this very object wrote, which keeps a long run from piling them up."""
         unused = set(self.unused_folders(keep_versions))
@@ -177,6 +183,10 @@ class SnapshotTable(PublishedFolder):
         base = self.current()
         return self.publish(self.draft(df, base, base.buckets))
 
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> Version:
+        """Publish the rows as ``change`` makes them. It may alter values, but neither keys nor versions."""
+        return self.replace(change(self.read()))
+
 
 class BatchTable(PublishedFolder):
     """A table in which each batch is replaced or added to on its own. The layout must split by batch first."""
@@ -212,6 +222,21 @@ class BatchTable(PublishedFolder):
         kept = [earlier for earlier in base.folders if _batch_of(earlier) not in replaced]
         return self.publish(base.successor(schema=widened(base.schema, df.schema), folders=[*kept, *written]))
 
+    def revise(self, change: Callable[[DataFrame], DataFrame], batch_dates: Iterable[date]) -> Version:
+        """Publish the rows as ``change`` makes them, which must leave all but the given batches as they are.
+
+        What was written together is replaced together, and so is a write that holds a superseded batch. Afterwards
+        only :meth:`unused_folders` hold older rows. All other writes are neither read nor changed.
+        """
+        base, changed = self.current(), set(batch_dates)
+        intact = {folder for folder in base.folders if _batch_of(folder) not in changed}
+        stale = {write for write in set(map(_write_of, base.folders)) if not intact.issuperset(self._batches_in(write))}
+        if not stale:
+            return base
+        rows = self._read(base.schema, [folder for folder in base.folders if _write_of(folder) in stale])
+        kept = [folder for folder in base.folders if _write_of(folder) not in stale]
+        return self.publish(base.successor(folders=[*kept, *self._write_batches(change(rows))]))
+
     def append_once(self, df: DataFrame, stream_id: str, micro_batch: int) -> Version:
         """Add the rows of a stream's micro-batch to their batches, unless an earlier attempt has done so."""
         base = self.current()
@@ -221,8 +246,14 @@ class BatchTable(PublishedFolder):
         return self.publish(base.successor(schema=widened(base.schema, df.schema), folders=folders, appended=appended))
 
     def _write_batches(self, df: DataFrame) -> list[str]:
-        folder = self._write(df)
-        return [f"{folder}/{name}" for name in self.locate(folder).names()]
+        return self._batches_in(self._write(df))
+
+    def _batches_in(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self.locate(write).names()]
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _batch_of(folder: str) -> date:

@@ -11,6 +11,8 @@ from curate.plans import (
     daily_sql,
     deliveries,
     deliveries_sql,
+    erasure,
+    erasure_sql,
     joins,
     joins_sql,
     merging,
@@ -59,6 +61,7 @@ STATEMENTS = {
     merging.merge_change_feed: merging_sql.CHANGES_OF_MERGE,
     merging.backfill_validated_history: merging_sql.CURATED_AFTER_BACKFILL,
     merging.retract_merged_batches: merging_sql.CORRECTIONS_OF_RETRACTION,
+    erasure.erase_deleted_parties: erasure_sql.LAYERS_AFTER_ERASURE,
     parties.latest_keep_ties: parties_sql.LATEST_ROWS_WITH_TIES,
     parties.latest_one_per_key: parties_sql.ONE_LATEST_RECORD,
     parties.active_customers: parties_sql.ACTIVE_CUSTOMERS,
