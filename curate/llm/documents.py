@@ -25,10 +25,14 @@ def text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def document_key() -> tuple[Column, Column]:
+    """The columns of ``DOCUMENT_KEY``, computed from the id and the text."""
+    return F.coalesce(doc_id(), F.lit(_LAST_PLACE)).alias("place"), F.xxhash64(text()).alias("text_hash")
+
+
 def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``DOCUMENT_KEY`` of each row, followed by ``columns``."""
-    place = F.coalesce(doc_id(), F.lit(_LAST_PLACE))
-    return docs.select(place.alias("place"), F.xxhash64(text()).alias("text_hash"), *columns)
+    return docs.select(*document_key(), *columns)
 
 
 def whole_row() -> Column:

@@ -4,26 +4,32 @@ resampling", 2023).
 Two generative models are fitted to hashed words and word pairs: one to the target documents, one to the whole raw
 corpus. A document's importance weight is its likelihood under the first divided by that under the second. Adding
 Gumbel noise to the log weights and keeping the top k samples k documents without replacement in proportion to them.
+
+The texts are only ever scanned. No step shuffles them, at any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curate.llm.arrays import GOLDEN_GAMMA, mix
-from curate.llm.documents import DOCUMENT_KEY, doc_id, keyed, text, whole_row
+from curate.llm.documents import doc_id, document_key, text, whole_row
 from curate.llm.tasks import Columns, map_partitions, map_texts, text_slices
 from curate.llm.texts import Texts
-from curate.operators.joins import lookup_join
-from curate.storage.scratch import materialize
+from curate.storage.scratch import materialize, store, workspace
+
+# So many labelled documents at most define the target. Their ids are broadcast, at some tens of bytes each.
+MAX_LABELS = 1_000_000
 
 _DIGIT_BITS = 16
+_ABOVE_ALL_PRIORITIES = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -69,55 +75,89 @@ class ImportanceModel:
 
 
 def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, *, widen: bool = False) -> DataFrame:
-    """Per row: its key, ``doc_id``, ``log_weight``, and whether it is ``kept`` in a sample of ``share`` of the rows.
+    """Per row: ``doc_id``, ``log_weight``, and whether it is ``kept`` in a sample of ``share`` of the rows.
 
     The noise is a hash of the seed, the id and the text, so reruns and retried tasks agree. Repeated rows therefore
     tie, and rows that tie for the last place all stay. With ``widen``, the sample is at least as large as the number
     of rows that are likelier in the target than in the raw corpus.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("share must lie between 0 and 1")
-
-    def draw(rows: pa.RecordBatch) -> Columns:
-        log_weights = model.log_weights(rows["text"])
-        uniform = ((rows["lot"].to_numpy().view(np.uint64) >> 12) + 0.5) / 2**52
-        bits = (log_weights - np.log(-np.log(uniform))).view(np.int64)
-        # With the magnitude of negative numbers inverted, the bits of a double sort as it does.
-        return {"log_weight": log_weights, "priority": bits ^ (bits >> 63 & 2**63 - 1)}
-
-    lots = keyed(docs, doc_id(), text()).withColumn("lot", F.xxhash64(F.lit(seed), *DOCUMENT_KEY))
-    drawn = materialize(map_texts(lots, draw, "log_weight double, priority long", [*DOCUMENT_KEY, "doc_id"]), "draws")
-    total, likely = drawn.agg(F.count("*"), F.count_if(F.col("log_weight") > 0)).first()
-    wanted = max(round(share * total), likely if widen else 0)
-    kept = F.col("priority") >= _kth_largest(drawn, "priority", wanted) if wanted else F.lit(False)
-    return drawn.withColumn("kept", kept).drop("priority")
+    drawn, lowest = _sample(docs, model, share, seed, widen)
+    return drawn.select("doc_id", "log_weight", (F.col("priority") >= lowest).alias("kept"))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0, max_labels: int = MAX_LABELS
+) -> DataFrame:
     """``doc_id``, ``log_weight`` and ``kept`` of every row, with the documents labelled ``quality`` 1 as the target.
 
     By default the sample takes the share that is good among the labelled documents, and is widened if more than that
     look like the target. Null labels count as missing, a document with conflicting labels as bad, and without any
     label everything is kept.
+
+    The target model is fitted on a seeded choice of at most ``max_labels`` labelled documents. The good share counts
+    all labels, and the raw model and the draw cover all documents.
     """
-    return _decisions(docs, labels, share, seed).drop(*DOCUMENT_KEY)
+    model, good_share = _fit_to_labels(docs, labels, seed, max_labels)
+    return resample(docs, model, good_share if share is None else share, seed, widen=share is None)
 
 
-def keep_quality(docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` that :func:`classify_quality` keeps, unchanged."""
-    rejected = _decisions(docs, labels, share, seed).filter(~F.col("kept")).select(*DOCUMENT_KEY).distinct()
-    return lookup_join(keyed(docs, whole_row()), rejected, DOCUMENT_KEY, "left_anti").select("row.*")
+def keep_quality(
+    docs: DataFrame, labels: DataFrame, share: float | None = None, seed: int = 0, max_labels: int = MAX_LABELS
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`classify_quality` keeps, unchanged.
+
+    Each row repeats its draw where it lies, since a join with the decisions would shuffle the whole corpus.
+    """
+    model, good_share = _fit_to_labels(docs, labels, seed, max_labels)
+    _, lowest = _sample(docs, model, good_share if share is None else share, seed, widen=share is None)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in text_slices(batch.append_column("text", batch["row"].field("text")) for batch in batches):
+            yield {"row": rows["row"].filter(_draw(model, rows)["priority"] >= lowest)}
 
+    lots = docs.select(whole_row(), _lot(seed))
+    return map_partitions(lots, keep, lots.select("row").schema).select("row.*")
 
-def _decisions(docs: DataFrame, labels: DataFrame, share: float | None, seed: int) -> DataFrame:
+
+def _fit_to_labels(docs: DataFrame, labels: DataFrame, seed: int, max_labels: int) -> tuple[ImportanceModel, float]:
+    """The model, and the share of the labelled rows that is good."""
+    if max_labels < 1:
+        raise ValueError("max_labels must be at least 1")
     verdicts = labels.select(doc_id(), (F.col("quality") == 1).alias("is_good")).dropna()
-    verdicts = materialize(verdicts.groupBy("doc_id").agg(F.every("is_good").alias("is_target")), "labels")
-    labelled = lookup_join(docs.select(doc_id(), text()), verdicts, "doc_id", "left")
-    model = ImportanceModel.fit(labelled)
-    if share is not None:
-        return resample(docs, model, share, seed)
-    (good_share,) = labelled.agg(F.coalesce(F.avg(F.col("is_target").cast("int")), F.lit(1.0))).first()
-    return resample(docs, model, good_share, seed, widen=True)
+    verdicts = verdicts.groupBy("doc_id").agg(F.every("is_good").alias("is_target"))
+    labelled = docs.groupBy(doc_id()).count().join(verdicts.hint("merge"), "doc_id")
+    with workspace(docs.sparkSession, "labels") as folder:
+        labelled = store(labelled.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")), folder / "rows")
+        good_rows = F.sum(F.col("count") * F.col("is_target").cast("int"))
+        total, good_share = labelled.agg(F.count("*"), F.coalesce(good_rows / F.sum("count"), F.lit(1.0))).first()
+        if total > max_labels:
+            labelled = labelled.filter(F.col("lot") >= _kth_largest(labelled, "lot", max_labels))
+        target = F.broadcast(labelled.filter("is_target").select("doc_id", "is_target"))
+        return ImportanceModel.fit(docs.select(doc_id(), text()).join(target, "doc_id", "left")), good_share
+
+
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *document_key()).alias("lot")
+
+
+def _draw(model: ImportanceModel, rows: pa.RecordBatch) -> Columns:
+    """Each ``log_weight``, and as ``priority`` a long that sorts as the log weight plus its Gumbel noise does."""
+    log_weights = model.log_weights(rows["text"])
+    uniform = ((rows["lot"].to_numpy().view(np.uint64) >> 12) + 0.5) / 2**52
+    bits = (log_weights - np.log(-np.log(uniform))).view(np.int64)
+    # With the magnitude of negative numbers inverted, the bits of a double sort as it does.
+    return {"log_weight": log_weights, "priority": bits ^ (bits >> 63 & 2**63 - 1)}
+
+
+def _sample(docs: DataFrame, model: ImportanceModel, share: float, seed: int, widen: bool) -> tuple[DataFrame, int]:
+    """The stored draws of all rows, and the lowest priority that gets into the sample."""
+    if not 0 <= share <= 1:
+        raise ValueError("share must lie between 0 and 1")
+    lots = docs.select(doc_id(), text(), _lot(seed))
+    drawn = materialize(map_texts(lots, partial(_draw, model), "log_weight double, priority long", ["doc_id"]), "draws")
+    total, likely = drawn.agg(F.count("*"), F.count_if(F.col("log_weight") > 0)).first()
+    wanted = max(round(share * total), likely if widen else 0)
+    return drawn, _kth_largest(drawn, "priority", wanted) if wanted else _ABOVE_ALL_PRIORITIES
 
 
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import pytest
 from curate.llm import queries
 from curate.llm.quality import ImportanceModel, classify_quality, keep_quality, resample
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
-from tests.support import bag
+from tests.support import bag, final_plan
 
 LABELS = "doc_id long, quality int"
 
@@ -47,6 +47,14 @@ def test_junk_goes_and_odd_rows_stay_whole(spark):
     labels += [(100, 1), (31, None), (None, 1), (999, 0)]
     kept = keep_quality(documents(spark, junk + good), table(spark, labels, LABELS))
     assert bag(kept) == bag(documents(spark, good))
+    assert "Exchange" not in final_plan(kept)
+
+
+def test_the_bound_on_labels_limits_the_target_and_not_the_rows(spark):
+    docs = documents(spark, [(doc_id, f"own{doc_id} " * 100) for doc_id in range(40)])
+    labels = table(spark, [(doc_id, 1) for doc_id in range(1000)], LABELS)
+    decisions = classify_quality(docs, labels, max_labels=7).selectExpr("log_weight > 0", "kept")
+    assert bag(decisions) == {(True, True): 7, (False, True): 33}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], list(enumerate(ODD_TEXTS))], ids=["no rows", "no words", "odd"])
