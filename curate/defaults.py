@@ -26,6 +26,7 @@ MAX_ROWS_PER_FILE = 500_000
 COMPACTION_PARTITIONS = 120
 BYTES_PER_SHUFFLE_PARTITION = 256 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
+ROWS_PER_SORTING_TASK = 1_000_000
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 MIN_SALTS = 20
 

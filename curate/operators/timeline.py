@@ -1,19 +1,20 @@
 """What each batch met and changed, for all batches in one pass instead of one merge after another.
 
-Every operator first reduces the rows to one per party and batch. A window over a party then sees one row
-per day at most, however hot the key, and a window without a partition sees one row per day. The curated
-table takes part as a batch with a null date, which sorts before all others.
+The rows of a hot party are first reduced to a few per batch, so that no window sees all of them, and a
+window without a partition sees one row per day. The curated table takes part as a batch with a null date,
+which sorts before all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curate.defaults import MAX_REJECT_RATIO
-from curate.functions.compare import sum_where, version
+from curate.defaults import MAX_REJECT_RATIO, ROWS_PER_SORTING_TASK
+from curate.functions.compare import any_of, sum_where, version
 from curate.operators.gate import findings, gate_metrics
 from curate.operators.joins import salted_join
 from curate.operators.latest import latest_per_key
@@ -21,6 +22,9 @@ from curate.operators.merge import combine, stamp_arrival
 from curate.operators.rules import Rule, breaks_any
 from curate.operators.skew import measure_skew
 from curate.schema import BATCH, KEY, RECORD_COLUMNS, VERSION_ORDER
+from curate.session import shuffle_partitions
+
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def key_novelty(deltas: DataFrame, curated: DataFrame) -> DataFrame:
@@ -68,29 +72,39 @@ def staleness(deltas: DataFrame, curated: DataFrame) -> DataFrame:
     )
 
 
-def counts_after_each_merge(deltas: DataFrame, curated: DataFrame) -> DataFrame:
-    """Per batch, the counts of the curated table once that batch and all earlier ones are merged."""
-    deleted = F.col("is_deleted")
-    statuses = {"active_records": ~deleted, "soft_deleted_records": deleted, "undecided_records": deleted.isNull()}
-    offers = _offers(combine(curated, stamp_arrival(deltas)).select(*RECORD_COLUMNS, BATCH), statuses)
-
-    # An offer replaces the party's records if it is newer, adds to them if it ties, and is void if older.
-    best_so_far = F.max(version()).over(_batches_so_far(KEY))
-    taken = offers.withColumn("is_taken", version() == best_so_far).filter("is_taken")
-    held = taken.withColumns({name: F.sum(name).over(_batches_so_far(KEY, *VERSION_ORDER)) for name in statuses})
-    in_turn = Window.partitionBy(KEY).orderBy(BATCH)
-    gains = held.select(
-        BATCH,
-        (F.isnotnull(KEY) & (F.row_number().over(in_turn) == 1)).cast("long").alias("curated_unique_keys"),
-        *((F.col(name) - F.lag(name, default=0).over(in_turn)).alias(name) for name in statuses),
+def counts_after_each_merge(
+    deltas: DataFrame, curated: DataFrame, rows_per_task: int = ROWS_PER_SORTING_TASK
+) -> DataFrame:
+    """Per batch, the counts of the curated table once that batch and all earlier ones are merged.
+
+    A record counts from the batch that first brings it until one brings a newer version of its party. Finding
+    both takes one sort by party, in enough tasks that each gets about ``rows_per_task`` rows or fewer.
+    """
+    rows = combine(curated, stamp_arrival(deltas)).select(*RECORD_COLUMNS, _day())
+    skew = measure_skew(rows, [KEY])
+    offers = rows.filter(~skew.is_hot([KEY])).withColumn("records", F.lit(None).cast("long"))
+    if skew.hot_slots:
+        offers = combine(offers, _counted_offers(rows.filter(skew.is_hot([KEY]))))
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(skew.total_rows / rows_per_task))
+    stays = _stays(offers.repartition(tasks, KEY))
+
+    arrival = F.struct("day", "records", "is_new_key")
+    departure = F.struct(
+        F.col("replaced_on").alias("day"), (-F.col("records")).alias("records"), F.lit(False).alias("is_new_key")
     )
+    gains = stays.select("is_deleted", F.inline(F.array(arrival, departure))).dropna(subset=["day"])
 
-    figures = ["curated_unique_keys", *statuses]
-    every_batch = combine(gains, deltas.select(BATCH))
+    deleted = F.col("is_deleted")
+    statuses = {"active_records": ~deleted, "soft_deleted_records": deleted, "undecided_records": deleted.isNull()}
+    every_batch = combine(gains, deltas.select(BATCH, _day()))
     totals = (
-        every_batch.groupBy(BATCH)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
-        .withColumns({name: _running_total(name) for name in figures})
+        every_batch.groupBy("day")
+        .agg(
+            F.max(BATCH).alias(BATCH),
+            F.count_if("is_new_key").alias("curated_unique_keys"),
+            *(sum_where(condition, "records").alias(name) for name, condition in statuses.items()),
+        )
+        .withColumns({name: _running_total(name) for name in ("curated_unique_keys", *statuses)})
         .withColumn("curated_total", sum(map(F.col, statuses)))
         .withColumn("curated_anomalies", F.col("curated_total") - F.col("curated_unique_keys"))
     )
@@ -141,29 +155,56 @@ def row_accounting(
     )
 
 
-def _offers(rows: DataFrame, statuses: Mapping[str, Column]) -> DataFrame:
-    """Per party and batch, its latest version and the status counts of the records that are new in it."""
-    ties = measure_skew(rows, [KEY, BATCH, *VERSION_ORDER])
-    latest = latest_per_key(rows, [KEY, BATCH], ties="keep", skew=ties)
-    if not ties.hot_slots:
-        # Few rows per party are left, so one shuffle can serve all the groupings and windows that follow.
-        latest = latest.repartition(KEY)
-    first_batch = F.when(F.every(F.isnotnull(BATCH)), F.min(BATCH))
+def _day() -> Column:
+    """The batch as a number that is never null, so that a minimum does not pass over the curated table."""
+    return F.coalesce(F.unix_date(F.col(BATCH).cast("date")), F.lit(_BEFORE_ALL_DAYS)).alias("day")
+
+
+def _counted_offers(rows: DataFrame) -> DataFrame:
+    """Per party, day and deletion flag, the day's latest version and how many ``records`` are new in it."""
     return (
-        latest.groupBy(*RECORD_COLUMNS)
-        .agg(first_batch.alias(BATCH))
-        .groupBy(KEY, BATCH, *VERSION_ORDER)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in statuses.items()))
+        latest_per_key(rows, [KEY, "day"], ties="keep")
+        .groupBy(*RECORD_COLUMNS)
+        .agg(F.min("day").alias("day"))
+        .groupBy(KEY, "day", *VERSION_ORDER, "is_deleted")
+        .agg(F.count("*").alias("records"))
     )
 
 
-def _earlier_batches() -> WindowSpec:
-    return Window.partitionBy(KEY).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+def _stays(offers: DataFrame) -> DataFrame:
+    """The offers that enter the table on their ``day``, each with the day it is ``replaced_on``, if any.
+
+    An offer without a count of ``records`` is a single one, which counts unless it repeats an earlier offer.
+    All windows have the same order, so a task holds one sort and no hash table of its rows.
+    """
+    values = [name for name in RECORD_COLUMNS if name not in (KEY, *VERSION_ORDER)]
+    newest_first = Window.partitionBy(KEY).orderBy(*map(F.desc, VERSION_ORDER), *values, "day")
+
+    def differs_from_above(columns: Sequence[str]) -> Column:
+        return any_of(~F.lag(name).over(newest_first).eqNullSafe(F.col(name)) for name in columns)
 
+    def earliest(days: Column, last_row: int) -> Column:
+        return F.min(days).over(newest_first.rowsBetween(Window.unboundedPreceding, last_row))
 
-def _batches_so_far(*partition: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day = F.col("day")
+    earliest_above, party_first_seen = earliest(day, -1), earliest(day, Window.unboundedFollowing)
+    opens_version = earliest_above.isNull() | differs_from_above(VERSION_ORDER)
+    compared = offers.withColumns(
+        {
+            "records": F.coalesce("records", (opens_version | differs_from_above(values)).cast("long")),
+            "is_new_key": F.isnotnull(KEY) & (day == party_first_seen) & ~day.eqNullSafe(earliest_above),
+            "replaced_on": F.when(opens_version, earliest_above),
+        }
+    )
+    # Only the first row of a version has nothing but newer versions above it. It hands their day down to its ties.
+    replaced_on = F.col("replaced_on")
+    dated = compared.withColumn("replaced_on", earliest(replaced_on, Window.currentRow))
+    return dated.filter(replaced_on.isNull() | (day < replaced_on))
+
+
+def _earlier_batches() -> WindowSpec:
+    return Window.partitionBy(KEY).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _running_total(column: str) -> Column:
-    return F.sum(column).over(_batches_so_far())
+    return F.sum(column).over(Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow))
